@@ -1,0 +1,55 @@
+"""A stored table that a stream upserts into without rewriting it for every batch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from graftline.operators.dedup import last_per_key
+from graftline.operators.joins import lookup
+from graftline.sources.store import Snapshot
+
+_VERSION, _REMOVED = "_version", "_removed"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Each batch appends only the rows it changed, and a reader takes the newest row of each key.
+
+    After ``max_parts`` batches the table is rewritten with its current rows, which keeps reads short.
+    """
+
+    name: str
+    key: tuple[str, ...]
+    max_parts: int = 16
+
+    def read(self, store: Snapshot, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, a frame of key columns, only those that match one of its rows."""
+        changes = store[self.name]
+        values = changes.drop(_VERSION, _REMOVED).columns
+        if among is not None:
+            changes = lookup(changes, among.distinct(), among.columns, "left_semi")
+        if len(store.tables[self.name].parts) > 1:
+            changes = last_per_key(changes, self.key, [_VERSION])
+        return changes.where(~F.col(_REMOVED)).select(*values)
+
+    def with_stored(self, store: Snapshot, rows: DataFrame) -> DataFrame:
+        """New rows together with the stored rows of the same keys, ready to be combined."""
+        return rows.unionByName(self.read(store, rows.select(*self.key))) if self.name in store else rows
+
+    def upsert(self, store: Snapshot, rows: DataFrame, removed: DataFrame | None = None) -> Snapshot:
+        """Insert or replace rows and delete the ``removed`` ones. A key may change once per published version."""
+        if self.name in store and len(store.tables[self.name].parts) >= self.max_parts:
+            store = self.reset(store, self.read(store))
+        changes = _marked(rows, store.version + 1)
+        if removed is not None:
+            changes = changes.unionByName(_marked(removed, store.version + 1, removed=True))
+        return store.append(**{self.name: changes})
+
+    def reset(self, store: Snapshot, rows: DataFrame) -> Snapshot:
+        """Make ``rows`` the whole table, as the state that the next upsert builds on."""
+        return store.replace(**{self.name: _marked(rows, store.version)})
+
+
+def _marked(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
+    return rows.withColumns({_VERSION: F.lit(version).cast("long"), _REMOVED: F.lit(removed)})
