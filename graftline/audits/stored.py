@@ -1,7 +1,5 @@
 """Stored rows that break the schema's rules or common sense."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +8,11 @@ from graftline.operators.constraints import RULE_COLUMNS
 from graftline.operators.frames import local_table, union_all
 from graftline.operators.joins import lookup
 from graftline.operators.order_statistics import histogram, values_at_ranks
-from graftline.schema import RULES, STRING, TABLES, columns
+from graftline.schema import RULES, STRING, TABLES, Tables, columns
 from graftline.sources.scratch import materialize
 
 
-def constraint_summary(violations: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_summary(violations: DataFrame, tables: Tables) -> DataFrame:
     """Per integrity rule, zeros included: the table's size, the violating rows and their distinct values."""
     labels = [(rule.kind, rule.table, rule.column) for rule in RULES]
     rules = local_table(violations.sparkSession, labels, columns(**dict.fromkeys(RULE_COLUMNS, STRING)))

@@ -1,18 +1,18 @@
 """Keys, required columns and references as queries. Parquet enforces none of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.operators.frames import union_all
 from graftline.operators.joins import lookup
-from graftline.schema import NOT_NULL, PRIMARY_KEYS, RULES, UNIQUE, Rule
+from graftline.schema import NOT_NULL, PRIMARY_KEYS, RULES, UNIQUE, Rule, Tables
 
 RULE_COLUMNS = ("kind", "table_name", "column_name")
 
 
-def offending_values(rule: Rule, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def offending_values(rule: Rule, rows: DataFrame, tables: Tables) -> DataFrame:
     """The values of the rule's column by which ``rows`` break it, and in ``n_rows`` how often each occurs.
 
     Rows are counted per value before references are looked up in ``tables``, so a hot value is looked up once.
@@ -34,7 +34,7 @@ def labelled(rule: Rule) -> list[Column]:
     return [*labels, F.col(rule.column).cast("string").alias("value")]
 
 
-def violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES) -> DataFrame:
+def violations(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per rule and row that breaks it: the rule, the ``value``, the ``row_id`` and the ``row`` as JSON."""
 
     def breaking(rule: Rule) -> DataFrame:

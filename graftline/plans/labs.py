@@ -80,8 +80,15 @@ def not_yet_stored(results: DataFrame, labs: DataFrame) -> DataFrame:
     return lookup(results, stored, same, "left_anti")
 
 
-def append_results(warehouse: Snapshot, results: DataFrame, order: Sequence[str]) -> Snapshot:
-    """Append results to ``labs``, numbered on from the largest stored ``lab_id`` in the given order."""
+def append_results(
+    warehouse: Snapshot, results: DataFrame, order: Sequence[str], skip_stored: bool = False
+) -> Snapshot:
+    """Append results to ``labs``, numbered on from the largest stored ``lab_id`` in the given order.
+
+    Results that are loaded twice are stored twice, unless ``skip_stored`` is set.
+    """
+    if skip_stored:
+        results = not_yet_stored(results, warehouse["labs"])
     numbered = number_rows(results, order, "lab_id", after=largest_id(warehouse["labs"], "lab_id"))
     return warehouse.append(labs=conform(numbered, "labs"))
 
@@ -89,15 +96,11 @@ def append_results(warehouse: Snapshot, results: DataFrame, order: Sequence[str]
 def load(
     warehouse: Snapshot, extract: DataFrame, analytes: Sequence[Analyte] = ANALYTES, skip_stored: bool = False
 ) -> Snapshot:
-    """Append an extract's results for known patients, analyte by analyte and in row order.
-
-    Loading an extract twice stores its results twice, unless ``skip_stored`` is set.
-    """
+    """Append an extract's results for known patients, analyte by analyte and in row order."""
     results = match_distinct(numbered_results(extract, analytes, "row_no"), warehouse["patients"], "row_no")
-    if skip_stored:
-        results = not_yet_stored(results, warehouse["labs"])
     load_order = F.array_position(F.lit([analyte.name for analyte in analytes]), F.col("analyte"))
-    return append_results(warehouse, results.withColumn("load_order", load_order), ["load_order", "row_no", "patient_id"])
+    ordered = results.withColumn("load_order", load_order)
+    return append_results(warehouse, ordered, ["load_order", "row_no", "patient_id"], skip_stored)
 
 
 def latest_from_sources(export: DataFrame, extract: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -> DataFrame:
@@ -153,3 +156,12 @@ def stage_site_files(
     """Add site files' results to ``site_labs``, as one load, and what is unusable to ``lab_quarantine``."""
     records = materialize(site_records(files, analytes))
     return store.append(site_labs=site_results(records, patients), lab_quarantine=site_files.quarantined(records))
+
+
+def load_site_files(
+    warehouse: Snapshot, files: DataFrame, analytes: Sequence[Analyte] = ANALYTES, skip_stored: bool = False
+) -> Snapshot:
+    """Stage site files and append their results to ``labs``, in order of file name."""
+    staged = stage_site_files(warehouse, files, warehouse["patients"], analytes)
+    results = staged.written_since(warehouse, "site_labs")
+    return append_results(staged, results, ["file_name", "patient_id", *RESULT], skip_stored)

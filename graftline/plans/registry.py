@@ -110,7 +110,11 @@ def new_transplants(rows: DataFrame, patients: DataFrame, transplants: DataFrame
 
 def load(warehouse: Snapshot, export: DataFrame) -> Snapshot:
     """Merge an export's people into the warehouse and append its transplants."""
-    rows = typed_rows(export)
+    return load_rows(warehouse, typed_rows(export))
+
+
+def load_rows(warehouse: Snapshot, rows: DataFrame) -> Snapshot:
+    """Like :func:`load`, for rows that are typed already."""
     identified = identify(recipients(rows), warehouse["patients"])
     warehouse = warehouse.replace(
         patients=merge_patients(warehouse["patients"], identified).drop("action"),
@@ -146,5 +150,21 @@ def stage_site_files(store: Snapshot, files: DataFrame) -> Snapshot:
     return store.append(registry_staging=typed_site_rows(records), registry_quarantine=site_files.quarantined(records))
 
 
+def load_site_files(warehouse: Snapshot, files: DataFrame) -> Snapshot:
+    """Stage site files and load them as one export, in order of file name."""
+    staged = stage_site_files(warehouse, files)
+    rows = staged.written_since(warehouse, "registry_staging")
+    return load_rows(staged, number_rows(rows, ["file_name", "record_no"], "row_no"))
+
+
+def roster(warehouse: Snapshot) -> DataFrame:
+    """One row per transplant with its recipient's details, and one for each recipient without a transplant."""
+    people = warehouse["patients"].join(warehouse["recipient_demo"], "patient_id")
+    operations = warehouse["transplants"].drop("donor_id")
+    # Spark cannot split the inner side of an outer join, which is where a much-operated patient's rows would be.
+    waiting = people.join(operations.select("patient_id").distinct(), "patient_id", "left_anti")
+    return waiting.unionByName(lookup(operations, people, "patient_id"), allowMissingColumns=True)
+
+
 def _typed_cells() -> list[Column]:
     return [read(F.col(name)).alias(_RENAMED.get(name, name)) for name, read in COLUMNS.items()]

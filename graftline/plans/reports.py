@@ -1,7 +1,7 @@
 """The standing reports on the warehouse. Each takes the tables by name and returns its rows in a fixed order."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,9 +12,7 @@ from graftline.analytes import PANEL
 from graftline.operators.dedup import last_per_key
 from graftline.operators.frames import concurrently, local_table, union_all
 from graftline.operators.joins import lookup
-from graftline.schema import TABLES
-
-Tables = Mapping[str, DataFrame]
+from graftline.schema import TABLES, Tables
 
 PREVIEW_ROWS = 5
 # What makes a result later than another. Many stored results have no time of day, so load order breaks ties.

@@ -2,16 +2,13 @@
 
 import hashlib
 import hmac
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.operators.frames import union_all
 from graftline.operators.joins import lookup
-from graftline.schema import PRIMARY_KEYS, RECIPIENT, TABLES
-
-Tables = Mapping[str, DataFrame]
+from graftline.schema import PRIMARY_KEYS, RECIPIENT, TABLES, Tables
 
 MAX_SHIFT_DAYS = 365
 

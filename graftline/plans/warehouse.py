@@ -15,7 +15,9 @@ from graftline.schema import PRIMARY_KEYS, SCHEMAS, TABLES
 from graftline.sources import pdf
 from graftline.sources.csv_export import read_export
 from graftline.sources.documents import Decoder, read_pdf_folder
+from graftline.sources.site_files import read_site_files
 from graftline.sources.store import Snapshot, open_store
+from graftline.sources.workbooks import read_workbooks
 
 Stages = Mapping[str, Callable[[Snapshot], Snapshot]]
 """Named loads in the order they run. Each takes the warehouse that the one before left."""
@@ -29,8 +31,14 @@ class Sources:
 
     registry_export: str | None = None
     """A CSV file, or a folder of CSV parts."""
+    registry_files: str | None = None
+    """A folder of registry CSV files from outside sites, each with its own header."""
+    registry_workbooks: str | None = None
+    """A folder of ``.xlsx`` workbooks whose sheets are laid out like such files."""
     lab_extract: str | None = None
     """A CSV file, or a folder of CSV parts."""
+    lab_files: str | None = None
+    """A folder of lab CSV files from outside sites, each with its own columns."""
     donor_charts: str | None = None
     """A folder of PDF files."""
     analytes: Sequence[Analyte] = ANALYTES
@@ -44,7 +52,10 @@ class Sources:
         """The loads of this delivery. Labs come before charts, so that no result is filed under a new donor."""
         loads = {
             "registry": (self.registry_export, self._load_registry),
+            "site_registry": (self.registry_files, self._load_registry_files),
+            "workbooks": (self.registry_workbooks, self._load_workbooks),
             "labs": (self.lab_extract, self._load_labs),
+            "site_labs": (self.lab_files, self._load_lab_files),
             "donors": (self.donor_charts, self._load_donors),
         }
         return {name: load for name, (path, load) in loads.items() if path}
@@ -52,10 +63,20 @@ class Sources:
     def _load_registry(self, warehouse: Snapshot) -> Snapshot:
         return registry.load(warehouse, read_export(warehouse.spark, self.registry_export, self.multiline))
 
+    def _load_registry_files(self, warehouse: Snapshot) -> Snapshot:
+        return registry.load_site_files(warehouse, read_site_files(warehouse.spark, self.registry_files))
+
+    def _load_workbooks(self, warehouse: Snapshot) -> Snapshot:
+        return registry.load_site_files(warehouse, read_workbooks(warehouse.spark, self.registry_workbooks))
+
     def _load_labs(self, warehouse: Snapshot) -> Snapshot:
         extract = read_export(warehouse.spark, self.lab_extract, self.multiline)
         return labs.load(warehouse, extract, self.analytes, self.skip_stored_labs)
 
+    def _load_lab_files(self, warehouse: Snapshot) -> Snapshot:
+        files = read_site_files(warehouse.spark, self.lab_files)
+        return labs.load_site_files(warehouse, files, self.analytes, self.skip_stored_labs)
+
     def _load_donors(self, warehouse: Snapshot) -> Snapshot:
         documents = read_pdf_folder(warehouse.spark, self.donor_charts, self.chart_decoder)
         return donors.load(warehouse, documents, self.chart_rules)

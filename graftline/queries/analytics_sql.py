@@ -1,7 +1,7 @@
 """What the clinical analyses return, in DuckDB SQL. The estimates from sketches have no exact statement."""
 
 from graftline import analytes
-from graftline.queries.common_sql import MEASURED, PANEL, blood_part, stripped
+from graftline.queries.common_sql import MEASURED, PANEL, blood_part, rh, sex, stripped
 
 _END = "DATE '2025-12-31'"
 _FIRST_DAYS = "first_days AS (SELECT patient_id, min(date_of_trans) AS first_day FROM transplants GROUP BY ALL)"
@@ -172,15 +172,11 @@ SELECT year(first_use)::INT AS tx_year, nullif(lower({stripped("donor_cod")}), '
 FROM donors JOIN used USING (donor_id) GROUP BY ALL
 """
 
-NORMALIZE_RECIPIENT_CODES = rf"""
-SELECT patient_id,
-       CASE WHEN s IN ('m', 'male') THEN 'Male' WHEN s IN ('f', 'female') THEN 'Female'
-            WHEN s <> '' THEN array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all(s, '\pL+|\PL+')], '')
-       END AS sex,
+NORMALIZE_RECIPIENT_CODES = f"""
+SELECT patient_id, {sex("sex")} AS sex,
        coalesce({blood_part("bloodtype", 1)}, nullif(upper({stripped("bloodtype")}), '')) AS bloodtype,
-       CASE WHEN rh IN ('positive', 'pos', '+') THEN '+' WHEN rh IN ('negative', 'neg', '-') THEN '-'
-            ELSE {blood_part("bloodtype", 2)} END AS blood_rh
-FROM (SELECT *, lower({stripped("sex")}) AS s, lower({stripped("blood_rh")}) AS rh FROM recipient_demo)
+       coalesce({rh("blood_rh")}, {blood_part("bloodtype", 2)}) AS blood_rh
+FROM recipient_demo
 """
 
 BLOOD_GROUP_MATCHES = f"""

@@ -89,9 +89,8 @@ def resolve_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out the stored rows that break a key, required column or reference, and count them per rule."""
     data = Dataset(spark, data_dir)
-    tables = data.tables()
-    store = data.new_store().replace(violations=violations(tables)).publish()
-    return stored.constraint_summary(store["violations"], tables)
+    store = data.new_store().replace(violations=violations(data)).publish()
+    return stored.constraint_summary(store["violations"], data)
 
 
 def implausible_dates(spark: SparkSession, data_dir: str) -> DataFrame:

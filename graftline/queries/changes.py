@@ -84,16 +84,15 @@ def cluster_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_warehouse(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Write a warehouse that holds a share of the recipients with all that belongs to them, and list its rows."""
     data = Dataset(spark, data_dir)
-    sampled = data.new_store().replace(**sharing.sample(data.tables(), fraction, seed)).publish()
+    sampled = data.new_store().replace(**sharing.sample(data, fraction, seed)).publish()
     return sharing.sample_contents(sampled, fraction, seed)
 
 
 def deidentify_warehouse(spark: SparkSession, data_dir: str, secret: str = TRIAL_SECRET) -> DataFrame:
     """Write demographics, transplants and labs under pseudonyms with shifted dates, and return the private check list."""
     data = Dataset(spark, data_dir)
-    tables = data.tables(sharing.EXPORTED)
-    data.new_store().replace(**sharing.deidentify(tables, secret)).publish()
-    return sharing.deidentification_check_list(tables, secret)
+    data.new_store().replace(**sharing.deidentify(data, secret)).publish()
+    return sharing.deidentification_check_list(data, secret)
 
 
 def _exported_people(data: Dataset) -> DataFrame:

@@ -55,6 +55,17 @@ def blood_part(text: str, group: int) -> str:
     return f"nullif(regexp_extract(upper({stripped(text)}), '^(AB|A|B|O)[{WHITE}]*([+-]?)$', {group}), '')"
 
 
+def sex(text: str) -> str:
+    word = f"lower({stripped(text)})"
+    titled = rf"array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all({word}, '\pL+|\PL+')], '')"
+    return f"CASE {word} WHEN '' THEN NULL WHEN 'm' THEN 'Male' WHEN 'f' THEN 'Female' ELSE {titled} END"
+
+
+def rh(text: str) -> str:
+    word = f"lower({stripped(text)})"
+    return f"CASE WHEN {word} IN ('positive', 'pos', '+') THEN '+' WHEN {word} IN ('negative', 'neg', '-') THEN '-' END"
+
+
 def _field(labels: tuple[str, ...], value: str) -> str:
     found = (f"nullif(regexp_extract(chart_text, '(?i){label}:[{WHITE}]*({value})', 1), '')" for label in labels)
     return f"coalesce({', '.join(found)})"

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graftline.operators.joins import lookup
 from graftline.plans import donors, labs, registry, warehouse
 from graftline.plans.warehouse import Sources
 from graftline.sources.dataset import Dataset
@@ -37,12 +36,7 @@ def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the registry export into an empty warehouse, and list each patient with demographics and transplants."""
     sources = restored_sources(Dataset(spark, data_dir), "registry_export")
-    loaded = warehouse.build(spark, sources.stages(), scratch_folder(spark))["registry"]
-    people = loaded["patients"].join(loaded["recipient_demo"], "patient_id")
-    operations = loaded["transplants"].drop("donor_id")
-    # Two joins in place of an outer one, whose inner side Spark could not split for a patient with many transplants.
-    without = people.join(operations.select("patient_id").distinct(), "patient_id", "left_anti")
-    return without.unionByName(lookup(operations, people, "patient_id"), allowMissingColumns=True)
+    return registry.roster(warehouse.build(spark, sources.stages(), scratch_folder(spark))["registry"])
 
 
 def load_labs(spark: SparkSession, data_dir: str) -> DataFrame:

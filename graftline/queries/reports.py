@@ -8,6 +8,17 @@ from graftline.analytes import PANEL
 from graftline.plans.reports import register_views, run_report
 from graftline.sources.dataset import Dataset
 
+PATIENT_COVERAGE = """
+SELECT patient_type, count(*) AS n_patients, count(r.patient_id) AS with_demographics,
+       count(t.patient_id) AS with_transplants, count(d.patient_id) AS with_chart, count(l.patient_id) AS with_labs
+FROM patients p
+LEFT JOIN recipient_demo r ON r.patient_id = p.patient_id
+LEFT JOIN (SELECT DISTINCT patient_id FROM transplants) t ON t.patient_id = p.patient_id
+LEFT JOIN (SELECT DISTINCT patient_id FROM donors) d ON d.patient_id = p.patient_id
+LEFT JOIN (SELECT DISTINCT patient_id FROM labs) l ON l.patient_id = p.patient_id
+GROUP BY patient_type
+"""
+
 
 def patient_latest_panel(spark: SparkSession, data_dir: str, patient_id: int = 1, panel: Sequence[str] = PANEL) -> DataFrame:
     """One patient's latest result for each analyte of a panel."""
@@ -49,3 +60,19 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     register_views(data)
     return run_report("table_row_counts", data)
+
+
+def transplant_donor_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earliest linked transplants with their donor's details."""
+    return transplant_donor_details(spark, data_dir, preview=True)
+
+
+def first_donor_recipient_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five donor links, by recipient."""
+    return donor_recipient_links(spark, data_dir, preview=True)
+
+
+def query_tables(spark: SparkSession, data_dir: str, sql: str = PATIENT_COVERAGE) -> DataFrame:
+    """Run SQL on the five tables. By default: per patient type, how many patients have rows in each other table."""
+    register_views(Dataset(spark, data_dir))
+    return spark.sql(sql)

@@ -37,3 +37,16 @@ FROM transplants GROUP BY ALL ORDER BY donor_type NULLS FIRST, transplant_count
 TABLE_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLES
 )
+
+TRANSPLANT_DONOR_PREVIEW = f"{TRANSPLANT_DONOR_DETAILS} LIMIT 5"
+
+FIRST_DONOR_RECIPIENT_LINKS = f"{DONOR_RECIPIENT_LINKS} LIMIT 5"
+
+QUERY_TABLES = """
+SELECT patient_type, count(*) AS n_patients,
+       count(*) FILTER (patient_id IN (SELECT patient_id FROM recipient_demo)) AS with_demographics,
+       count(*) FILTER (patient_id IN (SELECT patient_id FROM transplants)) AS with_transplants,
+       count(*) FILTER (patient_id IN (SELECT patient_id FROM donors)) AS with_chart,
+       count(*) FILTER (patient_id IN (SELECT patient_id FROM labs)) AS with_labs
+FROM patients GROUP BY patient_type
+"""

@@ -1,6 +1,7 @@
 """The five warehouse tables: their columns, keys and integrity rules."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ RECIPIENT, DONOR = "recipient", "donor"
 LIVING_DONOR = "Living Donor"
 
 
+class Tables(Protocol):
+    """Anything that gives the warehouse's tables by name: a store's snapshot, a dataset or a plain dictionary."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Rule:
     """An integrity rule on one column. A reference points at the primary key of ``parent``."""

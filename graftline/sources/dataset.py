@@ -1,10 +1,11 @@
-"""A folder that holds a stored warehouse and archived deliveries, each as ``<name>.parquet``.
+"""The folder that the ready-made queries run on.
 
-The archive keeps deliveries cell for cell and byte for byte, with their position (``row_no``) and time of arrival
-(``received_at``). Jobs can read those tables directly, or have the original files restored from them.
+It holds the five warehouse tables, either as a published store or as ``<name>.parquet``, and beside them any
+archived deliveries as ``<name>.parquet``. The archive keeps deliveries cell for cell and byte for byte, with their
+position (``row_no``) and time of arrival (``received_at``). Jobs can read those tables directly, or have the
+original files restored from them.
 """
 
-from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,41 +48,41 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 class Dataset:
-    """Read-only access to such a folder. Whatever a job writes goes to scratch space."""
+    """Read-only access to such a folder's tables by name. Whatever a job writes goes to scratch space."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._store = open_store(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._store:
+            return self._store[name]
         reader = self.spark.read.schema(_FIXED_SCHEMAS[name]) if name in _FIXED_SCHEMAS else self.spark.read
-        return reader.parquet(self._path(name))
+        return reader.parquet(*self._paths(name))
 
     def spread(self, name: str) -> DataFrame:
-        """A table whose text is about to be parsed. If it is too small to give every core a split, it is dealt out."""
+        """A table that is about to be parsed. If it is too small to give every core a split, it is dealt out."""
         rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        if Folder(self.spark, self._path(name)).size() >= cores * _ROW_GROUP_BYTES:
+        if sum(Folder(self.spark, path).size() for path in self._paths(name)) >= cores * _ROW_GROUP_BYTES:
             return rows
         return rows.repartition(cores, F.xxhash64(rows.columns[0]))
 
     @cached_property
     def analytes(self) -> tuple[analytes.Analyte, ...]:
-        """The analytes that ``analyte_map`` configures."""
-        return analytes.from_map(self["analyte_map"])
-
-    def tables(self, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
-        """Stored warehouse tables by name."""
-        return {name: self[name] for name in names}
+        """The analytes that ``analyte_map`` configures, or the standard ones if the folder has no such table."""
+        has_map = Folder(self.spark, self.folder).has("analyte_map.parquet")
+        return analytes.from_map(self["analyte_map"]) if has_map else analytes.ANALYTES
 
     def new_store(self) -> Snapshot:
         """An empty store for a job's output."""
-        return open_store(self.spark, scratch_folder(self.spark))
+        return Snapshot(self.spark, scratch_folder(self.spark))
 
     def working_copy(self) -> Snapshot:
         """The stored warehouse as a store that loads can add versions to. No row is copied."""
         store = self.new_store()
         for name in TABLES:
-            store = store.attach(name, self._path(name), SCHEMAS[name])
+            store = store.attach(name, self._paths(name), SCHEMAS[name])
         return store.publish()
 
     def restore(self, *names: str) -> str:
@@ -98,5 +99,5 @@ class Dataset:
         concurrently(self.spark, restore_one, names)
         return folder
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _paths(self, name: str) -> list[str]:
+        return self._store.paths(name) if name in self._store else [f"{self.folder}/{name}.parquet"]

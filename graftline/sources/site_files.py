@@ -35,11 +35,11 @@ def explode_records(files: DataFrame, problem: Column, **layout: Column) -> Data
     """
     others = [name for name in files.columns if name not in ("header", "records")]
     width = F.size("header")
-    problem = F.when(width == 0, "empty_file").otherwise(problem)
+    problem = F.when(F.col("records").isNull(), "unreadable_file").when(width == 0, "empty_file").otherwise(problem)
     judged = select_once(files, *others, "records", width=width, problem=problem, **layout)
     carried = [*others, *layout, "width", "problem"]
-    usable = F.when(F.col("problem").isNull(), F.col("records"))
-    records = judged.select(*carried, F.posexplode_outer(usable).alias("index", "record"))
+    accepted = F.when(F.col("problem").isNull(), F.col("records"))
+    records = judged.select(*carried, F.posexplode_outer(accepted).alias("index", "record"))
     records = records.where(F.col("problem").isNotNull() | F.col("record").isNotNull())
     split = select_once(records, "*", cells=split_cells(F.col("record")))
     reason = F.coalesce("problem", F.when(F.size("cells") > F.col("width"), "overlong_record"))

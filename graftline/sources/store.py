@@ -50,7 +50,7 @@ class Snapshot(Mapping[str, DataFrame]):
     """Facts that are committed together with the tables, such as the stages or batches they contain."""
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self.tables[name].parts)
+        return self._read(name, self.paths(name))
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -61,13 +61,17 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def paths(self, name: str) -> list[str]:
+        """The Parquet folders that hold a table, for other engines to read."""
+        return [part if ":/" in part else f"{self.folder}/{part}" for part in self.tables[name].parts]
+
     def create(self, schemas: Mapping[str, StructType]) -> Snapshot:
         """Start over with these tables, empty, and no others."""
         return replace(self, tables={name: Table(schema) for name, schema in schemas.items()}, notes={})
 
-    def attach(self, name: str, path: str, schema: StructType) -> Snapshot:
+    def attach(self, name: str, paths: Sequence[str], schema: StructType) -> Snapshot:
         """Adopt Parquet data where it lies. It is neither copied nor ever changed."""
-        return self._with({name: Table(schema, (str(Folder(self.spark, path)),))})
+        return self._with({name: Table(schema, tuple(str(Folder(self.spark, path)) for path in paths))})
 
     def replace(self, **tables: DataFrame) -> Snapshot:
         """Give tables new contents."""
@@ -86,8 +90,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def written_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows appended to a table since an earlier snapshot, or all of its rows if it was replaced."""
-        known = earlier.tables[name].parts if name in earlier else ()
-        return self._read(name, [part for part in self.tables[name].parts if part not in known])
+        known = set(earlier.paths(name) if name in earlier else ())
+        return self._read(name, [path for path in self.paths(name) if path not in known])
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make this state the store's newest version, all tables at once."""
@@ -106,11 +110,9 @@ class Snapshot(Mapping[str, DataFrame]):
         concurrently(self.spark, lambda name: write_parquet(tables[name], f"{self.folder}/{parts[name]}"), tables)
         return parts
 
-    def _read(self, name: str, parts: Sequence[str]) -> DataFrame:
+    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = self.tables[name].schema
-        if not parts:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(p if ":/" in p else f"{self.folder}/{p}" for p in parts))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
 
 
 def open_store(spark: SparkSession, folder: str, version: int | None = None) -> Snapshot:
