@@ -88,7 +88,8 @@ def to_number(cell: Column) -> Column:
 def to_result(cell: Column) -> Column:
     """A lab result: the cell's value if it is a number, else the first number in it (``<0.4`` is 0.4)."""
     first = F.regexp_substr(cell, F.lit(NUMBER)).try_cast("double")
-    return F.coalesce(to_number(cell), F.when(is_finite(first), first))
+    # Adding zero turns -0 into 0, which streaming state would otherwise take for another value.
+    return F.coalesce(to_number(cell), F.when(is_finite(first), first)) + 0.0
 
 
 def to_time(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:

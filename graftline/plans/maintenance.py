@@ -18,11 +18,14 @@ _SAME_RESULT = ("patient_id", "date_of_lab", "analyte", "analyte_value")
 def repeated_labs(labs: DataFrame) -> DataFrame:
     """The rows that repeat an earlier row's patient, day, analyte and value, with that row's id in ``kept_lab_id``.
 
-    Rows without a date or a finite value cannot be told to be the same result, so they never count as repeats.
+    Rows without a date or a finite value cannot be told to be the same result, so they never count as repeats. Nor
+    do equal values that were stored with different times of day.
     """
     comparable = labs.where(F.col("date_of_lab").isNotNull() & is_finite(F.col("analyte_value")))
-    sets = comparable.groupBy(*_SAME_RESULT).agg(F.min("lab_id").alias("kept_lab_id"), F.count("*").alias("n_copies"))
-    copies = lookup(comparable, sets.where(F.col("n_copies") > 1), _SAME_RESULT)
+    # Inside a struct, two unknown times are equal.
+    timed, same = comparable.withColumn("time", F.struct("timestamp_of_lab")), [*_SAME_RESULT, "time"]
+    sets = timed.groupBy(*same).agg(F.min("lab_id").alias("kept_lab_id"), F.count("*").alias("n_copies"))
+    copies = lookup(timed, sets.where(F.col("n_copies") > 1), same)
     return copies.where(F.col("lab_id") > F.col("kept_lab_id")).select("lab_id", "kept_lab_id", *_SAME_RESULT)
 
 

@@ -20,12 +20,13 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 def read_folder(spark: SparkSession, folder: str, suffix: str = "", recursive: bool = False) -> DataFrame:
     """Every file whose name ends in ``suffix``, in any case. ``file_name`` is its path within the folder.
 
-    Spark's file source passes over empty files and names that start with ``_`` or ``.`` without a word. A load must
-    account for every file it was given, so those few are fetched separately.
+    Spark's file source passes over empty files and names that start with ``_`` or ``.`` without a word, and fails
+    on a colon. A load must account for every file it was given, so those few are fetched separately.
     """
     root = str(Folder(spark, folder))
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
     files = spark.read.load(root, "binaryFile", pathGlobFilter=f"*{any_case}", recursiveFileLookup=True)
+    files = files.where(~F.col("_metadata.file_name").contains(":"))
     if not recursive:
         files = files.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == _depth(root) + 1)
     regular = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"), "content")
@@ -34,7 +35,7 @@ def read_folder(spark: SparkSession, folder: str, suffix: str = "", recursive: b
         system, base = _arrow_path(root)
         for entry in system.get_file_info(pa.fs.FileSelector(base, recursive=recursive)):
             name = entry.path[len(base) + 1 :]
-            if entry.is_file and name.lower().endswith(suffix.lower()) and (entry.size == 0 or _is_hidden(name)):
+            if entry.is_file and name.lower().endswith(suffix.lower()) and (entry.size == 0 or _is_awkward(name)):
                 with system.open_input_file(entry.path) as stream:
                     yield pa.record_batch({"file_name": [name], "content": [stream.read()]})
 
@@ -67,8 +68,9 @@ def write_folder(files: DataFrame, folder: str) -> None:
     files.select("file_name", F.col("content").cast("binary")).mapInArrow(write, "n_files BIGINT").count()
 
 
-def _is_hidden(name: str) -> bool:
-    return any(part.startswith(".") or (part.startswith("_") and "=" not in part) for part in name.split("/"))
+def _is_awkward(name: str) -> bool:
+    parts = name.split("/")
+    return ":" in parts[-1] or any(part[0] == "." or (part[0] == "_" and "=" not in part) for part in parts)
 
 
 def _depth(path: str) -> int:

@@ -1,10 +1,11 @@
-"""Comparing a query's result with its SQL statement."""
+"""Comparing results with SQL statements and with expected rows."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -21,7 +22,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = Fals
     assert _types(actual) == _types(expected), f"{_types(actual)} != {_types(expected)}"
     # Exact columns sort first, so that rounding cannot change the order of the rows.
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual.schema.field(name).type))
-    order = [(name, "ascending") for name in names]
+    order = [(name, "ascending") for name in names if not pa.types.is_nested(actual.schema.field(name).type)]
     rows = ((table if ordered else table.sort_by(order)).select(names).to_pylist() for table in (actual, expected))
     for got, wanted in zip(*rows):
         assert got == wanted or all(_close(got[name], wanted[name]) for name in names), f"{got} != {wanted}"
@@ -36,3 +37,20 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def rows_of(frame: DataFrame) -> list[dict]:
+    """A DataFrame's rows as dictionaries."""
+    return frame.toArrow().to_pylist()
+
+
+def tuples_of(frame: DataFrame, *names: str) -> list[tuple]:
+    """Some or all columns of a DataFrame as sorted tuples, nulls first."""
+    rows = (tuple(row.values()) for row in rows_of(frame.select(*names) if names else frame))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_same_rows(actual: DataFrame, expected: list[dict]) -> None:
+    """The DataFrame holds these rows. Their further keys are ignored, and absent ones count as null."""
+    table = actual.toArrow()
+    assert_same_table(table, pa.Table.from_pylist(expected, table.schema))
