@@ -77,17 +77,21 @@ def rolling_stats(labs: DataFrame, window_days: int = 30) -> DataFrame:
 def trends(transplants: DataFrame, labs: DataFrame, recovery_days: int = 90) -> DataFrame:
     """The least-squares slope per year of each series that has three days of results after recovery from surgery."""
     results = lookup(measured(labs), first_transplant_dates(transplants), "patient_id")
-    settled = results.where(F.datediff("date_of_lab", "first_transplant") >= recovery_days)
-    day = F.unix_date("date_of_lab").cast("long")
-    fits = settled.groupBy(*SERIES).agg(
+    elapsed = results.withColumn("day", F.datediff("date_of_lab", "first_transplant").cast("long"))
+    day, n, first, last = F.col("day"), F.count("*").cast("decimal(19)"), F.min("day"), F.max("day")
+    # The sum of (day - first) * (last - day) is above 0 only if a third day lies between the two. Multiplied out,
+    # it needs nothing but exact totals, whereas counting distinct days would shuffle nearly every result.
+    sum_days, sum_squares = (F.sum(term.cast("decimal(18)")) for term in (day, day * day))
+    has_third_day = (first + last) * sum_days - sum_squares > n * (first * last)
+    fits = elapsed.where(day >= recovery_days).groupBy(*SERIES).agg(
         F.count("*").alias("n_results"),
         F.min("date_of_lab").alias("first_date"),
         F.max("date_of_lab").alias("last_date"),
         (F.regr_slope("analyte_value", day) * DAYS_PER_YEAR).alias("slope"),
-        F.count_distinct("date_of_lab").alias("n_days"),
+        has_third_day.alias("has_third_day"),
     )
     slope = F.when(F.abs("slope") < _FLAT_SLOPE, 0.0).otherwise(F.col("slope")).alias("slope_per_year")
-    return fits.where(F.col("n_days") >= 3).select(*SERIES, "n_results", "first_date", "last_date", slope)
+    return fits.where("has_third_day").select(*SERIES, "n_results", "first_date", "last_date", slope)
 
 
 def monthly_grid(labs: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:

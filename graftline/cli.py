@@ -18,6 +18,7 @@ from graftline.errors import GraftlineError
 from graftline.functions.chart_fields import LENIENT, STRICT
 from graftline.operators.constraints import violations
 from graftline.plans import maintenance, reports, sharing, warehouse
+from graftline.plans.deliveries import Delivery, Stages
 from graftline.session import get_session
 from graftline.sources.store import Snapshot
 
@@ -68,7 +69,6 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(_flag(source), help=description)
         command.add_argument("--analyte-map", help="a Parquet table of analyte, lab_code and map_order")
         command.add_argument("--strict-charts", action="store_true", help="parse charts with the guarded rules")
-        command.add_argument("--single-line", action="store_true", help="no CSV cell holds a line break")
         command.add_argument("--skip-stored-labs", action="store_true", help="leave out results that are stored")
     for name, run in (("check", _check), ("deduplicate", _deduplicate), ("cluster", _cluster)):
         add(commands, name, run, run, "warehouse")
@@ -109,13 +109,12 @@ def _call(function: Callable, options: argparse.Namespace, *arguments: Any) -> A
     return function(*arguments, **{name: getattr(options, name) for name in _defaults(function)})
 
 
-def _stages(spark: SparkSession, options: argparse.Namespace) -> warehouse.Stages:
+def _stages(spark: SparkSession, options: argparse.Namespace) -> Stages:
     known = analytes.from_map(spark.read.parquet(options.analyte_map)) if options.analyte_map else analytes.ANALYTES
-    stages = warehouse.Sources(
+    stages = Delivery(
         **{source: getattr(options, source) for source in _SOURCES},
         analytes=known,
         chart_rules=STRICT if options.strict_charts else LENIENT,
-        multiline=not options.single_line,
         skip_stored_labs=options.skip_stored_labs,
     ).stages()
     if not stages:
@@ -172,9 +171,10 @@ def _sample(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _deidentify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Export demographics, transplants and labs under pseudonyms, and show the private check list."""
-    tables, secret = warehouse.open_warehouse(spark, options.warehouse), options.secret_file.read_text().strip()
-    Snapshot(spark, options.target).replace(**sharing.deidentify(tables, secret)).publish()
-    return sharing.deidentification_check_list(tables, secret)
+    tables = warehouse.open_warehouse(spark, options.warehouse)
+    people = sharing.disguises(tables, options.secret_file.read_text().strip())
+    Snapshot(spark, options.target).replace(**sharing.deidentify(tables, people)).publish()
+    return sharing.deidentification_check_list(tables, people)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,9 +1,11 @@
 """What the text of a registry or lab cell means.
 
 Text that does not fit gives null, never an error, with ANSI mode on or off. Spark's casts accept more than
-these rules do (``0x1p3``, ``2020-3``, zone suffixes), so a pattern decides and the cast only converts.
+these rules do (``0x1p3``, ``2020-3``, zone suffixes), so a pattern decides and the cast only converts. Each
+reader first tries the one spelling that nearly all cells have.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -34,8 +36,13 @@ NUMBER = r"-?\d+(?:\.\d+)?"
 
 _CLOCK = r"(?:(?-i:[ T])(?<minute>\d\d?:\d\d)(?:(?<second>:\d\d)(?:\.\d+)?)?)?"
 _PLAIN_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d?:\d\d(?::\d\d)?)?\z"
-_DECIMAL = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\z"
-_MAX_INTEGER_DIGITS = 19
+_PLAIN_INTEGER = r"\A\d++\z"
+_PLAIN_NUMBER = r"\A\d{1,15}+(?:\.\d++)?\z"
+_MANTISSA = r"\A[+-]?(?=\.?\d)\d*+\.?\d*+"
+_DECIMAL = rf"{_MANTISSA}(?:[eE][+-]?\d+)?\z"
+_ZERO = r"\A[+-]?(?=\.?0)0*+\.?0*+(?:[eE][+-]?\d+)?\z"
+# Rounding 1e-999999999 as a decimal would take minutes, and no integer is written with such an exponent.
+_ROUNDABLE = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})?\z"
 
 
 def strip(text: Column) -> Column:
@@ -61,19 +68,15 @@ def is_finite(number: Column) -> Column:
 def to_integer(cell: Column) -> Column:
     """A decimal literal whose value is whole and fits 64 bits: ``007``, ``7.0`` and ``70e-1`` are all 7.
 
-    The point is moved in the text, because a double would merge patient numbers beyond 2^53.
+    A double would merge patient numbers beyond 2^53, so the text is rounded as a decimal. It was whole if
+    rounding changed none of its significant digits.
     """
     text = strip(cell)
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
-    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
-    zeros = F.length(whole) + power - F.length(significant)
-    digits = F.concat(sign, significant, F.repeat(F.lit("0"), zeros.try_cast("int")))
+    rounded = text.try_cast("decimal(19, 0)").cast("string")
     return (
-        F.when(cell.rlike(r"\A\d++\z"), cell)
-        .when(~text.rlike(_DECIMAL), None)
-        .when(significant == "", "0")
-        .when(zeros.between(0, _MAX_INTEGER_DIGITS), digits)
+        F.when(cell.rlike(_PLAIN_INTEGER), cell)
+        .when(text.rlike(_ZERO), "0")
+        .when(text.rlike(_ROUNDABLE) & (_significant_digits(text) == _significant_digits(rounded)), rounded)
         .try_cast("long")
     )
 
@@ -81,15 +84,14 @@ def to_integer(cell: Column) -> Column:
 def to_number(cell: Column) -> Column:
     """The value of a cell that is wholly a finite decimal literal."""
     text = strip(cell)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
+    return F.when(text.rlike(_DECIMAL), _finite_value(text))
 
 
 def to_result(cell: Column) -> Column:
     """A lab result: the cell's value if it is a number, else the first number in it (``<0.4`` is 0.4)."""
-    first = F.regexp_substr(cell, F.lit(NUMBER)).try_cast("double")
     # Adding zero turns -0 into 0, which streaming state would otherwise take for another value.
-    return F.coalesce(to_number(cell), F.when(is_finite(first), first)) + 0.0
+    value = F.coalesce(to_number(cell), _finite_value(F.regexp_substr(cell, F.lit(NUMBER)))) + 0.0
+    return F.when(cell.rlike(_PLAIN_NUMBER), cell.try_cast("double")).otherwise(value)
 
 
 def to_time(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
@@ -98,13 +100,15 @@ def to_time(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
     Every form is rewritten to ISO text and cast. ``to_timestamp`` would pass through the session's time zone
     and move times that fall into a clock change.
     """
+    # One pattern holds all forms, with numbered group names. The groups of the forms that do not match are empty.
+    days = "|".join(re.sub(r"\(\?<(\w+)>", rf"(?<\g<1>{number}>", form) for number, form in enumerate(forms))
+    pattern = rf"(?i)\A(?:{days.replace('(?<year', '(?!0000)(?<year')}){_CLOCK}\z"
+    year, month, day = (
+        "".join(f"${{{group}}}" for group in re.findall(rf"<({part}\d+)>", days)) for part in ("year", "month", "day")
+    )
     text = strip(cell)
-    iso = F.when(cell.rlike(_PLAIN_TIME), cell)
-    for form in forms:
-        pattern = rf"(?i)\A{form.replace('(?<year>', '(?!0000)(?<year>')}{_CLOCK}\z"
-        month = _month_number(text) if "(?<name>" in form else F.lit("${month}")
-        template = F.concat(F.lit("${year}-"), month, F.lit("-${day} ${minute}${second}"))
-        iso = iso.when(text.rlike(pattern), F.regexp_replace(text, pattern, template))
+    template = F.concat(F.lit(f"{year}-{month}"), _named_month(text), F.lit(f"-{day} ${{minute}}${{second}}"))
+    iso = F.when(cell.rlike(_PLAIN_TIME), cell).when(text.rlike(pattern), F.regexp_replace(text, pattern, template))
     return iso.try_cast("timestamp_ntz")
 
 
@@ -113,6 +117,17 @@ def to_date(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
     return to_time(cell, forms).cast("date")
 
 
-def _month_number(text: Column) -> Column:
+def _significant_digits(literal: Column) -> Column:
+    return F.btrim(F.regexp_replace(literal, r"[eE].*|\D", ""), F.lit("0"))
+
+
+def _finite_value(literal: Column) -> Column:
+    value = literal.try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def _named_month(text: Column) -> Column:
+    """The number of the month that a text names; empty if it names none."""
     abbreviation = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
-    return F.find_in_set(abbreviation, F.lit(",".join(month[:3] for month in MONTHS))).cast("string")
+    number = F.find_in_set(abbreviation, F.lit(",".join(month[:3] for month in MONTHS)))
+    return F.ltrim(number.cast("string"), F.lit("0"))

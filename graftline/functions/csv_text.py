@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_REGULAR_CELL = rf'(?:"{_QUOTED}"|[^",\n]*+)'
 
 
 def split_records(text: Column) -> Column:
@@ -24,6 +25,11 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
 
 
+def is_regular(record: Column) -> Column:
+    """Whether a text is one record in which quotes only enclose cells or stand doubled inside them (RFC 4180)."""
+    return ~record.contains('"') | record.rlike(rf"\A{_REGULAR_CELL}(?:,{_REGULAR_CELL})*+\z")
+
+
 def position_of(header: Column, heading: str | Column) -> Column:
     """Where a heading first occurs, counting from 0; null if the header lacks it."""
     return (F.nullif(F.array_position(header, heading), F.lit(0)) - 1).cast("int")

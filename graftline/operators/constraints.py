@@ -1,49 +1,80 @@
 """Keys, required columns and references as queries. Parquet enforces none of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftline.operators.frames import union_all
+from graftline.operators.frames import concurrently, union_all
 from graftline.operators.joins import lookup
-from graftline.schema import NOT_NULL, PRIMARY_KEYS, RULES, UNIQUE, Rule, Tables
+from graftline.schema import BIGINT, NOT_NULL, PRIMARY_KEYS, RULES, SCHEMAS, UNIQUE, Rule, Tables
+from graftline.sources.scratch import materialize
 
 RULE_COLUMNS = ("kind", "table_name", "column_name")
 
 
-def offending_values(rule: Rule, rows: DataFrame, tables: Tables) -> DataFrame:
-    """The values of the rule's column by which ``rows`` break it, and in ``n_rows`` how often each occurs.
+def violations(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """One row per rule and row that breaks it: the rule, the ``value``, the ``row_id`` and the ``row`` as JSON.
 
-    Rows are counted per value before references are looked up in ``tables``, so a hot value is looked up once.
+    The offending values are found first and stored. They are usually few, and then no table is shuffled.
     """
-    value = F.col(rule.column)
-    checked = rows.where(value.isNull() if rule.kind == NOT_NULL else value.isNotNull())
-    counts = checked.groupBy(rule.column).agg(F.count("*").alias("n_rows"))
-    if rule.kind == NOT_NULL:
-        return counts
-    if rule.kind == UNIQUE:
-        return counts.where(F.col("n_rows") > 1)
-    parents = tables[rule.parent].select(F.col(PRIMARY_KEYS[rule.parent]).alias(rule.column))
-    return counts.join(parents, rule.column, "left_anti")
+    rows_of = {name: tables[name] for name in dict.fromkeys(rule.table for rule in rules)}
+    spark = rows_of[rules[0].table].sparkSession
+    repeated = flagged_rules(repeats(rows_of)) if any(rule.kind == UNIQUE for rule in rules) else []
 
+    def breaking(rule: Rule) -> DataFrame:
+        rows, value = rows_of[rule.table], F.col(rule.column)
+        if rule.kind == NOT_NULL:
+            found = rows.where(value.isNull())
+        elif rule.kind == UNIQUE and rule not in repeated:
+            found = rows.limit(0)
+        else:
+            found = lookup(rows, materialize(_offending_values(rule, rows, tables)), rule.column, "left_semi")
+        return found.select(
+            *(F.lit(label).alias(name) for name, label in zip(RULE_COLUMNS, (rule.kind, rule.table, rule.column))),
+            value.cast("string").alias("value"),
+            F.col(PRIMARY_KEYS[rule.table]).alias("row_id"),
+            F.to_json(F.struct(*rows.columns)).alias("row"),
+        )
 
-def labelled(rule: Rule) -> list[Column]:
-    """Columns that name a rule and give the checked ``value`` as text, so that all rules' findings can be stacked."""
-    labels = (F.lit(label).alias(name) for name, label in zip(RULE_COLUMNS, (rule.kind, rule.table, rule.column)))
-    return [*labels, F.col(rule.column).cast("string").alias("value")]
+    return union_all(concurrently(spark, breaking, rules))
 
 
-def violations(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One row per rule and row that breaks it: the rule, the ``value``, the ``row_id`` and the ``row`` as JSON."""
+def repeats(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows whose ``rule_no`` flags each unique column of these tables that has a value twice.
+
+    Ids are gathered in blocks of 64, one bit each, and a block with more rows than bits holds a repeat. Consecutive
+    ids are thus checked with a 64th of the shuffle. Text is hashed first, which can only flag too much.
+    """
+
+    def as_integer(rule: Rule) -> Column:
+        value = F.col(rule.column)
+        is_id = SCHEMAS[rule.table][rule.column].dataType == BIGINT
+        return value if is_id else F.when(value.isNotNull(), F.xxhash64(value))
+
+    values = union_all(
+        by_rule(rows, {rule: as_integer(rule) for rule in RULES if rule.kind == UNIQUE and rule.table == name})
+        for name, rows in tables.items()
+    )
+    surplus = F.expr("count(*) - bit_count(bit_or(shiftleft(1L, int(value & 63))))").alias("surplus")
+    return values.groupBy("rule_no", F.shiftright("value", 6)).agg(surplus).where("surplus > 0").select("rule_no")
+
+
+def by_rule(rows: DataFrame, values: Mapping[Rule, Column]) -> DataFrame:
+    """Stack each rule's integer ``value``, where it is not null, under its ``rule_no``; one scan serves them all."""
+    cells = [cell for rule, value in values.items() for cell in (F.lit(RULES.index(rule)), value.cast("long"))]
+    return rows.select(F.stack(F.lit(len(values)), *cells).alias("rule_no", "value")).where("value IS NOT NULL")
 
-    def breaking(rule: Rule) -> DataFrame:
-        rows = tables[rule.table]
-        if rule.kind == NOT_NULL:
-            found = rows.where(F.col(rule.column).isNull())
-        else:
-            found = lookup(rows, offending_values(rule, rows, tables), rule.column, "left_semi")
-        row_id = F.col(PRIMARY_KEYS[rule.table]).alias("row_id")
-        return found.select(*labelled(rule), row_id, F.to_json(F.struct(*rows.columns)).alias("row"))
 
-    return union_all(map(breaking, rules))
+def flagged_rules(flags: DataFrame) -> list[Rule]:
+    """The rules that a ``rule_no`` column names."""
+    return [RULES[number] for (number,) in sorted(flags.distinct().collect())]
+
+
+def _offending_values(rule: Rule, rows: DataFrame, tables: Tables) -> DataFrame:
+    """Rows are counted per value before references are looked up, so a hot value is looked up once."""
+    counts = rows.where(F.col(rule.column).isNotNull()).groupBy(rule.column).count()
+    if rule.kind == UNIQUE:
+        return counts.where(F.col("count") > 1)
+    parents = tables[rule.parent].select(F.col(PRIMARY_KEYS[rule.parent]).alias(rule.column))
+    return counts.join(parents, rule.column, "left_anti")

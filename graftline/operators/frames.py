@@ -1,7 +1,8 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -42,10 +43,18 @@ def select_once(rows: DataFrame, *keep: str | Column, **computed: Column) -> Dat
     return rows.select(*keep, F.inline(F.array(F.struct(*(value.alias(name) for name, value in computed.items())))))
 
 
+@contextmanager
+def started(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> Iterator[list[Future[Result]]]:
+    """Start independent Spark actions side by side. The block gets their futures and ends only when all have."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     if len(items) < 2:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [result.result() for result in running]
+    with started(spark, action, items) as running:
+        return [future.result() for future in running]

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 _KEY_HASH = "_key_hash"
 _PERIOD = "_period"
@@ -17,8 +18,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     it shares them, and the hot key lands in one task. Joining on the keys' hash too keeps the shuffles apart.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    widest = rows.select(*keys).union(table.select(*keys)).schema
-    key_hash = F.hash(*(F.col(key.name).cast(key.dataType) for key in widest))
+    # Equal integers hash alike only if they have the same width.
+    integers = {field.name for field in table.schema if isinstance(field.dataType, IntegralType)}
+    key_hash = F.hash(*(F.col(key).cast("long") if key in integers else key for key in keys))
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
@@ -59,7 +61,7 @@ def join_as_of(events: DataFrame, anchors: DataFrame, key: str, event_day: str,
     return lookup(events, found, [key, event_day])
 
 
-def _period(day, days: tuple[int, int], offset: int = 0):
+def _period(day: str, days: tuple[int, int], offset: int = 0) -> Column:
     return F.floor((F.unix_date(day) + offset) / (days[1] - days[0] + 1))
 
 

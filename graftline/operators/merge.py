@@ -11,15 +11,21 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows after the incoming ones have replaced them or joined them, and what happened, in ``action``.
+    """The stored rows after the incoming ones have replaced them or joined them.
 
-    ``key`` is unique and never null on both sides. An incoming row replaces every value, also with null.
+    ``key`` is unique and never null on both sides. An incoming row replaces every value, also with null. The stored
+    table is not shuffled if Spark measures the incoming keys as few.
     """
-    values = F.struct(*(name for name in stored.columns if name != key))
-    old, new = F.col("old"), F.col("new")
-    both = stored.select(key, values.alias("old")).join(incoming.select(key, values.alias("new")), key, "full")
-    action = F.when(old.isNull(), INSERTED).when(new.isNull() | old.eqNullSafe(new), UNCHANGED).otherwise(UPDATED)
-    return both.select(key, F.coalesce(new, old).alias("row"), action.alias("action")).select(key, "row.*", "action")
+    return stored.join(incoming, key, "left_anti").select(*stored.columns).unionByName(incoming)
+
+
+def with_action(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """Add ``action``: whether each row is inserted, updated or unchanged since an earlier version of its table."""
+    values = F.struct(*earlier.columns)
+    old = F.col("_old")
+    action = F.when(old.isNull(), INSERTED).when(old.eqNullSafe(values), UNCHANGED).otherwise(UPDATED)
+    compared = rows.join(earlier.select(key, values.alias("_old")), key, "left")
+    return compared.select(*rows.columns, action.alias("action"))
 
 
 def assign_missing_ids(rows: DataFrame, key: str, order: Sequence[str], after: int) -> DataFrame:

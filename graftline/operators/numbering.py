@@ -1,12 +1,11 @@
 """Gap-free surrogate keys in a stated order, without a single-task sort."""
 
-from collections.abc import Callable, Sequence
-from typing import Any
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftline.operators.frames import local_table
 from graftline.sources.scratch import materialize
 
 RANGE = "_range"
@@ -27,25 +26,17 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after
     """Add a column that counts from ``after + 1`` in the given order.
 
     If the order has no ties, the numbers depend on nothing else: not on partitioning, row order or retried tasks.
+    Only the ranges' sizes are collected, one per shuffle partition.
     """
-    return number_chunks(in_ranges(rows, order), [RANGE], name, after)
-
-
-def number_chunks(
-    rows: DataFrame, chunk: Sequence[str], name: str, after: int = 0, chunk_order: Callable[[tuple], Any] = tuple
-) -> DataFrame:
-    """Turn ``TICK``, which is consecutive within each chunk of stored rows, into one count across all chunks.
-
-    A chunk is what one task read or sorted. So the offsets that are collected and broadcast here are no more
-    numerous than the tasks and file splits that Spark keeps track of anyway.
-    """
-    sizes = rows.groupBy(*chunk).agg(F.min(TICK).alias("_offset"), F.count("*").alias("_size"))
-    offsets = []
-    for *identity, first_tick, size in sorted(sizes.collect(), key=lambda row: chunk_order(row[:-2])):
-        offsets.append((*identity, after + 1 - first_tick))
+    ranged = in_ranges(rows, order)
+    sizes = ranged.groupBy(RANGE).agg(F.min(TICK), F.count("*")).collect()
+    offsets = [0] * (max((number for number, *_ in sizes), default=0) + 1)
+    for number, first_tick, size in sorted(sizes):
+        offsets[number] = after + 1 - first_tick
         after += size
-    shifts = F.broadcast(local_table(rows.sparkSession, offsets, sizes.schema[:-1]))
-    return rows.join(shifts, list(chunk)).withColumn(name, F.col(TICK) + F.col("_offset")).drop(*chunk, TICK, "_offset")
+    # As JSON the list is one literal; lit() would hand it to the JVM element by element.
+    offset = F.from_json(F.lit(json.dumps(offsets)), "ARRAY<BIGINT>")[F.col(RANGE)]
+    return ranged.select(*rows.columns, (F.col(TICK) + offset).alias(name))
 
 
 def largest_id(table: DataFrame, key: str) -> int:

@@ -12,7 +12,6 @@ from graftline.operators.joins import lookup
 from graftline.operators.merge import INSERTED, assign_missing_ids
 from graftline.operators.numbering import largest_id
 from graftline.schema import DONOR, conform
-from graftline.sources.scratch import materialize
 from graftline.sources.store import Snapshot
 
 # A chart claims the transplants of this recipient on this day.
@@ -68,7 +67,8 @@ def register(charted: DataFrame, patients: DataFrame) -> DataFrame:
         F.min(F.when(F.col("patient_type") == DONOR, F.col("patient_id"))).alias("known_id"),
     )
     matched = charted.join(stored, "raw_donor_id", "left")
-    numbered = assign_missing_ids(matched, "holder_id", ["donor_id", "raw_donor_id"], largest_id(patients, "patient_id"))
+    last_id = largest_id(patients, "patient_id")
+    numbered = assign_missing_ids(matched, "holder_id", ["donor_id", "raw_donor_id"], after=last_id)
     is_new, known_id = F.col("is_new"), F.col("known_id")
     return numbered.select(
         *charted.columns,
@@ -79,8 +79,8 @@ def register(charted: DataFrame, patients: DataFrame) -> DataFrame:
 
 def new_patients(registered: DataFrame) -> DataFrame:
     """The ``patients`` rows that :func:`register` calls for."""
-    inserted = registered.where(F.col("action") == INSERTED)
-    return conform(inserted.withColumns({"source_patient_id": F.col("raw_donor_id"), "patient_type": F.lit(DONOR)}), "patients")
+    inserted = registered.where(F.col("action") == INSERTED).withColumnRenamed("raw_donor_id", "source_patient_id")
+    return conform(inserted.withColumn("patient_type", F.lit(DONOR)), "patients")
 
 
 def link(transplants: DataFrame, patients: DataFrame, charts: DataFrame) -> DataFrame:
@@ -103,21 +103,26 @@ def link(transplants: DataFrame, patients: DataFrame, charts: DataFrame) -> Data
     return linked.select(*transplants.columns, "old_donor_id", "n_claims")
 
 
-def load(warehouse: Snapshot, documents: DataFrame, rules: ChartRules = LENIENT) -> Snapshot:
-    """Store and link the donors of decoded charts.
+def load(warehouse: Snapshot, parsed: DataFrame) -> Snapshot:
+    """Store and link the donors of decoded and parsed charts. These are read several times, so pass them stored.
 
     Every chart ends up in ``loaded_charts``, with the number of transplants it won, or in ``rejected_charts``.
     """
     patients = warehouse["patients"]
-    charts = triage(materialize(parse_charts(documents, rules)), warehouse["donors"])
+    charts = triage(parsed, warehouse["donors"])
     loaded = register(charts.where(F.col("status") == LOADED), patients)
+    rejected = charts.where(F.col("status") != LOADED)
     linked = link(warehouse["transplants"], patients, loaded)
     wins = linked.where(F.col("n_claims") > 0).groupBy("donor_id").agg(F.count("*").alias("n_linked"))
-    return warehouse.replace(transplants=conform(linked, "transplants")).append(
-        patients=new_patients(loaded),
-        donors=conform(loaded, "donors"),
-        loaded_charts=loaded.join(wins, "donor_id", "left").select("source_file", "donor_id", "n_linked").fillna(0),
-        rejected_charts=charts.where(F.col("status") != LOADED).select("source_file", "status", "donor_id", "error"),
+    scored = loaded.join(wins, "donor_id", "left")
+    return warehouse.write(
+        replaced={"transplants": conform(linked, "transplants")},
+        appended={
+            "patients": new_patients(loaded),
+            "donors": conform(loaded, "donors"),
+            "loaded_charts": scored.select("source_file", "donor_id", "n_linked").fillna(0),
+            "rejected_charts": rejected.select("source_file", "status", "donor_id", "error"),
+        },
     )
 
 

@@ -89,7 +89,7 @@ def append_results(
     """
     if skip_stored:
         results = not_yet_stored(results, warehouse["labs"])
-    numbered = number_rows(results, order, "lab_id", after=largest_id(warehouse["labs"], "lab_id"))
+    numbered = number_rows(results, order, "lab_id", after=_last_lab_id(warehouse))
     return warehouse.append(labs=conform(numbered, "labs"))
 
 
@@ -129,7 +129,8 @@ def header_pairs(header: Column, analytes: Sequence[Analyte]) -> Column:
     def located(wanted: Column) -> Column:
         analyte, time, result, other_result = (wanted[index] for index in range(4))
         result_position = F.coalesce(position_of(header, result), position_of(header, other_result))
-        return F.struct(analyte.alias("analyte"), position_of(header, time).alias("time"), result_position.alias("result"))
+        time_position = position_of(header, time)
+        return F.struct(analyte.alias("analyte"), time_position.alias("time"), result_position.alias("result"))
 
     headings = F.lit([[analyte.name, analyte.time_heading, *analyte.result_headings] for analyte in analytes])
     return F.filter(F.transform(headings, located), lambda pair: pair["time"].isNotNull() & pair["result"].isNotNull())
@@ -165,3 +166,11 @@ def load_site_files(
     staged = stage_site_files(warehouse, files, warehouse["patients"], analytes)
     results = staged.written_since(warehouse, "site_labs")
     return append_results(staged, results, ["file_name", "patient_id", *RESULT], skip_stored)
+
+
+def _last_lab_id(warehouse: Snapshot) -> int:
+    """The last load normally holds the largest id, and then Parquet statistics spare the scan of all older files."""
+    labs = warehouse["labs"]
+    if len(warehouse.paths("labs")) > 1 and (latest := largest_id(warehouse.newest_part("labs"), "lab_id")):
+        labs = labs.where(F.col("lab_id") >= latest)
+    return largest_id(labs, "lab_id")

@@ -7,6 +7,7 @@ from graftline.functions.cells import is_finite
 from graftline.operators.frames import union_all
 from graftline.operators.joins import lookup
 from graftline.schema import PRIMARY_KEYS
+from graftline.sources.scratch import materialize
 from graftline.sources.store import Snapshot
 
 # The tables that are looked up by patient and date, and their date columns.
@@ -22,10 +23,14 @@ def repeated_labs(labs: DataFrame) -> DataFrame:
     do equal values that were stored with different times of day.
     """
     comparable = labs.where(F.col("date_of_lab").isNotNull() & is_finite(F.col("analyte_value")))
+    sets = comparable.groupBy(*_SAME_RESULT, "timestamp_of_lab").agg(
+        F.min("lab_id").alias("kept_lab_id"), F.count("*").alias("n_copies")
+    )
+    # Once the repeated results are stored Spark knows their size, and need not shuffle labs again if they are few.
+    repeated = materialize(sets.where(F.col("n_copies") > 1))
     # Inside a struct, two unknown times are equal.
-    timed, same = comparable.withColumn("time", F.struct("timestamp_of_lab")), [*_SAME_RESULT, "time"]
-    sets = timed.groupBy(*same).agg(F.min("lab_id").alias("kept_lab_id"), F.count("*").alias("n_copies"))
-    copies = lookup(timed, sets.where(F.col("n_copies") > 1), same)
+    timed = (rows.withColumn("time", F.struct("timestamp_of_lab")) for rows in (comparable, repeated))
+    copies = lookup(*timed, [*_SAME_RESULT, "time"])
     return copies.where(F.col("lab_id") > F.col("kept_lab_id")).select("lab_id", "kept_lab_id", *_SAME_RESULT)
 
 

@@ -1,24 +1,28 @@
 """The check that stands between a job's written files and the warehouse's readers."""
 
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.errors import ConstraintError
-from graftline.operators.constraints import offending_values, violations
+from graftline.operators.constraints import by_rule, flagged_rules, repeats, violations
 from graftline.operators.frames import union_all
-from graftline.schema import PRIMARY_KEYS, RULES, UNIQUE, Rule
+from graftline.schema import PRIMARY_KEYS, RULES, TABLES, UNIQUE, Rule
 from graftline.sources.store import Snapshot
 
 
 def publish_checked(before: Snapshot, after: Snapshot, **notes: Any) -> Snapshot:
-    """Publish ``after``, unless a row breaks an integrity rule that it did not break ``before``.
+    """Publish ``after``, unless it adds rows that break an integrity rule to those of ``before``.
 
-    Violations that are stored already block nothing. The usual, clean case reads little but the newly written
-    rows; only a rule that looks broken is compared over both versions in full.
+    Violations that are stored already block nothing. The usual, clean case is one query that reads little but the
+    newly written rows; only a rule that it flags is compared row by row over both versions.
     """
-    if suspects := _suspect_rules(before, after):
+    flags = list(_signs_of_trouble(before, after))
+    if suspects := flags and flagged_rules(union_all(flags)):
         added = violations(after, suspects).drop("row").exceptAll(violations(before, suspects).drop("row"))
         broken = added.groupBy("table_name", "column_name", "kind").agg(F.count("*"), F.min("row_id")).collect()
         if broken:
@@ -27,25 +31,50 @@ def publish_checked(before: Snapshot, after: Snapshot, **notes: Any) -> Snapshot
     return after.publish(**notes)
 
 
-def _suspect_rules(before: Snapshot, after: Snapshot) -> list[Rule]:
-    signs = [
-        sign.select(F.lit(index).alias("rule"))
-        for index, rule in enumerate(RULES)
-        for sign in _signs_of_trouble(rule, before, after)
-    ]
-    return [RULES[row.rule] for row in union_all(signs).distinct().collect()] if signs else []
-
-
-def _signs_of_trouble(rule: Rule, before: Snapshot, after: Snapshot) -> list[DataFrame]:
-    """Queries that are all empty if the change cannot have broken the rule."""
-    signs = []
-    old_parts, new_parts = (set(snapshot.tables[rule.table].parts) for snapshot in (before, after))
-    if new_parts - old_parts:
-        rows = after.written_since(before, rule.table)
-        if rule.kind == UNIQUE and new_parts & old_parts:
-            # New ids lie above the stored ones, so Parquet statistics rule out nearly all stored files.
-            rows = after[rule.table].where(F.col(rule.column) >= rows.agg(F.min(rule.column)).scalar())
-        signs.append(offending_values(rule, rows, after))
-    if rule.parent and not set(before.tables[rule.parent].parts) <= set(after.tables[rule.parent].parts):
-        signs.append(before[rule.parent].join(after[rule.parent], PRIMARY_KEYS[rule.parent], "left_anti"))
-    return signs
+def _signs_of_trouble(before: Snapshot, after: Snapshot) -> Iterator[DataFrame]:
+    """Queries for a ``rule_no`` that are all empty if the change adds no violation."""
+    written = {name: after.written_since(before, name) for name in TABLES if after.paths_since(before, name)}
+    superseded = {name: before.written_since(after, name) for name in TABLES if before.paths_since(after, name)}
+    if written:
+        yield repeats({name: _with_possible_twins(rows, name, before, after) for name, rows in written.items()})
+    if rules := [rule for rule in RULES if rule.kind != UNIQUE and rule.table in written]:
+        yield _unmet_needs(rules, written, superseded, after)
+    for name, rows in superseded.items():
+        key = PRIMARY_KEYS[name]
+        if referring := [rule for rule in RULES if rule.parent == name]:
+            lost = rows.join(after[name], key, "left_anti")
+            yield by_rule(lost, dict.fromkeys(referring, F.col(key))).select("rule_no")
+
+
+def _with_possible_twins(written: DataFrame, name: str, before: Snapshot, after: Snapshot) -> DataFrame:
+    """Written rows and the stored ones that could share a unique value with them.
+
+    New ids lie above the stored ones, so Parquet statistics rule out nearly all stored files.
+    """
+    if after.paths_since(before, name) == after.paths(name):
+        return written
+    unique = (rule.column for rule in RULES if rule.kind == UNIQUE and rule.table == name)
+    in_reach = reduce(or_, (F.col(column) >= written.agg(F.min(column)).scalar() for column in unique))
+    return written.union(after.kept_since(before, name).where(in_reach))
+
+
+def _unmet_needs(
+    rules: list[Rule], written: Mapping[str, DataFrame], superseded: Mapping[str, DataFrame], after: Snapshot
+) -> DataFrame:
+    """Flag the rules under which more rows than before need a value that no parent row has."""
+
+    def need(rule: Rule) -> Column:
+        # An empty required column counts as a need that nothing meets.
+        return F.col(rule.column) if rule.parent else F.when(F.col(rule.column).isNull(), 0)
+
+    tallies = []
+    for name in TABLES:
+        needs = {rule: need(rule) for rule in rules if rule.table == name}
+        for gain, tables in ((1, written), (-1, superseded)):
+            if needs and name in tables:
+                tallies.append(by_rule(tables[name], needs).withColumns({"gain": F.lit(gain), "is_met": F.lit(False)}))
+        if keys := {rule: F.col(PRIMARY_KEYS[name]) for rule in rules if rule.parent == name}:
+            tallies.append(by_rule(after[name], keys).withColumns({"gain": F.lit(0), "is_met": F.lit(True)}))
+    is_worse = (F.sum("gain") > 0) & ~F.bool_or("is_met")
+    judged = union_all(tallies).groupBy("rule_no", "value").agg(is_worse.alias("is_worse"))
+    return judged.where("is_worse").select("rule_no")

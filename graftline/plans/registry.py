@@ -85,12 +85,13 @@ def identify(people: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def merge_patients(patients: DataFrame, identified: DataFrame) -> DataFrame:
-    """``patients`` after an export, with each row's ``action``. Known people keep their id."""
-    return upsert(patients, conform(identified.withColumn("patient_type", F.lit(RECIPIENT)), "patients"), "patient_id")
+    """``patients`` after an export. Known people keep their id."""
+    incoming = conform(identified.withColumn("patient_type", F.lit(RECIPIENT)), "patients")
+    return upsert(patients, incoming, "patient_id")
 
 
 def merge_demographics(recipient_demo: DataFrame, identified: DataFrame) -> DataFrame:
-    """``recipient_demo`` after an export, with each row's ``action``. A blank cell wipes the stored value."""
+    """``recipient_demo`` after an export. A blank cell wipes the stored value."""
     return upsert(recipient_demo, conform(identified, "recipient_demo"), "patient_id")
 
 
@@ -108,18 +109,19 @@ def new_transplants(rows: DataFrame, patients: DataFrame, transplants: DataFrame
     return numbered.select("transplant_id", "row_no", "patient_id", unlinked, *_OPERATION)
 
 
-def load(warehouse: Snapshot, export: DataFrame) -> Snapshot:
-    """Merge an export's people into the warehouse and append its transplants."""
-    return load_rows(warehouse, typed_rows(export))
+def load_people(warehouse: Snapshot, rows: DataFrame) -> Snapshot:
+    """Merge the people of typed rows into ``patients`` and ``recipient_demo``."""
+    patients = warehouse["patients"]
+    identified = identify(recipients(rows), patients)
+    return warehouse.replace(
+        patients=merge_patients(patients, identified),
+        recipient_demo=merge_demographics(warehouse["recipient_demo"], identified),
+    )
 
 
-def load_rows(warehouse: Snapshot, rows: DataFrame) -> Snapshot:
-    """Like :func:`load`, for rows that are typed already."""
-    identified = identify(recipients(rows), warehouse["patients"])
-    warehouse = warehouse.replace(
-        patients=merge_patients(warehouse["patients"], identified).drop("action"),
-        recipient_demo=merge_demographics(warehouse["recipient_demo"], identified).drop("action"),
-    )
+def load(warehouse: Snapshot, rows: DataFrame) -> Snapshot:
+    """Merge the people of an export's :func:`typed_rows` into the warehouse and append their transplants."""
+    warehouse = load_people(warehouse, rows)
     added = new_transplants(rows, warehouse["patients"], warehouse["transplants"])
     return warehouse.append(transplants=conform(added, "transplants"))
 
@@ -154,7 +156,7 @@ def load_site_files(warehouse: Snapshot, files: DataFrame) -> Snapshot:
     """Stage site files and load them as one export, in order of file name."""
     staged = stage_site_files(warehouse, files)
     rows = staged.written_since(warehouse, "registry_staging")
-    return load_rows(staged, number_rows(rows, ["file_name", "record_no"], "row_no"))
+    return load(staged, number_rows(rows, ["file_name", "record_no"], "row_no"))
 
 
 def roster(warehouse: Snapshot) -> DataFrame:

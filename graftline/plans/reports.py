@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftline.analytes import PANEL
-from graftline.operators.dedup import last_per_key
 from graftline.operators.frames import concurrently, local_table, union_all
 from graftline.operators.joins import lookup
 from graftline.schema import TABLES, Tables
 
 PREVIEW_ROWS = 5
-# What makes a result later than another. Many stored results have no time of day, so load order breaks ties.
-RECENCY = ("date_of_lab", "lab_id")
+
+# Orders results by day, undated ones first, and then by load order, since many have no time of day. As one exact
+# decimal it can be aggregated in a hash table; a struct of the two would make Spark sort all of labs.
+_RECENCY = "CAST(coalesce(unix_date(date_of_lab), -3000000000) AS DECIMAL(10)) * 100000000000000000000 + lab_id"
 
 _log = logging.getLogger(__name__)
 
 
 def latest_results(labs: DataFrame) -> DataFrame:
-    """The latest row per patient and analyte. An undated row counts as oldest."""
-    return last_per_key(labs.select("patient_id", "analyte", *RECENCY, "analyte_value"), ["patient_id", "analyte"], RECENCY)
+    """The date and value of the latest row per patient and analyte, even if they are null."""
+    return labs.groupBy("patient_id", "analyte").agg(
+        F.max("date_of_lab").alias("date_of_lab"), F.max_by("analyte_value", F.expr(_RECENCY)).alias("analyte_value")
+    )
 
 
 def patient_latest_panel(tables: Tables, patient_id: int = 1, panel: Sequence[str] = PANEL) -> DataFrame:
@@ -58,7 +61,8 @@ def transplant_donor_details(tables: Tables) -> DataFrame:
     """Linked transplants with their donor's blood group and sex, in date order."""
     details = ("donor_id", "donor_bloodtype", "donor_sex")
     linked = lookup(tables["transplants"], tables["donors"].select(*details), "donor_id")
-    return linked.select("transplant_id", "patient_id", "date_of_trans", *details).orderBy("date_of_trans", "transplant_id")
+    listed = linked.select("transplant_id", "patient_id", "date_of_trans", *details)
+    return listed.orderBy("date_of_trans", "transplant_id")
 
 
 def donor_recipient_links(tables: Tables) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from graftline.operators.frames import union_all
 from graftline.operators.joins import lookup
 from graftline.schema import PRIMARY_KEYS, RECIPIENT, TABLES, Tables
+from graftline.sources.scratch import materialize
 
 MAX_SHIFT_DAYS = 365
 
@@ -24,7 +25,7 @@ _LOTS = 2**32
 
 
 def is_chosen(fraction: float, seed: int) -> Column:
-    """Whether a ``patients`` row is a sampled recipient. A hash of the id decides, so a grown sample keeps its people."""
+    """Whether a ``patients`` row is a sampled recipient. A hash of the id decides, so the choice is repeatable."""
     lot = F.pmod(F.xxhash64("patient_id", F.lit(seed)), F.lit(_LOTS))
     return F.col("patient_type").eqNullSafe(RECIPIENT) & (lot < fraction * _LOTS)
 
@@ -54,7 +55,7 @@ def sample_contents(sampled: Tables, fraction: float = 0.1, seed: int = 0) -> Da
 
 
 def pseudonym(secret: str) -> Column:
-    """128 bits of a keyed hash of ``patient_id``. No table of pseudonyms has to be kept or joined."""
+    """128 bits of a keyed hash of ``patient_id``. The secret alone reproduces it, so no list has to be kept."""
     return F.substring(_keyed_hash(secret, "pseudonym"), 1, 32)
 
 
@@ -64,29 +65,31 @@ def shift_days(secret: str) -> Column:
     return (draw % MAX_SHIFT_DAYS + 1).cast("int")
 
 
-def deidentify(tables: Tables, secret: str) -> dict[str, DataFrame]:
-    """Demographics, transplants and labs under pseudonyms. One shift per patient keeps their intervals."""
-    alias, shift = pseudonym(secret).alias("pseudonym"), shift_days(secret)
+def disguises(tables: Tables, secret: str) -> DataFrame:
+    """Each exported patient's ``pseudonym``, ``shift`` and ``first_day``. This undoes the export, so keep it private.
+
+    Hashing once per patient and joining costs far less than hashing for each of their results.
+    """
+    people = _dated_rows(tables).groupBy("patient_id").agg(F.min("day").alias("first_day"))
+    return materialize(people.withColumns({"pseudonym": pseudonym(secret), "shift": shift_days(secret)}))
+
+
+def deidentify(tables: Tables, people: DataFrame) -> dict[str, DataFrame]:
+    """Demographics, transplants and labs under their :func:`disguises`. One shift per patient keeps their intervals."""
     return {
-        name: tables[name].select(alias, *(F.date_sub(day, shift).alias(day) for day in dates), *others)
+        name: lookup(tables[name], people, "patient_id").select(
+            "pseudonym", *(F.date_sub(day, "shift").alias(day) for day in dates), *others
+        )
         for name, (dates, others) in EXPORTED.items()
     }
 
 
-def deidentification_check_list(tables: Tables, secret: str) -> DataFrame:
-    """What each stored row became in the export, for the data owner only.
+def deidentification_check_list(tables: Tables, people: DataFrame) -> DataFrame:
+    """What each stored row became under the :func:`disguises`, for the data owner only.
 
     ``days_from_first`` counts from the patient's earliest date and is the same before and after the shift.
     """
-    rows = union_all(
-        tables[name].select(
-            F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("row_id"), "patient_id", F.col(dates[0]).alias("day")
-        )
-        for name, (dates, _) in EXPORTED.items()
-    )
-    people = rows.groupBy("patient_id").agg(F.min("day").alias("first_day"))
-    disguises = people.withColumns({"pseudonym": pseudonym(secret), "shift": shift_days(secret)})
-    return lookup(rows, disguises, "patient_id").select(
+    return lookup(_dated_rows(tables), people, "patient_id").select(
         "table_name",
         "row_id",
         "pseudonym",
@@ -95,6 +98,14 @@ def deidentification_check_list(tables: Tables, secret: str) -> DataFrame:
     )
 
 
+def _dated_rows(tables: Tables) -> DataFrame:
+    names = ("table_name", "row_id", "patient_id", "day")
+    return union_all(
+        tables[name].select(F.lit(name), PRIMARY_KEYS[name], "patient_id", dates[0]).toDF(*names)
+        for name, (dates, _) in EXPORTED.items()
+    )
+
+
 def _keyed_hash(secret: str, purpose: str) -> Column:
     """HMAC-SHA256 (RFC 2104) of ``patient_id`` in hexadecimal, under a key derived for one purpose."""
     if not secret:

@@ -1,87 +1,20 @@
 """The whole warehouse from its three sources: built anew, built in resumable stages, or brought up to date."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftline.analytes import ANALYTES, Analyte
-from graftline.functions.chart_fields import LENIENT, ChartRules
-from graftline.operators.frames import union_all
-from graftline.plans import donors, labs, registry
+from graftline.operators.frames import local_table, started, union_all
+from graftline.operators.merge import INSERTED, UNCHANGED, UPDATED, with_action
+from graftline.plans.deliveries import Stages
 from graftline.plans.publishing import publish_checked
 from graftline.schema import PRIMARY_KEYS, SCHEMAS, TABLES
-from graftline.sources import pdf
-from graftline.sources.csv_export import read_export
-from graftline.sources.documents import Decoder, read_pdf_folder
-from graftline.sources.site_files import read_site_files
 from graftline.sources.store import Snapshot, open_store
-from graftline.sources.workbooks import read_workbooks
-
-Stages = Mapping[str, Callable[[Snapshot], Snapshot]]
-"""Named loads in the order they run. Each takes the warehouse that the one before left."""
 
 _COMPLETED = "completed_stages"
 
 
-@dataclass(frozen=True)
-class Sources:
-    """Where a delivery lies and how to read it. A source that is left out is not loaded."""
-
-    registry_export: str | None = None
-    """A CSV file, or a folder of CSV parts."""
-    registry_files: str | None = None
-    """A folder of registry CSV files from outside sites, each with its own header."""
-    registry_workbooks: str | None = None
-    """A folder of ``.xlsx`` workbooks whose sheets are laid out like such files."""
-    lab_extract: str | None = None
-    """A CSV file, or a folder of CSV parts."""
-    lab_files: str | None = None
-    """A folder of lab CSV files from outside sites, each with its own columns."""
-    donor_charts: str | None = None
-    """A folder of PDF files."""
-    analytes: Sequence[Analyte] = ANALYTES
-    chart_rules: ChartRules = field(default_factory=lambda: LENIENT)
-    chart_decoder: Decoder = pdf.page_texts
-    multiline: bool = True
-    """Whether CSV cells may hold line breaks, which keeps Spark from splitting a file."""
-    skip_stored_labs: bool = False
-
-    def stages(self) -> Stages:
-        """The loads of this delivery. Labs come before charts, so that no result is filed under a new donor."""
-        loads = {
-            "registry": (self.registry_export, self._load_registry),
-            "site_registry": (self.registry_files, self._load_registry_files),
-            "workbooks": (self.registry_workbooks, self._load_workbooks),
-            "labs": (self.lab_extract, self._load_labs),
-            "site_labs": (self.lab_files, self._load_lab_files),
-            "donors": (self.donor_charts, self._load_donors),
-        }
-        return {name: load for name, (path, load) in loads.items() if path}
-
-    def _load_registry(self, warehouse: Snapshot) -> Snapshot:
-        return registry.load(warehouse, read_export(warehouse.spark, self.registry_export, self.multiline))
-
-    def _load_registry_files(self, warehouse: Snapshot) -> Snapshot:
-        return registry.load_site_files(warehouse, read_site_files(warehouse.spark, self.registry_files))
-
-    def _load_workbooks(self, warehouse: Snapshot) -> Snapshot:
-        return registry.load_site_files(warehouse, read_workbooks(warehouse.spark, self.registry_workbooks))
-
-    def _load_labs(self, warehouse: Snapshot) -> Snapshot:
-        extract = read_export(warehouse.spark, self.lab_extract, self.multiline)
-        return labs.load(warehouse, extract, self.analytes, self.skip_stored_labs)
-
-    def _load_lab_files(self, warehouse: Snapshot) -> Snapshot:
-        files = read_site_files(warehouse.spark, self.lab_files)
-        return labs.load_site_files(warehouse, files, self.analytes, self.skip_stored_labs)
-
-    def _load_donors(self, warehouse: Snapshot) -> Snapshot:
-        documents = read_pdf_folder(warehouse.spark, self.donor_charts, self.chart_decoder)
-        return donors.load(warehouse, documents, self.chart_rules)
-
-
 def open_warehouse(spark: SparkSession, folder: str, version: int | None = None) -> Snapshot:
     """The newest published version of a warehouse, or an earlier one."""
     warehouse = open_store(spark, folder, version)
@@ -95,11 +28,10 @@ def build(spark: SparkSession, stages: Stages, folder: str) -> dict[str, Snapsho
 
     Returns the state after each stage, starting with ``created``.
     """
-    warehouse = open_store(spark, folder).create(SCHEMAS)
-    history = {"created": warehouse}
-    for name, load in stages.items():
-        history[name] = warehouse = load(warehouse)
-    publish_checked(history["created"], warehouse, **{_COMPLETED: list(stages)})
+    created = open_store(spark, folder).create(SCHEMAS)
+    history = {"created": created}
+    built = _run(created, stages, lambda name, _, after: history.setdefault(name, after))
+    publish_checked(created, built, **{_COMPLETED: list(stages)})
     return history
 
 
@@ -114,57 +46,79 @@ def resume(spark: SparkSession, stages: Stages, folder: str) -> Snapshot:
         warehouse = warehouse.create(SCHEMAS).publish(**{_COMPLETED: []})
     if _COMPLETED not in warehouse.notes:
         raise ValueError(f"{folder} holds tables that no build made")
-    for name, load in stages.items():
-        completed = warehouse.notes[_COMPLETED]
-        if name not in completed:
-            warehouse = publish_checked(warehouse, load(warehouse), **{_COMPLETED: [*completed, name]})
-    return warehouse
+
+    def complete(name: str, before: Snapshot, after: Snapshot) -> Snapshot:
+        return publish_checked(before, after, **{_COMPLETED: [*before.notes[_COMPLETED], name]})
+
+    remaining = {name: stage for name, stage in stages.items() if name not in warehouse.notes[_COMPLETED]}
+    return _run(warehouse, remaining, complete)
 
 
 def update(spark: SparkSession, stages: Stages, folder: str) -> tuple[Snapshot, Snapshot]:
     """Apply a delivery to a stored warehouse as one new version. Returns the versions before and after."""
-    before = warehouse = open_warehouse(spark, folder)
-    for load in stages.values():
-        warehouse = load(warehouse)
-    return before, publish_checked(before, warehouse)
+    before = open_warehouse(spark, folder)
+    return before, publish_checked(before, _run(before, stages))
 
 
 def stage_counts(history: Mapping[str, Snapshot]) -> DataFrame:
     """Each table's rows, patients and linked transplants after each stage of a build, from the written files."""
-    stages_by_content = {}
+    labels, contents = [], {}
     for stage_no, (stage, warehouse) in enumerate(history.items()):
         for name in TABLES:
-            label = F.struct(F.lit(stage_no).alias("stage_no"), F.lit(stage).alias("stage"))
-            stages_by_content.setdefault((name, warehouse.tables[name].parts), (warehouse, []))[1].append(label)
-
-    def counted(name: str, warehouse: Snapshot, labels: list) -> DataFrame:
-        counts = warehouse[name].agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("patient_id").alias("n_patients"),
-            (F.count("donor_id") if name == "transplants" else F.lit(None).cast("long")).alias("n_linked"),
-        )
-        return counts.select(F.inline(F.array(*labels)), F.lit(name).alias("table_name"), *counts.columns)
-
-    # A table that a stage left alone is counted once for all the stages that share it.
-    return union_all(counted(name, *shared) for (name, _), shared in stages_by_content.items())
+            # A table that a stage left alone is counted once for all the stages that share its files.
+            files = " ".join(warehouse.tables[name].parts)
+            contents.setdefault(files, (name, warehouse))
+            labels.append((stage_no, stage, name, list(contents).index(files)))
+
+    def marked(content_no: int, name: str, warehouse: Snapshot) -> DataFrame:
+        is_linked = F.col("donor_id").isNotNull() if name == "transplants" else F.lit(False)
+        return warehouse[name].select(F.lit(content_no).alias("content_no"), "patient_id", is_linked.alias("is_linked"))
+
+    rows = union_all(marked(number, *content) for number, content in enumerate(contents.values()))
+    counts = rows.groupBy("content_no").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("patient_id").alias("n_patients"),
+        F.count_if("is_linked").alias("n_linked"),
+    )
+    report = local_table(rows.sparkSession, labels, "stage_no INT, stage STRING, table_name STRING, content_no INT")
+    report = report.join(counts, "content_no", "left").drop("content_no").fillna(0)
+    return report.withColumn("n_linked", F.when(F.col("table_name") == "transplants", F.col("n_linked")))
 
 
 def changes_between(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per table: its sizes in two versions, and how many keys are new and stored rows differ in the later one."""
 
     def compared(name: str) -> DataFrame:
-        key, written = PRIMARY_KEYS[name], after.written_since(before, name)
         # Files that both versions share are equal, so only the others are compared.
-        superseded = before.written_since(after, name).select(key, F.struct("*").alias("old"))
-        pairs = written.select(key, F.struct("*").alias("new")).join(superseded, key, "left")
-        is_new = F.col("old").isNull()
-        differs = ~is_new & ~F.col("old").eqNullSafe(F.col("new"))
-        measures = (
-            before[name].agg(F.count("*").alias("rows_before")),
-            pairs.agg(F.count_if(is_new).alias("rows_inserted"), F.count_if(differs).alias("rows_changed")),
-            after[name].agg(F.count("*").alias("rows_after"), F.count_distinct("patient_id").alias("n_patients")),
-        )
-        return union_all(measures, fill=True).withColumn("table_name", F.lit(name))
-
-    stacked = union_all(map(compared, TABLES))
-    return stacked.groupBy("table_name").agg(*(F.max(measure).alias(measure) for measure in stacked.columns[:-1]))
+        shared, superseded = after.kept_since(before, name), before.written_since(after, name)
+        written = with_action(after.written_since(before, name), superseded, PRIMARY_KEYS[name])
+        rows = written.select("patient_id", "action", F.lit(False).alias("was_stored"))
+        rows = rows.union(shared.select("patient_id", F.lit(UNCHANGED), F.lit(True)))
+        rows = rows.union(superseded.select(F.lit(None), F.lit(None), F.lit(True)))
+        return rows.withColumn("table_name", F.lit(name))
+
+    # A row that counts for nothing keeps an empty table in the report.
+    names = local_table(after.spark, [(name,) for name in TABLES], "table_name STRING")
+    tables = union_all(map(compared, TABLES)).unionByName(names, allowMissingColumns=True).groupBy("table_name")
+    return tables.agg(
+        F.count_if("was_stored").alias("rows_before"),
+        F.count_if(F.col("action") == INSERTED).alias("rows_inserted"),
+        F.count_if(F.col("action") == UPDATED).alias("rows_changed"),
+        F.count("action").alias("rows_after"),
+        F.count_distinct("patient_id").alias("n_patients"),
+    )
+
+
+def _run(
+    warehouse: Snapshot, stages: Stages, finish: Callable[[str, Snapshot, Snapshot], Snapshot] | None = None
+) -> Snapshot:
+    """Apply the stages in order while the later ones are still being read.
+
+    ``finish`` is given each stage's name and the states before and after it, and returns the state to go on from.
+    """
+    spark = warehouse.spark
+    with started(spark, lambda stage: stage.read(spark, stage.path), stages.values()) as reading:
+        for (name, stage), rows in zip(stages.items(), reading):
+            loaded = stage.apply(warehouse, rows.result())
+            warehouse = finish(name, warehouse, loaded) if finish else loaded
+    return warehouse

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftline.operators.merge import with_action
 from graftline.plans import donors, labs, maintenance, registry, sharing
 from graftline.plans.publishing import publish_checked
 from graftline.queries.loads import LAB_COLUMNS
 from graftline.schema import conform
 from graftline.sources.dataset import Dataset
 from graftline.sources.scratch import materialize
+from graftline.sources.store import Snapshot
 
 # Good for trying the export out and nothing else: whoever knows the secret can undo the de-identification.
 TRIAL_SECRET = "trial-run-only"
@@ -17,25 +19,28 @@ TRIAL_SECRET = "trial-run-only"
 def upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the registry export's people into ``patients``, and list every patient with what happened to them."""
     data = Dataset(spark, data_dir)
-    return _publish_table(data, "patients", registry.merge_patients(data["patients"], _exported_people(data)))
+    before = data.working_copy()
+    after = publish_checked(before, _with_exported_patients(before, registry.typed_rows(data["registry_export"])))
+    return with_action(after["patients"], before["patients"], "patient_id")
 
 
 def upsert_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export's demographics into ``recipient_demo``, and list every row with what happened to it."""
+    """Merge the export's demographics into ``recipient_demo``, and list every row with what happened to it.
+
+    New demographics refer to new patients, so the two tables change together.
+    """
     data = Dataset(spark, data_dir)
-    people = _exported_people(data)
-    # New demographics refer to new patients, so the two tables change together.
-    patients = registry.merge_patients(data["patients"], people).drop("action")
-    merged = registry.merge_demographics(data["recipient_demo"], people)
-    return _publish_table(data, "recipient_demo", merged, patients=patients)
+    before = data.working_copy()
+    after = publish_checked(before, registry.load_people(before, registry.typed_rows(data["registry_export"])))
+    return with_action(after["recipient_demo"], before["recipient_demo"], "patient_id")
 
 
 def append_transplants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the export's transplants for stored and new patients, and list them with the row each came from."""
     data = Dataset(spark, data_dir)
-    before = data.working_copy()
-    merged = before.replace(patients=registry.merge_patients(before["patients"], _exported_people(data)).drop("action"))
-    added = registry.new_transplants(registry.typed_rows(data["registry_export"]), merged["patients"], merged["transplants"])
+    before, rows = data.working_copy(), registry.typed_rows(data["registry_export"])
+    merged = _with_exported_patients(before, rows)
+    added = registry.new_transplants(rows, merged["patients"], merged["transplants"])
     publish_checked(before, merged.append(transplants=conform(added, "transplants")))
     return added
 
@@ -89,18 +94,14 @@ def sample_warehouse(spark: SparkSession, data_dir: str, fraction: float = 0.1,
 
 
 def deidentify_warehouse(spark: SparkSession, data_dir: str, secret: str = TRIAL_SECRET) -> DataFrame:
-    """Write demographics, transplants and labs under pseudonyms with shifted dates, and return the private check list."""
+    """Write demographics, transplants and labs under pseudonyms with shifted dates, and return the check list."""
     data = Dataset(spark, data_dir)
-    data.new_store().replace(**sharing.deidentify(data, secret)).publish()
-    return sharing.deidentification_check_list(data, secret)
-
-
-def _exported_people(data: Dataset) -> DataFrame:
-    return registry.identify(registry.recipients(registry.typed_rows(data["registry_export"])), data["patients"])
+    people = sharing.disguises(data, secret)
+    data.new_store().replace(**sharing.deidentify(data, people)).publish()
+    return sharing.deidentification_check_list(data, people)
 
 
-def _publish_table(data: Dataset, name: str, merged: DataFrame, **along: DataFrame) -> DataFrame:
-    """Publish the outcome of an upsert as a table's next version, and hand it back with its ``action``."""
-    before, merged = data.working_copy(), materialize(merged)
-    publish_checked(before, before.replace(**{name: merged.drop("action")}, **along))
-    return merged
+def _with_exported_patients(warehouse: Snapshot, rows: DataFrame) -> Snapshot:
+    patients = warehouse["patients"]
+    people = registry.identify(registry.recipients(rows), patients)
+    return warehouse.replace(patients=registry.merge_patients(patients, people))

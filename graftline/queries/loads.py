@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from graftline.plans import donors, labs, registry, warehouse
-from graftline.plans.warehouse import Sources
+from graftline.plans.deliveries import Delivery
 from graftline.sources.dataset import Dataset
 from graftline.sources.documents import read_pdf_folder
 from graftline.sources.scratch import scratch_folder
@@ -13,11 +13,11 @@ ALL_SOURCES = ("registry_export", "lab_extract", "donor_charts")
 LAB_COLUMNS = ("lab_id", "patient_id", "timestamp_of_lab", "date_of_lab", "analyte", "analyte_value")
 
 
-def restored_sources(data: Dataset, *names: str) -> Sources:
+def restored_sources(data: Dataset, *names: str) -> Delivery:
     """The named deliveries of a dataset as source files."""
     folder = data.restore(*names)
     settings = {"analytes": data.analytes} if "lab_extract" in names else {}
-    return Sources(**{name: f"{folder}/{name}" for name in names}, **settings)
+    return Delivery(**{name: f"{folder}/{name}" for name in names}, **settings)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,53 +1,123 @@
-"""Headed CSV exports: one file, or a folder of parts that share a header. Every cell is read as text."""
+"""Headed CSV exports: one file, or a folder of parts that share a header. Every cell is read as text.
+
+Cells may hold line breaks, and Spark's CSV reader gives each such file to one task. That suits parts of ordinary
+size. A larger file is read line by line on all executors, and the few records that span lines are put together again.
+"""
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from graftline.functions.csv_text import split_cells
-from graftline.operators.numbering import TICK, number_chunks
+from graftline.functions.csv_text import is_regular, split_cells
+from graftline.operators.frames import local_table, select_once
+from graftline.operators.numbering import number_rows
+from graftline.sources.filesystem import Folder
 from graftline.sources.scratch import materialize
 
 # Quotes inside a quoted cell are doubled, and white space belongs to the cell.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The largest file that one task reads on its own.
+MAX_PART_BYTES = 256 * 2**20
+
+_RECORDS_PER_PART = 200_000
+# A longer stretch between two quotes is no record, and must not be gathered in one task.
+_MAX_RECORD_LINES = 1_000_000
 _IRREGULAR = "_irregular_record"
+_IS_HEADER = "_is_header"
 
 
-def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """The cells of an export and, in ``row_no``, each record's place in it. Parts follow each other by name.
+def read_export(spark: SparkSession, path: str, max_part_bytes: int = MAX_PART_BYTES) -> DataFrame:
+    """The cells of an export and a ``row_no`` that rises with each record's place. Parts follow each other by name.
 
     The loads need that order: it decides which of two rows wins and which id a row gets. A short record is padded
     with nulls. A record with more cells than the header, or a part with another header, stops the job, since its
-    cells would land in the wrong columns.
-
-    Spark cannot split a file whose cells may hold line breaks. Deliver large exports in parts, or pass
-    ``multiline=False`` for a single large file that has none.
+    cells would land in the wrong columns. So does a stray quote in a file above ``max_part_bytes``.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False)
-    schema = reader.csv(path).schema
-    records = reader.schema(schema.add(_IRREGULAR, StringType())).csv(path, columnNameOfCorruptRecord=_IRREGULAR)
-    overlong = F.size(split_cells(F.col(_IRREGULAR))) >= len(records.columns)
-    complaint = F.concat(F.lit("A record has more cells than the header in "), F.col("_metadata.file_path"))
-    placed = records.withColumns(
-        {
-            "_file": F.when(overlong, F.raise_error(complaint)).otherwise(F.col("_metadata.file_path")),
-            "_start": F.col("_metadata.file_block_start"),
-            TICK: F.monotonically_increasing_id(),
-        }
-    )
-    return number_chunks(materialize(placed.drop(_IRREGULAR)), ["_file", "_start"], "row_no", chunk_order=_split_order)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"There is no export at {path}")
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)
+    header = reader.csv(path).schema
+    if _has_file_above(spark, path, max_part_bytes):
+        return _read_by_lines(spark, path, header.names)
+    with_surplus = StructType([*header, StructField(_IRREGULAR, StringType())])
+    records = reader.schema(with_surplus).csv(path, columnNameOfCorruptRecord=_IRREGULAR)
+    fitting = records.where(_fits(split_cells(F.col(_IRREGULAR)), header.names, path))
+    return _in_file_order(fitting.drop(_IRREGULAR)).drop(_IS_HEADER)
 
 
 def write_export(records: DataFrame, path: str) -> None:
     """Write records as a new folder of CSV parts, in the order of their ``row_no``, which is not written."""
     ordered = records.repartitionByRange("row_no").sortWithinPartitions("row_no").drop("row_no")
-    ordered.write.options(**DIALECT, quoteAll=True).csv(path)
+    ordered.write.options(**DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_PART).csv(path)
+
+
+def _has_file_above(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    if Folder(spark, path).size() <= n_bytes:
+        return False
+    return not spark.read.load(path, "binaryFile").where(F.col("length") > n_bytes).isEmpty()
+
+
+def _read_by_lines(spark: SparkSession, path: str, headings: list[str]) -> DataFrame:
+    """``row_no`` counts lines here, so it has a gap after an empty line or a record that spans several."""
+    value, stray_quote = F.col("value"), f"A quote in {path} neither encloses a cell nor is doubled"
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    is_header = _require(split_cells(record) == F.lit(headings), f"A part of {path} has another header")
+    lines = _in_file_order(spark.read.text(path, lineSep="\n"), header_rows=1)
+    body = lines.where(F.when(F.col(_IS_HEADER), ~is_header).otherwise(True)).drop(_IS_HEADER)
+
+    records = _join_broken_records(body, stray_quote).where(record != "")
+    split = select_once(records, "row_no", cells=F.when(_require(is_regular(record), stray_quote), split_cells(record)))
+    named = (F.nullif(F.get("cells", place), F.lit("")).alias(heading) for place, heading in enumerate(headings))
+    return materialize(split.where(_fits(F.col("cells"), headings, path)).select(*named, "row_no"))
+
+
+def _join_broken_records(lines: DataFrame, complaint: str) -> DataFrame:
+    """Lines with an odd number of quotes alternately begin and end a record; each such stretch becomes one row."""
+    odd = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select("row_no")
+    stretches = number_rows(odd, ["row_no"], "turn").groupBy(F.ceil(F.col("turn") / 2).alias("stretch"))
+    first, last = F.min("row_no"), F.max("row_no")
+    members = F.when(_require(last - first < _MAX_RECORD_LINES, complaint), F.sequence(first, last))
+    # Once these line numbers are stored Spark knows their size, and need not shuffle the export if they are few.
+    broken = materialize(stretches.agg(members.alias("lines")).select("stretch", F.explode("lines").alias("row_no")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "value")))["value"], "\n")
+    mended = lines.join(broken, "row_no").groupBy("stretch").agg(text.alias("value"), first.alias("row_no"))
+    return lines.join(broken, "row_no", "left_anti").unionByName(mended.drop("stretch"))
+
+
+def _fits(cells: Column, headings: list[str], path: str) -> Column:
+    return _require(F.size(cells) <= len(headings), f"A record has more cells than the header in {path}")
+
+
+def _require(condition: Column, complaint: str) -> Column:
+    """True, unless the condition is false, which stops the job."""
+    return F.when(~condition, F.raise_error(complaint)).otherwise(True)
+
+
+def _in_file_order(scanned: DataFrame, header_rows: int = 0) -> DataFrame:
+    """Number the rows of a file scan from 1 in ``row_no``. Each file's ``header_rows`` are marked and not counted.
+
+    Ticks are consecutive within a file split, so one offset per split turns them into one count without a shuffle.
+    The offsets that are collected and broadcast are no more numerous than the splits that Spark plans anyway.
+    """
+    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    placed = materialize(scanned.withColumns({**split, "_tick": F.monotonically_increasing_id()}))
+    sizes = placed.groupBy(*split).agg(F.min("_tick"), F.count("*")).collect()
+    starts, row_no = [], 1
+    for file, start, first_tick, size in sorted(sizes, key=lambda row: (_name_order(row[0]), row[1])):
+        row_no -= header_rows if start == 0 else 0
+        starts.append((file, start, first_tick, row_no))
+        row_no += size
+    offsets = local_table(placed.sparkSession, starts, "_file STRING, _start BIGINT, _first BIGINT, _offset BIGINT")
+    index = F.col("_tick") - F.col("_first")
+    numbered = placed.join(F.broadcast(offsets), list(split)).withColumns(
+        {"row_no": F.col("_offset") + index, _IS_HEADER: (F.col("_start") == 0) & (index < header_rows)}
+    )
+    return numbered.drop("_tick", *offsets.columns)
 
 
-def _split_order(split: tuple[str, int]) -> tuple:
-    """Sort file splits by path, with numbers by value so that part 10 follows part 9, and then by position."""
-    path, start = split
+def _name_order(path: str) -> tuple:
+    """Sorts paths with their numbers by value, so that part 10 follows part 9."""
     pieces = re.split(r"([0-9]+)", path)
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)], path, start
+    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)], path

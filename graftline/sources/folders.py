@@ -13,6 +13,8 @@ from graftline.sources.filesystem import Folder
 
 FILE_SCHEMA = "file_name STRING, content BINARY"
 
+# Spark reckons every file as 4 MB or more, so a split of charts holds 32 of them: too little work for a task.
+_SPLITS_PER_TASK = 32
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
@@ -26,10 +28,11 @@ def read_folder(spark: SparkSession, folder: str, suffix: str = "", recursive: b
     root = str(Folder(spark, folder))
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
     files = spark.read.load(root, "binaryFile", pathGlobFilter=f"*{any_case}", recursiveFileLookup=True)
+    n_tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
     files = files.where(~F.col("_metadata.file_name").contains(":"))
     if not recursive:
         files = files.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == _depth(root) + 1)
-    regular = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"), "content")
+    regular = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"), "content").coalesce(n_tasks)
 
     def passed_over(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _arrow_path(root)
@@ -55,6 +58,7 @@ def write_folder(files: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _arrow_path(root)
+        n_files = 0
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 if {"", ".", ".."} & set(name.split("/")):
@@ -63,9 +67,10 @@ def write_folder(files: DataFrame, folder: str) -> None:
                     system.create_dir(f"{base}/{posixpath.dirname(name)}")
                 with system.open_output_stream(f"{base}/{name}", compression=None) as stream:
                     stream.write(content.as_py())
-            yield pa.record_batch({"n_files": [batch.num_rows]})
+            n_files += batch.num_rows
+        yield pa.record_batch({"n_files": [n_files]})
 
-    files.select("file_name", F.col("content").cast("binary")).mapInArrow(write, "n_files BIGINT").count()
+    files.select("file_name", F.col("content").cast("binary")).mapInArrow(write, "n_files BIGINT").collect()
 
 
 def _is_awkward(name: str) -> bool:

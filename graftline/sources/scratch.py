@@ -13,11 +13,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    """The folder that the cluster names for checkpoints. Only a session on a single machine may do without one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if spark.sparkContext.master.split("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return os.path.join(tempfile.gettempdir(), "graftline")
 

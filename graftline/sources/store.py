@@ -75,23 +75,44 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def replace(self, **tables: DataFrame) -> Snapshot:
         """Give tables new contents."""
-        parts = self._write(tables)
-        return self._with({name: Table(rows.schema, (parts[name],)) for name, rows in tables.items()})
+        return self.write(replaced=tables, appended={})
 
     def append(self, **tables: DataFrame) -> Snapshot:
         """Add rows to tables, creating those that do not exist."""
-        stored = {name: self.tables.get(name) or Table(rows.schema) for name, rows in tables.items()}
-        for name, rows in tables.items():
-            expected, given = stored[name].schema.simpleString(), rows.schema.simpleString()
+        return self.write(replaced={}, appended=tables)
+
+    def write(self, replaced: Mapping[str, DataFrame], appended: Mapping[str, DataFrame]) -> Snapshot:
+        """Replace some tables and append to others. All of them are written at the same time."""
+        kept = {name: self.tables[name] for name in appended if name in self}
+        for name, table in kept.items():
+            expected, given = table.schema.simpleString(), appended[name].schema.simpleString()
             if given != expected:
                 raise ValueError(f"Cannot append {given} to {name}, which is {expected}")
-        parts = self._write(tables)
-        return self._with({name: replace(table, parts=(*table.parts, parts[name])) for name, table in stored.items()})
+        contents = {**replaced, **appended}
+
+        def write_part(name: str) -> tuple[str, Table]:
+            table, part = kept.get(name) or Table(contents[name].schema), f"{name}/{uuid4().hex}"
+            write_parquet(contents[name], f"{self.folder}/{part}")
+            return name, Table(table.schema, (*table.parts, part))
+
+        return self._with(dict(concurrently(self.spark, write_part, contents)))
+
+    def newest_part(self, name: str) -> DataFrame:
+        """The rows of a table's last write."""
+        return self._read(name, self.paths(name)[-1:])
 
     def written_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows appended to a table since an earlier snapshot, or all of its rows if it was replaced."""
+        return self._read(name, self.paths_since(earlier, name))
+
+    def kept_since(self, earlier: Snapshot, name: str) -> DataFrame:
+        """The other rows of the table: those in files that the earlier snapshot has too."""
+        return self._read(name, sorted(set(self.paths(name)) - set(self.paths_since(earlier, name))))
+
+    def paths_since(self, earlier: Snapshot, name: str) -> list[str]:
+        """The folders of a table that another snapshot lacks."""
         known = set(earlier.paths(name) if name in earlier else ())
-        return self._read(name, [path for path in self.paths(name) if path not in known])
+        return [path for path in self.paths(name) if path not in known]
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make this state the store's newest version, all tables at once."""
@@ -105,11 +126,6 @@ class Snapshot(Mapping[str, DataFrame]):
     def _with(self, tables: Mapping[str, Table]) -> Snapshot:
         return replace(self, tables={**self.tables, **tables})
 
-    def _write(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
-        parts = {name: f"{name}/{uuid4().hex}" for name in tables}
-        concurrently(self.spark, lambda name: write_parquet(tables[name], f"{self.folder}/{parts[name]}"), tables)
-        return parts
-
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = self.tables[name].schema
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)

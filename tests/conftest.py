@@ -17,8 +17,11 @@ def spark():
         "spark.driver.memory": "4g",
         # A zone with clock changes, which must not show in any result.
         "spark.sql.session.timeZone": "America/Toronto",
-        # The tests run thousands of tiny jobs, for which the optimizing compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests run thousands of tiny jobs, for which the optimizing compiler and large buffers only cost time.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
+        ),
+        "spark.buffer.pageSize": "4m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

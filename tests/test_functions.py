@@ -22,7 +22,8 @@ in_bulk = settings(max_examples=6, deadline=None, derandomize=True, database=Non
 EXAMPLES = {
     cells.to_integer: {
         **dict.fromkeys(["007", "7.0", "7e0", "+7.", "70e-1", ".7E+1", "\xa07\t", "0" * 60 + "7"], 7),
-        **dict.fromkeys(["", ".", "e1", "7.5", "D7", "0x7", "7 7", "\u0667", "7." + "0" * 50 + "1", "1e19", "1e9999999999"]),
+        **dict.fromkeys(["", ".", "e1", "7.5", "D7", "0x7", "7 7", "\u0667", "7." + "0" * 50 + "1"]),
+        **dict.fromkeys(["0.1", "0.5", "9.99", "1e19", "1e9999999999", "1e-999999999"]),
         "-0.0e9999999999": 0,
         "9007199254740993.0": 2**53 + 1,
         "-9223372036854775808": -(2**63),

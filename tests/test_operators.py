@@ -16,7 +16,7 @@ from graftline.operators.components import connected_components
 from graftline.operators.dedup import first_per_key, last_per_key
 from graftline.operators.intervals import merge_spans, time_spans, trailing_minimum
 from graftline.operators.joins import join_as_of, join_within_days, lookup
-from graftline.operators.merge import upsert
+from graftline.operators.merge import upsert, with_action
 from graftline.operators.numbering import number_rows
 from graftline.operators.order_statistics import histogram, medians
 from graftline.operators.reshape import ColumnPair, normalize_headings, wide_layout
@@ -59,8 +59,9 @@ def test_upsert_overwrites_with_null_and_changes_nothing_the_second_time(frame):
     incoming = frame("id BIGINT, note STRING", (2, None), (3, None), (4, None))
     merged = upsert(stored, incoming, "id")
     assert tuples_of(merged, "id", "note") == [(1, "kept"), (2, None), (3, None), (4, None)]
-    assert dict(tuples_of(merged, "id", "action")) == {1: "unchanged", 2: "updated", 3: "unchanged", 4: "inserted"}
-    assert set(tuples_of(upsert(merged.drop("action"), incoming, "id"), "action")) == {("unchanged",)}
+    actions = dict(tuples_of(with_action(merged, stored, "id"), "id", "action"))
+    assert actions == {1: "unchanged", 2: "updated", 3: "unchanged", 4: "inserted"}
+    assert set(tuples_of(with_action(upsert(merged, incoming, "id"), merged, "id"), "action")) == {("unchanged",)}
 
 
 def test_lookup_matches_across_integer_widths_but_never_on_null(frame):

@@ -71,7 +71,8 @@ def test_the_export_keeps_intervals_and_agrees_with_its_check_list(spark, data_d
         assert row["days_from_first"] == (day and (day - first_days[patient]).days)
         assert row["shifted_date"] == (day and day - shifts.setdefault(patient, day - row["shifted_date"]))
 
-    exported = sharing.deidentify(Dataset(spark, data_dir), SECRET)
+    data = Dataset(spark, data_dir)
+    exported = sharing.deidentify(data, sharing.disguises(data, SECRET))
     for name, (dates, _) in sharing.EXPORTED.items():
         listed = Counter((row["pseudonym"], row["shifted_date"]) for row in check_list if row["table_name"] == name)
         assert Counter(tuples_of(exported[name], "pseudonym", dates[0])) == listed

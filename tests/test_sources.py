@@ -4,13 +4,14 @@ import io
 import random
 import shutil
 import zipfile
+from itertools import accumulate
 
 import pytest
 
 from graftline.errors import ConcurrentWriteError
 from graftline.plans import labs, registry
 from graftline.sources import scratch, site_files
-from graftline.sources.csv_export import read_export, write_export
+from graftline.sources.csv_export import MAX_PART_BYTES, read_export, write_export
 from graftline.sources.documents import extract_text
 from graftline.sources.folders import FILE_SCHEMA, read_folder, write_folder
 from graftline.sources.pdf import page_texts
@@ -20,37 +21,57 @@ from tests.compare import tuples_of
 from tests.odd_rows import REGISTRY_HEADER
 from tests.pdf_files import pdf
 
+both_readers = pytest.mark.parametrize("max_part_bytes", [MAX_PART_BYTES, 0], ids=["whole files", "by lines"])
 
-def test_export_round_trip_keeps_cells_and_order(spark, frame, tmp_path, many_partitions):
+
+@both_readers
+def test_export_round_trip_keeps_cells_and_order(spark, frame, tmp_path, many_partitions, configured, max_part_bytes):
     chance = random.Random(2)
-    cells = [["".join(chance.choices('a,"\r\n \\#\t\xe9', k=chance.randrange(5))) or None for _ in "ab"] for _ in range(900)]
+
+    def cell():
+        return "".join(chance.choices('a,"\r\n \\#\t\xe9', k=chance.randrange(5))) or None
+
+    cells = [(cell(), cell()) for _ in range(900)]
     rows = frame("a STRING, b STRING, row_no BIGINT", *((*row, 5 * index) for index, row in enumerate(cells)))
     write_export(rows.repartition(3), str(tmp_path / "export"))
     assert len(list(tmp_path.glob("export/*.csv"))) > 1
-    read = read_export(spark, str(tmp_path / "export"))
-    assert tuples_of(read, "row_no", "a", "b") == [(number, *row) for number, row in enumerate(cells, 1)]
+    with configured({"spark.sql.files.maxPartitionBytes": "500"}):
+        read = tuples_of(read_export(spark, str(tmp_path / "export"), max_part_bytes), "row_no", "a", "b")
+    # Read by lines, a record takes up a number for each of its lines.
+    steps = (1 if max_part_bytes else 1 + "".join(filter(None, row)).count("\n") for row in cells)
+    assert read == [(number, *row) for number, row in zip(accumulate(steps, initial=1), cells)]
 
 
 def test_record_order_survives_splitting_and_packing_of_files(spark, tmp_path, configured):
     for part, numbers in {9: range(1, 3000), 10: range(3000, 3005), 11: range(3005, 3100)}.items():
         (tmp_path / f"part{part}.csv").write_text("n\n" + "".join(f"{number}\n" for number in numbers))
     with configured({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        read = read_export(spark, str(tmp_path), multiline=False)
+        read = read_export(spark, str(tmp_path), max_part_bytes=2000)
     assert tuples_of(read, "row_no", "n") == [(number, str(number)) for number in range(1, 3100)]
 
 
-def test_short_records_are_padded(spark, tmp_path):
+@pytest.mark.parametrize(("max_part_bytes", "numbers"), [(MAX_PART_BYTES, (1, 2, 3)), (0, (1, 4, 5))])
+def test_short_records_are_padded(spark, tmp_path, max_part_bytes, numbers):
     (tmp_path / "export.csv").write_bytes(b'\xef\xbb\xbfa,b,c\r\n"1,\n1,1"\r\n\r\n2,3\r\n4,5,6')
-    expected = [(1, "1,\n1,1", None, None), (2, "2", "3", None), (3, "4", "5", "6")]
-    assert tuples_of(read_export(spark, str(tmp_path)), "row_no", "a", "b", "c") == expected
+    records = [("1,\n1,1", None, None), ("2", "3", None), ("4", "5", "6")]
+    expected = [(number, *record) for number, record in zip(numbers, records)]
+    assert tuples_of(read_export(spark, str(tmp_path), max_part_bytes), "row_no", "a", "b", "c") == expected
 
 
+@both_readers
 @pytest.mark.parametrize(("text", "complaint"), [("a,b\n1,2,3\n", "more cells"), ("b,a\n1,2\n", "header")])
-def test_cells_never_land_in_the_wrong_column(spark, tmp_path, text, complaint):
+def test_cells_never_land_in_the_wrong_column(spark, tmp_path, text, complaint, max_part_bytes):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n1,2\n1,2\n")
     (tmp_path / "2.csv").write_text(text)
     with pytest.raises(Exception, match=complaint):
-        read_export(spark, str(tmp_path))
+        read_export(spark, str(tmp_path), max_part_bytes)
+
+
+@pytest.mark.parametrize("body", ['1,5" x\n2,y\n', '1,5" x\n2,y\n3,6" z\n', '1,"never closed\n2,y\n'])
+def test_a_stray_quote_never_merges_the_records_of_a_large_file(spark, tmp_path, body):
+    (tmp_path / "export.csv").write_text("a,b\n" + body)
+    with pytest.raises(Exception, match="neither encloses a cell"):
+        read_export(spark, str(tmp_path), max_part_bytes=0)
 
 
 def test_a_folder_gives_every_file_once(spark, frame, tmp_path):

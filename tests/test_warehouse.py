@@ -1,17 +1,21 @@
 """A small made-up delivery taken through builds, updates and failures, mostly from the command line."""
 
 import shutil
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from graftline import cli
 from graftline.errors import ConstraintError
+from graftline.operators.constraints import violations
 from graftline.plans import reports, warehouse
+from graftline.plans.deliveries import Delivery, Stage
 from graftline.plans.publishing import publish_checked
-from graftline.plans.warehouse import Sources, open_warehouse
-from graftline.schema import SCHEMAS, TABLES
+from graftline.plans.warehouse import open_warehouse
+from graftline.schema import SCHEMAS, TABLES, UNIQUE, Rule
 from graftline.sources.store import open_store
 from tests.compare import tuples_of
 from tests.odd_rows import REGISTRY_HEADER, chart
@@ -112,7 +116,7 @@ def test_site_files_load_into_the_warehouse(spark, folder, tmp_path):
     for name, text in {"registry": EXPORT.replace(",55,", ",8,"), "labs": EXTRACT}.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "site.csv").write_text(text)
-    sources = Sources(registry_files=str(tmp_path / "registry"), lab_files=str(tmp_path / "labs"), skip_stored_labs=True)
+    sources = Delivery(registry_files=str(tmp_path / "registry"), lab_files=str(tmp_path / "labs"), skip_stored_labs=True)
     before, after = warehouse.update(spark, sources.stages(), folder)
     assert tuples_of(after["patients"])[-1] == (4, "8", "recipient", 3)
     assert tuples_of(after.written_since(before, "labs"), "lab_id", "patient_id", "analyte_value") == [(4, 4, 90)]
@@ -120,7 +124,7 @@ def test_site_files_load_into_the_warehouse(spark, folder, tmp_path):
 
 def test_a_new_build_replaces_the_earlier_warehouse(spark, folder, tmp_path):
     (tmp_path / "no_charts").mkdir()
-    warehouse.build(spark, Sources(donor_charts=str(tmp_path / "no_charts")).stages(), folder)
+    warehouse.build(spark, Delivery(donor_charts=str(tmp_path / "no_charts")).stages(), folder)
     assert set(sizes(open_warehouse(spark, folder)).values()) == {0}
     assert sizes(open_warehouse(spark, folder, version=1)) == SIZES
 
@@ -132,20 +136,21 @@ def test_a_failed_command_leaves_the_warehouse_as_it_was(spark, folder, delivery
 
 
 def test_an_interrupted_build_resumes_to_the_same_tables(spark, built, delivery, tmp_path):
-    stages, folder = Sources(**delivery).stages(), str(tmp_path)
+    stages, folder = Delivery(**delivery).stages(), str(tmp_path)
 
-    def stop_after_writing(tables):
-        stages["labs"](tables)
+    def stop_after_writing(tables, extract):
+        stages["labs"].apply(tables, extract)
         raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        warehouse.resume(spark, {**stages, "labs": stop_after_writing}, folder)
+        warehouse.resume(spark, {**stages, "labs": replace(stages["labs"], apply=stop_after_writing)}, folder)
     assert list(tmp_path.glob("labs/*/*.parquet"))
     assert sizes(open_warehouse(spark, folder)) == {**SIZES, "patients": 2, "donors": 0, "labs": 0}
 
-    finished = warehouse.resume(spark, {**stages, "registry": pytest.fail}, folder)
+    must_not_run = Stage("", pytest.fail, pytest.fail)
+    finished = warehouse.resume(spark, {**stages, "registry": must_not_run}, folder)
     assert all(tuples_of(finished[name]) == tuples_of(open_warehouse(spark, built)[name]) for name in TABLES)
-    assert warehouse.resume(spark, dict.fromkeys(stages, pytest.fail), folder).version == finished.version
+    assert warehouse.resume(spark, dict.fromkeys(stages, must_not_run), folder).version == finished.version
 
 
 @pytest.mark.parametrize(
@@ -170,9 +175,20 @@ def test_stored_violations_block_nothing_but_losing_a_parent_does(spark, folder)
     with pytest.raises(ConstraintError, match="transplants.donor_id"):
         publish_checked(before, orphaning)
     dangling = orphaning.publish()
+    one_more = dangling["transplants"].withColumn("donor_id", F.lit(8).cast("long"))
+    with pytest.raises(ConstraintError, match="transplants.donor_id breaks its reference rule in 1 rows"):
+        publish_checked(dangling, dangling.replace(transplants=one_more))
     assert publish_checked(dangling, dangling.replace(transplants=dangling["transplants"])).version == 3
 
 
+def test_repeated_keys_are_found_at_the_edges_of_id_blocks(frame):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    rule = Rule(UNIQUE, "donors", "donor_id")
+    for repeated in ([], [-64], [-1], [63], [2**63 - 1]):
+        donors = frame(SCHEMAS["donors"], *((key,) for key in [*ids, *repeated, None, None]))
+        assert tuples_of(violations({"donors": donors}, [rule]), "row_id") == [(key,) for key in repeated * 2]
+
+
 def test_one_damaged_table_does_not_stop_the_counts(spark, folder, tmp_path, caplog):
     for path in tmp_path.glob("warehouse/donors/*/*.parquet"):
         path.write_bytes(b"damaged on purpose")
