@@ -15,7 +15,11 @@ def dashboard(transplants: DataFrame, donors: DataFrame) -> DataFrame:
     ``level`` tells a column that was summed over from a stored null: 4 for the year, 2 and 1 for the two types.
     """
     linked = lookup(transplants, donors.select("donor_id", F.lit(True).alias("is_linked")), "donor_id", "left")
-    dimensions = {"tx_year": F.year("date_of_trans"), "donor_type": F.col("tx_donor_type"), "graft_type": F.col("tx_graft_type")}
+    dimensions = {
+        "tx_year": F.year("date_of_trans"),
+        "donor_type": F.col("tx_donor_type"),
+        "graft_type": F.col("tx_graft_type"),
+    }
     totals = {
         "n_transplants": F.count("*"),
         "n_recipients": F.count_distinct("patient_id"),
@@ -23,7 +27,8 @@ def dashboard(transplants: DataFrame, donors: DataFrame) -> DataFrame:
         "n_linked": F.count("is_linked"),
     }
     cube = linked.withColumns(dimensions).cube(*dimensions)
-    counted = cube.agg(F.grouping_id().cast("int").alias("level"), *(total.alias(name) for name, total in totals.items()))
+    level = F.grouping_id().cast("int").alias("level")
+    counted = cube.agg(level, *(total.alias(name) for name, total in totals.items()))
     return counted.select("level", *dimensions, *totals)
 
 

@@ -32,12 +32,14 @@ def measured(labs: DataFrame, analytes: Sequence[str] | None = None, positive: b
 
 def daily_values(results: DataFrame, *totals: Column) -> DataFrame:
     """One row per patient, analyte and day, with the value that was loaded last."""
-    return results.groupBy(*SERIES, "date_of_lab").agg(F.max_by("analyte_value", "lab_id").alias("analyte_value"), *totals)
+    last = F.max_by("analyte_value", "lab_id").alias("analyte_value")
+    return results.groupBy(*SERIES, "date_of_lab").agg(last, *totals)
 
 
 def daily_panels(results: DataFrame, analytes: Sequence[str], *totals: Column) -> DataFrame:
     """One row per patient and day, with a column per analyte for the value that was loaded last."""
-    last = (F.max_by("analyte_value", F.when(F.col("analyte") == name, F.col("lab_id"))).alias(name) for name in analytes)
+    ids = {name: F.when(F.col("analyte") == name, F.col("lab_id")) for name in analytes}
+    last = (F.max_by("analyte_value", lab_id).alias(name) for name, lab_id in ids.items())
     return results.groupBy(*PATIENT_DAY).agg(*last, *totals)
 
 

@@ -9,14 +9,14 @@ from graftline.analytes import PANEL
 from graftline.analytics.common import SERIES, daily_panels, first_transplant_dates, latest_values, measured
 from graftline.functions.dates import DAYS_PER_YEAR
 from graftline.operators.joins import lookup
-from graftline.operators.series import LONG_SERIES_ROWS, Series, along_series
+from graftline.operators.series import Series, along_series
 
 _ORDER = ("date_of_lab", "lab_id")
 # Slopes smaller than this are rounding noise.
 _FLAT_SLOPE = 1e-6
 
 
-def changes(labs: DataFrame, long_series_rows: int = LONG_SERIES_ROWS) -> DataFrame:
+def changes(labs: DataFrame, long_series_rows: int | None = None) -> DataFrame:
     """Each result beside the one before it: the days between them, their difference and their ratio."""
 
     def compare(results: DataFrame, series: Series) -> DataFrame:
@@ -32,7 +32,7 @@ def changes(labs: DataFrame, long_series_rows: int = LONG_SERIES_ROWS) -> DataFr
     return along_series(measured(labs), SERIES, _ORDER, compare, long_series_rows)
 
 
-def abnormal_episodes(labs: DataFrame, analyte_map: DataFrame, long_series_rows: int = LONG_SERIES_ROWS) -> DataFrame:
+def abnormal_episodes(labs: DataFrame, analyte_map: DataFrame, long_series_rows: int | None = None) -> DataFrame:
     """The unbroken runs of results below or above the normal range, and the date of the result that ended each."""
     value = F.col("analyte_value")
     side = F.when(value < F.col("normal_low"), "low").when(value > F.col("normal_high"), "high").otherwise("normal")
@@ -49,8 +49,8 @@ def abnormal_episodes(labs: DataFrame, analyte_map: DataFrame, long_series_rows:
             F.when(F.col("side") == "low", F.min(value)).otherwise(F.max(value)).alias("worst_value"),
             F.max(F.when(ends_run, F.col("next.date_of_lab"))).alias("next_date"),
         )
-        first_id, first_date = F.col("first.lab_id").alias("first_lab_id"), F.col("first.date_of_lab").alias("start_date")
-        return episodes.select(first_id, *SERIES, "side", first_date, "end_date", "n_results", "worst_value", "next_date")
+        first_id, start = F.col("first.lab_id").alias("first_lab_id"), F.col("first.date_of_lab").alias("start_date")
+        return episodes.select(first_id, *SERIES, "side", start, "end_date", "n_results", "worst_value", "next_date")
 
     return along_series(judged, SERIES, _ORDER, find_runs, long_series_rows)
 

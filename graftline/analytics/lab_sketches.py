@@ -16,7 +16,8 @@ def yearly_quantiles(labs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each analyte's percentiles per year. An estimate is a real value whose rank is off by about n / ``accuracy``."""
     estimates = F.percentile_approx("analyte_value", list(PERCENTILES.values()), accuracy)
     by_year = measured(labs).groupBy("analyte", F.year("date_of_lab").alias("lab_year"))
-    return by_year.agg(F.count("*").alias("n_results"), *(estimates[i].alias(name) for i, name in enumerate(PERCENTILES)))
+    named = (estimates[index].alias(name) for index, name in enumerate(PERCENTILES))
+    return by_year.agg(F.count("*").alias("n_results"), *named)
 
 
 def monthly_summaries(labs: DataFrame, precision: int = 13) -> DataFrame:

@@ -19,7 +19,9 @@ def graft_outcomes(transplants: DataFrame, recipient_demo: DataFrame, follow_up_
     )
     death = F.when(F.col("date_of_death") >= day, F.col("date_of_death"))
     end_date = F.least("next_graft", death, end)
-    outcome = F.when(F.col("next_graft") == end_date, "retransplant").when(death == end_date, "death").otherwise("ongoing")
+    outcome = (
+        F.when(F.col("next_graft") == end_date, "retransplant").when(death == end_date, "death").otherwise("ongoing")
+    )
     return followed.select(
         "transplant_id",
         "patient_id",
@@ -43,7 +45,9 @@ def survival_times(transplants: DataFrame, recipient_demo: DataFrame, follow_up_
     )
 
 
-def survival_curves(transplants: DataFrame, recipient_demo: DataFrame, follow_up_end: date = FOLLOW_UP_END) -> DataFrame:
+def survival_curves(
+    transplants: DataFrame, recipient_demo: DataFrame, follow_up_end: date = FOLLOW_UP_END
+) -> DataFrame:
     """Kaplan-Meier survival after the first transplant, by donor type. The windows see one row per day."""
     times = survival_times(transplants, recipient_demo, follow_up_end)
     steps = times.groupBy(F.col("tx_donor_type").alias("donor_type"), "days").agg(

@@ -49,7 +49,7 @@ def features(
     analytes: Sequence[str] = FEATURE_ANALYTES,
     max_days: int = BASELINE_DAYS,
 ) -> DataFrame:
-    """One row per transplant with what was known before it: its kind, both ages, earlier operations and baseline labs."""
+    """One row per transplant with what was known before it: its kind, both ages, earlier operations and labs."""
     in_order = Window.partitionBy("patient_id").orderBy("date_of_trans")
     operations = transplants.select(*_OPERATION_DAY).distinct()
     histories = operations.withColumn("n_prior_transplants", F.row_number().over(in_order).cast("long") - 1)
@@ -75,7 +75,7 @@ def features(
 def baseline_panels(
     operations: DataFrame, labs: DataFrame, analytes: Sequence[str] = FEATURE_ANALYTES, max_days: int = BASELINE_DAYS
 ) -> DataFrame:
-    """For distinct operation days with results in the ``max_days`` before: ``n_lab_days`` and the analytes' last values."""
+    """For distinct operation days with results in the ``max_days`` before: ``n_lab_days`` and the last values."""
     operations, before = operations.select(*_OPERATION_DAY), (-max_days, -1)
     days = daily_panels(near_anchors(measured(labs), operations, *_BY_PATIENT_AND_DAY, before), analytes)
     eligible = join_within_days(days, operations, *_BY_PATIENT_AND_DAY, before)
@@ -85,7 +85,8 @@ def baseline_panels(
 def course(transplants: DataFrame, labs: DataFrame, period_starts: Sequence[int] = PERIOD_STARTS) -> DataFrame:
     """The exact spread of each analyte by donor type and period since the patient's latest transplant."""
     operations = transplants.select(*_OPERATION_DAY, "transplant_id", F.col("tx_donor_type").alias("donor_type"))
-    assigned = join_as_of(measured(labs), last_per_key(operations, _OPERATION_DAY, ["transplant_id"]), *_BY_PATIENT_AND_DAY)
+    one_per_day = last_per_key(operations, _OPERATION_DAY, ["transplant_id"])
+    assigned = join_as_of(measured(labs), one_per_day, *_BY_PATIENT_AND_DAY)
     elapsed = F.datediff("date_of_lab", "date_of_trans")
     from_day = F.coalesce(*(F.when(elapsed >= start, start) for start in sorted(period_starts, reverse=True)))
     results = assigned.withColumns({"from_day": from_day, "value": F.col("analyte_value")}).dropna(subset="from_day")

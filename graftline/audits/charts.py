@@ -13,17 +13,21 @@ from graftline.plans.donors import CLAIM, claiming, with_record
 def compare_rules(chart_texts: DataFrame, rules: ChartRules = STRICT, baseline: ChartRules = LENIENT) -> DataFrame:
     """Each chart's record under ``rules``, and in ``differs`` whether the ``baseline`` rules read it otherwise."""
     both = with_record(with_record(chart_texts, "record", rules), "baseline", baseline)
-    return both.select("source_file", "record.*", (~F.col("record").eqNullSafe(F.col("baseline"))).alias("differs")).distinct()
+    differs = ~F.col("record").eqNullSafe(F.col("baseline"))
+    return both.select("source_file", "record.*", differs.alias("differs")).distinct()
 
 
 def link_audit(charts: DataFrame, patients: DataFrame, transplants: DataFrame) -> DataFrame:
     """Per parsed chart, the first obstacle to a link or else its effect, and the number of transplants it claims."""
     recipients = chart_ids(patients).groupBy("recipient_source_id").agg(F.count("*").alias("n_patients"))
     operations = with_chart_id(transplants, patients).groupBy(*CLAIM).agg(
-        F.count("*").alias("n_claimed"), F.min("donor_id").alias("least_stored"), F.max("donor_id").alias("greatest_stored")
+        F.count("*").alias("n_claimed"),
+        F.min("donor_id").alias("least_stored"),
+        F.max("donor_id").alias("greatest_stored"),
     )
     winners = claiming(charts).groupBy(*CLAIM).agg(F.max("donor_id").alias("winner"))
-    facts = lookup(lookup(charts, recipients, "recipient_source_id", "left"), operations.join(winners, list(CLAIM)), CLAIM, "left")
+    with_recipients = lookup(charts, recipients, "recipient_source_id", "left")
+    facts = lookup(with_recipients, operations.join(winners, list(CLAIM)), CLAIM, "left")
 
     donor = F.col("donor_id")
     status = (
@@ -45,10 +49,13 @@ def near_misses(charts: DataFrame, patients: DataFrame, transplants: DataFrame,
 
     Ties go to the earlier date and then the smaller ``transplant_id``.
     """
-    candidates = with_chart_id(transplants, patients).select(*CLAIM, "transplant_id", F.col("donor_id").alias("stored_donor_id"))
+    stored_donor = F.col("donor_id").alias("stored_donor_id")
+    candidates = with_chart_id(transplants, patients).select(*CLAIM, "transplant_id", stored_donor)
     operations = first_per_key(candidates, CLAIM, ["transplant_id"])
-    dated = claiming(charts).select("source_file", "donor_id", "recipient_source_id", F.col("date_of_trans").alias("chart_date"))
-    nearby = join_within_days(dated, operations, "recipient_source_id", "chart_date", "date_of_trans", (-max_days, max_days))
+    chart_date = F.col("date_of_trans").alias("chart_date")
+    dated = claiming(charts).select("source_file", "donor_id", "recipient_source_id", chart_date)
+    either_way = (-max_days, max_days)
+    nearby = join_within_days(dated, operations, "recipient_source_id", "chart_date", "date_of_trans", either_way)
     days_off = F.datediff("date_of_trans", "chart_date")
     measured = nearby.withColumns({"days_off": days_off, "distance": F.abs(days_off)})
     nearest = first_per_key(measured, ["source_file"], ["distance", "days_off"]).where(F.col("days_off") != 0)

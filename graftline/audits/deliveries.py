@@ -28,7 +28,9 @@ def profile_columns(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     profiled = {name: [c for c in rows.columns if c not in _ARRIVAL_COLUMNS] for name, rows in deliveries.items()}
     keys = ["table_name", "column_name"]
     cells = union_all(
-        deliveries[name].unpivot([], list(map(column, names)), "column_name", "text").withColumn("table_name", F.lit(name))
+        deliveries[name]
+        .unpivot([], list(map(column, names)), "column_name", "text")
+        .withColumn("table_name", F.lit(name))
         for name, names in profiled.items()
     )
     texts = cells.groupBy(*keys, missing_to_null(F.col("text")).alias("text")).agg(F.count("*").alias("n"))
@@ -51,7 +53,8 @@ def profile_columns(deliveries: Mapping[str, DataFrame]) -> DataFrame:
 
 def result_forms(extract: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -> DataFrame:
     """How each analyte's results are written. Only in the ``plain`` form is the stored number the whole story."""
-    cells = unpivot_pairs(extract, analytes).select("analyte", strip(missing_to_null(F.col("raw_result"))).alias("text"))
+    written = strip(missing_to_null(F.col("raw_result")))
+    cells = unpivot_pairs(extract, analytes).select("analyte", written.alias("text"))
     text = F.col("text")
     form = (
         F.when(to_number(text).isNotNull(), "plain")
@@ -71,7 +74,11 @@ def lab_file_layouts(files: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -
     header, patient = F.col("header"), F.col("patient")
     headed = site_files.with_header(files.select("file_name", "csv_text"))
     layouts = select_once(
-        headed, "file_name", header, patient=position_of(header, PATIENT_HEADING), pairs=labs.header_pairs(header, analytes)
+        headed,
+        "file_name",
+        header,
+        patient=position_of(header, PATIENT_HEADING),
+        pairs=labs.header_pairs(header, analytes),
     )
     used = F.array_compact(F.concat(F.array(patient), F.col("pairs.time"), F.col("pairs.result")))
     return layouts.select(
@@ -85,7 +92,7 @@ def lab_file_layouts(files: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -
 
 
 def registry_rejects(export: DataFrame) -> DataFrame:
-    """The rows of an export whose content a fresh load drops: their cells, their ``record_number`` and the ``reason``."""
+    """The rows of an export whose content a fresh load drops: their cells, ``record_number`` and ``reason``."""
     rows = registry.typed_rows(export)
     people = registry.recipients(rows)
     first_rows = people.select("source_patient_id", F.col("row_no").alias("first_row_no"))
@@ -118,9 +125,11 @@ def registry_changes(export: DataFrame, patients: DataFrame, recipient_demo: Dat
         return F.struct(*(F.col(field).cast("string").alias(field) for field in DEMOGRAPHICS)).alias(name)
 
     exported = registry.recipients(registry.typed_rows(export)).select("source_patient_id", as_text("new"))
-    both = exported.join(patients, "source_patient_id").join(recipient_demo.select("patient_id", as_text("old")), "patient_id")
+    stored = recipient_demo.select("patient_id", as_text("old"))
+    both = exported.join(patients, "source_patient_id").join(stored, "patient_id")
     cells = [cell for field in DEMOGRAPHICS for cell in (F.lit(field), F.col("old")[field], F.col("new")[field])]
-    fields = both.select("patient_id", F.stack(F.lit(len(DEMOGRAPHICS)), *cells).alias("field", "old_value", "new_value"))
+    stacked = F.stack(F.lit(len(DEMOGRAPHICS)), *cells).alias("field", "old_value", "new_value")
+    fields = both.select("patient_id", stacked)
     old, new = F.col("old_value"), F.col("new_value")
     change = F.when(old.isNull(), "filled").when(new.isNull(), "wiped").otherwise("changed")
     return fields.where(~old.eqNullSafe(new)).withColumn("change", change)
@@ -140,9 +149,14 @@ def reconcile_lab_load(extract: DataFrame, patients: DataFrame, analytes: Sequen
     distinct = pairs.groupBy("patient_number", flaw.alias("flaw"), *labs.RESULT).agg(F.count("*").alias("n_pairs"))
     holders = patient_numbers(patients).groupBy("patient_number").agg(F.count("*").alias("n_patients"))
     flaw, n_pairs = F.col("flaw"), F.col("n_pairs")
-    fate = F.when(flaw == "empty", flaw).when(F.col("n_patients").isNull(), "unmatched").otherwise(F.coalesce(flaw, F.lit("kept")))
+    fate = (
+        F.when(flaw == "empty", flaw)
+        .when(F.col("n_patients").isNull(), "unmatched")
+        .otherwise(F.coalesce(flaw, F.lit("kept")))
+    )
+    dropped = ("empty", "unmatched", "bad_time", "bad_result")
     counts = lookup(distinct, holders, "patient_number", "left").groupBy("analyte").agg(
-        *(F.sum(F.when(fate == name, n_pairs)).alias(f"n_{name}") for name in ("empty", "unmatched", "bad_time", "bad_result")),
+        *(F.sum(F.when(fate == name, n_pairs)).alias(f"n_{name}") for name in dropped),
         F.sum(F.when(fate == "kept", n_pairs - 1)).alias("n_repeated"),
         F.count_if(fate == "kept").alias("n_kept"),
         F.sum(F.when(fate == "kept", F.col("n_patients"))).alias("n_loaded"),
@@ -151,6 +165,23 @@ def reconcile_lab_load(extract: DataFrame, patients: DataFrame, analytes: Sequen
     return local_table(extract.sparkSession, names, "analyte STRING").join(counts, "analyte", "left").fillna(0)
 
 
+def conflicting_results(extract: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -> DataFrame:
+    """The tests for which an extract gives several values at one time, usually because the lab sent a correction.
+
+    A load removes only exact repeats, so it stores all of these values. The first and the last are those of the
+    lowest and the highest ``row_no``.
+    """
+    tests = labs.numbered_results(extract, analytes, "row_no").groupBy("patient_number", "timestamp_of_lab", "analyte")
+    compared = tests.agg(
+        F.min_by("analyte_value", "row_no").alias("first_value"),
+        F.max_by("analyte_value", "row_no").alias("last_value"),
+        F.max("row_no").alias("last_row_no"),
+        F.count("*").alias("n_rows"),
+        (F.min("analyte_value") < F.max("analyte_value")).alias("differs"),
+    )
+    return compared.where("differs").drop("differs")
+
+
 def _commonest() -> Column:
     """Of rows with a ``text`` and its count ``n``, the most frequent text; the smallest among ties."""
     return F.min_by("text", F.when(F.col("text").isNotNull(), F.struct(-F.col("n"), "text")))

@@ -17,7 +17,7 @@ from graftline.sources.scratch import materialize
 
 
 def id_collisions(patients: DataFrame, extract: DataFrame) -> DataFrame:
-    """Patients whose source IDs are one number in several spellings, so that each lab row is filed under all of them."""
+    """Patients whose source IDs are one number in several spellings, so that a lab row is filed under all of them."""
     numbered = patient_numbers(patients, "patient_id", "source_patient_id")
     holders = numbered.groupBy("patient_number").agg(
         F.count("*").alias("n_patients"), F.min("patient_id").alias("first_patient_id")
@@ -34,12 +34,14 @@ def suggest_matches(extract: DataFrame, patients: DataFrame) -> DataFrame:
     Instead of comparing numbers in pairs, the at most 189 slips of each unmatched number are looked up.
     """
     stored = patient_numbers(patients, "patient_id")
-    unmatched = _rows_per_number(extract).where(F.col("patient_number") >= 0).join(stored, "patient_number", "left_anti")
+    delivered = _rows_per_number(extract).where(F.col("patient_number") >= 0)
+    unmatched = delivered.join(stored, "patient_number", "left_anti")
     unmatched = unmatched.withColumnRenamed("patient_number", "lab_number")
     slips = unmatched.select("lab_number", F.inline(_slips(F.col("lab_number").cast("string"))))
     # Compared as text, a slip that starts with 0 or exceeds 64 bits simply finds nobody.
     candidates = slips.join(stored.withColumn("digits", F.col("patient_number").cast("string")), "digits")
-    return unmatched.join(candidates, "lab_number", "left").select("lab_number", "n_rows", "patient_id", "patient_number", "slip")
+    suggested = unmatched.join(candidates, "lab_number", "left")
+    return suggested.select("lab_number", "n_rows", "patient_id", "patient_number", "slip")
 
 
 def frequent_numbers(extract: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
@@ -73,8 +75,10 @@ def resolve_identities(export: DataFrame, patients: DataFrame) -> DataFrame:
     roots = connected_components(edges).toDF("patient_number", "root")
 
     # A record lies in one group, so counting it at its smallest number counts it once.
-    numbers = edges.groupBy("patient_number").agg(F.count_if(F.col("patient_number") == F.col("smallest")).alias("n_own"))
-    members = numbers.join(roots, "patient_number", "left").withColumn("person_number", F.coalesce("root", "patient_number"))
+    is_smallest = F.col("patient_number") == F.col("smallest")
+    numbers = edges.groupBy("patient_number").agg(F.count_if(is_smallest).alias("n_own"))
+    rooted = numbers.join(roots, "patient_number", "left")
+    members = rooted.withColumn("person_number", F.coalesce("root", "patient_number"))
     people = members.groupBy("person_number").agg(F.count("*").alias("n_numbers"), F.sum("n_own").alias("n_records"))
     return lookup(members, people, "person_number").select("patient_number", *people.columns)
 

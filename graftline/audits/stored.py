@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftline.analytics.common import SERIES, measured
 from graftline.functions.cells import is_finite
 from graftline.operators.constraints import RULE_COLUMNS
 from graftline.operators.frames import local_table, union_all
 from graftline.operators.joins import lookup
 from graftline.operators.order_statistics import histogram, values_at_ranks
+from graftline.operators.series import Series, along_series
 from graftline.schema import RULES, STRING, TABLES, Tables, columns
 from graftline.sources.scratch import materialize
 
@@ -29,11 +31,12 @@ def implausible_dates(recipient_demo: DataFrame, transplants: DataFrame, labs: D
     """Events dated before the person's birth or after their death, one row per broken rule."""
 
     def events(rows: DataFrame, kind: str, key: str, day: str) -> DataFrame:
-        return rows.select(F.lit(kind).alias("kind"), F.col(key).alias("row_id"), "patient_id", F.col(day).alias("event_date"))
+        return rows.select(F.lit(kind), key, "patient_id", day).toDF("kind", "row_id", "patient_id", "event_date")
 
     def limit(rule: str, day: str, direction: int) -> Column:
         days_off = F.datediff("event_date", day) * direction
-        return F.struct(F.concat("kind", F.lit(rule)).alias("rule"), F.col(day).alias("limit_date"), days_off.alias("days_off"))
+        name = F.concat("kind", F.lit(rule))
+        return F.struct(name.alias("rule"), F.col(day).alias("limit_date"), days_off.alias("days_off"))
 
     dated = union_all(
         [
@@ -43,7 +46,8 @@ def implausible_dates(recipient_demo: DataFrame, transplants: DataFrame, labs: D
         ]
     )
     day = F.col("event_date")
-    suspect = lookup(dated, recipient_demo, "patient_id").where((day < F.col("date_of_birth")) | (day > F.col("date_of_death")))
+    outside_life = (day < F.col("date_of_birth")) | (day > F.col("date_of_death"))
+    suspect = lookup(dated, recipient_demo, "patient_id").where(outside_life)
     limits = F.array(limit("_before_birth", "date_of_birth", -1), limit("_after_death", "date_of_death", 1))
     broken = suspect.select("*", F.inline(limits)).where(F.col("days_off") > 0)
     return broken.select("rule", "row_id", "patient_id", "event_date", "limit_date", "days_off")
@@ -62,4 +66,22 @@ def lab_outliers(labs: DataFrame, one_in: int = 200) -> DataFrame:
     side = F.when(value < F.col("low_limit"), "low").when(value > F.col("high_limit"), "high")
     # Once the limits are stored Spark knows their size, and need not shuffle the labs to find out that they are few.
     judged = lookup(results, materialize(limits), "analyte")
-    return judged.select(*results.columns, side.alias("side"), "low_limit", "high_limit").where(F.col("side").isNotNull())
+    return judged.where(side.isNotNull()).select(*results.columns, side.alias("side"), "low_limit", "high_limit")
+
+
+def lab_spikes(labs: DataFrame, factor: float = 5.0) -> DataFrame:
+    """The results that are ``factor`` times above, or below, both the patient's previous and next positive result.
+
+    A slipped decimal point in a low value is no outlier among all patients, but it shows in the patient's own series.
+    """
+    value, before, after = F.col("analyte_value"), F.col("previous_value"), F.col("next_value")
+
+    def find(results: DataFrame, series: Series) -> DataFrame:
+        flanked = series.with_next(series.with_previous(results, "previous", F.struct(value)), "next", F.struct(value))
+        neighbours = (F.col(f"{name}.analyte_value").alias(f"{name}_value") for name in ("previous", "next"))
+        return flanked.select(*results.columns, *neighbours)
+
+    compared = along_series(measured(labs, positive=True), SERIES, ["date_of_lab", "lab_id"], find)
+    is_high = (value >= factor * before) & (value >= factor * after)
+    is_low = (value * factor <= before) & (value * factor <= after)
+    return compared.where(is_high | is_low).withColumn("side", F.when(is_high, "high").otherwise("low"))

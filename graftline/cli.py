@@ -20,6 +20,7 @@ from graftline.operators.constraints import violations
 from graftline.plans import maintenance, reports, sharing, warehouse
 from graftline.plans.deliveries import Delivery, Stages
 from graftline.session import get_session
+from graftline.sources import pdf, scans
 from graftline.sources.store import Snapshot
 
 _SOURCES = {
@@ -28,8 +29,10 @@ _SOURCES = {
     "registry_workbooks": "a folder of registry workbooks",
     "lab_extract": "the wide lab extract: a CSV file or a folder of parts",
     "lab_files": "a folder of lab CSV files from outside sites",
+    "lab_reports": "a folder of PDF lab reports",
     "donor_charts": "a folder of PDF donor charts",
 }
+_DEDUPLICATIONS = {"labs": maintenance.remove_repeated_labs, "transplants": maintenance.remove_repeated_transplants}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -68,10 +71,13 @@ def _parser() -> argparse.ArgumentParser:
         for source, description in _SOURCES.items():
             command.add_argument(_flag(source), help=description)
         command.add_argument("--analyte-map", help="a Parquet table of analyte, lab_code and map_order")
+        command.add_argument("--scan-samples", help="a folder of transcribed scans, if the lab reports are scanned")
         command.add_argument("--strict-charts", action="store_true", help="parse charts with the guarded rules")
         command.add_argument("--skip-stored-labs", action="store_true", help="leave out results that are stored")
-    for name, run in (("check", _check), ("deduplicate", _deduplicate), ("cluster", _cluster)):
+    for name, run in (("check", _check), ("cluster", _cluster)):
         add(commands, name, run, run, "warehouse")
+    command = add(commands, "deduplicate", _deduplicate, _deduplicate, "warehouse")
+    command.add_argument("--table", choices=_DEDUPLICATIONS, default="labs", help="default: %(default)s")
     add(commands, "sql", _sql, _sql, "warehouse").add_argument("statement")
 
     command = add(commands, "sample", _sample, _sample, "warehouse")
@@ -81,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("target", help="the folder for the export")
     command.add_argument("--secret-file", type=Path, required=True, help="a local file that holds the secret")
 
-    for name, run, functions, folder in (("report", _report, reports.REPORTS, "warehouse"), ("run", _run, QUERIES, "dataset")):
+    families = (("report", _report, reports.REPORTS, "warehouse"), ("run", _run, QUERIES, "dataset"))
+    for name, run, functions, folder in families:
         group = commands.add_parser(name, help=run.__doc__).add_subparsers(required=True, metavar="NAME")
         for function_name, function in functions.items():
             _add_parameters(add(group, function_name, run, function, folder), function)
@@ -111,10 +118,12 @@ def _call(function: Callable, options: argparse.Namespace, *arguments: Any) -> A
 
 def _stages(spark: SparkSession, options: argparse.Namespace) -> Stages:
     known = analytes.from_map(spark.read.parquet(options.analyte_map)) if options.analyte_map else analytes.ANALYTES
+    typeface = options.scan_samples and scans.learn_typeface(scans.read_samples(spark, options.scan_samples))
     stages = Delivery(
         **{source: getattr(options, source) for source in _SOURCES},
         analytes=known,
         chart_rules=STRICT if options.strict_charts else LENIENT,
+        report_decoder=typeface.page_texts if typeface else pdf.page_texts,
         skip_stored_labs=options.skip_stored_labs,
     ).stages()
     if not stages:
@@ -145,9 +154,9 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _deduplicate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Remove lab results that were loaded more than once, and list them."""
+    """Remove the lab results or transplants that were loaded more than once, and list them."""
     before = warehouse.open_warehouse(spark, options.warehouse)
-    return maintenance.remove_repeated_labs(before).publish().written_since(before, "removed_labs")
+    return _DEDUPLICATIONS[options.table](before).publish().written_since(before, f"removed_{options.table}")
 
 
 def _cluster(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

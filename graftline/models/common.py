@@ -66,7 +66,9 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column) ->
     return LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(_examples(rows, features, label, prior=[0.0, 1.0]))
 
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel, features: Sequence[Column], name: str) -> DataFrame:
+def with_probability(
+    rows: DataFrame, model: LogisticRegressionModel, features: Sequence[Column], name: str
+) -> DataFrame:
     """Add the chance that a logistic model gives each row."""
     scored = model.transform(rows.withColumn("features", array_to_vector(as_inputs(features))))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

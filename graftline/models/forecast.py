@@ -50,7 +50,8 @@ def forecast_last_result(labs: DataFrame, analyte: str = "creatinine", context:
         F.least("years", F.lit(10.0)),
         *(feature for name in context for feature in (F.log(name), F.col(name).isNotNull().cast("int"))),
     ]
-    change = common.fit_linear(targets.where(F.col("split") == common.TRAIN), features, _bounded(F.log("actual") - previous))
+    training = targets.where(F.col("split") == common.TRAIN)
+    change = common.fit_linear(training, features, _bounded(F.log("actual") - previous))
     predicted = F.col("previous") * F.exp(_bounded(F.col("change")))
     return targets.withColumn("change", change).select(*targets.columns[:5], predicted.alias("predicted"))
 

@@ -76,7 +76,7 @@ def recipient_hazards(transplants: DataFrame, recipient_demo: DataFrame, follow_
 
 
 def fit_cox(patients: DataFrame, covariates: Sequence[str]) -> CoxFit:
-    """Fit the model to rows with whole ``days``, a boolean ``died`` and numeric covariates. Incomplete rows are left out."""
+    """Fit the model to the complete rows among those with whole ``days``, a boolean ``died`` and numeric covariates."""
     patients = materialize(patients.select("days", "died", *covariates).dropna())
     extents = (F.struct(F.avg(name), F.max(name) - F.min(name)) for name in covariates)
     n_patients, n_deaths, *extents = patients.agg(F.count("*"), F.count_if("died"), *extents).first()

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from graftline.analytes import PANEL
 from graftline.analytics.common import PATIENT_DAY, daily_panels, day_of, measured
-from graftline.analytics.lab_panels import ALL_ANALYTES
 from graftline.models import common
 from graftline.operators.frames import concurrently
 from graftline.sources.scratch import materialize
 
+# The tests outside the panel that say most about it. All nineteen cost twice as much and add little.
+RELATED = ("egfr", "hematocrit", "ast")
+
 # Values further than this many spreads from the median are slips of unit or typing, and inform no estimate.
 _MAX_SCORE = 5.0
 # The distance between the 10th and the 90th percentile of a normal distribution, in standard deviations.
@@ -32,7 +34,7 @@ class _Scale(NamedTuple):
     spread: float = 1.0
 
 
-def estimate_panels(labs: DataFrame, panel: Sequence[str] = PANEL, predictors: Sequence[str] = ALL_ANALYTES) -> DataFrame:
+def estimate_panels(labs: DataFrame, panel: Sequence[str] = PANEL, predictors: Sequence[str] = RELATED) -> DataFrame:
     """One row per patient, day with any positive result, and panel analyte: its ``measured`` value and an ``estimate``.
 
     An estimate never uses the value it stands for, so measured rows show how good the estimates are.
@@ -50,16 +52,19 @@ def estimate_panels(labs: DataFrame, panel: Sequence[str] = PANEL, predictors: S
 
     scores = concurrently(labs.sparkSession, estimate, panel)
     rows = [
-        F.struct(F.lit(name).alias("analyte"), F.col(name).alias("measured"), _value(score, scales[name]).alias("estimate"))
+        F.struct(
+            F.lit(name).alias("analyte"), F.col(name).alias("measured"), _value(score, scales[name]).alias("estimate")
+        )
         for name, score in zip(panel, scores)
     ]
-    return days.select(*PATIENT_DAY, "split", F.inline(F.array(*rows))).select(*PATIENT_DAY, "analyte", "split", "measured", "estimate")
+    estimates = days.select(*PATIENT_DAY, "split", F.inline(F.array(*rows)))
+    return estimates.select(*PATIENT_DAY, "analyte", "split", "measured", "estimate")
 
 
 def completed_panels(estimates: DataFrame) -> DataFrame:
-    """Each panel with its measured values kept, its gaps filled, and the filled ones marked."""
+    """Add ``analyte_value``, which is the measured value where there is one, and mark the others ``is_estimated``."""
     value, is_gap = F.coalesce("measured", "estimate"), F.col("measured").isNull()
-    return estimates.select(*PATIENT_DAY, "analyte", value.alias("analyte_value"), is_gap.alias("is_estimated"))
+    return estimates.withColumns({"analyte_value": value, "is_estimated": is_gap})
 
 
 def _scales(results: DataFrame, names: Sequence[str]) -> dict[str, _Scale]:

@@ -49,7 +49,7 @@ def propensities(transplants: DataFrame, recipient_demo: DataFrame, labs: DataFr
 
 
 def match(scored: DataFrame, caliper: float = CALIPER) -> DataFrame:
-    """One row per pair of a ``living_`` and a ``deceased_`` donor's recipient, with both outcomes. Nobody is used twice.
+    """One row per pair of a ``living_`` and a ``deceased_`` donor's recipient, with both outcomes. Nobody is in two.
 
     Nearest-neighbour matching is sequential. Here the logit scale is cut into bands one caliper wide, and within a
     band the n-th recipient of one kind meets the n-th of the other, in an order that a hash of the id shuffles.
@@ -66,7 +66,8 @@ def match(scored: DataFrame, caliper: float = CALIPER) -> DataFrame:
     queued = lookup(placed, starts, queue).withColumn("turn", F.col("place") - F.col("start"))
 
     def members(kind: str, condition: Column) -> DataFrame:
-        return queued.where(condition).select("band", "turn", *(F.col(name).alias(f"{kind}_{name}") for name in _MEMBER))
+        named = (F.col(name).alias(f"{kind}_{name}") for name in _MEMBER)
+        return queued.where(condition).select("band", "turn", *named)
 
     pairs = members("living", F.col("is_living")).join(members("deceased", ~F.col("is_living")), ["band", "turn"])
     return pairs.drop("band", "turn")
@@ -79,10 +80,12 @@ def balance(scored: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     paired = pairs.select(F.explode(F.array("living_patient_id", "deceased_patient_id")).alias("patient_id"))
     marked = scored.join(paired.withColumn("is_paired", F.lit(True)), "patient_id", "left")
-    values = marked.unpivot(["is_living", "is_paired"], [F.col(n).cast("double").alias(n) for n in _COMPARED], "covariate", "value")
+    covariates = [F.col(name).cast("double").alias(name) for name in _COMPARED]
+    values = marked.unpivot(["is_living", "is_paired"], covariates, "covariate", "value")
 
     def difference(among: Column) -> Column:
         living, deceased = (F.when(among & kind, F.col("value")) for kind in (F.col("is_living"), ~F.col("is_living")))
         return F.try_divide(F.avg(living) - F.avg(deceased), F.sqrt((F.var_pop(living) + F.var_pop(deceased)) / 2))
 
-    return values.groupBy("covariate").agg(difference(F.lit(True)).alias("before"), difference(F.col("is_paired")).alias("after"))
+    before, after = difference(F.lit(True)), difference(F.col("is_paired"))
+    return values.groupBy("covariate").agg(before.alias("before"), after.alias("after"))

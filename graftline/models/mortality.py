@@ -26,7 +26,7 @@ def cohort(
     labs: DataFrame,
     follow_up_end: date = FOLLOW_UP_END,
 ) -> DataFrame:
-    """First transplants with a full year of follow-up: their baseline, their ``split`` and whether the patient ``died``."""
+    """First transplants with a year of follow-up: their baseline, their ``split`` and whether the patient ``died``."""
     old_enough = F.col("date_of_trans") <= day_literal(follow_up_end - timedelta(HORIZON_DAYS))
     firsts = survival_times(transplants.where(old_enough), recipient_demo, follow_up_end)
     rows = firsts.join(baseline_panels(firsts, labs), ["patient_id", "date_of_trans"], "left")

@@ -21,7 +21,8 @@ def assign_profiles(labs: DataFrame, panel: Sequence[str] = PANEL, n_profiles: i
     """
     days = daily_panels(measured(labs, panel, positive=True), panel)
     latest = materialize(days.groupBy("patient_id").agg(*latest_values(panel)).dropna())
-    moments = (F.struct(F.avg(F.log(name)), F.when(F.min(name) < F.max(name), F.stddev_pop(F.log(name)))) for name in panel)
+    spreads = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(F.log(name))) for name in panel}
+    moments = (F.struct(F.avg(F.log(name)), spread) for name, spread in spreads.items())
     n_patients, *moments = latest.agg(F.count("*"), *moments).first()
     scores = ((F.log(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(panel, moments))
     points = latest.withColumn("point", F.array(*scores))
@@ -30,8 +31,10 @@ def assign_profiles(labs: DataFrame, panel: Sequence[str] = PANEL, n_profiles: i
 
     # The seeded start draws per partition, so the rows are first put in an order that depends on the data alone.
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    settled = vectors.repartition(n_patients // _PATIENTS_PER_PARTITION + 1, "patient_id").sortWithinPartitions("patient_id")
-    model = KMeans(k=n_profiles, seed=seed, initSteps=n_profiles, maxIter=100, tol=1e-3, predictionCol="profile").fit(settled)
+    n_partitions = n_patients // _PATIENTS_PER_PARTITION + 1
+    settled = vectors.repartition(n_partitions, "patient_id").sortWithinPartitions("patient_id")
+    k_means = KMeans(k=n_profiles, seed=seed, initSteps=n_profiles, maxIter=100, tol=1e-3, predictionCol="profile")
+    model = k_means.fit(settled)
     return model.transform(vectors).drop("features")
 
 

@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
     # Every edge points from its larger end to its smaller one.
-    links = materialize(ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")).distinct())
+    downward = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
+    links = materialize(downward.distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
@@ -38,7 +39,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(links, _least_neighbours(links), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    with_least = lookup(links, _least_neighbours(links), "node")
+    return with_least.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

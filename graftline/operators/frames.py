@@ -22,6 +22,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def is_among(name: str, numbers: Collection[int]) -> Column:
+    """``isin`` for thousands of whole numbers, which that method would hand to the JVM one by one."""
+    return F.expr(f"`{name}` IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)
+
+
 def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
     """Stack frames by column name, keeping repeated rows. With ``fill``, columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=fill), frames)

@@ -37,7 +37,10 @@ def trailing_minimum(rows: DataFrame, key: str, time: str, value: str, span_seco
     moments = rows.groupBy(key, time).agg(F.min(value).alias("_least"))
     # Each moment appears in its own period and, carried over, in the next.
     both = moments.withColumn("_carried", F.explode(F.lit([0, 1]))).withColumns(
-        {"_period": F.floor(seconds / span_seconds) + F.col("_carried"), "_offset": F.pmod(seconds, F.lit(span_seconds))}
+        {
+            "_period": F.floor(seconds / span_seconds) + F.col("_carried"),
+            "_offset": F.pmod(seconds, F.lit(span_seconds)),
+        }
     )
     period, is_own = Window.partitionBy(key, "_period"), F.col("_carried") == 0
     earlier = period.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)

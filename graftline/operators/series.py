@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftline.operators.frames import local_table
+from graftline.operators.frames import is_among
 from graftline.operators.numbering import RANGE, TICK, in_ranges
 
-# A series with more rows than this is cut into ranges.
-LONG_SERIES_ROWS = 100_000
-# Up to this many long series are singled out by a broadcast list. If there are more, all series are cut.
-MAX_LISTED_SERIES = 100_000
+# A series of up to this many rows is never worth cutting.
+_SHORT_SERIES_ROWS = 100_000
+_BUCKETS_PER_PARTITION = 16
+_MAX_BUCKETS = 2**17
+_BUCKET = "_bucket"
 
 
 class Series:
@@ -34,7 +35,8 @@ class Series:
 
     def with_count_before(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
         """Add the number of earlier rows that meet a condition."""
-        return rows.withColumn(name, F.count_if(condition).over(self._window.rowsBetween(Window.unboundedPreceding, -1)))
+        earlier = self._window.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(name, F.count_if(condition).over(earlier))
 
 
 class RangedSeries(Series):
@@ -71,19 +73,23 @@ def along_series(
     keys: Sequence[str],
     order: Sequence[str],
     calculate: Callable[[DataFrame, Series], DataFrame],
-    long_series_rows: int = LONG_SERIES_ROWS,
+    long_series_rows: int | None = None,
 ) -> DataFrame:
-    """Apply ``calculate`` to every series, by plain windows where they fit and in ranges where they do not."""
-
-    def ranged(part: DataFrame) -> DataFrame:
-        return calculate(in_ranges(part, [*keys, *order]), RangedSeries(keys)).drop(RANGE, TICK)
-
-    long_series = rows.groupBy(*keys).count().where(F.col("count") > long_series_rows).select(*keys)
-    listed = long_series.take(MAX_LISTED_SERIES + 1)
-    if not listed:
+    """Apply ``calculate`` to every series, by plain windows where they fit and in ranges where they do not.
+
+    By default a series is long if it would fill half a shuffle partition. Counting each series would shuffle about
+    as much as the calculation does, so hash buckets of series are counted, and a whole bucket is cut if it is long.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = min(n_partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
+    bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
+    sizes = dict(bucketed.groupBy(_BUCKET).count().collect())
+    if long_series_rows is None:
+        long_series_rows = max(_SHORT_SERIES_ROWS, sum(sizes.values()) * _BUCKETS_PER_PARTITION // (2 * n_buckets))
+    long_buckets = [bucket for bucket, size in sizes.items() if size > long_series_rows]
+    if not long_buckets:
         return calculate(rows, Series(keys, order))
-    if len(listed) > MAX_LISTED_SERIES:
-        return ranged(rows)
-    long_series = F.broadcast(local_table(rows.sparkSession, listed, long_series.schema))
-    ordinary = calculate(rows.join(long_series, list(keys), "left_anti"), Series(keys, order))
-    return ordinary.unionByName(ranged(rows.join(long_series, list(keys), "left_semi")))
+    is_long = is_among(_BUCKET, long_buckets)
+    ordinary = calculate(bucketed.where(~is_long).drop(_BUCKET), Series(keys, order))
+    ranged = calculate(in_ranges(bucketed.where(is_long).drop(_BUCKET), [*keys, *order]), RangedSeries(keys))
+    return ordinary.unionByName(ranged.drop(RANGE, TICK))

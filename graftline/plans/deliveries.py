@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graftline.analytes import ANALYTES, Analyte
 from graftline.functions.chart_fields import LENIENT, ChartRules
-from graftline.plans import donors, labs, registry
+from graftline.plans import donors, lab_reports, labs, registry
 from graftline.sources import pdf
 from graftline.sources.csv_export import read_export
 from graftline.sources.documents import Decoder, read_pdf_folder
@@ -45,11 +45,15 @@ class Delivery:
     """A CSV file, or a folder of CSV parts."""
     lab_files: str | None = None
     """A folder of lab CSV files from outside sites, each with its own columns."""
+    lab_reports: str | None = None
+    """A folder of lab reports as PDF files."""
     donor_charts: str | None = None
     """A folder of PDF files."""
     analytes: Sequence[Analyte] = ANALYTES
     chart_rules: ChartRules = field(default_factory=lambda: LENIENT)
     chart_decoder: Decoder = pdf.page_texts
+    report_decoder: Decoder = pdf.page_texts
+    """Reads the reports' text layer. For scans without one, pass ``page_texts`` of a learned typeface."""
     skip_stored_labs: bool = False
 
     def stages(self) -> Stages:
@@ -61,6 +65,7 @@ class Delivery:
             "workbooks": Stage(self.registry_workbooks, read_workbooks, registry.load_site_files),
             "labs": Stage(self.lab_extract, read_export, partial(labs.load, **lab_options)),
             "site_labs": Stage(self.lab_files, read_site_files, partial(labs.load_site_files, **lab_options)),
+            "lab_reports": Stage(self.lab_reports, self._read_reports, partial(lab_reports.load, **lab_options)),
             "donors": Stage(self.donor_charts, self._read_charts, donors.load),
         }
         return {name: stage for name, stage in stages.items() if stage.path}
@@ -68,5 +73,8 @@ class Delivery:
     def _read_registry(self, spark: SparkSession, path: str) -> DataFrame:
         return registry.typed_rows(read_export(spark, path))
 
+    def _read_reports(self, spark: SparkSession, folder: str) -> DataFrame:
+        return read_pdf_folder(spark, folder, self.report_decoder, lab_reports.PAGE_BREAK)
+
     def _read_charts(self, spark: SparkSession, folder: str) -> DataFrame:
         return materialize(donors.parse_charts(read_pdf_folder(spark, folder, self.chart_decoder), self.chart_rules))

@@ -171,6 +171,6 @@ def load_site_files(
 def _last_lab_id(warehouse: Snapshot) -> int:
     """The last load normally holds the largest id, and then Parquet statistics spare the scan of all older files."""
     labs = warehouse["labs"]
-    if len(warehouse.paths("labs")) > 1 and (latest := largest_id(warehouse.newest_part("labs"), "lab_id")):
+    if len(warehouse.paths("labs")) > 1 and (latest := largest_id(warehouse.newest_parts("labs", 1), "lab_id")):
         labs = labs.where(F.col("lab_id") >= latest)
     return largest_id(labs, "lab_id")

@@ -14,6 +14,7 @@ from graftline.sources.store import Snapshot
 EVENT_DATES = {"labs": "date_of_lab", "transplants": "date_of_trans"}
 
 _SAME_RESULT = ("patient_id", "date_of_lab", "analyte", "analyte_value")
+_SAME_OPERATION = ("patient_id", "date_of_trans", "organ", "tx_multiorgan", "tx_graft_type", "tx_donor_type")
 
 
 def repeated_labs(labs: DataFrame) -> DataFrame:
@@ -36,9 +37,30 @@ def repeated_labs(labs: DataFrame) -> DataFrame:
 
 def remove_repeated_labs(warehouse: Snapshot) -> Snapshot:
     """Rewrite ``labs`` with one copy of each result, ids unchanged, and list the others in ``removed_labs``."""
-    labs = warehouse["labs"]
-    logged = warehouse.append(removed_labs=repeated_labs(labs))
-    return logged.replace(labs=labs.join(logged.written_since(warehouse, "removed_labs"), "lab_id", "left_anti"))
+    return _remove(warehouse, "labs", repeated_labs(warehouse["labs"]))
+
+
+def repeated_transplants(transplants: DataFrame) -> DataFrame:
+    """The rows that repeat another's recipient, day and details, with that row's id in ``kept_transplant_id``.
+
+    Every full registry export appends all stored operations again. The copy that stays is the first one with a
+    donor, or else the first. Copies that name different donors need a person's judgement, so they all stay.
+    """
+    # Inside a struct, two unknown details are equal.
+    keyed = transplants.withColumn("operation", F.struct(*_SAME_OPERATION))
+    first_linked = F.min(F.when(F.col("donor_id").isNotNull(), F.col("transplant_id")))
+    sets = keyed.groupBy("operation").agg(
+        F.coalesce(first_linked, F.min("transplant_id")).alias("kept_transplant_id"),
+        ((F.count("*") > 1) & F.min("donor_id").eqNullSafe(F.max("donor_id"))).alias("is_repeated"),
+    )
+    copies = lookup(keyed, sets.where("is_repeated"), "operation")
+    surplus = copies.where(F.col("transplant_id") != F.col("kept_transplant_id"))
+    return surplus.select(*transplants.columns, "kept_transplant_id")
+
+
+def remove_repeated_transplants(warehouse: Snapshot) -> Snapshot:
+    """Rewrite ``transplants`` with one copy of each operation, and list the others in ``removed_transplants``."""
+    return _remove(warehouse, "transplants", repeated_transplants(warehouse["transplants"]))
 
 
 def cluster_by_patient(warehouse: Snapshot) -> Snapshot:
@@ -62,3 +84,11 @@ def patient_extents(warehouse: Snapshot) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
         for name, day in EVENT_DATES.items()
     )
+
+
+def _remove(warehouse: Snapshot, name: str, rows: DataFrame) -> Snapshot:
+    """Move rows from a table to its ``removed_`` log."""
+    log = f"removed_{name}"
+    logged = warehouse.append(**{log: rows})
+    remaining = warehouse[name].join(logged.written_since(warehouse, log), PRIMARY_KEYS[name], "left_anti")
+    return logged.replace(**{name: remaining})

@@ -111,7 +111,8 @@ def low_egfr_cohort(
 ) -> DataFrame:
     """The living recipients whose kidney function has stayed low since transplant."""
     data = Dataset(spark, data_dir)
-    return follow_up.persistently_low(data["transplants"], data["recipient_demo"], data["labs"], analyte, limit, min_days)
+    tables = (data["transplants"], data["recipient_demo"], data["labs"])
+    return follow_up.persistently_low(*tables, analyte, limit, min_days)
 
 
 def overdue_follow_up(spark: SparkSession, data_dir: str, report_day: date = FOLLOW_UP_END) -> DataFrame:

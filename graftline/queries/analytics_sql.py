@@ -81,7 +81,8 @@ months AS (
     FROM measured WHERE analyte IN {PANEL} GROUP BY patient_id, month_start
 ),
 grid AS (
-    SELECT patient_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT patient_id,
+           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM months GROUP BY patient_id
 )
 SELECT patient_id, month_start, {_CARRIED}, coalesce(n, 0) AS n_results
@@ -210,7 +211,9 @@ due AS (
     FROM first_days LEFT JOIN recipient_demo USING (patient_id)
     WHERE first_day <= {_END} AND (date_of_death IS NULL OR date_of_death > {_END})
 ),
-done AS (SELECT patient_id, analyte, max(date_of_lab) AS last_date FROM measured WHERE date_of_lab <= {_END} GROUP BY ALL)
+done AS (
+    SELECT patient_id, analyte, max(date_of_lab) AS last_date FROM measured WHERE date_of_lab <= {_END} GROUP BY ALL
+)
 SELECT patient_id, analyte, last_date, ({_END} - coalesce(last_date, first_day))::INT AS days_waiting
 FROM due LEFT JOIN done USING (patient_id, analyte) WHERE days_waiting > 365
 """

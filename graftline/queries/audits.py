@@ -46,6 +46,12 @@ def lab_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile_lab_load(data.spread("lab_extract"), data["patients"], data.analytes)
 
 
+def conflicting_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tests that the lab extract reports with several values at one time, all of which a load would store."""
+    data = Dataset(spark, data_dir)
+    return deliveries.conflicting_results(data.spread("lab_extract"), data.analytes)
+
+
 def parse_donor_charts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One donor record per chart text under the guarded rules, flagged where the lenient rules disagree."""
     return charts.compare_rules(Dataset(spark, data_dir).spread("chart_texts"))
@@ -60,7 +66,8 @@ def chart_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_miss_links(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
     """The likely transplant for each chart whose date misses the operation by a few days."""
     data = Dataset(spark, data_dir)
-    return charts.near_misses(distinct_charts(data.spread("chart_texts")), data["patients"], data["transplants"], max_days)
+    parsed = distinct_charts(data.spread("chart_texts"))
+    return charts.near_misses(parsed, data["patients"], data["transplants"], max_days)
 
 
 def suggest_patient_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +109,8 @@ def implausible_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most extreme stored values of each analyte."""
     return stored.lab_outliers(Dataset(spark, data_dir)["labs"])
+
+
+def lab_spikes(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """The stored results that lie far from both of the patient's neighbouring results, as a slipped point does."""
+    return stored.lab_spikes(Dataset(spark, data_dir)["labs"], factor)

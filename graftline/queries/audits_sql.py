@@ -215,3 +215,21 @@ SELECT lab_id, patient_id, analyte, analyte_value,
        CASE WHEN analyte_value < low_limit THEN 'low' ELSE 'high' END AS side, low_limit, high_limit
 FROM finite JOIN limits USING (analyte) WHERE analyte_value NOT BETWEEN low_limit AND high_limit
 """
+
+CONFLICTING_LAB_RESULTS = f"""
+WITH {LAB_PAIRS}
+SELECT patient_number, timestamp_of_lab, analyte, first(analyte_value ORDER BY row_no) AS first_value,
+       last(analyte_value ORDER BY row_no) AS last_value, max(row_no) AS last_row_no, count(*) AS n_rows
+FROM results WHERE patient_number IS NOT NULL GROUP BY ALL HAVING count(DISTINCT analyte_value) > 1
+"""
+
+LAB_SPIKES = """
+SELECT *, CASE WHEN analyte_value >= 5 * previous_value AND analyte_value >= 5 * next_value THEN 'high'
+               WHEN analyte_value * 5 <= previous_value AND analyte_value * 5 <= next_value THEN 'low' END AS side
+FROM (
+    SELECT *, lag(analyte_value) OVER series AS previous_value, lead(analyte_value) OVER series AS next_value
+    FROM labs WHERE date_of_lab IS NOT NULL AND isfinite(analyte_value) AND analyte_value > 0
+    WINDOW series AS (PARTITION BY patient_id, analyte ORDER BY date_of_lab, lab_id)
+)
+WHERE side IS NOT NULL
+"""

@@ -81,9 +81,16 @@ def remove_repeated_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.remove_repeated_labs(Dataset(spark, data_dir).working_copy()).publish()["removed_labs"]
 
 
+def remove_repeated_transplants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite ``transplants`` with one copy of each operation, and list the removed rows with the copy that stays."""
+    cleaned = maintenance.remove_repeated_transplants(Dataset(spark, data_dir).working_copy())
+    return cleaned.publish()["removed_transplants"]
+
+
 def cluster_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite labs and transplants in order of patient and date, and summarise the rewritten tables per patient."""
-    return maintenance.patient_extents(maintenance.cluster_by_patient(Dataset(spark, data_dir).working_copy()).publish())
+    clustered = maintenance.cluster_by_patient(Dataset(spark, data_dir).working_copy())
+    return maintenance.patient_extents(clustered.publish())
 
 
 def sample_warehouse(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:

@@ -79,6 +79,13 @@ SELECT *, min(lab_id) OVER (PARTITION BY patient_id, date_of_lab, analyte, analy
 FROM measured QUALIFY lab_id <> kept_lab_id
 """
 
+REMOVE_REPEATED_TRANSPLANTS = """
+SELECT *, first_value(transplant_id) OVER (copies ORDER BY donor_id IS NULL, transplant_id) AS kept_transplant_id
+FROM transplants
+WINDOW copies AS (PARTITION BY patient_id, date_of_trans, organ, tx_multiorgan, tx_graft_type, tx_donor_type)
+QUALIFY transplant_id <> kept_transplant_id AND count(DISTINCT donor_id) OVER copies <= 1
+"""
+
 CLUSTER_BY_PATIENT = """
 SELECT 'labs' AS table_name, patient_id, count(*) AS n_rows,
        min(date_of_lab) AS first_date, max(date_of_lab) AS last_date

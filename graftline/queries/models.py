@@ -8,7 +8,7 @@ from graftline.sources.dataset import Dataset
 
 
 def fit_survival_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How age, a living donor and a multi-organ operation change the hazard of death. Logs whether the fit converged."""
+    """How age, a living donor and a multi-organ operation change the hazard of death. Logs if the fit converged."""
     data = Dataset(spark, data_dir)
     return hazards.recipient_hazards(data["transplants"], data["recipient_demo"]).summary(spark)
 
@@ -29,7 +29,8 @@ def forecast_next_creatinine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each patient's last creatinine from their earlier results, and record the test error."""
     data = Dataset(spark, data_dir)
     forecasts = forecast.forecast_last_result(data["labs"])
-    log_quality("Creatinine forecast", data.new_store().replace(quality=forecast.quality(forecasts)).publish()["quality"])
+    store = data.new_store().replace(quality=forecast.quality(forecasts)).publish()
+    log_quality("Creatinine forecast", store["quality"])
     return forecasts
 
 
@@ -37,8 +38,8 @@ def impute_lab_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every day's follow-up panel, and write the panels with their gaps filled."""
     data = Dataset(spark, data_dir)
     estimates = imputation.estimate_panels(data["labs"])
-    data.new_store().replace(completed_panels=imputation.completed_panels(estimates)).publish()
-    return estimates
+    store = data.new_store().replace(completed_panels=imputation.completed_panels(estimates)).publish()
+    return store["completed_panels"].select(*estimates.columns)
 
 
 def cluster_lab_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def cluster_lab_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_comparable_recipients(spark: SparkSession, data_dir: str, caliper: float = matching.CALIPER) -> DataFrame:
-    """Pair living-donor recipients with similar deceased-donor recipients, and write how well the pairs are balanced."""
+    """Pair living-donor recipients with similar deceased-donor recipients, and write how balanced the pairs are."""
     data = Dataset(spark, data_dir)
     scored = matching.propensities(data["transplants"], data["recipient_demo"], data["labs"])
     store = data.new_store().replace(matched_pairs=matching.match(scored, caliper))

@@ -80,5 +80,6 @@ def _lab_pairs(data: Dataset) -> DataFrame:
 
 
 def _chart_readings(data: Dataset, field: str, read: Callable[[Column], Column]) -> DataFrame:
-    found = data.spread("chart_texts").select("source_file", find_field(F.col("chart_text"), LENIENT[field]).alias(field))
+    written = find_field(F.col("chart_text"), LENIENT[field])
+    found = data.spread("chart_texts").select("source_file", written.alias(field))
     return _readings(found.distinct(), F.col(field), read)

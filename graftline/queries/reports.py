@@ -20,7 +20,9 @@ GROUP BY patient_type
 """
 
 
-def patient_latest_panel(spark: SparkSession, data_dir: str, patient_id: int = 1, panel: Sequence[str] = PANEL) -> DataFrame:
+def patient_latest_panel(
+    spark: SparkSession, data_dir: str, patient_id: int = 1, panel: Sequence[str] = PANEL
+) -> DataFrame:
     """One patient's latest result for each analyte of a panel."""
     return run_report("patient_latest_panel", Dataset(spark, data_dir), patient_id=patient_id, panel=panel)
 

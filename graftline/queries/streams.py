@@ -15,7 +15,7 @@ def stream_load_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load lab rows as they arrive, storing each clean result exactly once."""
     data = Dataset(spark, data_dir)
     job = partial(labs.load_results, patients=data["patients"], analytes=data.analytes)
-    return replay(job, [by_arrival(data.spread("lab_extract"))], scratch_folder(spark))["lab_results"]
+    return labs.loaded_results(replay(job, [by_arrival(data.spread("lab_extract"))], scratch_folder(spark)))
 
 
 def stream_latest_labs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,9 @@ def stream_daily_lab_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return labs.DAILY_VOLUME.read(replay(job, [by_arrival(data.spread("lab_extract"))], scratch_folder(spark)))
 
 
-def stream_creatinine_alerts(spark: SparkSession, data_dir: str, factor: float = 1.5, span_hours: int = 168) -> DataFrame:
+def stream_creatinine_alerts(
+    spark: SparkSession, data_dir: str, factor: float = 1.5, span_hours: int = 168
+) -> DataFrame:
     """Raise an alert when a patient's creatinine rises steeply, even if the earlier result arrives later."""
     job = partial(monitoring.alert_on_rises, factor=factor, span_hours=span_hours)
     extract = Dataset(spark, data_dir)["lab_extract"]

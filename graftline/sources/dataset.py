@@ -64,7 +64,8 @@ class Dataset:
     def spread(self, name: str) -> DataFrame:
         """A table that is about to be parsed. If it is too small to give every core a split, it is dealt out."""
         rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        if sum(Folder(self.spark, path).size() for path in self._paths(name)) >= cores * _ROW_GROUP_BYTES:
+        folders = (Folder(self.spark, path) for path in self._paths(name))
+        if sum(max(folder.n_files(), folder.size() // _ROW_GROUP_BYTES) for folder in folders) >= cores:
             return rows
         return rows.repartition(cores, F.xxhash64(rows.columns[0]))
 

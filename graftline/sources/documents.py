@@ -24,8 +24,8 @@ _TEXT_SCHEMA = pa.schema(
 )
 
 
-def extract_text(files: DataFrame, decode: Decoder = pdf.page_texts) -> DataFrame:
-    """One row per file (``file_name``, ``content``) with its pages' texts joined by newlines.
+def extract_text(files: DataFrame, decode: Decoder = pdf.page_texts, page_break: str = "\n") -> DataFrame:
+    """One row per file (``file_name``, ``content``) with its pages' texts joined by ``page_break``.
 
     A file that the decoder cannot read is marked and keeps the reason in ``error``; it never stops the job.
     """
@@ -36,7 +36,7 @@ def extract_text(files: DataFrame, decode: Decoder = pdf.page_texts) -> DataFram
             pages = decode(content)
         except Exception as error:
             return {**file, "readable": False, "error": f"{type(error).__name__}: {error}"}
-        return {**file, "readable": True, "n_pages": len(pages), "chart_text": "\n".join(pages)}
+        return {**file, "readable": True, "n_pages": len(pages), "chart_text": page_break.join(pages)}
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,6 +46,8 @@ def extract_text(files: DataFrame, decode: Decoder = pdf.page_texts) -> DataFram
     return files.select("file_name", "content").mapInArrow(describe_all, from_arrow_schema(_TEXT_SCHEMA))
 
 
-def read_pdf_folder(spark: SparkSession, folder: str, decode: Decoder = pdf.page_texts) -> DataFrame:
+def read_pdf_folder(
+    spark: SparkSession, folder: str, decode: Decoder = pdf.page_texts, page_break: str = "\n"
+) -> DataFrame:
     """The text of every ``.pdf`` file directly in a folder; subfolders hold archived copies and are not read."""
-    return extract_text(read_folder(spark, folder, ".pdf"), decode)
+    return extract_text(read_folder(spark, folder, ".pdf"), decode, page_break)

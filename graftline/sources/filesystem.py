@@ -28,6 +28,10 @@ class Folder:
         """The bytes in or below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def n_files(self) -> int:
+        """The number of files in or below the path."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
@@ -59,6 +63,11 @@ class ScratchFolder(Folder):
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Move something within the folder."""
+        if not self._fs.rename(self._new_path(self._path, name), self._new_path(self._path, new_name)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self}")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

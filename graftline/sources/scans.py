@@ -1,0 +1,105 @@
+"""Text recognition for scanned printouts in one fixed-pitch typeface, such as a lab printer's.
+
+The typeface is learned from transcribed sample pages, as the mean shape of each character. Pages must be straight
+and their characters must not touch; for other scans, give the loads a decoder that calls a full OCR engine.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from graftline.errors import LayoutError
+from graftline.sources import pdf
+from graftline.sources.folders import read_folder
+
+# Stands for a mark that is close to no learned character. A wrong digit would be worse than none.
+ILLEGIBLE = "\N{REPLACEMENT CHARACTER}"
+
+_GRID_ROWS, _GRID_COLUMNS = 14, 10
+_GRID_POINTS = _GRID_ROWS * _GRID_COLUMNS
+# The mean squared difference between a mark and a character's shape up to which it is taken for that character.
+_TOLERANCE = 0.05
+# A row or column of a line with less ink than this is a clinging speck, which must not stretch the grid.
+_SPECK_SHARE = 0.1
+_MAX_CHARACTERS = 1000
+
+
+@dataclass(frozen=True)
+class Typeface:
+    """Characters and, row for row, their shapes."""
+
+    characters: tuple[str, ...]
+    shapes: np.ndarray
+
+    def page_texts(self, content: bytes) -> list[str]:
+        """The text on each scanned page of a PDF file. This is a decoder for the loads."""
+        return ["\n".join(self._read(*line) for line in _printed_lines(scan)) for scan in pdf.page_scans(content)]
+
+    def _read(self, marks: np.ndarray, centres: np.ndarray) -> str:
+        errors = marks.sum(axis=1, keepdims=True) - 2 * marks @ self.shapes.T + (self.shapes**2).sum(axis=1)
+        is_legible = errors.min(axis=1) <= _TOLERANCE * marks.shape[1]
+        letters = np.where(is_legible, np.take(self.characters, errors.argmin(axis=1)), ILLEGIBLE)
+        steps = np.diff(centres)
+        word_starts = np.flatnonzero(steps > 1.6 * steps.min(initial=np.inf)) + 1
+        return "".join(np.insert(letters, word_starts, " ").tolist())
+
+
+def read_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scan ``<name>.pdf`` in a folder as ``content``, with the ``transcript`` in ``<name>.txt``."""
+    name = F.regexp_replace("file_name", r"\.\w+\z", "").alias("name")
+    transcripts = read_folder(spark, folder, ".txt").select(name, F.col("content").cast("string").alias("transcript"))
+    return read_folder(spark, folder, ".pdf").select(name, "content").join(transcripts, "name")
+
+
+def learn_typeface(samples: DataFrame) -> Typeface:
+    """Average the marks that stand for each character in scanned files (``content``) with a ``transcript``.
+
+    A line whose marks are not as many as its characters is smudged or wrongly transcribed, and teaches nothing.
+    """
+
+    def labelled_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sample in (row for batch in batches for row in batch.to_pylist()):
+            printed = [marks for scan in pdf.page_scans(sample["content"]) for marks, _ in _printed_lines(scan)]
+            written = list(filter(None, ("".join(line.split()) for line in sample["transcript"].splitlines())))
+            for marks, characters in zip(printed, written) if len(printed) == len(written) else ():
+                if len(marks) == len(characters):
+                    yield pa.record_batch({"character": list(characters), "mark": list(marks)})
+
+    marks = samples.select("content", "transcript").mapInArrow(labelled_marks, "character STRING, mark ARRAY<FLOAT>")
+    points = marks.select("character", F.posexplode("mark").alias("point", "ink"))
+    means = sorted(points.groupBy("character", "point").avg("ink").take(_MAX_CHARACTERS * _GRID_POINTS + 1))
+    if not 0 < len(means) <= _MAX_CHARACTERS * _GRID_POINTS:
+        raise LayoutError(f"The sample scans must match their transcripts in 1 to {_MAX_CHARACTERS} characters")
+    shapes = np.array([ink for *_, ink in means], np.float32).reshape(-1, _GRID_POINTS)
+    return Typeface(tuple(row.character for row in means[::_GRID_POINTS]), shapes)
+
+
+def _printed_lines(scan: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per line of a page: its marks, each sampled on a grid over its width and the line's height, and their centres."""
+    ink = _despeckled(scan)
+    down, across = ((np.arange(size) + 0.5) / size for size in (_GRID_ROWS, _GRID_COLUMNS))
+    density = ink.sum(axis=1, dtype=np.int32)
+    for top, bottom in _runs(density > 0):
+        body = top + np.flatnonzero(density[top:bottom] > _SPECK_SHARE * density[top:bottom].max())
+        top, bottom = body[0], body[-1] + 1
+        edges = _runs(ink[top:bottom].sum(axis=0, dtype=np.int16) > _SPECK_SHARE * (bottom - top))
+        columns = (edges[:, :1] + np.diff(edges) * across).astype(int)
+        marks = ink[(top + (bottom - top) * down).astype(int)].T[columns]
+        yield marks.reshape(-1, _GRID_POINTS).astype(np.float32), edges.mean(axis=1)
+
+
+def _despeckled(scan: np.ndarray) -> np.ndarray:
+    """Fill the pinholes that have ink on three sides, then drop the dust that covers no square of four pixels."""
+    dark = np.pad(scan, 1).view(np.uint8)
+    ink = scan | (dark[:-2, 1:-1] + dark[2:, 1:-1] + dark[1:-1, :-2] + dark[1:-1, 2:] >= 3)
+    squares = np.pad(ink[:-1, :-1] & ink[1:, :-1] & ink[:-1, 1:] & ink[1:, 1:], 1)
+    return squares[:-1, :-1] | squares[1:, :-1] | squares[:-1, 1:] | squares[1:, 1:]
+
+
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """The start and end of each run of true values."""
+    return np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])))).reshape(-1, 2)

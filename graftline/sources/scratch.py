@@ -22,9 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     return os.path.join(tempfile.gettempdir(), "graftline")
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def new_scratch(spark: SparkSession) -> ScratchFolder:
     """A new, empty folder that lasts as long as the application."""
-    return str(ScratchFolder(spark, shared_folder(spark)))
+    return ScratchFolder(spark, shared_folder(spark))
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a :func:`new_scratch` folder."""
+    return str(new_scratch(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize` for long-running jobs: the copy is read by ``spark`` and removed after the block."""
-    folder = ScratchFolder(spark, shared_folder(spark))
+    folder = new_scratch(spark)
     try:
         yield _round_trip(spark, rows, str(folder))
     finally:

@@ -97,9 +97,13 @@ class Snapshot(Mapping[str, DataFrame]):
 
         return self._with(dict(concurrently(self.spark, write_part, contents)))
 
-    def newest_part(self, name: str) -> DataFrame:
-        """The rows of a table's last write."""
-        return self._read(name, self.paths(name)[-1:])
+    def newest_parts(self, name: str, count: int) -> DataFrame:
+        """The rows of a table's last writes."""
+        return self._read(name, self.paths(name)[-count:])
+
+    def without_newest_parts(self, name: str, count: int) -> Snapshot:
+        """Take a table's last writes out of it, in order to append their rows in another form."""
+        return self._with({name: replace(self.tables[name], parts=self.tables[name].parts[:-count])})
 
     def written_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows appended to a table since an earlier snapshot, or all of its rows if it was replaced."""

@@ -7,37 +7,38 @@ from graftline.operators.identity import with_chart_id
 from graftline.operators.joins import lookup
 from graftline.plans.donors import CLAIM, claiming, parse_charts
 from graftline.sources.store import Snapshot
-from graftline.streaming.keyed_table import KeyedTable
 from graftline.streaming.runner import StreamJob
+from graftline.streaming.tables import PERIOD, History, KeyedTable, periods_of
 
-CLAIMS = KeyedTable("chart_claims", CLAIM)
 LINKS = KeyedTable("donor_links", ("transplant_id",))
+_ARRIVALS = History("charts_and_transplants")
 
 _OPERATION = ("transplant_id", "patient_id", "date_of_trans")
-_WINNER = ("donor_id", "source_file", "n_charts")
 
 
 def link_as_they_arrive(chart_texts: DataFrame, transplants: DataFrame, patients: DataFrame) -> StreamJob:
     """Keep ``LINKS`` current: each claimed transplant with the largest donor id that claims it.
 
-    Either side may wait for the other indefinitely, charts in ``CLAIMS`` and transplants in ``operations``. A
-    stream-stream join would emit every pair of a chart and a transplant; here rival charts are one row per claim.
+    Both sides are stored, so either may wait for the other indefinitely, and a batch links anew the recipients and
+    days that it names. A stream-stream join would emit every pair of a chart and a transplant; here rival charts
+    are one row per claim.
     """
-
-    def apply(store: Snapshot, arrivals: DataFrame) -> Snapshot:
-        is_chart = F.col("source_file").isNotNull()
-        charts = arrivals.where(is_chart).withColumn("n_charts", F.lit(1)).select(*CLAIM, *_WINNER)
-        operations = with_chart_id(arrivals.where(~is_chart).select(*_OPERATION), patients)
-        claims = CLAIMS.with_stored(store, charts).groupBy(*CLAIM).agg(
+    is_chart = F.col("source_file").isNotNull()
+
+    def apply(store: Snapshot, batch: DataFrame) -> Snapshot:
+        operations = with_chart_id(batch.where(~is_chart).drop("recipient_source_id"), patients)
+        arrivals = batch.where(is_chart).unionByName(operations)
+        store = _ARRIVALS.append(store, arrivals)
+        touched = lookup(_ARRIVALS.read(store, periods_of(batch)), arrivals.select(*CLAIM).distinct(), CLAIM)
+        claims = touched.where(is_chart).groupBy(*CLAIM).agg(
             F.max("donor_id").alias("donor_id"),
             F.min_by("source_file", F.struct(-F.col("donor_id"), "source_file")).alias("source_file"),
-            F.sum("n_charts").alias("n_charts"),
+            F.count_distinct("source_file").alias("n_charts"),
         )
-        store = CLAIMS.upsert(store, claims).append(operations=operations)
-        touched = charts.select(*CLAIM).union(operations.select(*CLAIM))
-        links = lookup(store["operations"], CLAIMS.read(store, among=touched), CLAIM)
-        return LINKS.upsert(store, links.select(*_OPERATION, *_WINNER))
+        claimed = touched.where(~is_chart).select(*_OPERATION, "recipient_source_id").distinct()
+        links = lookup(claimed, claims, CLAIM).select(*_OPERATION, "donor_id", "source_file", "n_charts")
+        return LINKS.upsert(store, links)
 
     charts = claiming(parse_charts(chart_texts)).select("source_file", "donor_id", *CLAIM)
-    arrivals = charts.unionByName(transplants.select(*_OPERATION), allowMissingColumns=True)
-    return StreamJob(arrivals.dropDuplicates(["source_file", "transplant_id"]), apply)
+    both = charts.unionByName(transplants.select(*_OPERATION).dropna(), allowMissingColumns=True)
+    return StreamJob(both.withColumn(PERIOD, F.unix_date("date_of_trans")), apply)

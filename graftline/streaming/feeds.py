@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from graftline.functions.dates import epoch_seconds
 from graftline.schema import STRING, columns
 from graftline.sources.csv_export import DIALECT
-from graftline.sources.scratch import scratch_folder
+from graftline.sources.filesystem import Folder
+from graftline.sources.scratch import new_scratch
 from graftline.sources.store import Snapshot
 from graftline.streaming.runner import StreamJob
 
 # A backlog is worked off in batches of about this size.
 MAX_BATCH_BYTES = 256 * 2**30
 
+_DELIVERY = "delivery"
+
 
 def csv_feed(spark: SparkSession, folder: str, headings: Sequence[str]) -> DataFrame:
     """The text cells of CSV files that land in a folder and all have these headings, with their ``received_at``."""
     reader = spark.readStream.schema(columns(**dict.fromkeys(headings, STRING)))
-    cells = reader.options(**DIALECT, multiLine=True, enforceSchema=False, maxBytesPerTrigger=MAX_BATCH_BYTES).csv(folder)
-    return cells.withColumn("received_at", _arrival())
+    reader = reader.options(**DIALECT, multiLine=True, enforceSchema=False, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    return reader.csv(folder).withColumn("received_at", _arrival())
 
 
 def site_file_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,27 +47,34 @@ def replay(
     Each archive is cut by its numeric order into ``deliveries`` of similar size, and ``make_job`` gets one stream
     per archive. After each delivery the job catches up and stops, so the next resumes from the checkpoint.
     """
-    spark = archives[0][0].sparkSession
-    landing = scratch_folder(spark)
-    slices = [_slices(rows, order, deliveries) for rows, order in archives]
-    job = None
-    for arriving in zip(*slices):
-        for index, rows in enumerate(arriving):
-            rows.write.mode("append").parquet(f"{landing}/{index}")
-        job = job or make_job(*(_parquet_feed(rows, f"{landing}/{index}") for index, rows in enumerate(arriving)))
+    scratch = new_scratch(archives[0][0].sparkSession)
+    feeds = []
+    for index, (rows, order) in enumerate(archives):
+        numbered = rows.withColumn(_DELIVERY, _delivery_number(rows, order, deliveries))
+        numbered.write.partitionBy(_DELIVERY).parquet(f"{scratch}/waiting/{index}")
+        feeds.append(_parquet_feed(rows, f"{scratch}/landed/{index}"))
+    job = make_job(*feeds)
+    for number in range(deliveries):
+        for index, (rows, _) in enumerate(archives):
+            waiting, landed = f"waiting/{index}/{_DELIVERY}={number}", f"landed/{index}/{number}"
+            if scratch.has(waiting):
+                scratch.rename(waiting, landed)
+            else:
+                rows.limit(0).write.parquet(f"{scratch}/{landed}")
         store = job.catch_up(folder)
     return store
 
 
-def _slices(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
+def _delivery_number(rows: DataFrame, order: Column, count: int) -> Column:
     fractions = [number / count for number in range(1, count)]
     limits = rows.select(order.alias("order")).approxQuantile("order", fractions, 0.01)
-    number = sum(((order > limit).cast("int") for limit in limits), F.lit(0))
-    return [rows.where(F.coalesce(number, F.lit(0)) == wanted) for wanted in range(count)]
+    return F.coalesce(sum(((order > limit).cast("int") for limit in limits), F.lit(0)), F.lit(0))
 
 
 def _parquet_feed(like: DataFrame, folder: str) -> DataFrame:
-    return like.sparkSession.readStream.schema(like.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(folder)
+    Folder(like.sparkSession, folder).create()
+    reader = like.sparkSession.readStream.schema(like.schema)
+    return reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, recursiveFileLookup=True).parquet(folder)
 
 
 def _arrival() -> Column:

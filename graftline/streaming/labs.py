@@ -14,27 +14,38 @@ from graftline.analytics.common import SERIES, measured
 from graftline.operators.dedup import last_per_key
 from graftline.operators.identity import match_by_number
 from graftline.operators.reshape import unpivot_pairs
-from graftline.plans.labs import RESULT, numbered_results, readable
+from graftline.plans.labs import RESULT, numbered_results, readable, with_day
 from graftline.plans.reports import latest_results
 from graftline.sources.store import Snapshot
-from graftline.streaming.keyed_table import KeyedTable
 from graftline.streaming.runner import StreamJob
+from graftline.streaming.tables import PERIOD, History, KeyedTable
 
-LATEST = KeyedTable("latest_labs", SERIES)
+# What makes one result newer than another, and what the snapshot calls those columns.
+_NEWEST = {"date_of_lab": "latest_date", "timestamp_of_lab": "latest_time", "analyte_value": "latest_value"}
+
+RESULTS = History("lab_results")
+LATEST = KeyedTable("latest_labs", SERIES, order=tuple(_NEWEST.values()))
 DAILY_VOLUME = KeyedTable("daily_lab_volume", ("date_of_lab", "analyte"))
 
 
 def load_results(extract: DataFrame, patients: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -> StreamJob:
-    """Append each clean result once to ``lab_results``, or to ``unmatched_results`` if no patient has its number."""
+    """Append each clean result to ``RESULTS`` once for every patient who has its number, or once without any."""
 
     def apply(store: Snapshot, results: DataFrame) -> Snapshot:
-        matched, is_known = match_by_number(results, patients, "left"), F.col("patient_id").isNotNull()
-        return store.append(
-            lab_results=matched.where(is_known).select("patient_id", *RESULT, "date_of_lab"),
-            unmatched_results=matched.where(~is_known).select("patient_number", *RESULT, "date_of_lab"),
-        )
+        return RESULTS.append(store, match_by_number(RESULTS.unseen(store, results), patients, "left"))
+
+    day = F.unix_date("date_of_lab").alias(PERIOD)
+    return StreamJob(numbered_results(extract, analytes).select("patient_number", *RESULT, day), apply)
+
 
-    return StreamJob(numbered_results(extract, analytes).dropDuplicates(["patient_number", *RESULT]), apply)
+def loaded_results(store: Snapshot) -> DataFrame:
+    """The results that :func:`load_results` has filed under a patient."""
+    return with_day(store[RESULTS.name].where(F.col("patient_id").isNotNull()).select("patient_id", *RESULT))
+
+
+def unmatched_results(store: Snapshot) -> DataFrame:
+    """The results for whose number :func:`load_results` found nobody."""
+    return with_day(store[RESULTS.name].where(F.col("patient_id").isNull()).select("patient_number", *RESULT))
 
 
 def keep_latest(
@@ -42,20 +53,17 @@ def keep_latest(
 ) -> StreamJob:
     """Keep ``LATEST``, the newest value per patient and analyte, current. It starts from the stored ``labs``.
 
-    On one day a streamed result, which has a time, beats a stored one; at one time the larger value wins.
+    On one day a streamed result, which has a time, beats a stored one; at one time the larger value wins. The table
+    itself knows that order, so a batch is upserted without reading what is stored.
     """
-    newest = {"date_of_lab": "latest_date", "timestamp_of_lab": "latest_time", "analyte_value": "latest_value"}
-
-    def as_latest(results: DataFrame) -> DataFrame:
-        return results.select(*SERIES, *newest).withColumnsRenamed(newest)
 
     def apply(store: Snapshot, results: DataFrame) -> Snapshot:
+        newest = last_per_key(results, ["patient_number", "analyte"], list(_NEWEST))
+        winners = match_by_number(newest, patients).drop("patient_number")
         if LATEST.name not in store:
-            stored = latest_results(measured(labs)).withColumn("timestamp_of_lab", F.lit(None).cast("timestamp_ntz"))
-            store = LATEST.reset(store, as_latest(stored))
-        winners = last_per_key(results, ["patient_number", "analyte"], list(newest))
-        candidates = LATEST.with_stored(store, as_latest(match_by_number(winners, patients)))
-        return LATEST.upsert(store, last_per_key(candidates, SERIES, list(newest.values())))
+            with_stored = winners.unionByName(latest_results(measured(labs)), allowMissingColumns=True)
+            winners = last_per_key(with_stored, SERIES, list(_NEWEST))
+        return LATEST.upsert(store, winners.select(*SERIES, *_NEWEST).withColumnsRenamed(_NEWEST))
 
     return StreamJob(numbered_results(extract, analytes), apply)
 
@@ -70,4 +78,5 @@ def count_daily_volume(extract: DataFrame, analytes: Sequence[Analyte] = ANALYTE
         F.min("analyte_value").alias("min_value"),
         F.max("analyte_value").alias("max_value"),
     )
-    return StreamJob(volumes, DAILY_VOLUME.upsert, output_mode="update")
+    # The state is one row per day and analyte, and every partition of it costs files in each batch.
+    return StreamJob(volumes, DAILY_VOLUME.upsert, "update", {"spark.sql.shuffle.partitions": "8"})

@@ -6,50 +6,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftline.analytes import ANALYTES, Analyte
-from graftline.functions.cells import to_time
+from graftline.functions.cells import to_integer, to_time
 from graftline.functions.dates import SECONDS_PER_HOUR, epoch_seconds
-from graftline.operators.frames import select_once
+from graftline.operators.frames import column, select_once
 from graftline.operators.intervals import merge_spans, time_spans, trailing_minimum
 from graftline.operators.joins import lookup
-from graftline.operators.reshape import unpivot_pairs
+from graftline.operators.reshape import wide_layout
 from graftline.plans.labs import numbered_results
+from graftline.sources.scratch import materialized
 from graftline.sources.store import Snapshot
-from graftline.streaming.keyed_table import KeyedTable
 from graftline.streaming.runner import StreamJob
+from graftline.streaming.tables import PERIOD, History, KeyedTable, periods_of
 
 CREATININE = Analyte("creatinine", "CREAT")
 
 ALERTS = KeyedTable("rise_alerts", ("patient_number", "timestamp_of_lab", "analyte_value"))
 EPISODES = KeyedTable("testing_episodes", ("patient_number", "first_time"))
+_WATCHED_RESULTS = History("watched_results")
+_TESTING_TIMES = History("testing_times")
 
 
-def alert_on_rises(extract: DataFrame, analyte: Analyte = CREATININE, factor: float = 1.5, span_hours: int = 168) -> StreamJob:
+def alert_on_rises(
+    extract: DataFrame, analyte: Analyte = CREATININE, factor: float = 1.5, span_hours: int = 168
+) -> StreamJob:
     """Keep ``ALERTS`` current: results at least ``factor`` times the lowest value of the ``span_hours`` before them.
 
     The defaults are the creatinine criterion for acute kidney injury. A new result can only affect the span after
-    it, which in turn looks back one span, so a batch re-examines just those stretches of ``result_history``.
+    it, which in turn looks back one span, so a batch re-examines just those stretches of its patients' history.
     """
     span = span_hours * SECONDS_PER_HOUR
-    moment, stretch = ["patient_number", "timestamp_of_lab"], ["patient_number", "period"]
-    period = F.floor(epoch_seconds(F.col("timestamp_of_lab")) / span)
+    moment, stretch = ["patient_number", "timestamp_of_lab"], ["patient_number", PERIOD]
 
     def apply(store: Snapshot, results: DataFrame) -> Snapshot:
-        store = store.append(result_history=results)
+        store, periods = _WATCHED_RESULTS.append(store, results), periods_of(results)
 
         def history(*offsets: int) -> DataFrame:
-            near = results.withColumn("period", F.explode(F.array(*(period + offset for offset in offsets))))
-            return lookup(store["result_history"].withColumn("period", period), near.select(*stretch).distinct(), stretch, "left_semi")
+            near = results.withColumn(PERIOD, F.explode(F.array(*(F.col(PERIOD) + offset for offset in offsets))))
+            stored = _WATCHED_RESULTS.read(store, {period + offset for period in periods for offset in offsets})
+            return lookup(stored, near.select(*stretch).distinct(), stretch, "left_semi")
 
         baselines = trailing_minimum(history(-1, 0, 1), *moment, "analyte_value", span, "baseline")
         alerts = lookup(history(0, 1), baselines, moment).where(F.col("analyte_value") >= factor * F.col("baseline"))
         # A baseline can only fall, so an alert is never taken back.
-        return ALERTS.upsert(store, alerts.select(*ALERTS.key, "baseline"))
+        return ALERTS.upsert(store, alerts.select(*ALERTS.key, "baseline").distinct())
 
     positive = numbered_results(extract, [analyte]).where(F.col("analyte_value") > 0)
-    return StreamJob(positive.select(*ALERTS.key).dropDuplicates(), apply)
+    period = F.floor(epoch_seconds(F.col("timestamp_of_lab")) / span).alias(PERIOD)
+    return StreamJob(positive.select(*ALERTS.key, period), apply)
 
 
-def track_testing_episodes(extract: DataFrame, analytes: Sequence[Analyte] = ANALYTES, gap_hours: int = 72) -> StreamJob:
+def track_testing_episodes(
+    extract: DataFrame, analytes: Sequence[Analyte] = ANALYTES, gap_hours: int = 72
+) -> StreamJob:
     """Keep ``EPISODES`` current: each patient's runs of lab times that lie at most ``gap_hours`` apart.
 
     Spark's session windows need a watermark and would drop late rows. Here a late time extends an episode or joins
@@ -58,14 +66,20 @@ def track_testing_episodes(extract: DataFrame, analytes: Sequence[Analyte] = ANA
     gap = gap_hours * SECONDS_PER_HOUR
 
     def apply(store: Snapshot, times: DataFrame) -> Snapshot:
-        spans = time_spans(times, "patient_number", "time", gap)
+        new_times = _TESTING_TIMES.unseen(store, times)
+        store = _TESTING_TIMES.append(store, new_times)
+        spans = time_spans(new_times, "patient_number", "time", gap)
         if EPISODES.name not in store:
             return EPISODES.upsert(store, merge_spans(spans, "patient_number", gap))
         stored = EPISODES.read(store, among=times.select("patient_number"))
-        episodes = merge_spans(spans.unionByName(stored), "patient_number", gap)
-        changed = episodes.join(stored, episodes.columns, "left_anti")
-        return EPISODES.upsert(store, changed, removed=stored.join(episodes, list(EPISODES.key), "left_anti"))
-
-    pairs = unpivot_pairs(extract, analytes).dropna(subset=["patient_number", "raw_time"])
-    times = select_once(pairs, "patient_number", time=to_time(F.col("raw_time"))).dropna()
-    return StreamJob(times.dropDuplicates(), apply)
+        with materialized(store.spark, merge_spans(spans.unionByName(stored), "patient_number", gap)) as episodes:
+            changed = episodes.join(stored, episodes.columns, "left_anti")
+            return EPISODES.upsert(store, changed, removed=stored.join(episodes, list(EPISODES.key), "left_anti"))
+
+    # The analytes of a row mostly share one time, which is then parsed and stored once.
+    layout = wide_layout(extract.columns, analytes)
+    written = F.array_distinct(F.array(*(column(pair.time) for pair in layout.pairs)))
+    rows = select_once(extract, patient_number=to_integer(column(layout.patient)), written=written).dropna()
+    cells = rows.select("patient_number", F.explode("written").alias("raw_time"))
+    times = select_once(cells, "patient_number", time=to_time(F.col("raw_time"))).dropna()
+    return StreamJob(times.withColumn(PERIOD, F.unix_date(F.col("time").cast("date"))), apply)

@@ -8,10 +8,11 @@ from graftline.plans import registry
 from graftline.schema import DEMOGRAPHICS
 from graftline.sources import site_files
 from graftline.sources.store import Snapshot
-from graftline.streaming.keyed_table import KeyedTable
 from graftline.streaming.runner import StreamJob
+from graftline.streaming.tables import KeyedTable, StreamTable
 
 RECIPIENTS = KeyedTable("site_recipients", ("source_patient_id",))
+QUARANTINE = StreamTable("registry_quarantine")
 
 # What makes one file newer than another.
 _DELIVERY = ("received_at", "file_name")
@@ -20,7 +21,7 @@ _DELIVERY = ("received_at", "file_name")
 def apply_site_files(files: DataFrame) -> StreamJob:
     """Keep each recipient as the newest file that names them has it, in whatever order the files are processed.
 
-    Rejected files and records go to ``registry_quarantine`` and do not stop the stream.
+    Rejected files and records go to ``QUARANTINE`` and do not stop the stream.
     """
 
     def apply(store: Snapshot, records: DataFrame) -> Snapshot:
@@ -28,7 +29,7 @@ def apply_site_files(files: DataFrame) -> StreamJob:
         delivered = registry.recipients(rows, within=_DELIVERY).drop("row_no").withColumn("n_files", F.lit(1))
         candidates = RECIPIENTS.with_stored(store, delivered).withColumnRenamed("n_files", "n")
         newest = last_per_key(candidates, RECIPIENTS.key, _DELIVERY, F.sum("n").alias("n_files")).drop("n")
-        return RECIPIENTS.upsert(store, newest).append(registry_quarantine=site_files.quarantined(records))
+        return QUARANTINE.append(RECIPIENTS.upsert(store, newest), site_files.quarantined(records))
 
     return StreamJob(registry.site_records(files), apply)
 

@@ -6,7 +6,7 @@ and Spark's own commit, Spark offers the batch again, and the number shows that
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,14 +16,6 @@ from graftline.sources.store import Snapshot, open_store
 
 _LAST_BATCH = "last_batch"
 
-# A row may be any amount late, so no watermark can expire state. RocksDB keeps it on disk and off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -32,6 +24,8 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[Snapshot, DataFrame], Snapshot]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
+    """Session settings that hold for this stream only."""
 
     def start(self, folder: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on the store in ``folder``, which also holds its checkpoint.
@@ -41,7 +35,7 @@ class StreamJob:
         spark = self.rows.sparkSession
 
         def commit(batch: DataFrame, batch_no: int) -> None:
-            # Storing the batch runs its stateful steps exactly once, also when it is skipped. Reading it back
+            # Storing the batch parses it once and runs its stateful steps, also when it is skipped. Reading it back
             # outside the stream's own session lets the joins that follow adapt to its size and skew.
             with materialized(spark, batch) as rows:
                 store = open_store(spark, folder)
@@ -53,7 +47,7 @@ class StreamJob:
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(commit)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _settings(spark, _STATE_SETTINGS):
+        with _settings(spark, self.settings):
             return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, folder: str) -> Snapshot:
@@ -64,12 +58,15 @@ class StreamJob:
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Defaults for a query that starts within the block and copies them. What the user has set stays."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Change settings for a query that starts within the block, which takes a copy of them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -186,7 +186,7 @@ class Warehouse:
                 "repeated": record["donor_id"] in loaded,
             }
             if status := next((status for status, applies in obstacles.items() if applies), None):
-                outcomes.append({"source_file": record["source_file"], "donor_id": record["donor_id"], "status": status})
+                outcomes.append({"status": status, **{name: record[name] for name in ("source_file", "donor_id")}})
             else:
                 loaded[record["donor_id"]] = record
         names = {p["patient_id"]: strip(p["source_patient_id"]).removesuffix(".0") for p in self.rows("patients")}

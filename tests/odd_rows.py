@@ -16,7 +16,8 @@ REGISTRY_HEADER = ",".join(COLUMNS)
 
 
 def person(record, source_id, **cells):
-    return {"record_id": record, "redcap_repeat_instrument": PATIENT_INSTRUMENT, "source_patient_id": source_id, **cells}
+    identity = {"record_id": record, "source_patient_id": source_id}
+    return {**identity, "redcap_repeat_instrument": PATIENT_INSTRUMENT, **cells}
 
 
 def operation(record, day, **cells):
@@ -126,7 +127,10 @@ REGISTRY_FILES = [
     ("only_mark.csv", "\ufeff\r\n"),
     ("_twice.csv", f"{REGISTRY_HEADER},note, NOTE\n{_PERSON_RECORD}"),
     ("site=2/a+b 100%.csv", f'\n\ufeff{REGISTRY_HEADER}\n{_PERSON_RECORD}'),
-    (".late.csv", f'\r\n{REGISTRY_HEADER.upper()}\t\r\n\r\n{_PERSON_RECORD},"x\r\n\r\n""y"","\r\n""\n \n{"," * 14}\n1,5" x'),
+    (
+        ".late.csv",
+        f'\r\n{REGISTRY_HEADER.upper()}\t\r\n\r\n{_PERSON_RECORD},"x\r\n\r\n""y"","\r\n""\n \n{"," * 14}\n1,5" x',
+    ),
     ("site/rival.csv", f'{REGISTRY_HEADER}\n{_PERSON_RECORD},"{"long, " * 20_000}"\n{_PERSON_RECORD}\n'),
 ]
 
@@ -134,7 +138,10 @@ LAB_FILES = [
     ("empty.csv", ""),
     ("lower.csv", "pat_mrn_id,NA_LAB_DATE,NA_RESULT\n7,2026-01-01,140\n"),
     ("no_pair.csv", "PAT_MRN_ID,NA_LAB_DATE,CREAT_RESULT,,EGFR_LAB_DATE,eGFR_RESULT\n7,2026-01-01,140\n"),
-    ("both.csv", 'NA_RESULT,"NA_LAB_RESULT",PAT_MRN_ID,NA_LAB_DATE,PAT_MRN_ID\n1,2,7,2026-01-01,12\n1,3,7,2026-01-01,,\n1,4,7'),
+    (
+        "both.csv",
+        'NA_RESULT,"NA_LAB_RESULT",PAT_MRN_ID,NA_LAB_DATE,PAT_MRN_ID\n1,2,7,2026-01-01,12\n1,3,7,2026-01-01,,\n1,4,7',
+    ),
     ("_again.csv", 'PAT_MRN_ID,NA_LAB_DATE,NA_RESULT\r\n007,"January 1, 2026","2,5"\r\n'),
 ]
 
@@ -148,7 +155,8 @@ _CHART_TEXTS = [
     chart("D99999999999999999999"),
     "Donor Identifier: D9200\r\nRecipient ID: 500\r\nSex: missing\r\nBlood Type: Unknown\r\nRh: possibly",
     "ID: X9201\nCOD: Stroke\nCause of Death: \n",
-    "Valid: 1\n\xe9ID: 2\n\t id:\n\n9202\nCause of Death:\n  Recipient ID: 7\nCOD: Fall\nDOB: 4 Mar 2020\nDate of Birth: ",
+    "Valid: 1\n\xe9ID: 2\n\t id:\n\n9202\nCause of Death:\n  Recipient ID: 7\nCOD: Fall\n"
+    + "DOB: 4 Mar 2020\nDate of Birth: ",
     "Donor ID:\nSex:\nBlood Group: x+\nDonor ID: D9203\nSex:\xa0FEMALE\nRh Factor:\n-\nDate of Trans: 20200304 5:00",
     "remark\n" * 20_000 + chart("D-9204", "12"),
 ]
@@ -185,6 +193,7 @@ def write_dataset(sample: Path, folder: Path) -> None:
     """Write a sample dataset's tables with the odd rows added, in shuffled order."""
     for name, rows in ROWS.items():
         table = pq.read_table(sample / f"{name}.parquet")
-        mixed = table.to_pylist() + [row if isinstance(row, dict) else dict(zip(table.column_names, row)) for row in rows]
+        odd = [row if isinstance(row, dict) else dict(zip(table.column_names, row)) for row in rows]
+        mixed = table.to_pylist() + odd
         random.Random(0).shuffle(mixed)
         pq.write_table(pa.Table.from_pylist(mixed, table.schema), folder / f"{name}.parquet")

@@ -39,7 +39,7 @@ EXAMPLES = {
         "2025-03-09T02:30:15.987": datetime(2025, 3, 9, 2, 30, 15),
         " march 9, 2025 2:30\r": datetime(2025, 3, 9, 2, 30),
         "1969-12-31 23:59:59.9": datetime(1969, 12, 31, 23, 59, 59),
-        **dict.fromkeys(["2025-01-02 24:00", "2025-01-02 5:7", "2025-01-02t5:07", "2025-01-02 5:07Z", "2025-01-02 5:07:60"]),
+        **dict.fromkeys(f"2025-01-02{clock}" for clock in (" 24:00", " 5:7", "t5:07", " 5:07Z", " 5:07:60")),
     },
     cells.to_date: {
         **dict.fromkeys(["2020-03-04", "20200304", "03/04/2020", "3/4/2020 23:59", "4 MAR 2020"], date(2020, 3, 4)),
@@ -48,7 +48,10 @@ EXAMPLES = {
     },
     cells.missing_to_null: {"": None, "NA": None, "n/a": None, "None": None, "na": "na", " NA": " NA", " ": " "},
     cells.blank_to_null: {" \xa0\r": None, "\u3000a b\t": "a b"},
-    codes.normalize_sex: {"m": "Male", " FEMALE": "Female", "non-binary": "Non-Binary", "\xe9T\xc9 x1y": "\xc9t\xe9 X1Y", "": None},
+    codes.normalize_sex: {
+        **{"m": "Male", " FEMALE": "Female", "": None},
+        **{"non-binary": "Non-Binary", "\xe9T\xc9 x1y": "\xc9t\xe9 X1Y"},
+    },
     codes.normalize_rh: {"POS": "+", "Negative ": "-", "-": "-", "weak": None},
     codes.abo_group: {"ab -": "AB", " o": "O", "U": None, "A+-": None},
     codes.id_digits: {"DN-0042": 42, "D12-99": 12, "none": None, "D" + "9" * 20: None},
@@ -91,7 +94,8 @@ def test_examples(spark, configured, read, ansi):
 
 def test_a_source_can_bring_its_own_date_forms(spark):
     day_first = [r"(?<day>\d\d?)\.(?<month>\d\d?)\.(?<year>\d{4})"]
-    assert read_all(spark, lambda cell: cells.to_date(cell, day_first), ["4.3.2020", "3/4/2020"]) == [date(2020, 3, 4), None]
+    days = read_all(spark, lambda cell: cells.to_date(cell, day_first), ["4.3.2020", "3/4/2020"])
+    assert days == [date(2020, 3, 4), None]
 
 
 @in_bulk

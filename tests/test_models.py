@@ -13,7 +13,9 @@ from tests.compare import assert_same_table, run_sql, tuples_of
 
 SPLIT = "CASE WHEN patient_id % 5 = 0 THEN 'test' ELSE 'train' END AS split"
 FIRSTS = """firsts AS (
-    FROM (FROM transplants QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY date_of_trans, transplant_id) = 1)
+    FROM (
+        FROM transplants QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY date_of_trans, transplant_id) = 1
+    )
     JOIN recipient_demo USING (patient_id) WHERE coalesce(date_of_death >= date_of_trans, true)
 )"""
 DAILY = f"""{MEASURED}, daily AS (
@@ -100,7 +102,8 @@ def test_a_forecast_sees_nothing_of_its_target_day(spark, data_dir):
     original = forecast.forecast_last_result(labs)
     target = original.where("split = 'test'").first()
     changed = with_scaled_values(labs, f"patient_id = {target.patient_id} AND date_of_lab >= '{target.target_date}'")
-    assert_same_table(forecast.forecast_last_result(changed).drop("actual").toArrow(), original.drop("actual").toArrow())
+    again = forecast.forecast_last_result(changed)
+    assert_same_table(again.drop("actual").toArrow(), original.drop("actual").toArrow())
 
 
 def test_estimates_beat_the_median_on_held_out_patients(spark, largest_dir):
@@ -155,9 +158,11 @@ def test_profiles_are_tight_settled_and_repeatable(spark, data_root):
 def test_matching_removes_a_planted_age_difference(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.1"))
     # The younger a recipient, the likelier they are given a living donor here.
-    planted = "IF(pmod(xxhash64(transplant_id), 120) < year(date_of_birth) - 1935, 'Living Donor', 'Deceased (Unknown)')"
-    transplants = data["transplants"].join(data["recipient_demo"], "patient_id").withColumn("tx_donor_type", F.expr(planted))
-    scored = matching.propensities(transplants.select(*data["transplants"].columns), data["recipient_demo"], data["labs"])
+    is_living = F.expr("pmod(xxhash64(transplant_id), 120) < year(date_of_birth) - 1935")
+    planted = F.when(is_living, "Living Donor").otherwise("Deceased (Unknown)")
+    stored, demographics = data["transplants"], data["recipient_demo"]
+    transplants = stored.join(demographics, "patient_id").withColumn("tx_donor_type", planted)
+    scored = matching.propensities(transplants.select(*stored.columns), demographics, data["labs"])
     matched = matching.match(scored)
 
     people, pairs = scored.toPandas().set_index("patient_id"), matched.toPandas()

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from graftline.analytes import ANALYTES
 from graftline.analytics import lab_series
 from graftline.errors import LayoutError
-from graftline.operators import series
 from graftline.operators.components import connected_components
 from graftline.operators.dedup import first_per_key, last_per_key
 from graftline.operators.intervals import merge_spans, time_spans, trailing_minimum
@@ -44,7 +43,8 @@ def keyed_days(chance, count):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbers_follow_the_order_however_rows_are_partitioned(frame, chance, partitions):
     rows = [(key, f"row {index}") for index, key in enumerate(skewed_keys(chance, 500))]
-    numbered = number_rows(frame("key INT, name STRING", *rows).repartition(partitions), ["key", "name"], "id", after=40)
+    scattered = frame("key INT, name STRING", *rows).repartition(partitions)
+    numbered = number_rows(scattered, ["key", "name"], "id", after=40)
     assert tuples_of(numbered) == [(*row, number) for number, row in enumerate(sorted(rows), 41)]
 
 
@@ -72,7 +72,8 @@ def test_lookup_matches_across_integer_widths_but_never_on_null(frame):
 @pytest.mark.parametrize("span", [(-30, -1), (-3, 3), (0, 0)])
 def test_join_within_days(frame, chance, span):
     events, anchors = keyed_days(chance, 200), set(keyed_days(chance, 60))
-    joined = join_within_days(frame("key INT, day DATE", *events), frame("key INT, at DATE", *anchors), "key", "day", "at", span)
+    sides = frame("key INT, day DATE", *events), frame("key INT, at DATE", *anchors)
+    joined = join_within_days(*sides, "key", "day", "at", span)
     pairs = [(key, day, at) for key, day in events for other, at in anchors if key == other]
     assert tuples_of(joined) == sorted(pair for pair in pairs if span[0] <= (pair[1] - pair[2]).days <= span[1])
 
@@ -131,13 +132,12 @@ def test_spans_merge_to_the_same_episodes_in_any_grouping(frame, chance):
     assert tuples_of(merge_spans(one.union(other), "key", 5)) == expected
 
 
-@pytest.mark.parametrize("max_listed", [1000, 1], ids=["long series in ranges", "all series in ranges"])
-def test_cutting_series_into_ranges_changes_no_result(spark, data_dir, monkeypatch, configured, max_listed):
-    monkeypatch.setattr(series, "MAX_LISTED_SERIES", max_listed)
+@pytest.mark.parametrize("long_series_rows", [60, 0], ids=["long series in ranges", "all series in ranges"])
+def test_cutting_series_into_ranges_changes_no_result(spark, data_dir, configured, long_series_rows):
     data = Dataset(spark, data_dir)
     with configured({"spark.sql.shuffle.partitions": "23"}):
-        changes = lab_series.changes(data["labs"], long_series_rows=60).toArrow()
-        episodes = lab_series.abnormal_episodes(data["labs"], data["analyte_map"], long_series_rows=60).toArrow()
+        changes = lab_series.changes(data["labs"], long_series_rows).toArrow()
+        episodes = lab_series.abnormal_episodes(data["labs"], data["analyte_map"], long_series_rows).toArrow()
     assert_same_table(changes, run_sql(analytics_sql.LAB_CHANGES, data_dir))
     assert_same_table(episodes, run_sql(analytics_sql.ABNORMAL_LAB_EPISODES, data_dir))
 
@@ -151,7 +151,7 @@ def test_one_episode_may_span_every_range(frame):
 
 
 def test_layout_prefers_the_longer_result_heading_and_skips_incomplete_pairs():
-    headings = ["PAT_MRN_ID", "NA_RESULT", "NA_LAB_RESULT", "NA_LAB_DATE", "ALB_LAB_DATE", "EGFR_LAB_DATE", "eGFR_RESULT"]
+    headings = "PAT_MRN_ID NA_RESULT NA_LAB_RESULT NA_LAB_DATE ALB_LAB_DATE EGFR_LAB_DATE eGFR_RESULT".split()
     assert wide_layout(headings, ANALYTES).pairs == (ColumnPair("sodium", "NA_LAB_DATE", "NA_LAB_RESULT"),)
     for unusable in (headings[1:], headings[:3]):
         with pytest.raises(LayoutError):

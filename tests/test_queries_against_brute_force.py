@@ -44,7 +44,8 @@ def shown_lines(content):
 
 
 def test_extract_chart_text(raw, documents):
-    files = {f["source_file"]: f["pdf_bytes"] for f in raw["donor_charts"] if re.fullmatch(r"(?i)[^/]*\.pdf", f["source_file"])}
+    folder = {file["source_file"]: file["pdf_bytes"] for file in raw["donor_charts"]}
+    files = {name: content for name, content in folder.items() if re.fullmatch(r"(?i)[^/]*\.pdf", name)}
     assert sorted(document["source_file"] for document in documents) == sorted(files)
     for document in documents:
         content = files[document["source_file"]]
@@ -52,7 +53,8 @@ def test_extract_chart_text(raw, documents):
         assert document["readable"] == (document["error"] is None) == content.endswith(b"%%EOF\n")
         if document["readable"]:
             assert document["n_pages"] == content.count(b"/Type /Page ")
-            assert sorted(filter(None, document["chart_text"].split("\n"))) == sorted(filter(None, shown_lines(content)))
+            lines = document["chart_text"].split("\n")
+            assert sorted(filter(None, lines)) == sorted(filter(None, shown_lines(content)))
         else:
             assert document["n_pages"] is document["chart_text"] is None
 
@@ -120,7 +122,7 @@ def test_stream_registry_files(spark, data_dir, raw):
 
 
 def test_load_lab_files(spark, data_dir, raw):
-    numbers = [(patient["patient_id"], brute_force.integer(patient["source_patient_id"])) for patient in raw["patients"]]
+    numbers = [(row["patient_id"], brute_force.integer(row["source_patient_id"])) for row in raw["patients"]]
     first_files = {}
     for file in sorted(raw["lab_files"], key=lambda file: file["file_name"]):
         header, body = brute_force.records(file["csv_text"])
@@ -141,7 +143,8 @@ def test_lab_file_layouts(spark, data_dir, raw):
     for file in raw["lab_files"]:
         header, _ = brute_force.records(file["csv_text"])
         pairs, has_patient = brute_force.lab_columns(header), "PAT_MRN_ID" in header
-        used = {place for pair in pairs.values() for place in pair} | {header.index("PAT_MRN_ID") if has_patient else -1}
+        used = {place for pair in pairs.values() for place in pair}
+        used |= {header.index("PAT_MRN_ID")} if has_patient else set()
         expected.append(
             {
                 "file_name": file["file_name"],

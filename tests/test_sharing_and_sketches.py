@@ -38,9 +38,12 @@ def test_a_sample_holds_exactly_what_belongs_to_the_chosen(spark, data_dir, raw,
     kept = {name: [row for row in raw[name] if row["patient_id"] in chosen] for name in sharing.EXPORTED}
     kept["donors"] = [row for row in raw["donors"] if row["donor_id"] in {t["donor_id"] for t in kept["transplants"]}]
     people = chosen | {donor["patient_id"] for donor in kept["donors"]}
-    kept["patients"] = [{**row, "chosen": row["patient_id"] in chosen} for row in raw["patients"] if row["patient_id"] in people]
+    patients = (row for row in raw["patients"] if row["patient_id"] in people)
+    kept["patients"] = [{**row, "chosen": row["patient_id"] in chosen} for row in patients]
     expected = [
-        {"table_name": name, "row_id": row[PRIMARY_KEYS[name]], "chosen": False, **row} for name in kept for row in kept[name]
+        {"table_name": name, "row_id": row[PRIMARY_KEYS[name]], "chosen": False, **row}
+        for name in kept
+        for row in kept[name]
     ]
     assert_same_rows(listed, expected)
 
@@ -77,12 +80,15 @@ def test_the_export_keeps_intervals_and_agrees_with_its_check_list(spark, data_d
         listed = Counter((row["pseudonym"], row["shifted_date"]) for row in check_list if row["table_name"] == name)
         assert Counter(tuples_of(exported[name], "pseudonym", dates[0])) == listed
         assert not [column for column in exported[name].columns if column.endswith("_id")]
-    deaths = [(row["date_of_death"] - shifts[row["patient_id"]],) for row in raw["recipient_demo"] if row["date_of_death"]]
+    dead = (row for row in raw["recipient_demo"] if row["date_of_death"])
+    deaths = [(row["date_of_death"] - shifts[row["patient_id"]],) for row in dead]
     assert tuples_of(exported["recipient_demo"].select("date_of_death").dropna()) == sorted(deaths)
 
 
 def test_quantile_estimates_are_real_values_near_their_rank(spark, larger_dir):
-    sql = f"WITH {MEASURED} SELECT analyte, year(date_of_lab), list_sort(list(analyte_value)) FROM measured GROUP BY ALL"
+    sql = f"""
+        WITH {MEASURED} SELECT analyte, year(date_of_lab), list_sort(list(analyte_value)) FROM measured GROUP BY ALL
+    """
     exact, estimates = answers(sql, larger_dir), rows_of(analytics.approx_lab_quantiles(spark, larger_dir))
     assert len(estimates) == len(exact)
     for row in estimates:
@@ -117,7 +123,9 @@ def test_any_range_of_months_can_be_estimated_from_the_summaries(spark, data_dir
 
 
 def test_frequent_numbers_are_found_among_more_numbers_than_the_sketch_holds(spark, tmp_path):
-    number = "CASE WHEN id % 3 = 0 THEN '007' WHEN id % 120 = 1 THEN '8.0' WHEN id % 270 = 2 THEN '9' ELSE string(id) END"
+    number = """
+        CASE WHEN id % 3 = 0 THEN '007' WHEN id % 120 = 1 THEN '8.0' WHEN id % 270 = 2 THEN '9' ELSE string(id) END
+    """
     spark.range(100_000).selectExpr(f"{number} AS pat_mrn_id").write.parquet(str(tmp_path / "lab_extract.parquet"))
     exact = answers(f"WITH {EXTRACT_NUMBERS} FROM extract_numbers", str(tmp_path))
     expected = [(number, pytest.approx(exact[number,], abs=100), 100_000) for number in (7, 8)]

@@ -75,7 +75,8 @@ def test_a_stray_quote_never_merges_the_records_of_a_large_file(spark, tmp_path,
 
 
 def test_a_folder_gives_every_file_once(spark, frame, tmp_path):
-    direct = {"a.pdf": b"1", "B c.PDF": b"2", "_d.pdf": b"3", ".e.pdf": b"4", "f.pdf": b"", "_g=1.pdf": b"5", "9:30.pdf": b"6"}
+    direct = {"a.pdf": b"1", "B c.PDF": b"2", "_d.pdf": b"3", ".e.pdf": b"4", "f.pdf": b""}
+    direct |= {"_g=1.pdf": b"5", "9:30.pdf": b"6"}
     others = {"h.pdf.bak": b"7", "old/i.pdf": b"8", "_old/j.pdf": b"9", "year=1/k.pdf": b"", "l.gz": b"0"}
     folder = str(tmp_path / "charts 100%")
     write_folder(frame(FILE_SCHEMA, *(direct | others).items()), folder)
@@ -105,7 +106,10 @@ def test_pdf_round_trip(compress):
         (b"BT [(K) -900 <65 72> 1.5 <6E2>] TJ ET", "Kern "),
         (b"BT (a(b)\\351\\7\\\nc\\q) Tj ET % (comment) Tj", "a(b)\xe9\x07cq"),
         (b"BT (1) Tj 0 -9 TD (2) Tj (3) ' 0 0 (4) \" ET", "1\n2\n3\n4"),
-        (b"q 1 0 0 -1 0 800 cm BT 0 20 Td (second) Tj 0 -10 Td (first) Tj ET Q BT (third) Tj ET", "first\nsecond\nthird"),
+        (
+            b"q 1 0 0 -1 0 800 cm BT 0 20 Td (second) Tj 0 -10 Td (first) Tj ET Q BT (third) Tj ET",
+            "first\nsecond\nthird",
+        ),
     ],
 )
 def test_pdf_lines_are_read_in_page_position(drawing, text):
@@ -130,7 +134,8 @@ def test_pdf_that_cannot_be_read_raises(content, complaint):
 
 
 def test_another_decoder_can_be_plugged_in(frame):
-    texts = extract_text(frame(FILE_SCHEMA, ("a", b"1\f2"), ("b", b"\xff")), lambda content: content.decode().split("\f"))
+    files = frame(FILE_SCHEMA, ("a", b"1\f2"), ("b", b"\xff"))
+    texts = extract_text(files, lambda content: content.decode().split("\f"))
     assert tuples_of(texts, "source_file", "readable", "chart_text") == [("a", True, "1\n2"), ("b", False, None)]
 
 
@@ -141,7 +146,8 @@ def test_workbook_sheets_become_csv_files(frame):
         "sharedStrings.xml": "<si><r><t>a,</t></r><r><t>_x000D_b</t></r><rPh><t>sound</t></rPh></si>",
         "styles.xml": '<numFmt numFmtId="164" formatCode="d/m/yy"/><numFmt numFmtId="165" formatCode="[Red]0"/>'
         '<cellXfs><xf numFmtId="165"/><xf numFmtId="164"/></cellXfs>',
-        "1.xml": '<row><c t="s"><v>0</v></c><c r="C1" s="1"><v>1.5</v></c><c s="0"><f>3+4</f><v>7</v></c><c r="AA1"/></row>',
+        "1.xml": '<row><c t="s"><v>0</v></c><c r="C1" s="1"><v>1.5</v></c>'
+        '<c s="0"><f>3+4</f><v>7</v></c><c r="AA1"/></row>',
         "2.xml": '<row/><row><c t="e"><v>#N/A</v></c><c t="inlineStr"><is><t>007</t></is></c></row>',
     }
     content = io.BytesIO()
@@ -155,7 +161,7 @@ def test_workbook_sheets_become_csv_files(frame):
 
 def test_unusable_site_files_and_records_are_quarantined_with_a_reason(frame):
     overlong = "," * 14
-    texts = ["", None, "PAT_MRN_ID\n1", f"{REGISTRY_HEADER},SEX\n1", REGISTRY_HEADER, f"{REGISTRY_HEADER}\n1\n{overlong}"]
+    texts = ["", None, "PAT_MRN_ID\n1", *(REGISTRY_HEADER + rest for rest in (",SEX\n1", "", f"\n1\n{overlong}"))]
     files = frame("file_name STRING, csv_text STRING", *zip("abcdef", texts))
     assert tuples_of(site_files.quarantined(registry.site_records(files))) == [
         ("a", None, "empty_file", None),

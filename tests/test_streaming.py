@@ -10,7 +10,7 @@ from graftline.schema import SCHEMAS
 from graftline.sources.store import open_store
 from graftline.streaming import donors, labs, monitoring, registry
 from graftline.streaming.feeds import csv_feed, site_file_feed
-from graftline.streaming.keyed_table import KeyedTable
+from graftline.streaming.tables import History, KeyedTable
 from tests.compare import tuples_of
 from tests.odd_rows import REGISTRY_HEADER, chart
 
@@ -63,8 +63,8 @@ def test_results_are_stored_once_through_failures_before_and_after_publishing(ex
             replace(job, apply=failure).catch_up(store)
     deliver(landing, "7,2026-01-05,80", "7,2020-01-01,60")
     tables = job.catch_up(store)
-    assert tuples_of(tables["lab_results"], "patient_id", "analyte_value") == [(1, 60), (1, 80), (1, 90)]
-    assert tuples_of(tables["unmatched_results"], "patient_number") == [(8,)]
+    assert tuples_of(labs.loaded_results(tables), "patient_id", "analyte_value") == [(1, 60), (1, 80), (1, 90)]
+    assert tuples_of(labs.unmatched_results(tables), "patient_number") == [(8,)]
 
 
 def test_a_late_row_does_not_overwrite_a_newer_value(frame, extract, patients, landing, store):
@@ -81,7 +81,8 @@ def test_a_late_result_raises_new_alerts_and_lowers_baselines(extract, landing,
     deliver(landing, "7,2026-01-09,100", "7,2026-01-14,150", "7,2026-01-15,149")
     assert tuples_of(monitoring.ALERTS.read(job.catch_up(store))) == [(7, january(14), 150, 100)]
     deliver(landing, "7,2026-01-07,60")
-    assert tuples_of(monitoring.ALERTS.read(job.catch_up(store))) == [(7, january(9), 100, 60), (7, january(14), 150, 60)]
+    alerts = monitoring.ALERTS.read(job.catch_up(store))
+    assert tuples_of(alerts) == [(7, january(9), 100, 60), (7, january(14), 150, 60)]
 
 
 def test_a_late_time_joins_two_episodes(extract, landing, store):
@@ -119,10 +120,21 @@ def test_charts_and_transplants_wait_for_each_other_across_restarts(spark, frame
 
 
 def test_a_keyed_table_stays_right_through_compactions(spark, frame, store):
-    table, tables, expected = KeyedTable("t", ("key",), max_parts=3), open_store(spark, store), {}
+    table, tables, expected = KeyedTable("t", ("key",), fan_in=3), open_store(spark, store), {}
     for step in range(7):
         changed, gone = step % 4, (step + 2) % 5 + 4 * (step % 4 == (step + 2) % 5)
-        tables = table.upsert(tables, frame("key INT, n INT", (changed, step)), frame("key INT, n INT", (gone, 0))).publish()
+        rows, removed = (frame("key INT, n INT", row) for row in ((changed, step), (gone, 0)))
+        tables = table.upsert(tables, rows, removed).publish()
         expected = {key: n for key, n in {**expected, changed: step}.items() if key != gone}
         assert tuples_of(table.read(tables)) == sorted(expected.items())
         assert len(tables.paths("t")) <= 3
+
+
+def test_a_history_keeps_every_row_in_few_folders(spark, frame, store):
+    history, tables = History("t", fan_in=2), open_store(spark, store)
+    for batch in range(1, 9):
+        rows = frame("n INT, period INT", (batch, batch % 3), (batch, batch % 3), (1, 1))
+        tables = history.append(tables, history.unseen(tables, rows)).publish()
+        assert len(tables.paths("t")) == batch.bit_count()
+    assert tuples_of(history.read(tables, {0, 1}), "n") == [(1,), (3,), (4,), (6,), (7,)]
+    assert tuples_of(history.read(tables, set())) == []

@@ -48,7 +48,8 @@ def delivery(tmp_path_factory):
     (folder / "registry_export").write_text(EXPORT)
     (folder / "lab_extract").write_text(EXTRACT)
     (folder / "donor_charts").mkdir()
-    for name, text in {"a": chart("8", "007"), "b": chart("D-3", "007"), "c": chart("55", "55"), "d": chart("X008")}.items():
+    charts = {"a": chart("8", "007"), "b": chart("D-3", "007"), "c": chart("55", "55"), "d": chart("X008")}
+    for name, text in charts.items():
         (folder / f"donor_charts/{name}.pdf").write_bytes(pdf(text))
     return {path.name: str(path) for path in folder.iterdir()}
 
@@ -116,7 +117,8 @@ def test_site_files_load_into_the_warehouse(spark, folder, tmp_path):
     for name, text in {"registry": EXPORT.replace(",55,", ",8,"), "labs": EXTRACT}.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "site.csv").write_text(text)
-    sources = Delivery(registry_files=str(tmp_path / "registry"), lab_files=str(tmp_path / "labs"), skip_stored_labs=True)
+    folders = {"registry_files": str(tmp_path / "registry"), "lab_files": str(tmp_path / "labs")}
+    sources = Delivery(**folders, skip_stored_labs=True)
     before, after = warehouse.update(spark, sources.stages(), folder)
     assert tuples_of(after["patients"])[-1] == (4, "8", "recipient", 3)
     assert tuples_of(after.written_since(before, "labs"), "lab_id", "patient_id", "analyte_value") == [(4, 4, 90)]
@@ -197,7 +199,8 @@ def test_one_damaged_table_does_not_stop_the_counts(spark, folder, tmp_path, cap
 
 
 def test_sample_and_export_commands(spark, run, built, tmp_path):
-    assert dict(run("sample", built, str(tmp_path / "sample"), "--fraction", "1")) == {**SIZES, "patients": 3, "donors": 2}
+    sampled = run("sample", built, str(tmp_path / "sample"), "--fraction", "1")
+    assert dict(sampled) == {**SIZES, "patients": 3, "donors": 2}
     # A secret made up for the test.
     (tmp_path / "secret").write_text("test-secret\n")
     assert len(run("deidentify", built, str(tmp_path / "export"), "--secret-file", str(tmp_path / "secret"))) == 7
