@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -21,7 +21,9 @@ from graftline.plans import maintenance, reports, sharing, warehouse
 from graftline.plans.deliveries import Delivery, Stages
 from graftline.session import get_session
 from graftline.sources import pdf, scans
-from graftline.sources.store import Snapshot
+from graftline.sources.dataset import Dataset
+from graftline.sources.store import Snapshot, open_store
+from graftline.streaming.watches import WATCHES
 
 _SOURCES = {
     "registry_export": "the registry export: a CSV file or a folder of parts",
@@ -56,45 +58,64 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="graftline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(group: Any, name: str, run: Callable, documented: Callable, folder: str) -> argparse.ArgumentParser:
-        text = inspect.getdoc(documented)
-        command = group.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument(folder, help=f"the {folder} folder")
-        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        command.add_argument("--output", help="write the whole result to this new Parquet folder")
-        command.add_argument("--rows", type=int, default=40, help="how many rows to print otherwise")
-        command.set_defaults(run=run, name=name)
-        return command
-
     for name, run in (("build", _build), ("resume", _resume), ("update", _update)):
-        command = add(commands, name, run, run, "warehouse")
-        for source, description in _SOURCES.items():
-            command.add_argument(_flag(source), help=description)
-        command.add_argument("--analyte-map", help="a Parquet table of analyte, lab_code and map_order")
-        command.add_argument("--scan-samples", help="a folder of transcribed scans, if the lab reports are scanned")
-        command.add_argument("--strict-charts", action="store_true", help="parse charts with the guarded rules")
-        command.add_argument("--skip-stored-labs", action="store_true", help="leave out results that are stored")
-    for name, run in (("check", _check), ("cluster", _cluster)):
-        add(commands, name, run, run, "warehouse")
-    command = add(commands, "deduplicate", _deduplicate, _deduplicate, "warehouse")
+        _add_delivery_options(_add_command(commands, name, run))
+    _add_command(commands, "adopt", _adopt).add_argument("tables", help="the folder that holds the tables")
+
+    command = _add_command(commands, "watch", _watch, folder="landing")
+    command.add_argument("store", help="the folder for the job's tables and checkpoint")
+    command.add_argument("--job", choices=WATCHES, required=True)
+    command.add_argument("--warehouse", help="the warehouse folder, for jobs that look patients up")
+    command.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+
+    _add_named_commands(commands, "report", _report, reports.REPORTS, "warehouse")
+    _add_named_commands(commands, "run", _run, QUERIES, "dataset")
+    _add_command(commands, "sql", _sql).add_argument("statement")
+
+    _add_command(commands, "check", _check)
+    _add_command(commands, "cluster", _cluster)
+    command = _add_command(commands, "deduplicate", _deduplicate)
     command.add_argument("--table", choices=_DEDUPLICATIONS, default="labs", help="default: %(default)s")
-    add(commands, "sql", _sql, _sql, "warehouse").add_argument("statement")
 
-    command = add(commands, "sample", _sample, _sample, "warehouse")
+    command = _add_command(commands, "sample", _sample)
     command.add_argument("target", help="the folder for the sample")
     _add_parameters(command, sharing.sample)
-    command = add(commands, "deidentify", _deidentify, _deidentify, "warehouse")
+    command = _add_command(commands, "deidentify", _deidentify)
     command.add_argument("target", help="the folder for the export")
     command.add_argument("--secret-file", type=Path, required=True, help="a local file that holds the secret")
-
-    families = (("report", _report, reports.REPORTS, "warehouse"), ("run", _run, QUERIES, "dataset"))
-    for name, run, functions, folder in families:
-        group = commands.add_parser(name, help=run.__doc__).add_subparsers(required=True, metavar="NAME")
-        for function_name, function in functions.items():
-            _add_parameters(add(group, function_name, run, function, folder), function)
     return parser
 
 
+def _add_command(
+    commands: Any, name: str, run: Callable, documented: Callable | None = None, folder: str = "warehouse"
+) -> argparse.ArgumentParser:
+    text = inspect.getdoc(documented or run).replace("``", "")
+    command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+    command.add_argument(folder, help=f"the {folder} folder")
+    command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    command.add_argument("--output", help="write the whole result to this new Parquet folder")
+    command.add_argument("--rows", type=int, default=40, help="how many rows to print otherwise")
+    command.set_defaults(run=run, name=name)
+    return command
+
+
+def _add_named_commands(
+    commands: Any, name: str, run: Callable, functions: Mapping[str, Callable], folder: str
+) -> None:
+    group = commands.add_parser(name, help=run.__doc__).add_subparsers(required=True, metavar="NAME")
+    for function_name, function in functions.items():
+        _add_parameters(_add_command(group, function_name, run, function, folder), function)
+
+
+def _add_delivery_options(command: argparse.ArgumentParser) -> None:
+    for source, description in _SOURCES.items():
+        command.add_argument(_flag(source), help=description)
+    command.add_argument("--analyte-map", help="a Parquet table of analyte, lab_code and map_order")
+    command.add_argument("--scan-samples", help="a folder of transcribed scans, if the lab reports are scanned")
+    command.add_argument("--strict-charts", action="store_true", help="parse charts with the guarded rules")
+    command.add_argument("--skip-stored-labs", action="store_true", help="leave out results that are stored")
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
@@ -147,6 +168,22 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warehouse.changes_between(*warehouse.update(spark, _stages(spark, options), options.warehouse))
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Start a warehouse from five existing ``<name>.parquet`` tables, which stay where they are and never change."""
+    return reports.table_row_counts(Dataset(spark, options.tables).working_copy(options.warehouse))
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a streaming job on the files that land in a folder, continuing where its last run stopped."""
+    watch = WATCHES[options.job]
+    if watch.tables and not options.warehouse:
+        raise GraftlineError(f"The job {options.job} needs --warehouse")
+    tables = warehouse.open_warehouse(spark, options.warehouse) if watch.tables else {}
+    job = watch.make_job(watch.feed(spark, options.landing), *(tables[name] for name in watch.tables))
+    job.start(options.store, options.interval).awaitTermination()
+    return watch.result(open_store(spark, options.store))
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the stored rows that break each key, required column and reference."""
     tables = warehouse.open_warehouse(spark, options.warehouse)

@@ -39,8 +39,8 @@ def result_lines(documents: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -
 
     line = F.col("line")
     test, result, time = (F.regexp_extract(line, _RESULT_LINE, group) for group in (1, 2, 3))
-    names = {spelling.lower(): analyte.name for analyte in analytes for spelling in (analyte.name, analyte.code)}
-    analyte = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[F.lower(test)]
+    spellings = F.lit([[analyte.name, analyte.name.lower(), analyte.code.lower()] for analyte in analytes])
+    meant = F.filter(spellings, lambda known: F.col("test").isin(known[1], known[2]))
     candidates = lines.where(line.isNull() | line.contains(ILLEGIBLE) | line.rlike(_RESULT_LINE))
     reason = (
         F.when(line.isNull(), "unreadable_file")
@@ -50,8 +50,9 @@ def result_lines(documents: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -
         .when(F.col("timestamp_of_lab").isNull(), "bad_time")
         .when(F.col("analyte_value").isNull(), "bad_result")
     )
-    cells = select_once(candidates, "*", analyte=analyte, raw_time=time, raw_result=result)
-    return labs.clean_pairs(cells).drop("raw_time", "raw_result").withColumn("reason", reason)
+    cells = labs.clean_pairs(select_once(candidates, "*", test=F.lower(test), raw_time=time, raw_result=result))
+    results = cells.withColumn("analyte", F.explode_outer(F.transform(meant, lambda known: known[0])))
+    return results.drop("test", "raw_time", "raw_result").withColumn("reason", reason)
 
 
 def load(

@@ -9,26 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftline.analytes import PANEL
+from graftline.analytics.common import latest_results
 from graftline.operators.frames import concurrently, local_table, union_all
 from graftline.operators.joins import lookup
 from graftline.schema import TABLES, Tables
 
 PREVIEW_ROWS = 5
 
-# Orders results by day, undated ones first, and then by load order, since many have no time of day. As one exact
-# decimal it can be aggregated in a hash table; a struct of the two would make Spark sort all of labs.
-_RECENCY = "CAST(coalesce(unix_date(date_of_lab), -3000000000) AS DECIMAL(10)) * 100000000000000000000 + lab_id"
-
 _log = logging.getLogger(__name__)
 
 
-def latest_results(labs: DataFrame) -> DataFrame:
-    """The date and value of the latest row per patient and analyte, even if they are null."""
-    return labs.groupBy("patient_id", "analyte").agg(
-        F.max("date_of_lab").alias("date_of_lab"), F.max_by("analyte_value", F.expr(_RECENCY)).alias("analyte_value")
-    )
-
-
 def patient_latest_panel(tables: Tables, patient_id: int = 1, panel: Sequence[str] = PANEL) -> DataFrame:
     """One patient's latest result for each analyte of a panel."""
     results = tables["labs"].where((F.col("patient_id") == patient_id) & F.col("analyte").isin(*panel))

@@ -94,7 +94,8 @@ SELECT analyte, (SELECT count(*) FROM lab_extract) - count(fate) AS n_empty,
        count(*) FILTER (fate = 'bad_result') AS n_bad_result, count(*) FILTER (fate = 'repeated') AS n_repeated,
        count(*) FILTER (fate = 'kept') AS n_kept,
        coalesce(sum(n_patients) FILTER (fate = 'kept'), 0)::BIGINT AS n_loaded
-FROM analyte_map LEFT JOIN fates USING (analyte) GROUP BY analyte
+FROM analyte_map LEFT JOIN fates USING (analyte)
+WHERE lower(lab_code) || '_lab_date' IN (SELECT column_name FROM (DESCRIBE lab_extract)) GROUP BY analyte
 """
 
 CHART_LINK_AUDIT = f"""

@@ -9,9 +9,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Looking labs up in a table whose partitions measure this small needs no sort of the labs.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression slows down the planning of wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs dozens of small queries, whose generated classes outnumber the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Plans and job descriptions can show patient data.
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

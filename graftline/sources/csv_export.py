@@ -54,7 +54,7 @@ def write_export(records: DataFrame, path: str) -> None:
 
 
 def _has_file_above(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    if Folder(spark, path).size() <= n_bytes:
+    if Folder(spark, path).size().n_bytes <= n_bytes:
         return False
     return not spark.read.load(path, "binaryFile").where(F.col("length") > n_bytes).isEmpty()
 

@@ -64,8 +64,8 @@ class Dataset:
     def spread(self, name: str) -> DataFrame:
         """A table that is about to be parsed. If it is too small to give every core a split, it is dealt out."""
         rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        folders = (Folder(self.spark, path) for path in self._paths(name))
-        if sum(max(folder.n_files(), folder.size() // _ROW_GROUP_BYTES) for folder in folders) >= cores:
+        sizes = (Folder(self.spark, path).size() for path in self._paths(name))
+        if sum(max(n_files, n_bytes // _ROW_GROUP_BYTES) for n_files, n_bytes in sizes) >= cores:
             return rows
         return rows.repartition(cores, F.xxhash64(rows.columns[0]))
 
@@ -79,9 +79,9 @@ class Dataset:
         """An empty store for a job's output."""
         return Snapshot(self.spark, scratch_folder(self.spark))
 
-    def working_copy(self) -> Snapshot:
-        """The stored warehouse as a store that loads can add versions to. No row is copied."""
-        store = self.new_store()
+    def working_copy(self, folder: str | None = None) -> Snapshot:
+        """The stored tables as a new warehouse that loads can add to, by default in scratch space. No row is copied."""
+        store = Snapshot(self.spark, folder) if folder else self.new_store()
         for name in TABLES:
             store = store.attach(name, self._paths(name), SCHEMAS[name])
         return store.publish()

@@ -1,10 +1,18 @@
 """Small-file access through Hadoop's FileSystem, so that any folder Spark can read works here too."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    """A number of files and their total length."""
+
+    n_files: int
+    n_bytes: int
+
+
 class Folder:
     """A folder on a local or cluster file system. It need not exist yet."""
 
@@ -24,13 +32,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def size(self) -> int:
-        """The bytes in or below the path."""
-        return self._fs.getContentSummary(self._path).getLength()
-
-    def n_files(self) -> int:
-        """The number of files in or below the path."""
-        return self._fs.getContentSummary(self._path).getFileCount()
+    def size(self) -> Size:
+        """How much lies in or below the path."""
+        summary = self._fs.getContentSummary(self._path)
+        return Size(summary.getFileCount(), summary.getLength())
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))

@@ -1,20 +1,22 @@
 """Folders of small files, such as charts and site deliveries, as rows of ``file_name`` and ``content``."""
 
 import posixpath
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftline.sources.filesystem import Folder
 
 FILE_SCHEMA = "file_name STRING, content BINARY"
 
-# Spark reckons every file as 4 MB or more, so a split of charts holds 32 of them: too little work for a task.
-_SPLITS_PER_TASK = 32
+# Spark reckons every file as 4 MB or more, so it would start a task for every 32 charts.
+_FILES_PER_TASK, _BYTES_PER_TASK = 2000, 64 * 2**20
+_AWKWARD_NAME = r"(^|/)[_.]|:|[^ -~]|\._COPYING_"
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
@@ -22,29 +24,40 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 def read_folder(spark: SparkSession, folder: str, suffix: str = "", recursive: bool = False) -> DataFrame:
     """Every file whose name ends in ``suffix``, in any case. ``file_name`` is its path within the folder.
 
-    Spark's file source passes over empty files and names that start with ``_`` or ``.`` without a word, and fails
-    on a colon. A load must account for every file it was given, so those few are fetched separately.
+    Spark's file source passes over empty files and names that start with ``_`` or ``.`` without a word, fails on a
+    colon, and loses accented names in an ASCII locale. A load must account for every file it was given, so one task
+    lists the folder once more and fetches those few.
     """
-    root = str(Folder(spark, folder))
+    source = Folder(spark, folder)
+    if not source.exists():
+        raise FileNotFoundError(f"There is no folder at {folder}")
+    root = str(source)
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
     files = spark.read.load(root, "binaryFile", pathGlobFilter=f"*{any_case}", recursiveFileLookup=True)
-    n_tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
-    files = files.where(~F.col("_metadata.file_name").contains(":"))
-    if not recursive:
-        files = files.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == _depth(root) + 1)
-    regular = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"), "content").coalesce(n_tasks)
+    n_files, n_bytes = source.size()
+    n_tasks = max(n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    # Conditions on the metadata are applied to the listing, so the other files are never opened.
+    name = F.substr(unescaped(F.col("_metadata.file_path")), F.lit(len(root) + 2))
+    files = files.where(~name.rlike(_AWKWARD_NAME if recursive else f"/|{_AWKWARD_NAME}"))
+    regular = files.select(name.alias("file_name"), "content").coalesce(n_tasks)
 
     def passed_over(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _arrow_path(root)
         for entry in system.get_file_info(pa.fs.FileSelector(base, recursive=recursive)):
-            name = entry.path[len(base) + 1 :]
-            if entry.is_file and name.lower().endswith(suffix.lower()) and (entry.size == 0 or _is_awkward(name)):
+            file_name = entry.path[len(base) + 1 :]
+            is_wanted = entry.is_file and file_name.lower().endswith(suffix.lower())
+            if is_wanted and (entry.size == 0 or re.search(_AWKWARD_NAME, file_name)):
                 with system.open_input_file(entry.path) as stream:
-                    yield pa.record_batch({"file_name": [name], "content": [stream.read()]})
+                    yield pa.record_batch({"file_name": [file_name], "content": [stream.read()]})
 
     return regular.unionByName(spark.range(0, 1, numPartitions=1).mapInArrow(passed_over, FILE_SCHEMA))
 
 
+def unescaped(path: Column) -> Column:
+    """A path or name from ``_metadata``, where it is escaped as in a URI and a plus sign is not a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def write_folder(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to its ``file_name`` in a new folder, from the executors.
 
@@ -73,15 +86,6 @@ def write_folder(files: DataFrame, folder: str) -> None:
     files.select("file_name", F.col("content").cast("binary")).mapInArrow(write, "n_files BIGINT").collect()
 
 
-def _is_awkward(name: str) -> bool:
-    parts = name.split("/")
-    return ":" in parts[-1] or any(part[0] == "." or (part[0] == "_" and "=" not in part) for part in parts)
-
-
-def _depth(path: str) -> int:
-    return sum(1 for part in path.split("/") if part)
-
-
 def _arrow_path(qualified: str) -> tuple[pa.fs.FileSystem, str]:
     scheme, rest = qualified.split(":", 1)
     return pa.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

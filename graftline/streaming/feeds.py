@@ -9,6 +9,7 @@ from graftline.functions.dates import epoch_seconds
 from graftline.schema import STRING, columns
 from graftline.sources.csv_export import DIALECT
 from graftline.sources.filesystem import Folder
+from graftline.sources.folders import unescaped
 from graftline.sources.scratch import new_scratch
 from graftline.sources.store import Snapshot
 from graftline.streaming.runner import StreamJob
@@ -19,8 +20,12 @@ MAX_BATCH_BYTES = 256 * 2**30
 _DELIVERY = "delivery"
 
 
-def csv_feed(spark: SparkSession, folder: str, headings: Sequence[str]) -> DataFrame:
-    """The text cells of CSV files that land in a folder and all have these headings, with their ``received_at``."""
+def csv_feed(spark: SparkSession, folder: str, headings: Sequence[str] | None = None) -> DataFrame:
+    """The text cells of CSV files that land in a folder, with their ``received_at``.
+
+    All files must have the same ``headings``: by default, those of a file that is there already.
+    """
+    headings = headings or spark.read.options(**DIALECT, multiLine=True).csv(folder).columns
     reader = spark.readStream.schema(columns(**dict.fromkeys(headings, STRING)))
     reader = reader.options(**DIALECT, multiLine=True, enforceSchema=False, maxBytesPerTrigger=MAX_BATCH_BYTES)
     return reader.csv(folder).withColumn("received_at", _arrival())
@@ -29,8 +34,7 @@ def csv_feed(spark: SparkSession, folder: str, headings: Sequence[str]) -> DataF
 def site_file_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name``, ``received_at`` and ``csv_text`` of each file that lands in a folder."""
     files = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder, wholetext=True)
-    # The name comes escaped as in a URI, where a plus sign is not a space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = unescaped(F.col("_metadata.file_name"))
     return files.select(name.alias("file_name"), _arrival().alias("received_at"), F.col("value").alias("csv_text"))
 
 

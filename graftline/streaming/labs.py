@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftline.analytes import ANALYTES, Analyte
-from graftline.analytics.common import SERIES, measured
+from graftline.analytics.common import SERIES, latest_results, measured
 from graftline.operators.dedup import last_per_key
 from graftline.operators.identity import match_by_number
 from graftline.operators.reshape import unpivot_pairs
 from graftline.plans.labs import RESULT, numbered_results, readable, with_day
-from graftline.plans.reports import latest_results
 from graftline.sources.store import Snapshot
 from graftline.streaming.runner import StreamJob
 from graftline.streaming.tables import PERIOD, History, KeyedTable

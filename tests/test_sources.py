@@ -76,7 +76,8 @@ def test_a_stray_quote_never_merges_the_records_of_a_large_file(spark, tmp_path,
 
 def test_a_folder_gives_every_file_once(spark, frame, tmp_path):
     direct = {"a.pdf": b"1", "B c.PDF": b"2", "_d.pdf": b"3", ".e.pdf": b"4", "f.pdf": b""}
-    direct |= {"_g=1.pdf": b"5", "9:30.pdf": b"6"}
+    direct |= {"_g=1.pdf": b"5", "9:30.pdf": b"6", "M\xfcller.pdf": b"a", "two\nlines.pdf": b"b"}
+    direct |= {"?*{a+b}\\%41#.pdf": b"c"}
     others = {"h.pdf.bak": b"7", "old/i.pdf": b"8", "_old/j.pdf": b"9", "year=1/k.pdf": b"", "l.gz": b"0"}
     folder = str(tmp_path / "charts 100%")
     write_folder(frame(FILE_SCHEMA, *(direct | others).items()), folder)

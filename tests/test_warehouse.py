@@ -206,3 +206,26 @@ def test_sample_and_export_commands(spark, run, built, tmp_path):
     assert len(run("deidentify", built, str(tmp_path / "export"), "--secret-file", str(tmp_path / "secret"))) == 7
     exported = open_store(spark, str(tmp_path / "export"))
     assert exported["labs"].columns == ["pseudonym", "date_of_lab", "analyte", "analyte_value"]
+
+
+def test_existing_tables_are_adopted_and_cleaned_without_being_changed(run, data_dir, raw, tmp_path):
+    assert dict(run("adopt", str(tmp_path), data_dir)) == {name: len(raw[name]) for name in TABLES}
+    removed = run("deduplicate", str(tmp_path), "--table", "transplants")
+    assert removed and run("deduplicate", str(tmp_path), "--table", "transplants") == []
+    assert dict(run("cluster", str(tmp_path)))["transplants"] == len(raw["transplants"]) - len(removed)
+    assert pq.read_table(f"{data_dir}/transplants.parquet").to_pylist() == raw["transplants"]
+
+
+def test_a_watched_folder_is_loaded_once(run, built, tmp_path):
+    (tmp_path / "landing").mkdir()
+    watch = ("watch", str(tmp_path / "landing"), str(tmp_path / "store"), "--job", "lab_results")
+    for name in ("first.csv", "again.csv"):
+        (tmp_path / "landing" / name).write_text(EXTRACT)
+        assert sorted(row[0] for row in run(*watch, "--warehouse", built)) == [1, 1, 1, 4]
+    assert cli.main(watch) == 1
+
+
+@pytest.mark.parametrize("source", ["--lab-extract", "--donor-charts"])
+def test_an_absent_source_is_reported_plainly(spark, tmp_path, capsys, source):
+    assert cli.main(["build", str(tmp_path), source, str(tmp_path / "absent")]) == 1
+    assert "There is no" in capsys.readouterr().err
