@@ -26,7 +26,9 @@ def assign_profiles(labs: DataFrame, panel: Sequence[str] = PANEL, n_profiles: i
     n_patients, *moments = latest.agg(F.count("*"), *moments).first()
     scores = ((F.log(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(panel, moments))
     points = latest.withColumn("point", F.array(*scores))
-    if not n_patients:
+    # MLlib fails if there are fewer different points than clusters.
+    n_profiles = len(points.select("point").distinct().take(n_profiles))
+    if n_profiles < 2:
         return points.withColumn("profile", F.lit(0))
 
     # The seeded start draws per partition, so the rows are first put in an order that depends on the data alone.

@@ -19,9 +19,11 @@ from graftline.sources.scratch import materialize
 # Quotes inside a quoted cell are doubled, and white space belongs to the cell.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # The largest file that one task reads on its own.
-MAX_PART_BYTES = 256 * 2**20
+MAX_PART_BYTES = 128 * 2**20
 
-_RECORDS_PER_PART = 200_000
+_RECORDS_PER_PART = 100_000
+# Parsing more rows than this in one task takes longer than dealing them out to idle cores.
+_ROWS_WORTH_SPREADING = 20_000
 # A longer stretch between two quotes is no record, and must not be gathered in one task.
 _MAX_RECORD_LINES = 1_000_000
 _IRREGULAR = "_irregular_record"
@@ -114,7 +116,9 @@ def _in_file_order(scanned: DataFrame, header_rows: int = 0) -> DataFrame:
     numbered = placed.join(F.broadcast(offsets), list(split)).withColumns(
         {"row_no": F.col("_offset") + index, _IS_HEADER: (F.col("_start") == 0) & (index < header_rows)}
     )
-    return numbered.drop("_tick", *offsets.columns)
+    numbered, cores = numbered.drop("_tick", *offsets.columns), placed.sparkSession.sparkContext.defaultParallelism
+    is_crowded = len(sizes) < cores and row_no > _ROWS_WORTH_SPREADING * max(len(sizes), 1)
+    return numbered.repartition(cores, "row_no") if is_crowded else numbered
 
 
 def _name_order(path: str) -> tuple:

@@ -19,9 +19,9 @@ from tests.compare import assert_same_rows, rows_of, run_sql, tuples_of
 SECRET = "test-secret"
 
 
-@pytest.fixture
-def larger_dir(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(params=["odd rows", "more rows"])
+def folder(request, data_root, data_dir):
+    return data_dir if request.param == "odd rows" else str(data_root / "sf0.01")
 
 
 def answers(sql, folder):
@@ -85,11 +85,11 @@ def test_the_export_keeps_intervals_and_agrees_with_its_check_list(spark, data_d
     assert tuples_of(exported["recipient_demo"].select("date_of_death").dropna()) == sorted(deaths)
 
 
-def test_quantile_estimates_are_real_values_near_their_rank(spark, larger_dir):
+def test_quantile_estimates_are_real_values_near_their_rank(spark, folder):
     sql = f"""
         WITH {MEASURED} SELECT analyte, year(date_of_lab), list_sort(list(analyte_value)) FROM measured GROUP BY ALL
     """
-    exact, estimates = answers(sql, larger_dir), rows_of(analytics.approx_lab_quantiles(spark, larger_dir))
+    exact, estimates = answers(sql, folder), rows_of(analytics.approx_lab_quantiles(spark, folder))
     assert len(estimates) == len(exact)
     for row in estimates:
         values = exact[row["analyte"], row["lab_year"]]
@@ -100,13 +100,13 @@ def test_quantile_estimates_are_real_values_near_their_rank(spark, larger_dir):
             assert first <= last and first - slack <= fraction * len(values) <= last + slack
 
 
-def test_patient_estimates_are_close(spark, larger_dir):
+def test_patient_estimates_are_close(spark, folder):
     sql = """
         SELECT analyte, period, [count(*), count(DISTINCT patient_id)]
         FROM labs, unnest([strftime(date_of_lab, '%Y-%m'), strftime(date_of_lab, '%Y'), 'all']) periods(period)
         WHERE date_of_lab IS NOT NULL GROUP BY analyte, period
     """
-    exact, estimates = answers(sql, larger_dir), tuples_of(analytics.approx_patients_tested(spark, larger_dir))
+    exact, estimates = answers(sql, folder), tuples_of(analytics.approx_patients_tested(spark, folder))
     assert len(estimates) == len(exact)
     for analyte, period, n_results, estimate in estimates:
         assert [n_results, pytest.approx(estimate, rel=0.05, abs=2)] == exact[analyte, period]

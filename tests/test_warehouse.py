@@ -1,11 +1,13 @@
 """A small made-up delivery taken through builds, updates and failures, mostly from the command line."""
 
+import os
 import shutil
 from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from graftline import cli
@@ -16,6 +18,7 @@ from graftline.plans.deliveries import Delivery, Stage
 from graftline.plans.publishing import publish_checked
 from graftline.plans.warehouse import open_warehouse
 from graftline.schema import SCHEMAS, TABLES, UNIQUE, Rule
+from graftline.sources.pdf import page_texts
 from graftline.sources.store import open_store
 from tests.compare import tuples_of
 from tests.odd_rows import REGISTRY_HEADER, chart
@@ -155,6 +158,16 @@ def test_an_interrupted_build_resumes_to_the_same_tables(spark, built, delivery,
     assert warehouse.resume(spark, dict.fromkeys(stages, must_not_run), folder).version == finished.version
 
 
+def test_workers_that_die_change_no_row(spark, built, delivery, tmp_path):
+    def die_at_first(content):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return page_texts(content)
+
+    tables = warehouse.build(spark, Delivery(**delivery, chart_decoder=die_at_first).stages(), str(tmp_path))["donors"]
+    assert all(tuples_of(tables[name]) == tuples_of(open_warehouse(spark, built)[name]) for name in tables)
+
+
 @pytest.mark.parametrize(
     ("table", "row", "complaint"),
     [
