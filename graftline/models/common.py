@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +56,8 @@ def baseline_features() -> list[Column]:
 
 def fit_linear(rows: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Fit a ridge regression and return its prediction as an expression, which scores in generated code."""
-    model = LinearRegression(regParam=_RIDGE, solver="normal").fit(_examples(rows, features, label, prior=[0.0]))
+    # This takes one pass over the rows, where LinearRegression would make a second for its training summary.
+    model = GeneralizedLinearRegression(regParam=_RIDGE).fit(_examples(rows, features, label, prior=[0.0]))
     terms = (F.coalesce(feature * float(weight), F.lit(0.0)) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))
 

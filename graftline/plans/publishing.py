@@ -1,8 +1,6 @@
 """The check that stands between a job's written files and the warehouse's readers."""
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
-from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +16,8 @@ from graftline.sources.store import Snapshot
 def publish_checked(before: Snapshot, after: Snapshot, **notes: Any) -> Snapshot:
     """Publish ``after``, unless it adds rows that break an integrity rule to those of ``before``.
 
-    Violations that are stored already block nothing. The usual, clean case is one query that reads little but the
-    newly written rows; only a rule that it flags is compared row by row over both versions.
+    Violations that are stored already block nothing. The usual, clean case is one query, which reads no labs but
+    the new ones; only a rule that it flags is compared row by row over both versions.
     """
     flags = list(_signs_of_trouble(before, after))
     if suspects := flags and flagged_rules(union_all(flags)):
@@ -36,7 +34,11 @@ def _signs_of_trouble(before: Snapshot, after: Snapshot) -> Iterator[DataFrame]:
     written = {name: after.written_since(before, name) for name in TABLES if after.paths_since(before, name)}
     superseded = {name: before.written_since(after, name) for name in TABLES if before.paths_since(after, name)}
     if written:
-        yield repeats({name: _with_possible_twins(rows, name, before, after) for name, rows in written.items()})
+        keyed = {name: after[name] for name in written}
+        if "labs" in written and len(after.paths("labs")) > 1:
+            # New ids lie above the stored ones, so Parquet statistics rule out the older files of the largest table.
+            keyed["labs"] = keyed["labs"].where(F.col("lab_id") >= written["labs"].agg(F.min("lab_id")).scalar())
+        yield repeats(keyed)
     if rules := [rule for rule in RULES if rule.kind != UNIQUE and rule.table in written]:
         yield _unmet_needs(rules, written, superseded, after)
     for name, rows in superseded.items():
@@ -46,18 +48,6 @@ def _signs_of_trouble(before: Snapshot, after: Snapshot) -> Iterator[DataFrame]:
             yield by_rule(lost, dict.fromkeys(referring, F.col(key))).select("rule_no")
 
 
-def _with_possible_twins(written: DataFrame, name: str, before: Snapshot, after: Snapshot) -> DataFrame:
-    """Written rows and the stored ones that could share a unique value with them.
-
-    New ids lie above the stored ones, so Parquet statistics rule out nearly all stored files.
-    """
-    if after.paths_since(before, name) == after.paths(name):
-        return written
-    unique = (rule.column for rule in RULES if rule.kind == UNIQUE and rule.table == name)
-    in_reach = reduce(or_, (F.col(column) >= written.agg(F.min(column)).scalar() for column in unique))
-    return written.union(after.kept_since(before, name).where(in_reach))
-
-
 def _unmet_needs(
     rules: list[Rule], written: Mapping[str, DataFrame], superseded: Mapping[str, DataFrame], after: Snapshot
 ) -> DataFrame:

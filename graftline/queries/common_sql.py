@@ -15,53 +15,64 @@ _TIME_FORMATS = [
 
 
 def stripped(text: str) -> str:
+    """The text without white space at either end."""
     return f"regexp_replace({text}, '^[{WHITE}]+|[{WHITE}]+$', '', 'g')"
 
 
 def present(cell: str) -> str:
+    """The cell, unless it is a missing-value token."""
     return f"CASE WHEN {cell} NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN {cell} END"
 
 
 def integer(cell: str) -> str:
+    """A cell that is a whole decimal literal, as an integer."""
     value = f"try_cast({stripped(cell)} AS DECIMAL(38, 18))"
     is_whole = f"regexp_full_match({stripped(cell)}, '{DECIMAL}') AND {value} = floor({value})"
     return f"CASE WHEN {is_whole} THEN try_cast({value} AS BIGINT) END"
 
 
 def number(cell: str) -> str:
+    """The value of a cell that is wholly a finite decimal literal."""
     value = f"try_cast({stripped(cell)} AS DOUBLE)"
     return f"CASE WHEN regexp_full_match({stripped(cell)}, '{DECIMAL}') AND isfinite({value}) THEN {value} END"
 
 
 def result(cell: str) -> str:
+    """A lab result: the cell's value, or else its first number."""
     first = f"try_cast(regexp_extract({cell}, '{FIRST_NUMBER}') AS DOUBLE)"
     return f"coalesce({number(cell)}, CASE WHEN isfinite({first}) THEN {first} END)"
 
 
 def time(cell: str) -> str:
+    """A written day with an optional time, cut to seconds."""
     parsed = rf"try_strptime(regexp_replace({stripped(cell)}, '{_TIME}', '\1|\2\3'), {_TIME_FORMATS})"
     return f"CASE WHEN regexp_matches({stripped(cell)}, '{_TIME}') THEN {parsed} END"
 
 
 def day(cell: str) -> str:
+    """The day of a written date or time."""
     return f"CAST({time(cell)} AS DATE)"
 
 
 def chart_id(identifier: str) -> str:
+    """A source ID as charts state it."""
     return rf"regexp_replace({stripped(identifier)}, '\.0$', '')"
 
 
 def blood_part(text: str, group: int) -> str:
+    """A blood type's ABO letters (group 1) or Rh sign (group 2)."""
     return f"nullif(regexp_extract(upper({stripped(text)}), '^(AB|A|B|O)[{WHITE}]*([+-]?)$', {group}), '')"
 
 
 def sex(text: str) -> str:
+    """A sex in standard spelling."""
     word = f"lower({stripped(text)})"
     titled = rf"array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all({word}, '\pL+|\PL+')], '')"
     return f"CASE {word} WHEN '' THEN NULL WHEN 'm' THEN 'Male' WHEN 'f' THEN 'Female' ELSE {titled} END"
 
 
 def rh(text: str) -> str:
+    """An Rh factor as a sign."""
     word = f"lower({stripped(text)})"
     return f"CASE WHEN {word} IN ('positive', 'pos', '+') THEN '+' WHEN {word} IN ('negative', 'neg', '-') THEN '-' END"
 

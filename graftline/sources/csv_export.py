@@ -4,12 +4,14 @@ Cells may hold line breaks, and Spark's CSV reader gives each such file to one t
 size. A larger file is read line by line on all executors, and the few records that span lines are put together again.
 """
 
+import csv
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from graftline.errors import LayoutError
 from graftline.functions.csv_text import is_regular, split_cells
 from graftline.operators.frames import local_table, select_once
 from graftline.operators.numbering import number_rows
@@ -37,15 +39,17 @@ def read_export(spark: SparkSession, path: str, max_part_bytes: int = MAX_PART_B
     with nulls. A record with more cells than the header, or a part with another header, stops the job, since its
     cells would land in the wrong columns. So does a stray quote in a file above ``max_part_bytes``.
     """
-    if not Folder(spark, path).exists():
+    source = Folder(spark, path)
+    if not source.exists():
         raise FileNotFoundError(f"There is no export at {path}")
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)
-    header = reader.csv(path).schema
-    if _has_file_above(spark, path, max_part_bytes):
-        return _read_by_lines(spark, path, header.names)
-    with_surplus = StructType([*header, StructField(_IRREGULAR, StringType())])
-    records = reader.schema(with_surplus).csv(path, columnNameOfCorruptRecord=_IRREGULAR)
-    fitting = records.where(_fits(split_cells(F.col(_IRREGULAR)), header.names, path))
+    size, headings = source.size(), _read_headings(spark, path)
+    if size.n_bytes > max_part_bytes and _has_file_above(spark, path, max_part_bytes):
+        return _read_by_lines(spark, path, headings)
+    schema = StructType([StructField(name, StringType()) for name in (*_column_names(headings), _IRREGULAR)])
+    # Without enforceSchema, Spark compares each part's header with the column names.
+    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, enforceSchema=size.n_files == 1)
+    records = reader.csv(path, columnNameOfCorruptRecord=_IRREGULAR)
+    fitting = records.where(_fits(split_cells(F.col(_IRREGULAR)), headings, path))
     return _in_file_order(fitting.drop(_IRREGULAR)).drop(_IS_HEADER)
 
 
@@ -55,9 +59,22 @@ def write_export(records: DataFrame, path: str) -> None:
     ordered.write.options(**DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_PART).csv(path)
 
 
+def _read_headings(spark: SparkSession, path: str) -> list[str]:
+    first_lines = spark.read.text(path).where("value <> ''").take(1)
+    if not first_lines:
+        raise LayoutError(f"The export at {path} is empty")
+    return next(csv.reader(first_lines[0]))
+
+
+def _column_names(headings: list[str]) -> list[str]:
+    """Of a repeated heading the first counts. The others, and blank ones, get a name that no load looks for."""
+    return [
+        f"_unnamed_{place}" if heading in ("", "row_no", *headings[:place]) else heading
+        for place, heading in enumerate(headings)
+    ]
+
+
 def _has_file_above(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    if Folder(spark, path).size().n_bytes <= n_bytes:
-        return False
     return not spark.read.load(path, "binaryFile").where(F.col("length") > n_bytes).isEmpty()
 
 
@@ -71,7 +88,8 @@ def _read_by_lines(spark: SparkSession, path: str, headings: list[str]) -> DataF
 
     records = _join_broken_records(body, stray_quote).where(record != "")
     split = select_once(records, "row_no", cells=F.when(_require(is_regular(record), stray_quote), split_cells(record)))
-    named = (F.nullif(F.get("cells", place), F.lit("")).alias(heading) for place, heading in enumerate(headings))
+    names = _column_names(headings)
+    named = (F.nullif(F.get("cells", place), F.lit("")).alias(name) for place, name in enumerate(names))
     return materialize(split.where(_fits(F.col("cells"), headings, path)).select(*named, "row_no"))
 
 

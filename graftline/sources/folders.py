@@ -25,8 +25,8 @@ def read_folder(spark: SparkSession, folder: str, suffix: str = "", recursive: b
     """Every file whose name ends in ``suffix``, in any case. ``file_name`` is its path within the folder.
 
     Spark's file source passes over empty files and names that start with ``_`` or ``.`` without a word, fails on a
-    colon, and loses accented names in an ASCII locale. A load must account for every file it was given, so one task
-    lists the folder once more and fetches those few.
+    colon, and loses accented names in an ASCII locale. A load must account for every file it was given, so those are
+    listed and fetched separately.
     """
     source = Folder(spark, folder)
     if not source.exists():
@@ -40,17 +40,7 @@ def read_folder(spark: SparkSession, folder: str, suffix: str = "", recursive: b
     name = F.substr(unescaped(F.col("_metadata.file_path")), F.lit(len(root) + 2))
     files = files.where(~name.rlike(_AWKWARD_NAME if recursive else f"/|{_AWKWARD_NAME}"))
     regular = files.select(name.alias("file_name"), "content").coalesce(n_tasks)
-
-    def passed_over(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _arrow_path(root)
-        for entry in system.get_file_info(pa.fs.FileSelector(base, recursive=recursive)):
-            file_name = entry.path[len(base) + 1 :]
-            is_wanted = entry.is_file and file_name.lower().endswith(suffix.lower())
-            if is_wanted and (entry.size == 0 or re.search(_AWKWARD_NAME, file_name)):
-                with system.open_input_file(entry.path) as stream:
-                    yield pa.record_batch({"file_name": [file_name], "content": [stream.read()]})
-
-    return regular.unionByName(spark.range(0, 1, numPartitions=1).mapInArrow(passed_over, FILE_SCHEMA))
+    return regular.unionByName(_passed_over(spark, root, suffix, recursive))
 
 
 def unescaped(path: Column) -> Column:
@@ -86,6 +76,27 @@ def write_folder(files: DataFrame, folder: str) -> None:
     files.select("file_name", F.col("content").cast("binary")).mapInArrow(write, "n_files BIGINT").collect()
 
 
+def _passed_over(spark: SparkSession, root: str, suffix: str, recursive: bool) -> DataFrame:
+    """The empty and the awkwardly named files. One task lists their names, which are then dealt out to be read."""
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _arrow_path(root)
+        for entry in system.get_file_info(pa.fs.FileSelector(base, recursive=recursive)):
+            name = entry.path[len(base) + 1 :]
+            is_wanted = entry.is_file and name.lower().endswith(suffix.lower())
+            if is_wanted and (entry.size == 0 or re.search(_AWKWARD_NAME, name)):
+                yield pa.record_batch({"file_name": [name]})
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _arrow_path(root)
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with system.open_input_file(f"{base}/{name}") as stream:
+                yield pa.record_batch({"file_name": [name], "content": [stream.read()]})
+
+    names = spark.range(0, 1, numPartitions=1).mapInArrow(list_names, "file_name STRING")
+    return names.repartition("file_name").mapInArrow(fetch, FILE_SCHEMA)
+
+
 def _arrow_path(qualified: str) -> tuple[pa.fs.FileSystem, str]:
     scheme, rest = qualified.split(":", 1)
     return pa.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

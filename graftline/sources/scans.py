@@ -25,6 +25,8 @@ _GRID_POINTS = _GRID_ROWS * _GRID_COLUMNS
 _TOLERANCE = 0.05
 # A row or column of a line with less ink than this is a clinging speck, which must not stretch the grid.
 _SPECK_SHARE = 0.1
+# Marks that lie this many times the narrowest step apart have a space between them.
+_WORD_GAP = 1.6
 _MAX_CHARACTERS = 1000
 
 
@@ -44,7 +46,7 @@ class Typeface:
         is_legible = errors.min(axis=1) <= _TOLERANCE * marks.shape[1]
         letters = np.where(is_legible, np.take(self.characters, errors.argmin(axis=1)), ILLEGIBLE)
         steps = np.diff(centres)
-        word_starts = np.flatnonzero(steps > 1.6 * steps.min(initial=np.inf)) + 1
+        word_starts = np.flatnonzero(steps > _WORD_GAP * steps.min(initial=np.inf)) + 1
         return "".join(np.insert(letters, word_starts, " ").tolist())
 
 
@@ -65,8 +67,8 @@ def learn_typeface(samples: DataFrame) -> Typeface:
         for sample in (row for batch in batches for row in batch.to_pylist()):
             printed = [marks for scan in pdf.page_scans(sample["content"]) for marks, _ in _printed_lines(scan)]
             written = list(filter(None, ("".join(line.split()) for line in sample["transcript"].splitlines())))
-            for marks, characters in zip(printed, written) if len(printed) == len(written) else ():
-                if len(marks) == len(characters):
+            for marks, characters in zip(printed, written):
+                if len(printed) == len(written) and len(marks) == len(characters):
                     yield pa.record_batch({"character": list(characters), "mark": list(marks)})
 
     marks = samples.select("content", "transcript").mapInArrow(labelled_marks, "character STRING, mark ARRAY<FLOAT>")

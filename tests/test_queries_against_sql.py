@@ -15,7 +15,7 @@ def statement(name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, data_dir, many_partitions, name):
     is_sorted_report = QUERIES[name].__module__.endswith("reports") and name not in ("latest_labs", "query_tables")
     expected = run_sql(statement(name), data_dir)
     assert expected.num_rows > 0

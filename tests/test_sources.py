@@ -67,6 +67,13 @@ def test_cells_never_land_in_the_wrong_column(spark, tmp_path, text, complaint,
         read_export(spark, str(tmp_path), max_part_bytes)
 
 
+@both_readers
+def test_blank_and_repeated_headings_are_set_aside(spark, tmp_path, max_part_bytes):
+    (tmp_path / "export.csv").write_text(',a,"b.c, d",a,row_no\n0,1,2,3,4\n')
+    read = read_export(spark, str(tmp_path / "export.csv"), max_part_bytes)
+    assert tuples_of(read, "row_no", "a", "`b.c, d`") == [(1, "1", "2")]
+
+
 @pytest.mark.parametrize("body", ['1,5" x\n2,y\n', '1,5" x\n2,y\n3,6" z\n', '1,"never closed\n2,y\n'])
 def test_a_stray_quote_never_merges_the_records_of_a_large_file(spark, tmp_path, body):
     (tmp_path / "export.csv").write_text("a,b\n" + body)
