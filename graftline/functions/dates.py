@@ -9,9 +9,9 @@ DAYS_PER_YEAR = 365.25
 SECONDS_PER_HOUR = 3600
 
 
-def day_literal(day: date | None) -> Column:
+def day_literal(day: date) -> Column:
     """A constant day. It travels as text, since ``lit`` would convert it through the JVM's zone and calendar."""
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.lit(day.isoformat()).cast("date")
 
 
 def epoch_seconds(time: Column) -> Column:

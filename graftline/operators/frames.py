@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import date
 from functools import reduce
 from typing import TypeVar
 
@@ -22,9 +23,10 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def is_among(name: str, numbers: Collection[int]) -> Column:
-    """``isin`` for thousands of whole numbers, which that method would hand to the JVM one by one."""
-    return F.expr(f"`{name}` IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)
+def is_among(name: str, values: Collection[int] | Collection[date]) -> Column:
+    """``isin`` for thousands of whole numbers or days, which that method would hand to the JVM one by one."""
+    literals = (f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in sorted(values))
+    return F.expr(f"`{name}` IN ({', '.join(literals)})") if values else F.lit(False)
 
 
 def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from graftline.analytes import ANALYTES, PATIENT_HEADING, Analyte
 from graftline.functions.cells import missing_to_null, to_integer, to_result, to_time
 from graftline.functions.csv_text import position_of
-from graftline.functions.dates import day_literal
 from graftline.operators.dedup import last_per_key
-from graftline.operators.frames import select_once
+from graftline.operators.frames import is_among, select_once
 from graftline.operators.identity import match_by_number, patient_numbers
 from graftline.operators.joins import lookup
 from graftline.operators.numbering import largest_id, number_rows
@@ -74,8 +73,9 @@ def not_yet_stored(results: DataFrame, labs: DataFrame) -> DataFrame:
     """
     same = ["patient_id", "date_of_lab", "analyte", "analyte_value"]
     results = materialize(results)
-    first_day, last_day = results.agg(F.min("date_of_lab"), F.max("date_of_lab")).first()
-    overlap = labs.where(F.col("date_of_lab").between(day_literal(first_day), day_literal(last_day))).select(*same)
+    # The calendar bounds this list. A range would not do: one mistyped year would stretch it over the whole table.
+    days = [day for (day,) in results.select("date_of_lab").distinct().collect()]
+    overlap = labs.where(is_among("date_of_lab", days)).select(*same)
     stored = lookup(overlap, results.select(*same).distinct(), same, "left_semi").distinct()
     return lookup(results, stored, same, "left_anti")
 

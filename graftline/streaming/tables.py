@@ -60,9 +60,12 @@ class History(StreamTable):
 
     def unseen(self, store: Snapshot, rows: DataFrame) -> DataFrame:
         """The distinct rows, none with a null, that no earlier batch has stored."""
+        distinct = rows.distinct()
         if self.name not in store:
-            return rows.distinct()
-        return rows.distinct().join(self.read(store, periods_of(rows)), rows.columns, "left_anti")
+            return distinct
+        # With the history on the left, a small batch is broadcast and the history is only scanned.
+        seen = self.read(store, periods_of(rows)).join(distinct, rows.columns, "left_semi")
+        return distinct.join(seen, rows.columns, "left_anti")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(PERIOD, F.xxhash64(*rows.columns)).sortWithinPartitions(PERIOD)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from graftline.catalog import QUERIES
 from graftline.operators.joins import lookup
-from graftline.plans import maintenance
+from graftline.plans import labs, maintenance
 from graftline.schema import SCHEMAS
+from graftline.sources.dataset import Dataset
 from graftline.sources.store import open_store
+from graftline.streaming.tables import History
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -49,6 +51,17 @@ def test_a_patient_lookup_reaches_the_scan(spark, data_dir, plan_of):
     assert "EqualTo(patient_id,7)" in pushed and "In(analyte" in pushed
 
 
+def test_a_merge_reads_only_the_days_of_its_delivery(spark, frame, data_dir, plan_of):
+    results = frame(SCHEMAS["labs"], *((None, 1, day, "afp", 1.0) for day in (date(1926, 1, 2), date(2026, 1, 2))))
+    plan = plan_of(labs.not_yet_stored(results, Dataset(spark, data_dir)["labs"]))
+    assert "In(date_of_lab, [1926-01-02,2026-01-02])" in plan
+
+
+def test_a_batch_reads_only_its_own_periods_of_the_history(spark, frame, tmp_path, plan_of):
+    history, rows = History("t"), frame("n INT, period INT", (1, 4), (2, 9))
+    assert "In(period, [4,9])" in plan_of(history.unseen(history.append(open_store(spark, str(tmp_path)), rows), rows))
+
+
 def test_counts_read_one_column(spark, data_dir, plan_of):
     assert "ReadSchema: struct<analyte:string>" in plan_of(QUERIES["lab_counts"](spark, data_dir))
 
