@@ -6,11 +6,11 @@ a test is an analyte's code or name in any case. Other lines are headings and re
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.analytes import ANALYTES, Analyte
-from graftline.functions.cells import to_integer
+from graftline.functions.cells import to_integer, to_number
 from graftline.operators.frames import select_once
 from graftline.plans import labs
 from graftline.sources.scans import ILLEGIBLE
@@ -29,19 +29,12 @@ def result_lines(documents: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -
     ``reason`` is null on usable lines. An illegible line may have been a result, so it is listed too, and so is a
     file that could not be decoded. No result is taken from a page that does not name exactly one patient.
     """
-    each_page = F.posexplode_outer(F.split("chart_text", PAGE_BREAK)).alias("index", "page")
-    pages = documents.select("source_file", each_page)
-    named = F.array_distinct(F.regexp_extract_all("page", F.lit(_PATIENT_LINE)))
-    pages = select_once(pages, "*", patient=F.when(F.size(named) == 1, F.get(named, 0)))
-    pages = select_once(pages, "*", page_no=F.col("index") + 1, patient_number=to_integer(F.col("patient")))
-    each_line = F.explode_outer(F.split("page", "\n")).alias("line")
-    lines = pages.select("source_file", "page_no", "patient_number", each_line)
-
     line = F.col("line")
+    candidates = _lines(documents).where(line.isNull() | line.contains(ILLEGIBLE) | line.rlike(_RESULT_LINE))
     test, result, time = (F.regexp_extract(line, _RESULT_LINE, group) for group in (1, 2, 3))
-    spellings = F.lit([[analyte.name, analyte.name.lower(), analyte.code.lower()] for analyte in analytes])
-    meant = F.filter(spellings, lambda known: F.col("test").isin(known[1], known[2]))
-    candidates = lines.where(line.isNull() | line.contains(ILLEGIBLE) | line.rlike(_RESULT_LINE))
+    parts = select_once(candidates, "*", test=F.lower(test), raw_time=time, raw_result=result)
+    cells = labs.clean_pairs(parts.withColumn("raw_result", _without_unit(F.col("raw_result"))))
+    results = cells.withColumn("analyte", F.explode_outer(_analytes_named(F.col("test"), analytes)))
     reason = (
         F.when(line.isNull(), "unreadable_file")
         .when(line.contains(ILLEGIBLE), "illegible")
@@ -50,8 +43,6 @@ def result_lines(documents: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -
         .when(F.col("timestamp_of_lab").isNull(), "bad_time")
         .when(F.col("analyte_value").isNull(), "bad_result")
     )
-    cells = labs.clean_pairs(select_once(candidates, "*", test=F.lower(test), raw_time=time, raw_result=result))
-    results = cells.withColumn("analyte", F.explode_outer(F.transform(meant, lambda known: known[0])))
     return results.drop("test", "raw_time", "raw_result").withColumn("reason", reason)
 
 
@@ -64,3 +55,25 @@ def load(
     rejected = lines.where(~is_usable).select("source_file", "page_no", "reason", "line")
     order = ["source_file", "patient_id", *labs.RESULT]
     return labs.append_results(warehouse.append(report_quarantine=rejected), results, order, skip_stored)
+
+
+def _lines(documents: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``page_no`` and the page's ``patient_number``. A file without text is one null line."""
+    each_page = F.posexplode_outer(F.split("chart_text", PAGE_BREAK)).alias("index", "page")
+    named = F.array_distinct(F.regexp_extract_all("page", F.lit(_PATIENT_LINE)))
+    pages = select_once(documents.select("source_file", each_page), "*", named=named)
+    patient = to_integer(F.when(F.size("named") == 1, F.get("named", 0)))
+    pages = select_once(pages, "source_file", "page", page_no=F.col("index") + 1, patient_number=patient)
+    return pages.withColumn("line", F.explode_outer(F.split("page", "\n"))).drop("page")
+
+
+def _without_unit(result: Column) -> Column:
+    """The first word if it is a number. Read together with its unit, ``5E-4 g/L`` would lose the exponent."""
+    first_word = F.substring_index(result, " ", 1)
+    return F.when(to_number(first_word).isNotNull(), first_word).otherwise(result)
+
+
+def _analytes_named(test: Column, analytes: Sequence[Analyte]) -> Column:
+    """The analytes whose name or code a lower-case text is."""
+    spellings = F.lit([[analyte.name, analyte.name.lower(), analyte.code.lower()] for analyte in analytes])
+    return F.transform(F.filter(spellings, lambda known: test.isin(known[1], known[2])), lambda known: known[0])

@@ -83,6 +83,11 @@ def test_each_result_line_is_used_or_has_a_reason(frame):
     ]
 
 
+def test_a_unit_does_not_cost_a_result_its_exponent(frame):
+    report = frame("source_file STRING, chart_text STRING", ("a", "Patient: 7\nAFP: 5.0E-4 g/L at 2020-03-04"))
+    assert tuples_of(result_lines(report), "analyte_value") == [(0.0005,)]
+
+
 def test_scanned_reports_load_from_the_command_line(spark, tmp_path):
     report = "Patient: 7\nCREAT: 81.5 at 2026-01-02 5:07\nNA: 1#0 at 2026-01-02 5:07"
     files = {
