@@ -20,7 +20,8 @@ def publish_checked(before: Snapshot, after: Snapshot, **notes: Any) -> Snapshot
     the new ones; only a rule that it flags is compared row by row over both versions.
     """
     flags = list(_signs_of_trouble(before, after))
-    if suspects := flags and flagged_rules(union_all(flags)):
+    suspects = flagged_rules(union_all(flags)) if flags else []
+    if suspects:
         added = violations(after, suspects).drop("row").exceptAll(violations(before, suspects).drop("row"))
         broken = added.groupBy("table_name", "column_name", "kind").agg(F.count("*"), F.min("row_id")).collect()
         if broken:

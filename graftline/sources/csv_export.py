@@ -23,7 +23,6 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 # The largest file that one task reads on its own.
 MAX_PART_BYTES = 128 * 2**20
 
-_RECORDS_PER_PART = 100_000
 # Parsing more rows than this in one task takes longer than dealing them out to idle cores.
 _ROWS_WORTH_SPREADING = 20_000
 # A longer stretch between two quotes is no record, and must not be gathered in one task.
@@ -53,10 +52,10 @@ def read_export(spark: SparkSession, path: str, max_part_bytes: int = MAX_PART_B
     return _in_file_order(fitting.drop(_IRREGULAR)).drop(_IS_HEADER)
 
 
-def write_export(records: DataFrame, path: str) -> None:
+def write_export(records: DataFrame, path: str, records_per_part: int = 100_000) -> None:
     """Write records as a new folder of CSV parts, in the order of their ``row_no``, which is not written."""
     ordered = records.repartitionByRange("row_no").sortWithinPartitions("row_no").drop("row_no")
-    ordered.write.options(**DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_PART).csv(path)
+    ordered.write.options(**DIALECT, quoteAll=True, maxRecordsPerFile=records_per_part).csv(path)
 
 
 def _read_headings(spark: SparkSession, path: str) -> list[str]:

@@ -33,8 +33,8 @@ def test_export_round_trip_keeps_cells_and_order(spark, frame, tmp_path, many_pa
 
     cells = [(cell(), cell()) for _ in range(900)]
     rows = frame("a STRING, b STRING, row_no BIGINT", *((*row, 5 * index) for index, row in enumerate(cells)))
-    write_export(rows.repartition(3), str(tmp_path / "export"))
-    assert len(list(tmp_path.glob("export/*.csv"))) > 1
+    write_export(rows.repartition(3), str(tmp_path / "export"), records_per_part=60)
+    assert len(list(tmp_path.glob("export/*.csv"))) >= 15
     with configured({"spark.sql.files.maxPartitionBytes": "500"}):
         read = tuples_of(read_export(spark, str(tmp_path / "export"), max_part_bytes), "row_no", "a", "b")
     # Read by lines, a record takes up a number for each of its lines.
