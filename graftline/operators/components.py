@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftline.operators.joins import lookup
-from graftline.sources.scratch import materialize
+from graftline.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
     # Every edge points from its larger end to its smaller one.
     downward = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
-    links = materialize(downward.distinct())
+    passes = Workspace(edges.sparkSession)
+    links = passes.materialize(downward.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.materialize(_small_star(_large_star(links)))
+        passes.release(keep_last=1)
     return links
 
 

@@ -41,6 +41,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _round_trip(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
 
 
+class Workspace:
+    """Intermediate tables that are needed only within a ``with`` block, and are removed after it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[ScratchFolder] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+    def folder(self) -> str:
+        """The path of a new, empty folder."""
+        self._folders.append(folder := new_scratch(self._spark))
+        return str(folder)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The copy is read by the workspace's session."""
+        return _round_trip(self._spark, rows, self.folder())
+
+    def release(self, keep_last: int = 0) -> None:
+        """Remove all but the newest few tables, as a loop does once it has written the next one."""
+        while len(self._folders) > keep_last:
+            self._folders.pop(0).remove()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the shuffle files of finished jobs now, which Spark otherwise does every half hour by the same means."""
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize` for long-running jobs: the copy is read by ``spark`` and removed after the block."""
@@ -51,11 +84,11 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, **options: str) -> None:
     """Write a new Parquet folder whose readers know by other means that it is complete."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
 
 
 def _round_trip(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    write_parquet(rows, f"{folder}/rows")
+    write_parquet(rows, f"{folder}/rows", compression="zstd")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
