@@ -60,7 +60,7 @@ def write_folder(files: DataFrame, folder: str) -> None:
     root = str(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _arrow_path(root)
+        system, base = arrow_path(root)
         n_files = 0
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
@@ -80,7 +80,7 @@ def _passed_over(spark: SparkSession, root: str, suffix: str, recursive: bool) -
     """The empty and the awkwardly named files. One task lists their names, which are then dealt out to be read."""
 
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _arrow_path(root)
+        system, base = arrow_path(root)
         for entry in system.get_file_info(pa.fs.FileSelector(base, recursive=recursive)):
             name = entry.path[len(base) + 1 :]
             is_wanted = entry.is_file and name.lower().endswith(suffix.lower())
@@ -88,7 +88,7 @@ def _passed_over(spark: SparkSession, root: str, suffix: str, recursive: bool) -
                 yield pa.record_batch({"file_name": [name]})
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _arrow_path(root)
+        system, base = arrow_path(root)
         for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
             with system.open_input_file(f"{base}/{name}") as stream:
                 yield pa.record_batch({"file_name": [name], "content": [stream.read()]})
@@ -97,6 +97,7 @@ def _passed_over(spark: SparkSession, root: str, suffix: str, recursive: bool) -
     return names.repartition("file_name").mapInArrow(fetch, FILE_SCHEMA)
 
 
-def _arrow_path(qualified: str) -> tuple[pa.fs.FileSystem, str]:
+def arrow_path(qualified: str) -> tuple[pa.fs.FileSystem, str]:
+    """A path with its scheme as Arrow's file system and the path within it, for use in a task."""
     scheme, rest = qualified.split(":", 1)
     return pa.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
