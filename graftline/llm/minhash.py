@@ -12,7 +12,6 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate, count
 from math import comb
 
@@ -49,7 +48,7 @@ class MinHash:
     block_shingles: int = 2**18
     block_documents: int = 2**9
 
-    @cached_property
+    @property
     def least_share(self) -> float:
         """The estimated similarity below which a pair is not worth confirming."""
         size, chance = self.sketch_size, self.percent / 100
@@ -67,7 +66,8 @@ class MinHash:
 
     def links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A spanning forest of the confirmed links in a partition's tiles."""
-        found = [np.zeros((2, 0), np.int64), *(self._tile_links(tile) for tile in groups(batches, TILE))]
+        least_share = self.least_share
+        found = [np.zeros((2, 0), np.int64), *(self._tile_links(tile, least_share) for tile in groups(batches, TILE))]
         doc_ids, ends = np.unique(np.hstack(found), return_inverse=True)
         one, other = _forest(doc_ids, *ends.reshape(2, -1))
         yield pa.record_batch({"one": one, "other": other})
@@ -80,14 +80,14 @@ class MinHash:
             length = max(1, min(end - start, self.shingle_words))
             yield distinct(by_length[length - 1][start : end - length + 1].view(np.int64))
 
-    def _tile_links(self, tile: pa.RecordBatch) -> np.ndarray:
+    def _tile_links(self, tile: pa.RecordBatch, least_share: float) -> np.ndarray:
         sizes = tile["n_shingles"].to_numpy()
         owners, places, values = unnest(tile["sketch"])
         larger = np.maximum.outer(sizes, sizes)
         possible = pairs_to_compare(tile) & (100 * np.minimum.outer(sizes, sizes) >= self.percent * larger)
-        possible &= overlaps(len(tile), owners, values) >= self.least_share * np.minimum(larger, self.sketch_size)
+        possible &= overlaps(len(tile), owners, values) >= least_share * np.minimum(larger, self.sketch_size)
         one, other = np.nonzero(possible)
-        likely = self._estimates(owners, places, values, one, other) >= self.least_share
+        likely = self._estimates(owners, places, values, one, other) >= least_share
         one, other = one[likely], other[likely]
         confirmed = self._are_similar(tile["data"], one, other)
         return _forest(tile["doc_id"].to_numpy(), one[confirmed], other[confirmed])

@@ -173,11 +173,11 @@ def near_duplicate_vectors(vectors: DataFrame, settings: ForestSettings = Forest
         different = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         different = work.materialize(different.withColumn("node", F.monotonically_increasing_id()))
         sample = unit(sample_matrix(different, settings.sample_size, dimension, settings.seed))
-        forest = spark.sparkContext.broadcast(Forest(sample, different.count(), settings))
-        if forest.value.miss_rate > settings.miss_rate:
-            log.warning("%d trees miss pairs at the threshold at a rate of %.2g", settings.max_trees, forest.value.miss_rate)
+        forest = Forest(sample, different.count(), settings)
+        if forest.miss_rate > settings.miss_rate:
+            log.warning("The forest misses pairs at the threshold at a rate of %.2g", forest.miss_rate)
         schema = StructType([*different.schema, *StructType.fromDDL("leaves ARRAY<BIGINT>, label BIGINT")])
-        routed = work.materialize(different.mapInArrow(lambda batches: forest.value.route(batches), schema))
+        routed = work.materialize(different.mapInArrow(forest.route, schema))
         findings = work.materialize(_leaf_findings(routed, settings, work).unionByName(_clique_findings(routed)))
         roots = connected_components(findings.select("vec_id", "root")).toDF("vec_id", "root")
         counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
