@@ -20,7 +20,6 @@ from graftline.operators.constraints import violations
 from graftline.plans import maintenance, reports, sharing, warehouse
 from graftline.plans.deliveries import Delivery, Stages
 from graftline.session import get_session
-from graftline.sources import pdf, scans
 from graftline.sources.dataset import Dataset
 from graftline.sources.store import Snapshot, open_store
 from graftline.streaming.watches import WATCHES
@@ -111,7 +110,6 @@ def _add_delivery_options(command: argparse.ArgumentParser) -> None:
     for source, description in _SOURCES.items():
         command.add_argument(_flag(source), help=description)
     command.add_argument("--analyte-map", help="a Parquet table of analyte, lab_code and map_order")
-    command.add_argument("--scan-samples", help="a folder of transcribed scans, if the lab reports are scanned")
     command.add_argument("--strict-charts", action="store_true", help="parse charts with the guarded rules")
     command.add_argument("--skip-stored-labs", action="store_true", help="leave out results that are stored")
 
@@ -139,12 +137,10 @@ def _call(function: Callable, options: argparse.Namespace, *arguments: Any) -> A
 
 def _stages(spark: SparkSession, options: argparse.Namespace) -> Stages:
     known = analytes.from_map(spark.read.parquet(options.analyte_map)) if options.analyte_map else analytes.ANALYTES
-    typeface = options.scan_samples and scans.learn_typeface(scans.read_samples(spark, options.scan_samples))
     stages = Delivery(
         **{source: getattr(options, source) for source in _SOURCES},
         analytes=known,
         chart_rules=STRICT if options.strict_charts else LENIENT,
-        report_decoder=typeface.page_texts if typeface else pdf.page_texts,
         skip_stored_labs=options.skip_stored_labs,
     ).stages()
     if not stages:

@@ -53,7 +53,7 @@ class Delivery:
     chart_rules: ChartRules = field(default_factory=lambda: LENIENT)
     chart_decoder: Decoder = pdf.page_texts
     report_decoder: Decoder = pdf.page_texts
-    """Reads the reports' text layer. For scans without one, pass ``page_texts`` of a learned typeface."""
+    """Reads the reports' text layer. For scans without one, pass a function that calls an OCR engine."""
     skip_stored_labs: bool = False
 
     def stages(self) -> Stages:

@@ -13,11 +13,12 @@ from graftline.analytes import ANALYTES, Analyte
 from graftline.functions.cells import to_integer, to_number
 from graftline.operators.frames import select_once
 from graftline.plans import labs
-from graftline.sources.scans import ILLEGIBLE
 from graftline.sources.scratch import materialize
 from graftline.sources.store import Snapshot
 
 PAGE_BREAK = "\f"
+# What a decoder writes for a character that it cannot make out.
+ILLEGIBLE = "\N{REPLACEMENT CHARACTER}"
 
 _PATIENT_LINE = r"(?im)^ *Patient *:(.*)$"
 _RESULT_LINE = r"(?i)\A *(\w+) *: *(.+?) +at +(.+)"

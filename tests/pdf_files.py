@@ -2,8 +2,6 @@
 
 import zlib
 
-import numpy as np
-
 WIN_ANSI_FONT = b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>"
 
 
@@ -30,19 +28,6 @@ def pdf(*pages: str | bytes, compress: bool = True, font: bytes = WIN_ANSI_FONT)
     return assemble(objects)
 
 
-def scan(*pages: np.ndarray, grey: bool = False) -> bytes:
-    """A file with a picture per page and no text. A page's pixels are true where they are dark."""
-    kids = b" ".join(b"%d 0 R" % (4 + 2 * index) for index in range(len(pages)))
-    objects = [b"<< /Type /Catalog /Pages 2 0 R >>", b"<< /Type /Pages /Kids [%s] /Count %d >>" % (kids, len(pages))]
-    for ink in pages:
-        data = zlib.compress(np.where(ink, 40, 220).astype(np.uint8) if grey else np.packbits(~ink, axis=1))
-        image = b"/Subtype /Image /Height %d /Width %d /BitsPerComponent %d" % (*ink.shape, 8 if grey else 1)
-        head = b"<< %s /ColorSpace /DeviceGray /Filter /FlateDecode /Length %d >>" % (image, len(data))
-        objects.append(b"%s\nstream\n%s\nendstream" % (head, data))
-        objects.append(b"<< /Type /Page /Parent 2 0 R /Resources << /XObject << /I %d 0 R >> >> >>" % len(objects))
-    return assemble(objects)
-
-
 def assemble(objects: list[bytes]) -> bytes:
     """A file from its objects, numbered from 1; the first is the catalog."""
     content, entries = b"%PDF-1.4\n", b"0000000000 65535 f \n"

@@ -1,64 +1,13 @@
-"""Printed and scanned lab reports. The typeface, the patients and the damage are made up for the tests."""
+"""Printed lab reports. The patients and the damage are made up for the tests."""
 
-import string
 from datetime import datetime
 
-import numpy as np
-import pytest
-
 from graftline import cli
-from graftline.errors import LayoutError
-from graftline.plans.lab_reports import PAGE_BREAK, result_lines
+from graftline.plans.lab_reports import ILLEGIBLE, PAGE_BREAK, result_lines
 from graftline.plans.warehouse import open_warehouse
-from graftline.sources.scans import ILLEGIBLE, learn_typeface
 from tests.compare import tuples_of
 from tests.odd_rows import REGISTRY_HEADER
-from tests.pdf_files import pdf, scan
-
-CHARACTERS = string.ascii_letters + string.digits + ".:-<"
-SAMPLES = "content BINARY, transcript STRING"
-
-
-def dots(character):
-    """Seven rows of five dots at random, with a cross that holds them together, and a margin."""
-    if character == " ":
-        return np.zeros((10, 7), bool)
-    shape = np.random.default_rng(ord(character)).random((7, 5)) < 0.5
-    shape[3, :] = shape[:, 2] = True
-    return np.pad(shape, ((1, 2), (1, 1)))
-
-
-def printed(text, dot_size=3, dust=0.0):
-    lines = text.split("\n")
-    width = max(map(len, lines))
-    page = np.block([[dots(character) for character in line.ljust(width)] for line in lines])
-    page = page.repeat(dot_size, 0).repeat(dot_size, 1)
-    return page ^ (np.random.default_rng(0).random(page.shape) < dust)
-
-
-@pytest.fixture
-def typeface(frame):
-    wrongly_transcribed = (scan(printed("abc\nde")), "xy\nde"), (scan(printed("abc")), "xyz\nabc")
-    return learn_typeface(frame(SAMPLES, (scan(printed(CHARACTERS, dust=0.01)), CHARACTERS), *wrongly_transcribed))
-
-
-@pytest.mark.parametrize(("dot_size", "grey"), [(3, False), (5, True)])
-def test_unseen_dusty_pages_are_read_and_never_misread(typeface, dot_size, grey):
-    words = np.random.default_rng(1).choice(list(CHARACTERS), (200, 4, 6))
-    lines = [" ".join(map("".join, line)) for line in words]
-    (text,) = typeface.page_texts(scan(printed("\n".join(lines), dot_size, dust=0.01), grey=grey))
-    legible = [(read, line) for read, line in zip(text.split("\n"), lines, strict=True) if ILLEGIBLE not in read]
-    assert len(legible) >= 0.9 * len(lines)
-    assert all(read == line for read, line in legible)
-
-
-def test_an_unknown_character_is_not_guessed_and_a_blank_page_is_empty(typeface):
-    assert typeface.page_texts(scan(printed("1#0"), printed(" ", dust=0.01))) == [f"1{ILLEGIBLE}0", ""]
-
-
-def test_samples_that_teach_nothing_are_refused(frame):
-    with pytest.raises(LayoutError):
-        learn_typeface(frame(SAMPLES, (scan(printed("abc")), "ab")))
+from tests.pdf_files import drawing, pdf
 
 
 def test_each_result_line_is_used_or_has_a_reason(frame):
@@ -88,19 +37,18 @@ def test_a_unit_does_not_cost_a_result_its_exponent(frame):
     assert tuples_of(result_lines(report), "analyte_value") == [(0.0005,)]
 
 
-def test_scanned_reports_load_from_the_command_line(spark, tmp_path):
-    report = "Patient: 7\nCREAT: 81.5 at 2026-01-02 5:07\nNA: 1#0 at 2026-01-02 5:07"
+def test_reports_load_from_the_command_line(spark, tmp_path):
+    # The font has no character for byte 0x81.
+    report = drawing("Patient: 7\nCREAT: 81.5 at 2026-01-02 5:07\nNA: 1#0 at 2026-01-02 5:07").replace(b"#", b"\x81")
     files = {
         "export.csv": f"{REGISTRY_HEADER}\n1,patient_information,,007".encode(),
-        "samples/sheet.pdf": scan(printed(CHARACTERS)),
-        "samples/sheet.txt": CHARACTERS.encode(),
-        "reports/a.pdf": scan(printed(report), printed(report, dot_size=4)),
-        "reports/b.pdf": pdf("no scan"),
+        "reports/a.pdf": pdf(report, report),
+        "reports/b.pdf": b"no PDF",
     }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    sources = {"--registry-export": "export.csv", "--lab-reports": "reports", "--scan-samples": "samples"}
+    sources = {"--registry-export": "export.csv", "--lab-reports": "reports"}
     folder = str(tmp_path / "warehouse")
     assert cli.main(["build", folder, *(f"{flag}={tmp_path / name}" for flag, name in sources.items())]) == 0
     tables = open_warehouse(spark, folder)
