@@ -23,6 +23,8 @@ from graftline.operators.frames import local_table
 from graftline.schema import LIVING_DONOR
 from graftline.sources.scratch import materialize
 
+CONVERGED, NO_MAXIMUM, NOT_CONVERGED = "converged", "found no finite maximum", "did not converge"
+
 MAX_PASSES = 60
 # The fit has converged when a step, in units of a covariate's range, is smaller than this.
 _STEP_TOLERANCE = 1e-8
@@ -44,10 +46,11 @@ class CoxFit:
     estimates: dict[str, tuple[float, float]]
     n_patients: int
     n_deaths: int
+    outcome: str
 
     @property
     def converged(self) -> bool:
-        return bool(self.estimates)
+        return self.outcome == CONVERGED
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per covariate, with nulls where there is no estimate."""
@@ -75,26 +78,24 @@ def recipient_hazards(transplants: DataFrame, recipient_demo: DataFrame, follow_
     return fit_cox(survival_times(transplants, recipient_demo, follow_up_end).withColumns(covariates), list(covariates))
 
 
-def fit_cox(patients: DataFrame, covariates: Sequence[str]) -> CoxFit:
+def fit_cox(patients: DataFrame, covariates: Sequence[str], max_passes: int = MAX_PASSES) -> CoxFit:
     """Fit the model to the complete rows among those with whole ``days``, a boolean ``died`` and numeric covariates."""
     patients = materialize(patients.select("days", "died", *covariates).dropna())
     extents = (F.struct(F.avg(name), F.max(name) - F.min(name)) for name in covariates)
     n_patients, n_deaths, *extents = patients.agg(F.count("*"), F.count_if("died"), *extents).first()
     varying = {name: (mean, width) for name, (mean, width) in zip(covariates, extents) if width}
 
-    estimates = {}
+    outcome, estimates = NO_MAXIMUM, {}
     if varying and n_deaths:
         scaled = [(F.col(name) - mean) / width for name, (mean, width) in varying.items()]
-        if optimum := _maximize(_partial_likelihood(patients, scaled), len(scaled), _FLAT_INFORMATION * n_deaths):
-            for (name, (_, width)), coefficient, error in zip(varying.items(), *optimum):
-                estimates[name] = (float(coefficient / width), float(error / width))
+        likelihood = _partial_likelihood(patients, scaled)
+        outcome, optimum = _maximize(likelihood, len(scaled), _FLAT_INFORMATION * n_deaths, max_passes)
+        for (name, (_, width)), (coefficient, error) in zip(varying.items(), optimum):
+            estimates[name] = (float(coefficient / width), float(error / width))
 
-    fit = CoxFit(tuple(covariates), estimates, n_patients, n_deaths)
-    if fit.converged:
-        _log.info("The Cox fit converged on %d patients and %d deaths", n_patients, n_deaths)
-    else:
-        _log.warning("The Cox fit found no finite maximum on %d patients and %d deaths", n_patients, n_deaths)
-    return fit
+    level = logging.INFO if outcome == CONVERGED else logging.WARNING
+    _log.log(level, "The Cox fit %s on %d patients and %d deaths", outcome, n_patients, n_deaths)
+    return CoxFit(tuple(covariates), estimates, n_patients, n_deaths, outcome)
 
 
 def _partial_likelihood(patients: DataFrame, covariates: Sequence[Column]) -> Callable[[np.ndarray], _Likelihood]:
@@ -122,21 +123,21 @@ def _partial_likelihood(patients: DataFrame, covariates: Sequence[Column]) -> Ca
 
 
 def _maximize(
-    likelihood: Callable[[np.ndarray], _Likelihood], size: int, flat: float
-) -> tuple[np.ndarray, np.ndarray] | None:
-    """Newton's method with step halving. Returns the coefficients and their standard errors, if a maximum exists."""
+    likelihood: Callable[[np.ndarray], _Likelihood], size: int, flat: float, max_passes: int
+) -> tuple[str, list[tuple[float, float]]]:
+    """Newton's method with step halving. Returns the outcome, and any coefficients with their standard errors."""
     accepted, step, best = np.zeros(size), np.zeros(size), -math.inf
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         trial = likelihood(accepted + step)
         is_worse = trial.value < best and not math.isclose(trial.value, best, rel_tol=1e-12)
         if is_worse or not np.isfinite(trial.information).all():
             step = step / 2
             continue
         if np.linalg.eigvalsh(trial.information)[0] < flat:
-            return None
+            return NO_MAXIMUM, []
         accepted, best = accepted + step, trial.value
         covariance = np.linalg.inv(trial.information)
         step = covariance @ trial.gradient
         if np.abs(step).max() < _STEP_TOLERANCE:
-            return accepted + step, np.sqrt(covariance.diagonal())
-    return None
+            return CONVERGED, list(zip(accepted + step, np.sqrt(covariance.diagonal())))
+    return NOT_CONVERGED, []

@@ -10,15 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftline.analytes import PANEL
+from graftline.analytes import ANALYTES, PANEL, Analyte
 from graftline.analytics.common import PATIENT_DAY, daily_panels, day_of, measured
 from graftline.models import common
 from graftline.operators.frames import concurrently
 from graftline.sources.scratch import materialize
 
-# The tests outside the panel that say most about it. All nineteen cost twice as much and add little.
-RELATED = ("egfr", "hematocrit", "ast")
-
 # Values further than this many spreads from the median are slips of unit or typing, and inform no estimate.
 _MAX_SCORE = 5.0
 # The distance between the 10th and the 90th percentile of a normal distribution, in standard deviations.
@@ -34,12 +31,12 @@ class _Scale(NamedTuple):
     spread: float = 1.0
 
 
-def estimate_panels(labs: DataFrame, panel: Sequence[str] = PANEL, predictors: Sequence[str] = RELATED) -> DataFrame:
+def estimate_panels(labs: DataFrame, panel: Sequence[str] = PANEL, analytes: Sequence[Analyte] = ANALYTES) -> DataFrame:
     """One row per patient, day with any positive result, and panel analyte: its ``measured`` value and an ``estimate``.
 
     An estimate never uses the value it stands for, so measured rows show how good the estimates are.
     """
-    names = list(dict.fromkeys([*panel, *predictors]))
+    names = list(dict.fromkeys([*panel, *(analyte.name for analyte in analytes)]))
     results = measured(labs, positive=True)
     scales = _scales(results.where(common.split() == common.TRAIN), names)
     days = materialize(_with_history(daily_panels(results, names), scales, panel))

@@ -64,7 +64,8 @@ def test_cox_fit_leaves_out_constants_and_notices_a_missing_maximum(frame):
     rows = [(day, day != 3, 1.0, float(day % 2), float(day < 3), float(day % 2) * 2) for day in range(8)]
     patients = frame("days INT, died BOOLEAN, same DOUBLE, odd DOUBLE, dies_first DOUBLE, twice_odd DOUBLE", *rows)
     assert list(hazards.fit_cox(patients, ["same", "odd"]).estimates) == ["odd"]
-    assert not hazards.fit_cox(patients, ["odd", "dies_first"]).converged
+    assert hazards.fit_cox(patients, ["odd", "dies_first"]).outcome == hazards.NO_MAXIMUM
+    assert hazards.fit_cox(patients, ["odd"], max_passes=1).outcome == hazards.NOT_CONVERGED
     assert not hazards.fit_cox(patients, ["odd", "twice_odd"]).converged
     assert not hazards.fit_cox(patients.withColumn("died", F.lit(False)), ["odd"]).converged
 
