@@ -10,7 +10,7 @@ from graftline.operators.frames import local_table, union_all
 from graftline.operators.joins import lookup
 from graftline.operators.order_statistics import histogram, values_at_ranks
 from graftline.operators.series import Series, along_series
-from graftline.schema import RULES, STRING, TABLES, Tables, columns
+from graftline.schema import DATE, RULES, SCHEMAS, STRING, TABLES, Tables, columns
 from graftline.sources.scratch import materialize
 
 
@@ -85,3 +85,15 @@ def lab_spikes(labs: DataFrame, factor: float = 5.0) -> DataFrame:
     is_high = (value >= factor * before) & (value >= factor * after)
     is_low = (value * factor <= before) & (value * factor <= after)
     return compared.where(is_high | is_low).withColumn("side", F.when(is_high, "high").otherwise("low"))
+
+
+def date_counts(tables: Tables) -> DataFrame:
+    """How many rows hold each value of each date column, null included, and how many such transplants have a donor."""
+
+    def counted(name: str, column: str) -> DataFrame:
+        labels = F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("date_value")
+        linked = F.count("donor_id") if name == "transplants" else F.lit(None).cast("long")
+        return tables[name].groupBy(*labels).agg(F.count("*").alias("n_rows"), linked.alias("n_linked"))
+
+    fields = ((name, field) for name, schema in SCHEMAS.items() for field in schema)
+    return union_all(counted(name, field.name) for name, field in fields if field.dataType == DATE)

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
+import time
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
@@ -17,8 +18,9 @@ from graftline.catalog import QUERIES
 from graftline.errors import GraftlineError
 from graftline.functions.chart_fields import LENIENT, STRICT
 from graftline.operators.constraints import violations
-from graftline.plans import maintenance, reports, sharing, warehouse
+from graftline.plans import curation, maintenance, reports, sharing, warehouse
 from graftline.plans.deliveries import Delivery, Stages
+from graftline.plans.publishing import publish_checked
 from graftline.session import get_session
 from graftline.sources.dataset import Dataset
 from graftline.sources.store import Snapshot, open_store
@@ -33,6 +35,7 @@ _SOURCES = {
     "lab_reports": "a folder of PDF lab reports",
     "donor_charts": "a folder of PDF donor charts",
 }
+_HELP = {"keep_in": "a folder in which to keep the tables and models that the job writes"}
 _DEDUPLICATIONS = {"labs": maintenance.remove_repeated_labs, "transplants": maintenance.remove_repeated_transplants}
 
 
@@ -65,14 +68,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("store", help="the folder for the job's tables and checkpoint")
     command.add_argument("--job", choices=WATCHES, required=True)
     command.add_argument("--warehouse", help="the warehouse folder, for jobs that look patients up")
-    command.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    command.add_argument("--interval", type=float, help="keep running, and look again after this many seconds")
 
     _add_named_commands(commands, "report", _report, reports.REPORTS, "warehouse")
     _add_named_commands(commands, "run", _run, QUERIES, "dataset")
     _add_command(commands, "sql", _sql).add_argument("statement")
 
-    _add_command(commands, "check", _check)
+    _add_command(commands, "check", _check).add_argument("--keep-in", help=_HELP["keep_in"])
     _add_command(commands, "cluster", _cluster)
+    _add_parameters(_add_command(commands, "purge", _purge), curation.purge_expired)
     command = _add_command(commands, "deduplicate", _deduplicate)
     command.add_argument("--table", choices=_DEDUPLICATIONS, default="labs", help="default: %(default)s")
 
@@ -110,6 +114,7 @@ def _add_delivery_options(command: argparse.ArgumentParser) -> None:
     for source, description in _SOURCES.items():
         command.add_argument(_flag(source), help=description)
     command.add_argument("--analyte-map", help="a Parquet table of analyte, lab_code and map_order")
+    command.add_argument("--date-spellings", nargs="+", default=(), help="further ways to write a day, as d.M.yyyy")
     command.add_argument("--strict-charts", action="store_true", help="parse charts with the guarded rules")
     command.add_argument("--skip-stored-labs", action="store_true", help="leave out results that are stored")
 
@@ -125,10 +130,10 @@ def _defaults(function: Callable) -> dict[str, Any]:
 
 def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
     """Offer each optional parameter of a function as an option of its default's type."""
-    special = {bool: {"action": "store_true"}, tuple: {"nargs": "+"}, date: {"type": date.fromisoformat}}
+    special = {bool: {"action": "store_true"}, tuple: {"nargs": "*"}, date: {"type": date.fromisoformat}}
     for name, default in _defaults(function).items():
         how = special.get(type(default), {"type": type(default)})
-        command.add_argument(_flag(name), default=default, help="default: %(default)s", **how)
+        command.add_argument(_flag(name), default=default, help=_HELP.get(name, "default: %(default)s"), **how)
 
 
 def _call(function: Callable, options: argparse.Namespace, *arguments: Any) -> Any:
@@ -142,6 +147,7 @@ def _stages(spark: SparkSession, options: argparse.Namespace) -> Stages:
         analytes=known,
         chart_rules=STRICT if options.strict_charts else LENIENT,
         skip_stored_labs=options.skip_stored_labs,
+        date_spellings=options.date_spellings,
     ).stages()
     if not stages:
         raise GraftlineError("Name at least one source to load")
@@ -174,16 +180,21 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     watch = WATCHES[options.job]
     if watch.tables and not options.warehouse:
         raise GraftlineError(f"The job {options.job} needs --warehouse")
-    tables = warehouse.open_warehouse(spark, options.warehouse) if watch.tables else {}
-    job = watch.make_job(watch.feed(spark, options.landing), *(tables[name] for name in watch.tables))
-    job.start(options.store, options.interval).awaitTermination()
-    return watch.result(open_store(spark, options.store))
+    while True:
+        tables = warehouse.open_warehouse(spark, options.warehouse) if watch.tables else {}
+        result = watch.catch_up(spark, options.landing, options.store, tables)
+        if options.interval is None:
+            return result
+        time.sleep(options.interval)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the stored rows that break each key, required column and reference."""
     tables = warehouse.open_warehouse(spark, options.warehouse)
-    return constraint_summary(violations(tables), tables).orderBy("table_name", "column_name", "kind")
+    found = violations(tables)
+    if options.keep_in:
+        found = open_store(spark, options.keep_in).replace(violations=found).publish()["violations"]
+    return constraint_summary(found, tables).orderBy("table_name", "column_name", "kind")
 
 
 def _deduplicate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -198,6 +209,12 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return reports.table_row_counts(clustered.publish())
 
 
+def _purge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish a version without the recipients whose retention has ended, and list the removed rows."""
+    before = warehouse.open_warehouse(spark, options.warehouse)
+    return publish_checked(before, _call(curation.purge_expired, options, before)).written_since(before, "purged_rows")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run an SQL statement on the warehouse's tables, quarantines included."""
     tables = warehouse.open_warehouse(spark, options.warehouse)

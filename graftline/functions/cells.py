@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from graftline.errors import LayoutError
+
 # What exports write in a cell that has no value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
@@ -31,6 +33,17 @@ DATE_FORMS = (
     rf"(?<day>\d\d?) (?<name>{'|'.join(month[:3] for month in MONTHS)}) (?<year>\d{{4}})",
 )
 
+# The parts from which users can declare further spellings, such as d.M.yyyy. Anything else stands for itself.
+SPELLING_PARTS = {
+    "yyyy": r"(?<year>\d{4})",
+    "M": r"(?<month>\d\d?)",
+    "MM": r"(?<month>\d\d)",
+    "MMM": f"(?<name>{'|'.join(month[:3] for month in MONTHS)})",
+    "MMMM": f"(?<name>{'|'.join(MONTHS)})",
+    "d": r"(?<day>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+}
+
 # The first number inside a longer result text.
 NUMBER = r"-?\d+(?:\.\d+)?"
 
@@ -94,12 +107,32 @@ def to_result(cell: Column) -> Column:
     return F.when(cell.rlike(_PLAIN_NUMBER), cell.try_cast("double")).otherwise(value)
 
 
-def to_time(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
-    """A day in one of ``forms`` with an optional time, cut to whole seconds, as a timestamp without zone.
+def to_time(cell: Column, spellings: Sequence[str] = ()) -> Column:
+    """A day with an optional time, cut to whole seconds, as a timestamp without zone.
 
-    Every form is rewritten to ISO text and cast. ``to_timestamp`` would pass through the session's time zone
-    and move times that fall into a clock change.
+    The declared ``spellings`` are tried in order before ``DATE_FORMS``, and the first that gives a real day wins.
+    Every form is rewritten to ISO text and cast. ``to_timestamp`` would pass through the session's time zone and move
+    times that fall into a clock change.
     """
+    usual = F.when(cell.rlike(_PLAIN_TIME), cell).otherwise(_as_iso(cell, DATE_FORMS))
+    declared = (_as_iso(cell, [_date_form(spelling)]) for spelling in spellings)
+    return F.coalesce(*(iso.try_cast("timestamp_ntz") for iso in (*declared, usual)))
+
+
+def to_date(cell: Column, spellings: Sequence[str] = ()) -> Column:
+    """The day of :func:`to_time`."""
+    return to_time(cell, spellings).cast("date")
+
+
+def _date_form(spelling: str) -> str:
+    pieces = re.findall(r"y+|M+|d+|.", spelling)
+    letters = [piece for piece in pieces if piece.isascii() and piece.isalpha()]
+    if sorted(piece[0] for piece in letters) != ["M", "d", "y"] or not set(letters) <= set(SPELLING_PARTS):
+        raise LayoutError(f"The spelling {spelling} must name year, month and day once, by {' '.join(SPELLING_PARTS)}")
+    return "".join(SPELLING_PARTS.get(piece) or re.escape(piece) for piece in pieces)
+
+
+def _as_iso(cell: Column, forms: Sequence[str]) -> Column:
     # One pattern holds all forms, with numbered group names. The groups of the forms that do not match are empty.
     days = "|".join(re.sub(r"\(\?<(\w+)>", rf"(?<\g<1>{number}>", form) for number, form in enumerate(forms))
     pattern = rf"(?i)\A(?:{days.replace('(?<year', '(?!0000)(?<year')}){_CLOCK}\z"
@@ -108,13 +141,7 @@ def to_time(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
     )
     text = strip(cell)
     template = F.concat(F.lit(f"{year}-{month}"), _named_month(text), F.lit(f"-{day} ${{minute}}${{second}}"))
-    iso = F.when(cell.rlike(_PLAIN_TIME), cell).when(text.rlike(pattern), F.regexp_replace(text, pattern, template))
-    return iso.try_cast("timestamp_ntz")
-
-
-def to_date(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
-    """A day in one of ``forms``; a time gives its day."""
-    return to_time(cell, forms).cast("date")
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, template))
 
 
 def _significant_digits(literal: Column) -> Column:

@@ -1,7 +1,7 @@
 """Cut CSV text that is held in a column into records and cells.
 
-Spark's CSV reader applies one header to a whole folder. Files from outside sites each have their own, so their
-text is split by expressions and their headings are looked up as data.
+This is the one grammar of all loads. Spark's CSV reader applies one header to a whole folder, cannot split a file whose
+cells may hold line breaks, and takes a quote that is never closed for a long cell.
 """
 
 from pyspark.sql import Column
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
-_REGULAR_CELL = rf'(?:"{_QUOTED}"|[^",\n]*+)'
+_CLOSED_CELL = rf'(?>"{_QUOTED}"|(?!"))[^,\n]*+'
+_TIDY_CELL = rf'(?>"{_QUOTED}"(?=,|\z)|(?>"(?:[^"\n]++|"")*+"|(?!"))[^,\n]*+)'
 
 
 def split_records(text: Column) -> Column:
@@ -25,9 +26,14 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
 
 
-def is_regular(record: Column) -> Column:
-    """Whether a text is one record in which quotes only enclose cells or stand doubled inside them (RFC 4180)."""
-    return ~record.contains('"') | record.rlike(rf"\A{_REGULAR_CELL}(?:,{_REGULAR_CELL})*+\z")
+def ends_in_quotes(record: Column) -> Column:
+    """Whether a record, or its first lines, ends within a quoted cell."""
+    return record.contains('"') & ~record.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")
+
+
+def spans_lines_tidily(record: Column) -> Column:
+    """Whether each cell with a line break ends at its closing quote. If not, that quote was to open another cell."""
+    return record.rlike(rf"\A{_TIDY_CELL}(?:,{_TIDY_CELL})*+\z")
 
 
 def position_of(header: Column, heading: str | Column) -> Column:

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +19,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Spark hands Parquet up to ten listed values one by one. Of a longer list, statistics see only the least and greatest.
+_SHORT_LIST, _MAX_RANGES = 10, 32
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, which may come from a file and hold dots or backticks."""
@@ -24,9 +29,16 @@ def column(name: str) -> Column:
 
 
 def is_among(name: str, values: Collection[int] | Collection[date]) -> Column:
-    """``isin`` for thousands of whole numbers or days, which that method would hand to the JVM one by one."""
-    literals = (f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in sorted(values))
-    return F.expr(f"`{name}` IN ({', '.join(literals)})") if values else F.lit(False)
+    """``isin`` for thousands of whole numbers or days, with a few ranges around them by which a scan can skip rows."""
+    ordered = sorted(values)
+    literals = [f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in ordered]
+    listed = F.expr(f"`{name}` IN ({', '.join(literals)})") if values else F.lit(False)
+    if len(values) <= _SHORT_LIST:
+        return listed
+    after_widest_gaps = sorted(range(1, len(ordered)), key=lambda at: ordered[at - 1] - ordered[at])[: _MAX_RANGES - 1]
+    edges = [0, *sorted(after_widest_gaps), len(ordered)]
+    ranges = (f"`{name}` >= {literals[first]} AND `{name}` <= {literals[end - 1]}" for first, end in pairwise(edges))
+    return listed & F.expr(" OR ".join(ranges))
 
 
 def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
@@ -56,7 +68,7 @@ def started(
 ) -> Iterator[list[Future[Result]]]:
     """Start independent Spark actions side by side. The block gets their futures and ends only when all have."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:

@@ -55,14 +55,17 @@ class Delivery:
     report_decoder: Decoder = pdf.page_texts
     """Reads the reports' text layer. For scans without one, pass a function that calls an OCR engine."""
     skip_stored_labs: bool = False
+    date_spellings: Sequence[str] = ()
+    """Further ways in which the sources write a day, such as ``d.M.yyyy``. They are tried first, in order."""
 
     def stages(self) -> Stages:
         """The loads of this delivery. Labs come before charts, so that no result is filed under a new donor."""
-        lab_options = {"analytes": self.analytes, "skip_stored": self.skip_stored_labs}
+        dates = {"spellings": self.date_spellings}
+        lab_options = {"analytes": self.analytes, "skip_stored": self.skip_stored_labs, **dates}
         stages = {
             "registry": Stage(self.registry_export, self._read_registry, registry.load),
-            "site_registry": Stage(self.registry_files, read_site_files, registry.load_site_files),
-            "workbooks": Stage(self.registry_workbooks, read_workbooks, registry.load_site_files),
+            "site_registry": Stage(self.registry_files, read_site_files, partial(registry.load_site_files, **dates)),
+            "workbooks": Stage(self.registry_workbooks, read_workbooks, partial(registry.load_site_files, **dates)),
             "labs": Stage(self.lab_extract, read_export, partial(labs.load, **lab_options)),
             "site_labs": Stage(self.lab_files, read_site_files, partial(labs.load_site_files, **lab_options)),
             "lab_reports": Stage(self.lab_reports, self._read_reports, partial(lab_reports.load, **lab_options)),
@@ -71,10 +74,11 @@ class Delivery:
         return {name: stage for name, stage in stages.items() if stage.path}
 
     def _read_registry(self, spark: SparkSession, path: str) -> DataFrame:
-        return registry.typed_rows(read_export(spark, path))
+        return registry.typed_rows(read_export(spark, path), self.date_spellings)
 
     def _read_reports(self, spark: SparkSession, folder: str) -> DataFrame:
         return read_pdf_folder(spark, folder, self.report_decoder, lab_reports.PAGE_BREAK)
 
     def _read_charts(self, spark: SparkSession, folder: str) -> DataFrame:
-        return materialize(donors.parse_charts(read_pdf_folder(spark, folder, self.chart_decoder), self.chart_rules))
+        texts = read_pdf_folder(spark, folder, self.chart_decoder)
+        return materialize(donors.parse_charts(texts, self.chart_rules, self.date_spellings))

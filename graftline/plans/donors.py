@@ -1,5 +1,7 @@
 """The donor load: parse charts, register their donors as patients, and link them to the transplants they served."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from graftline.operators.identity import with_chart_id
 from graftline.operators.joins import lookup
 from graftline.operators.merge import INSERTED, assign_missing_ids
 from graftline.operators.numbering import largest_id
+from graftline.plans.layout import laid_out
 from graftline.schema import DONOR, conform
+from graftline.sources.scratch import materialize
 from graftline.sources.store import Snapshot
 
 # A chart claims the transplants of this recipient on this day.
@@ -19,17 +23,17 @@ CLAIM = ("recipient_source_id", "date_of_trans")
 LOADED = "loaded"
 
 
-def with_record(charts: DataFrame, name: str, rules: ChartRules = LENIENT) -> DataFrame:
+def with_record(charts: DataFrame, name: str, rules: ChartRules = LENIENT, spellings: Sequence[str] = ()) -> DataFrame:
     """Add a struct column with the donor record that the rules find in ``chart_text``."""
     fields = (find_field(F.col("chart_text"), rule).alias(field) for field, rule in rules.items())
     found = select_once(charts, "*", _found=F.struct(*fields))
-    return select_once(found, *charts.columns, **{name: _donor_record(F.col("_found"))})
+    return select_once(found, *charts.columns, **{name: _donor_record(F.col("_found"), spellings)})
 
 
-def parse_charts(charts: DataFrame, rules: ChartRules = LENIENT) -> DataFrame:
+def parse_charts(charts: DataFrame, rules: ChartRules = LENIENT, spellings: Sequence[str] = ()) -> DataFrame:
     """Replace ``chart_text`` by the fields of its donor record. Works on streams too."""
     others = [name for name in charts.columns if name != "chart_text"]
-    return with_record(charts, "record", rules).select(*others, "record.*")
+    return with_record(charts, "record", rules, spellings).select(*others, "record.*")
 
 
 def distinct_charts(chart_texts: DataFrame, rules: ChartRules = LENIENT) -> DataFrame:
@@ -112,11 +116,11 @@ def load(warehouse: Snapshot, parsed: DataFrame) -> Snapshot:
     charts = triage(parsed, warehouse["donors"])
     loaded = register(charts.where(F.col("status") == LOADED), patients)
     rejected = charts.where(F.col("status") != LOADED)
-    linked = link(warehouse["transplants"], patients, loaded)
+    linked = materialize(link(warehouse["transplants"], patients, loaded))
     wins = linked.where(F.col("n_claims") > 0).groupBy("donor_id").agg(F.count("*").alias("n_linked"))
     scored = loaded.join(wins, "donor_id", "left")
     return warehouse.write(
-        replaced={"transplants": conform(linked, "transplants")},
+        replaced={"transplants": laid_out(linked, "transplants")},
         appended={
             "patients": new_patients(loaded),
             "donors": conform(loaded, "donors"),
@@ -134,16 +138,16 @@ def chart_outcomes(warehouse: Snapshot) -> DataFrame:
     return outcomes.select("source_file", "status", "donor_id", *details, "n_linked")
 
 
-def _donor_record(found: Column) -> Column:
+def _donor_record(found: Column, spellings: Sequence[str]) -> Column:
     blood_group, rh = split_blood_type(found["blood_type"], found["rh"])
     return F.struct(
         found["donor"].alias("raw_donor_id"),
         id_digits(found["donor"]).alias("donor_id"),
-        to_date(found["birth"]).alias("date_of_birth"),
+        to_date(found["birth"], spellings).alias("date_of_birth"),
         normalize_sex(found["sex"]).alias("donor_sex"),
         blood_group.alias("donor_bloodtype"),
         rh.alias("donor_blood_rh"),
         blank_to_null(found["cause"]).alias("donor_cod"),
         found["recipient"].alias("recipient_source_id"),
-        to_date(found["transplant"]).alias("date_of_trans"),
+        to_date(found["transplant"], spellings).alias("date_of_trans"),
     )

@@ -24,7 +24,9 @@ _PATIENT_LINE = r"(?im)^ *Patient *:(.*)$"
 _RESULT_LINE = r"(?i)\A *(\w+) *: *(.+?) +at +(.+)"
 
 
-def result_lines(documents: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -> DataFrame:
+def result_lines(
+    documents: DataFrame, analytes: Sequence[Analyte] = ANALYTES, spellings: Sequence[str] = ()
+) -> DataFrame:
     """One row per result line of decoded reports, whose pages ``PAGE_BREAK`` separates, read and judged.
 
     ``reason`` is null on usable lines. An illegible line may have been a result, so it is listed too, and so is a
@@ -34,7 +36,7 @@ def result_lines(documents: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -
     candidates = _lines(documents).where(line.isNull() | line.contains(ILLEGIBLE) | line.rlike(_RESULT_LINE))
     test, result, time = (F.regexp_extract(line, _RESULT_LINE, group) for group in (1, 2, 3))
     parts = select_once(candidates, "*", test=F.lower(test), raw_time=time, raw_result=result)
-    cells = labs.clean_pairs(parts.withColumn("raw_result", _without_unit(F.col("raw_result"))))
+    cells = labs.clean_pairs(parts.withColumn("raw_result", _without_unit(F.col("raw_result"))), spellings)
     results = cells.withColumn("analyte", F.explode_outer(_analytes_named(F.col("test"), analytes)))
     reason = (
         F.when(line.isNull(), "unreadable_file")
@@ -48,10 +50,14 @@ def result_lines(documents: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -
 
 
 def load(
-    warehouse: Snapshot, documents: DataFrame, analytes: Sequence[Analyte] = ANALYTES, skip_stored: bool = False
+    warehouse: Snapshot,
+    documents: DataFrame,
+    analytes: Sequence[Analyte] = ANALYTES,
+    skip_stored: bool = False,
+    spellings: Sequence[str] = (),
 ) -> Snapshot:
     """Append decoded reports' results for known patients to ``labs``, and unusable lines to ``report_quarantine``."""
-    lines, is_usable = materialize(result_lines(documents, analytes)), F.col("reason").isNull()
+    lines, is_usable = materialize(result_lines(documents, analytes, spellings)), F.col("reason").isNull()
     results = labs.match_distinct(lines.where(is_usable), warehouse["patients"], "source_file")
     rejected = lines.where(~is_usable).select("source_file", "page_no", "reason", "line")
     order = ["source_file", "patient_id", *labs.RESULT]

@@ -19,6 +19,7 @@ from graftline.operators.joins import lookup
 from graftline.operators.numbering import largest_id, number_rows
 from graftline.operators.reshape import unpivot_pairs
 from graftline.plans import registry
+from graftline.plans.layout import laid_out
 from graftline.schema import conform
 from graftline.sources import site_files
 from graftline.sources.scratch import materialize
@@ -28,9 +29,9 @@ from graftline.sources.store import Snapshot
 RESULT = ("timestamp_of_lab", "analyte", "analyte_value")
 
 
-def clean_pairs(pairs: DataFrame) -> DataFrame:
+def clean_pairs(pairs: DataFrame, spellings: Sequence[str] = ()) -> DataFrame:
     """Read ``raw_time`` and ``raw_result`` into ``timestamp_of_lab``, ``date_of_lab`` and ``analyte_value``."""
-    time, value = to_time(F.col("raw_time")), to_result(F.col("raw_result"))
+    time, value = to_time(F.col("raw_time"), spellings), to_result(F.col("raw_result"))
     return with_day(select_once(pairs, "*", timestamp_of_lab=time, analyte_value=value))
 
 
@@ -39,10 +40,10 @@ def with_day(results: DataFrame) -> DataFrame:
     return results.withColumn("date_of_lab", F.col("timestamp_of_lab").cast("date"))
 
 
-def readable(pairs: DataFrame) -> DataFrame:
+def readable(pairs: DataFrame, spellings: Sequence[str] = ()) -> DataFrame:
     """The pairs whose time and result can both be read, cleaned."""
     filled = pairs.where(F.col("raw_time").isNotNull() & F.col("raw_result").isNotNull())
-    cleaned = clean_pairs(filled).drop("raw_time", "raw_result")
+    cleaned = clean_pairs(filled, spellings).drop("raw_time", "raw_result")
     return cleaned.where(F.col("timestamp_of_lab").isNotNull() & F.col("analyte_value").isNotNull())
 
 
@@ -55,9 +56,11 @@ def long_form(extract: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -> Dat
     return filled.select("row_no", "analyte", "patient_number", "raw_time", "raw_result", *cleaned)
 
 
-def numbered_results(extract: DataFrame, analytes: Sequence[Analyte], *keep: str) -> DataFrame:
+def numbered_results(
+    extract: DataFrame, analytes: Sequence[Analyte], *keep: str, spellings: Sequence[str] = ()
+) -> DataFrame:
     """The readable results of rows that have a ``patient_number``, repeats included. Works on streams too."""
-    return readable(unpivot_pairs(extract, analytes, *keep).where(F.col("patient_number").isNotNull()))
+    return readable(unpivot_pairs(extract, analytes, *keep).where(F.col("patient_number").isNotNull()), spellings)
 
 
 def match_distinct(results: DataFrame, patients: DataFrame, origin: str) -> DataFrame:
@@ -90,14 +93,19 @@ def append_results(
     if skip_stored:
         results = not_yet_stored(results, warehouse["labs"])
     numbered = number_rows(results, order, "lab_id", after=_last_lab_id(warehouse))
-    return warehouse.append(labs=conform(numbered, "labs"))
+    return warehouse.append(labs=laid_out(conform(numbered, "labs"), "labs"))
 
 
 def load(
-    warehouse: Snapshot, extract: DataFrame, analytes: Sequence[Analyte] = ANALYTES, skip_stored: bool = False
+    warehouse: Snapshot,
+    extract: DataFrame,
+    analytes: Sequence[Analyte] = ANALYTES,
+    skip_stored: bool = False,
+    spellings: Sequence[str] = (),
 ) -> Snapshot:
     """Append an extract's results for known patients, analyte by analyte and in row order."""
-    results = match_distinct(numbered_results(extract, analytes, "row_no"), warehouse["patients"], "row_no")
+    delivered = numbered_results(extract, analytes, "row_no", spellings=spellings)
+    results = match_distinct(delivered, warehouse["patients"], "row_no")
     load_order = F.array_position(F.lit([analyte.name for analyte in analytes]), F.col("analyte"))
     ordered = results.withColumn("load_order", load_order)
     return append_results(warehouse, ordered, ["load_order", "row_no", "patient_id"], skip_stored)
@@ -136,34 +144,59 @@ def header_pairs(header: Column, analytes: Sequence[Analyte]) -> Column:
     return F.filter(F.transform(headings, located), lambda pair: pair["time"].isNotNull() & pair["result"].isNotNull())
 
 
+def header_problem(header: Column, analytes: Sequence[Analyte]) -> Column:
+    """Why a site file cannot be loaded, or null. It needs the patient column and one usable pair."""
+    has_no_pair = F.size(header_pairs(header, analytes)) == 0
+    return F.when(position_of(header, PATIENT_HEADING).isNull(), "no_patient_column").when(has_no_pair, "no_usable_pair")
+
+
 def site_records(files: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -> DataFrame:
-    """The records of lab files from outside sites. A file needs the patient column and one usable pair."""
+    """The records of lab files from outside sites."""
     patient, pairs = position_of(F.col("header"), PATIENT_HEADING), header_pairs(F.col("header"), analytes)
-    problem = F.when(patient.isNull(), "no_patient_column").when(F.size(pairs) == 0, "no_usable_pair")
+    problem = header_problem(F.col("header"), analytes)
     return site_files.explode_records(site_files.with_header(files), problem, patient=patient, pairs=pairs)
 
 
-def site_results(records: DataFrame, patients: DataFrame) -> DataFrame:
+def wide_site_rows(records: DataFrame, analytes: Sequence[Analyte], *keep: str) -> DataFrame:
+    """The usable :func:`site_records` in the layout of a full extract, whatever their files' own."""
+    cells = [F.get("cells", "patient").alias(PATIENT_HEADING)]
+    for analyte in analytes:
+        pair = F.get("pairs", position_of(F.col("pairs.analyte"), analyte.name))
+        cells.append(F.get("cells", pair["time"]).alias(analyte.time_heading))
+        cells.append(F.get("cells", pair["result"]).alias(analyte.result_headings[0]))
+    return site_files.usable(records).select(*keep, *cells)
+
+
+def site_results(records: DataFrame, patients: DataFrame, spellings: Sequence[str] = ()) -> DataFrame:
     """The distinct results in :func:`site_records` for known patients, each with the first file that holds it."""
     numbered = select_once(site_files.usable(records), "*", patient_number=to_integer(F.get("cells", "patient")))
     pairs = numbered.select("file_name", "patient_number", "cells", F.inline("pairs"))
     cells = pairs.withColumns({"raw_time": F.get("cells", "time"), "raw_result": F.get("cells", "result")})
-    return match_distinct(readable(cells), patients, "file_name")
+    return match_distinct(readable(cells, spellings), patients, "file_name")
 
 
 def stage_site_files(
-    store: Snapshot, files: DataFrame, patients: DataFrame, analytes: Sequence[Analyte] = ANALYTES
+    store: Snapshot,
+    files: DataFrame,
+    patients: DataFrame,
+    analytes: Sequence[Analyte] = ANALYTES,
+    spellings: Sequence[str] = (),
 ) -> Snapshot:
     """Add site files' results to ``site_labs``, as one load, and what is unusable to ``lab_quarantine``."""
     records = materialize(site_records(files, analytes))
-    return store.append(site_labs=site_results(records, patients), lab_quarantine=site_files.quarantined(records))
+    results = site_results(records, patients, spellings)
+    return store.append(site_labs=results, lab_quarantine=site_files.quarantined(records))
 
 
 def load_site_files(
-    warehouse: Snapshot, files: DataFrame, analytes: Sequence[Analyte] = ANALYTES, skip_stored: bool = False
+    warehouse: Snapshot,
+    files: DataFrame,
+    analytes: Sequence[Analyte] = ANALYTES,
+    skip_stored: bool = False,
+    spellings: Sequence[str] = (),
 ) -> Snapshot:
     """Stage site files and append their results to ``labs``, in order of file name."""
-    staged = stage_site_files(warehouse, files, warehouse["patients"], analytes)
+    staged = stage_site_files(warehouse, files, warehouse["patients"], analytes, spellings)
     results = staged.written_since(warehouse, "site_labs")
     return append_results(staged, results, ["file_name", "patient_id", *RESULT], skip_stored)
 

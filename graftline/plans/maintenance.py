@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from graftline.functions.cells import is_finite
 from graftline.operators.frames import union_all
 from graftline.operators.joins import lookup
+from graftline.plans.layout import EVENT_DATES, laid_out
 from graftline.schema import PRIMARY_KEYS
-from graftline.sources.scratch import materialize
+from graftline.sources.scratch import materialize, passing_copies
 from graftline.sources.store import Snapshot
 
-# The tables that are looked up by patient and date, and their date columns.
-EVENT_DATES = {"labs": "date_of_lab", "transplants": "date_of_trans"}
-
 _SAME_RESULT = ("patient_id", "date_of_lab", "analyte", "analyte_value")
 _SAME_OPERATION = ("patient_id", "date_of_trans", "organ", "tx_multiorgan", "tx_graft_type", "tx_donor_type")
 
@@ -37,7 +35,8 @@ def repeated_labs(labs: DataFrame) -> DataFrame:
 
 def remove_repeated_labs(warehouse: Snapshot) -> Snapshot:
     """Rewrite ``labs`` with one copy of each result, ids unchanged, and list the others in ``removed_labs``."""
-    return _remove(warehouse, "labs", repeated_labs(warehouse["labs"]))
+    with passing_copies(warehouse.spark):
+        return _remove(warehouse, "labs", repeated_labs(warehouse["labs"]))
 
 
 def repeated_transplants(transplants: DataFrame) -> DataFrame:
@@ -64,16 +63,8 @@ def remove_repeated_transplants(warehouse: Snapshot) -> Snapshot:
 
 
 def cluster_by_patient(warehouse: Snapshot) -> Snapshot:
-    """Rewrite labs and transplants in order of patient and date, so that Parquet statistics serve as an index.
-
-    The date and id take part in the ranges, so a patient with very many rows spreads over neighbouring files.
-    """
-
-    def clustered(name: str) -> DataFrame:
-        order = ("patient_id", EVENT_DATES[name], PRIMARY_KEYS[name])
-        return warehouse[name].repartitionByRange(*order).sortWithinPartitions(*order)
-
-    return warehouse.replace(**{name: clustered(name) for name in EVENT_DATES})
+    """Rewrite labs and transplants as one set of ranges each, in place of one set for every load."""
+    return warehouse.replace(**{name: laid_out(warehouse[name], name) for name in EVENT_DATES})
 
 
 def patient_extents(warehouse: Snapshot) -> DataFrame:
@@ -91,4 +82,4 @@ def _remove(warehouse: Snapshot, name: str, rows: DataFrame) -> Snapshot:
     log = f"removed_{name}"
     logged = warehouse.append(**{log: rows})
     remaining = warehouse[name].join(logged.written_since(warehouse, log), PRIMARY_KEYS[name], "left_anti")
-    return logged.replace(**{name: remaining})
+    return logged.replace(**{name: laid_out(remaining, name)})

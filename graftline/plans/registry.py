@@ -5,8 +5,9 @@ matters: a person's first row gives their demographics and id, and their newest
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftline.functions.cells import missing_to_null, strip, to_date, to_integer
@@ -16,6 +17,7 @@ from graftline.operators.joins import lookup
 from graftline.operators.merge import assign_missing_ids, upsert
 from graftline.operators.numbering import largest_id, number_rows
 from graftline.operators.reshape import normalize_headings
+from graftline.plans.layout import laid_out
 from graftline.schema import DEMOGRAPHICS, RECIPIENT, conform
 from graftline.sources import site_files
 from graftline.sources.scratch import materialize
@@ -46,9 +48,9 @@ _RENAMED = {"redcap_repeat_instrument": "instrument"}
 _OPERATION = ("date_of_trans", "organ", "tx_multiorgan", "tx_graft_type", "tx_donor_type")
 
 
-def typed_rows(export: DataFrame) -> DataFrame:
+def typed_rows(export: DataFrame, spellings: Sequence[str] = ()) -> DataFrame:
     """An export's text cells as typed columns, with ``row_no``. Fails if a registry column is absent."""
-    return normalize_headings(export, required=list(COLUMNS)).select("row_no", *_typed_cells())
+    return normalize_headings(export, required=list(COLUMNS)).select("row_no", *_typed_cells(spellings))
 
 
 def patient_rows(rows: DataFrame) -> DataFrame:
@@ -123,38 +125,41 @@ def load(warehouse: Snapshot, rows: DataFrame) -> Snapshot:
     """Merge the people of an export's :func:`typed_rows` into the warehouse and append their transplants."""
     warehouse = load_people(warehouse, rows)
     added = new_transplants(rows, warehouse["patients"], warehouse["transplants"])
-    return warehouse.append(transplants=conform(added, "transplants"))
+    return warehouse.append(transplants=laid_out(added, "transplants"))
 
 
-def site_records(files: DataFrame) -> DataFrame:
-    """The records of registry files from outside sites, whose headings may have any order, case and spacing.
-
-    A file is rejected if it lacks a registry column or has a heading twice.
-    """
-    headed = site_files.with_header(files).withColumn("header", F.transform("header", lambda h: F.lower(strip(h))))
-    header, wanted = F.col("header"), F.lit(list(COLUMNS))
-    problem = F.when(F.size(F.array_except(wanted, header)) > 0, "absent_column").when(
+def header_problem(written: Column) -> Column:
+    """Why a site file cannot be loaded, or null. It needs every registry column, and no heading twice."""
+    header = _normalized(written)
+    return F.when(F.size(F.array_except(F.lit(list(COLUMNS)), header)) > 0, "absent_column").when(
         F.size(F.array_distinct(header)) < F.size(header), "repeated_heading"
     )
-    return site_files.explode_records(headed, problem, positions=F.transform(wanted, lambda h: position_of(header, h)))
 
 
-def typed_site_rows(records: DataFrame, *keep: str) -> DataFrame:
+def site_records(files: DataFrame) -> DataFrame:
+    """The records of registry files from outside sites, whose headings may have any order, case and spacing."""
+    headed, header = site_files.with_header(files).withColumn("header", _normalized(F.col("header"))), F.col("header")
+    positions = F.transform(F.lit(list(COLUMNS)), lambda heading: position_of(header, heading))
+    return site_files.explode_records(headed, header_problem(header), positions=positions)
+
+
+def typed_site_rows(records: DataFrame, *keep: str, spellings: Sequence[str] = ()) -> DataFrame:
     """The usable :func:`site_records` as typed columns, with ``file_name``, ``record_no`` and ``keep``."""
     cells = {name: F.get("cells", F.get("positions", index)) for index, name in enumerate(COLUMNS)}
     named = select_once(site_files.usable(records), "file_name", "record_no", *keep, **cells)
-    return named.select("file_name", "record_no", *keep, *_typed_cells())
+    return named.select("file_name", "record_no", *keep, *_typed_cells(spellings))
 
 
-def stage_site_files(store: Snapshot, files: DataFrame) -> Snapshot:
+def stage_site_files(store: Snapshot, files: DataFrame, spellings: Sequence[str] = ()) -> Snapshot:
     """Add site files' typed rows to ``registry_staging``, and what is unusable to ``registry_quarantine``."""
     records = materialize(site_records(files))
-    return store.append(registry_staging=typed_site_rows(records), registry_quarantine=site_files.quarantined(records))
+    rows = typed_site_rows(records, spellings=spellings)
+    return store.append(registry_staging=rows, registry_quarantine=site_files.quarantined(records))
 
 
-def load_site_files(warehouse: Snapshot, files: DataFrame) -> Snapshot:
+def load_site_files(warehouse: Snapshot, files: DataFrame, spellings: Sequence[str] = ()) -> Snapshot:
     """Stage site files and load them as one export, in order of file name."""
-    staged = stage_site_files(warehouse, files)
+    staged = stage_site_files(warehouse, files, spellings)
     rows = staged.written_since(warehouse, "registry_staging")
     return load(staged, number_rows(rows, ["file_name", "record_no"], "row_no"))
 
@@ -168,5 +173,30 @@ def roster(warehouse: Snapshot) -> DataFrame:
     return waiting.unionByName(lookup(operations, people, "patient_id"), allowMissingColumns=True)
 
 
-def _typed_cells() -> list[Column]:
-    return [read(F.col(name)).alias(_RENAMED.get(name, name)) for name, read in COLUMNS.items()]
+def demographic_history(files: DataFrame) -> DataFrame:
+    """Each version of a recipient's demographics in site files with a ``received_at``, and when it was current.
+
+    A file opens a version if its first record of the person differs from that of the file before. The windows see
+    one row per person and file.
+    """
+    delivery, state = ("received_at", "file_name"), F.struct(*DEMOGRAPHICS)
+    rows = typed_site_rows(site_records(files), "received_at").withColumnRenamed("record_no", "row_no")
+    in_order = Window.partitionBy("source_patient_id").orderBy(*delivery)
+    marked = recipients(rows, within=delivery).withColumn("opens", ~state.eqNullSafe(F.lag(state).over(in_order)))
+    numbered = marked.withColumn("version_no", F.count_if("opens").over(in_order).cast("int"))
+    versions = numbered.groupBy("source_patient_id", "version_no", *DEMOGRAPHICS).agg(
+        F.min(F.struct(*delivery))["file_name"].alias("file_name"),
+        F.min("received_at").alias("valid_from"),
+        F.count("*").alias("n_files"),
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy("source_patient_id").orderBy("version_no"))
+    return versions.select(*versions.columns[:-1], valid_to.alias("valid_to"), "n_files")
+
+
+def _normalized(header: Column) -> Column:
+    return F.transform(header, lambda heading: F.lower(strip(heading)))
+
+
+def _typed_cells(spellings: Sequence[str]) -> list[Column]:
+    readers = {name: partial(read, spellings=spellings) if read is to_date else read for name, read in COLUMNS.items()}
+    return [read(F.col(name)).alias(_RENAMED.get(name, name)) for name, read in readers.items()]

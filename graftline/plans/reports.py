@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,9 +13,11 @@ from graftline.analytes import PANEL
 from graftline.analytics.common import latest_results
 from graftline.operators.frames import concurrently, local_table, union_all
 from graftline.operators.joins import lookup
-from graftline.schema import TABLES, Tables
+from graftline.plans.layout import EVENT_DATES
+from graftline.schema import PRIMARY_KEYS, TABLES, Tables
 
 PREVIEW_ROWS = 5
+LOOKUP_DAYS = date(2009, 1, 1), date(2026, 1, 31)
 
 _log = logging.getLogger(__name__)
 
@@ -81,23 +84,36 @@ def table_row_counts(tables: Tables) -> DataFrame:
     """The size of each warehouse table. One that cannot be read is logged and gets a null count."""
     spark = SparkSession.active()
 
-    def counted(name: str) -> DataFrame:
+    def counted(name: str) -> tuple[str, int | None]:
         try:
-            size = tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            # A damaged file shows only when it is opened, and a count opens no more than the footers.
-            size.collect()
+            return name, tables[name].count()
         except (PySparkException, Py4JJavaError, KeyError) as error:
             _log.warning("Table %s cannot be read: %s", name, error)
-            return local_table(spark, [(name, None)], "table_name STRING, row_count BIGINT")
-        return size
+            return name, None
 
-    return union_all(concurrently(spark, counted, TABLES))
+    return local_table(spark, concurrently(spark, counted, TABLES), "table_name STRING, row_count BIGINT")
+
+
+def patient_events(
+    tables: Tables, patient_id: int = 1, first_day: date = LOOKUP_DAYS[0], last_day: date = LOOKUP_DAYS[1]
+) -> DataFrame:
+    """One patient's results and operations between two days, both included. The scans skip most other rows."""
+
+    def events(name: str, *details: str) -> DataFrame:
+        day = F.col(EVENT_DATES[name])
+        rows = tables[name].where((F.col("patient_id") == patient_id) & (day >= first_day) & (day <= last_day))
+        place = F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("row_id")
+        return rows.select(*place, "patient_id", day.alias("event_date"), *details)
+
+    both = union_all([events("labs", "analyte", "analyte_value"), events("transplants", "donor_id")], fill=True)
+    return both.orderBy("event_date", "table_name", "row_id")
 
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     report.__name__: report
     for report in (
         patient_latest_panel,
+        patient_events,
         latest_labs,
         latest_labs_first_page,
         lab_counts,

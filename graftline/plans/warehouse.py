@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftline.operators.frames import local_table, started, union_all
+from graftline.operators.joins import lookup
 from graftline.operators.merge import INSERTED, UNCHANGED, UPDATED, with_action
 from graftline.plans.deliveries import Stages
 from graftline.plans.publishing import publish_checked
-from graftline.schema import PRIMARY_KEYS, SCHEMAS, TABLES
+from graftline.schema import PRIMARY_KEYS, SCHEMAS, TABLES, Tables
+from graftline.sources.scratch import passing_copies
 from graftline.sources.store import Snapshot, open_store
 
 _COMPLETED = "completed_stages"
+# Generated ids differ between two builds, and older loads kept no time of day.
+_NOT_COMPARED = ("patient_id", "transplant_id", "lab_id", "timestamp_of_lab")
 
 
 def open_warehouse(spark: SparkSession, folder: str, version: int | None = None) -> Snapshot:
@@ -109,6 +113,34 @@ def changes_between(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
+def differences_by_person(stored: Tables, rebuilt: Tables) -> DataFrame:
+    """Per table and source ID: its patient id in two warehouses, and the rows that the second keeps, loses and gains.
+
+    Equal rows are paired one to one. Rows without a patient go under a null source ID.
+    """
+    sides, source = {"stored": stored, "rebuilt": rebuilt}, "source_patient_id"
+
+    def owned(name: str, side: str) -> DataFrame:
+        values = F.struct(*(column for column in SCHEMAS[name].names if column not in _NOT_COMPARED))
+        rows = sides[side][name].select("patient_id", values.alias("values"), F.lit(side).alias("side"))
+        return lookup(rows, sides[side]["patients"].select("patient_id", source), "patient_id", "left")
+
+    def compared(name: str) -> DataFrame:
+        alike = union_all(owned(name, side) for side in sides).groupBy(source, "values")
+        copies, kept = alike.agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides)), F.least(*sides)
+        return copies.groupBy(F.lit(name).alias("table_name"), source).agg(
+            F.sum(kept).alias("n_kept"),
+            F.sum(F.col("stored") - kept).alias("n_lost"),
+            F.sum(F.col("rebuilt") - kept).alias("n_gained"),
+        )
+
+    report = union_all(map(compared, TABLES))
+    for side, tables in sides.items():
+        ids = tables["patients"].groupBy(source).agg(F.min("patient_id").alias(f"{side}_patient_id"))
+        report = report.join(ids, source, "left")
+    return report.select("table_name", source, *(f"{side}_patient_id" for side in sides), "n_kept", "n_lost", "n_gained")
+
+
 def _run(
     warehouse: Snapshot, stages: Stages, finish: Callable[[str, Snapshot, Snapshot], Snapshot] | None = None
 ) -> Snapshot:
@@ -117,8 +149,9 @@ def _run(
     ``finish`` is given each stage's name and the states before and after it, and returns the state to go on from.
     """
     spark = warehouse.spark
-    with started(spark, lambda stage: stage.read(spark, stage.path), stages.values()) as reading:
+    with passing_copies(spark), started(spark, lambda stage: stage.read(spark, stage.path), stages.values()) as reading:
         for (name, stage), rows in zip(stages.items(), reading):
-            loaded = stage.apply(warehouse, rows.result())
+            with passing_copies(spark):
+                loaded = stage.apply(warehouse, rows.result())
             warehouse = finish(name, warehouse, loaded) if finish else loaded
     return warehouse

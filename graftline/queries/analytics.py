@@ -57,10 +57,10 @@ def approx_lab_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab_sketches.yearly_quantiles(Dataset(spark, data_dir)["labs"])
 
 
-def approx_patients_tested(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patients_tested(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Store monthly sketches, and estimate from them the patients who had each test per month, per year and ever."""
     data = Dataset(spark, data_dir)
-    store = data.new_store().replace(monthly_summaries=lab_sketches.monthly_summaries(data["labs"])).publish()
+    store = data.new_store(keep_in).replace(monthly_summaries=lab_sketches.monthly_summaries(data["labs"])).publish()
     return lab_sketches.patients_tested(store["monthly_summaries"])
 
 
@@ -76,11 +76,11 @@ def post_transplant_course(spark: SparkSession, data_dir: str) -> DataFrame:
     return perioperative.course(data["transplants"], data["labs"])
 
 
-def transplant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def transplant_features(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Write one analysis-ready row per transplant from what was known before the operation."""
     data = Dataset(spark, data_dir)
     features = perioperative.features(data["transplants"], data["recipient_demo"], data["donors"], data["labs"])
-    return data.new_store().replace(transplant_features=features).publish()["transplant_features"]
+    return data.new_store(keep_in).replace(transplant_features=features).publish()["transplant_features"]
 
 
 def transplant_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,10 @@ def lab_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lab_file_layouts(data.spread("lab_files"), data.analytes)
 
 
-def registry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_rejects(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Write out the registry rows that a fresh load drops, and list each with its reason."""
     data = Dataset(spark, data_dir)
-    store = data.new_store().replace(registry_rejects=deliveries.registry_rejects(data["registry_export"])).publish()
+    store = data.new_store(keep_in).replace(registry_rejects=deliveries.registry_rejects(data["registry_export"])).publish()
     return store["registry_rejects"].select("row_no", F.col("record_number").alias("record_id"), "reason")
 
 
@@ -93,10 +93,10 @@ def resolve_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.resolve_identities(data["registry_export"], data["patients"])
 
 
-def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_warehouse_constraints(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Write out the stored rows that break a key, required column or reference, and count them per rule."""
     data = Dataset(spark, data_dir)
-    store = data.new_store().replace(violations=violations(data)).publish()
+    store = data.new_store(keep_in).replace(violations=violations(data)).publish()
     return stored.constraint_summary(store["violations"], data)
 
 

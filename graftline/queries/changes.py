@@ -1,20 +1,26 @@
 """Single changes to the stored warehouse. Each is published as a new version of a working copy."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftline.audits.identities import resolve_identities
 from graftline.operators.merge import with_action
-from graftline.plans import donors, labs, maintenance, registry, sharing
+from graftline.plans import curation, donors, labs, maintenance, registry, sharing
+from graftline.plans.layout import laid_out
 from graftline.plans.publishing import publish_checked
 from graftline.queries.loads import LAB_COLUMNS
-from graftline.schema import conform
 from graftline.sources.dataset import Dataset
-from graftline.sources.scratch import materialize
+from graftline.sources.scratch import materialize, passing_copies
 from graftline.sources.store import Snapshot
 
 # Good for trying the export out and nothing else: whoever knows the secret can undo the de-identification.
 TRIAL_SECRET = "trial-run-only"
 
+_log = logging.getLogger(__name__)
+
 
 def upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the registry export's people into ``patients``, and list every patient with what happened to them."""
@@ -41,7 +47,7 @@ def append_transplants(spark: SparkSession, data_dir: str) -> DataFrame:
     before, rows = data.working_copy(), registry.typed_rows(data["registry_export"])
     merged = _with_exported_patients(before, rows)
     added = registry.new_transplants(rows, merged["patients"], merged["transplants"])
-    publish_checked(before, merged.append(transplants=conform(added, "transplants")))
+    publish_checked(before, merged.append(transplants=laid_out(added, "transplants")))
     return added
 
 
@@ -64,7 +70,7 @@ def link_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     charts = donors.parse_charts(data.spread("chart_texts"))
     linked = materialize(donors.link(data["transplants"], data["patients"], charts))
-    data.working_copy().replace(transplants=conform(linked, "transplants")).publish()
+    data.working_copy().replace(transplants=laid_out(linked, "transplants")).publish()
     return linked.select("transplant_id", "patient_id", "date_of_trans", "old_donor_id", "donor_id", "n_claims")
 
 
@@ -72,8 +78,9 @@ def merge_new_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append only those results of the lab extract that are not stored yet, and list them."""
     data = Dataset(spark, data_dir)
     before = data.working_copy()
-    after = publish_checked(before, labs.load(before, data.spread("lab_extract"), data.analytes, skip_stored=True))
-    return after.written_since(before, "labs").select(*LAB_COLUMNS)
+    with passing_copies(spark):
+        after = labs.load(before, data.spread("lab_extract"), data.analytes, skip_stored=True)
+    return publish_checked(before, after).written_since(before, "labs").select(*LAB_COLUMNS)
 
 
 def remove_repeated_labs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,24 +94,49 @@ def remove_repeated_transplants(spark: SparkSession, data_dir: str) -> DataFrame
     return cleaned.publish()["removed_transplants"]
 
 
+def merge_duplicate_patients(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
+    """Load the registry and labs, fold the recipients that are one person, and list each row removed or repointed."""
+    data = Dataset(spark, data_dir)
+    before = data.working_copy(keep_in)
+    with passing_copies(spark):
+        loaded = registry.load(before, registry.typed_rows(data["registry_export"]))
+        loaded = publish_checked(before, labs.load(loaded, data.spread("lab_extract"), data.analytes))
+        merged = curation.merge_patients(loaded, resolve_identities(data["registry_export"], data["patients"]))
+    return publish_checked(loaded, merged)["merged_rows"]
+
+
+def purge_expired_records(
+    spark: SparkSession, data_dir: str, retained_since: date = curation.RETAINED_SINCE
+) -> DataFrame:
+    """Remove long-dead recipients from all five tables without breaking a reference, and list the removed rows."""
+    before = Dataset(spark, data_dir).working_copy()
+    return publish_checked(before, curation.purge_expired(before, retained_since))["purged_rows"]
+
+
 def cluster_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite labs and transplants in order of patient and date, and summarise the rewritten tables per patient."""
     clustered = maintenance.cluster_by_patient(Dataset(spark, data_dir).working_copy())
     return maintenance.patient_extents(clustered.publish())
 
 
-def sample_warehouse(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+def sample_warehouse(
+    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0, keep_in: str = ""
+) -> DataFrame:
     """Write a warehouse that holds a share of the recipients with all that belongs to them, and list its rows."""
     data = Dataset(spark, data_dir)
-    sampled = data.new_store().replace(**sharing.sample(data, fraction, seed)).publish()
+    sampled = data.new_store(keep_in).replace(**sharing.sample(data, fraction, seed)).publish()
     return sharing.sample_contents(sampled, fraction, seed)
 
 
-def deidentify_warehouse(spark: SparkSession, data_dir: str, secret: str = TRIAL_SECRET) -> DataFrame:
+def deidentify_warehouse(
+    spark: SparkSession, data_dir: str, secret: str = TRIAL_SECRET, keep_in: str = ""
+) -> DataFrame:
     """Write demographics, transplants and labs under pseudonyms with shifted dates, and return the check list."""
+    if secret == TRIAL_SECRET:
+        _log.warning("The trial secret is public, so anyone can undo this export. Pass a secret of your own.")
     data = Dataset(spark, data_dir)
     people = sharing.disguises(data, secret)
-    data.new_store().replace(**sharing.deidentify(data, people)).publish()
+    data.new_store(keep_in).replace(**sharing.deidentify(data, people)).publish()
     return sharing.deidentification_check_list(data, people)
 
 

@@ -1,13 +1,19 @@
 """Loads from raw files. The archived deliveries are first restored to the files they came as."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from graftline.plans import donors, labs, registry, warehouse
+from graftline.audits.stored import date_counts
+from graftline.plans import donors, labs, registry, reports, warehouse
 from graftline.plans.deliveries import Delivery
 from graftline.sources.dataset import Dataset
 from graftline.sources.documents import read_pdf_folder
 from graftline.sources.scratch import scratch_folder
 from graftline.sources.site_files import read_site_files
+from graftline.sources.store import Snapshot
 
 ALL_SOURCES = ("registry_export", "lab_extract", "donor_charts")
 LAB_COLUMNS = ("lab_id", "patient_id", "timestamp_of_lab", "date_of_lab", "analyte", "analyte_value")
@@ -26,6 +32,31 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.stage_counts(warehouse.build(spark, sources.stages(), scratch_folder(spark)))
 
 
+def load_with_date_forms(
+    spark: SparkSession, data_dir: str, spellings: Sequence[str] = ("yyyy/M/d", "d.M.yyyy", "d/M/yyyy")
+) -> DataFrame:
+    """Build the warehouse from sources that write days in further ways, and count the rows of each stored date."""
+    return date_counts(_built(Dataset(spark, data_dir), date_spellings=spellings))
+
+
+def lookup_after_load(
+    spark: SparkSession,
+    data_dir: str,
+    patient_id: int = 1,
+    first_day: date = reports.LOOKUP_DAYS[0],
+    last_day: date = reports.LOOKUP_DAYS[1],
+    keep_in: str = "",
+) -> DataFrame:
+    """Build the warehouse, and fetch one patient's results and operations between two days from its files."""
+    return reports.patient_events(_built(Dataset(spark, data_dir), keep_in), patient_id, first_day, last_day)
+
+
+def compare_rebuilt_warehouse(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
+    """Build a warehouse beside the stored one, and show per person what a full refresh would keep, lose and gain."""
+    data = Dataset(spark, data_dir)
+    return warehouse.differences_by_person(data, _built(data, keep_in))
+
+
 def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the three sources to the stored warehouse, keeping its keys, and report what changed in each table."""
     data = Dataset(spark, data_dir)
@@ -58,18 +89,26 @@ def extract_chart_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pdf_folder(spark, restored_sources(Dataset(spark, data_dir), "donor_charts").donor_charts)
 
 
-def read_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_registry_files(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Stage the sites' registry files, each read by its own header, as one typed table."""
     data = Dataset(spark, data_dir)
     files = read_site_files(spark, f"{data.restore('registry_files')}/registry_files")
-    return registry.stage_site_files(data.new_store(), files).publish()["registry_staging"]
+    return registry.stage_site_files(data.new_store(keep_in), files).publish()["registry_staging"]
+
 
+def recipient_history(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
+    """Write every version of each recipient's demographics in the sites' files, with the period it was current in."""
+    data = Dataset(spark, data_dir)
+    files = read_site_files(spark, f"{data.restore('registry_files')}/registry_files")
+    history = registry.demographic_history(files.join(data["registry_files"].drop("csv_text"), "file_name"))
+    return data.new_store(keep_in).replace(recipient_history=history).publish()["recipient_history"]
 
-def load_lab_files(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def load_lab_files(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Load the sites' lab files, whose columns differ, into one table of clean results."""
     data = Dataset(spark, data_dir)
     files = read_site_files(spark, f"{data.restore('lab_files')}/lab_files")
-    return labs.stage_site_files(data.new_store(), files, data["patients"], data.analytes).publish()["site_labs"]
+    return labs.stage_site_files(data.new_store(keep_in), files, data["patients"], data.analytes).publish()["site_labs"]
 
 
 def latest_labs_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +126,8 @@ def unpivot_lab_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_donor_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One donor record per chart text."""
     return donors.distinct_charts(Dataset(spark, data_dir).spread("chart_texts"))
+
+
+def _built(data: Dataset, folder: str = "", date_spellings: Sequence[str] = ()) -> Snapshot:
+    sources = replace(restored_sources(data, *ALL_SOURCES), date_spellings=date_spellings)
+    return warehouse.build(data.spark, sources.stages(), folder or scratch_folder(data.spark))["donors"]

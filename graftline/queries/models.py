@@ -13,46 +13,48 @@ def fit_survival_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     return hazards.recipient_hazards(data["transplants"], data["recipient_demo"]).summary(spark)
 
 
-def predict_first_year_death(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_first_year_death(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Learn and save the first-year risk model, score every recipient with it, and record its test quality."""
     data = Dataset(spark, data_dir)
-    store = data.new_store()
+    store = data.new_store(keep_in)
     recipients = mortality.cohort(data["transplants"], data["recipient_demo"], data["donors"], data["labs"])
-    model_path = f"{store.folder}/first_year_model"
+    model_path = f"{store.folder}/first_year_model/{store.version + 1}"
     mortality.train(recipients, model_path)
     scored = mortality.score(recipients, model_path)
     log_quality("First-year risk", store.replace(quality=mortality.quality(scored)).publish()["quality"])
     return scored
 
 
-def forecast_next_creatinine(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_creatinine(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Predict each patient's last creatinine from their earlier results, and record the test error."""
     data = Dataset(spark, data_dir)
     forecasts = forecast.forecast_last_result(data["labs"])
-    store = data.new_store().replace(quality=forecast.quality(forecasts)).publish()
+    store = data.new_store(keep_in).replace(quality=forecast.quality(forecasts)).publish()
     log_quality("Creatinine forecast", store["quality"])
     return forecasts
 
 
-def impute_lab_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_lab_panel(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Estimate every day's follow-up panel, and write the panels with their gaps filled."""
     data = Dataset(spark, data_dir)
-    estimates = imputation.estimate_panels(data["labs"])
-    store = data.new_store().replace(completed_panels=imputation.completed_panels(estimates)).publish()
+    estimates = imputation.estimate_panels(data["labs"], analytes=data.analytes)
+    store = data.new_store(keep_in).replace(completed_panels=imputation.completed_panels(estimates)).publish()
     return store["completed_panels"].select(*estimates.columns)
 
 
-def cluster_lab_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_lab_profiles(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Group patients into four profiles by their latest panel, and write each profile's mean point and size."""
     data = Dataset(spark, data_dir)
     assigned = profiles.assign_profiles(data["labs"])
-    store = data.new_store().replace(lab_profiles=profiles.describe_profiles(assigned)).publish()
+    store = data.new_store(keep_in).replace(lab_profiles=profiles.describe_profiles(assigned)).publish()
     return profiles.with_distances(assigned, store["lab_profiles"])
 
 
-def match_comparable_recipients(spark: SparkSession, data_dir: str, caliper: float = matching.CALIPER) -> DataFrame:
+def match_comparable_recipients(
+    spark: SparkSession, data_dir: str, caliper: float = matching.CALIPER, keep_in: str = ""
+) -> DataFrame:
     """Pair living-donor recipients with similar deceased-donor recipients, and write how balanced the pairs are."""
     data = Dataset(spark, data_dir)
     scored = matching.propensities(data["transplants"], data["recipient_demo"], data["labs"])
-    store = data.new_store().replace(matched_pairs=matching.match(scored, caliper))
+    store = data.new_store(keep_in).replace(matched_pairs=matching.match(scored, caliper))
     return store.replace(covariate_balance=matching.balance(scored, store["matched_pairs"])).publish()["matched_pairs"]

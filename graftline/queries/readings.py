@@ -66,8 +66,10 @@ def rh_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blood_group_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recipients' stored blood types, as an ABO group without its sign."""
-    return _readings(Dataset(spark, data_dir)["recipient_demo"], F.col("bloodtype"), codes.abo_group)
+    """The recipients' stored blood types and Rh factors, as a ``blood_group`` and an ``rh`` sign."""
+    spellings = Dataset(spark, data_dir)["recipient_demo"].groupBy("bloodtype", "blood_rh")
+    group, rh = codes.split_blood_type(F.col("bloodtype"), F.col("blood_rh"))
+    return spellings.agg(group.alias("blood_group"), rh.alias("rh"), F.count("*").alias("n_cells"))
 
 
 def _readings(rows: DataFrame, text: Column, read: Callable[[Column], Column]) -> DataFrame:

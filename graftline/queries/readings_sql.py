@@ -24,4 +24,8 @@ CAUSE_OF_DEATH_READINGS = _readings(_FOUND, f"coalesce({sql.stripped('cause')},
 SOURCE_ID_READINGS = _readings("patients", "source_patient_id", sql.chart_id("text"))
 SEX_READINGS = _readings("recipient_demo", "sex", sql.sex("text"))
 RH_READINGS = _readings("recipient_demo", "blood_rh", sql.rh("text"))
-BLOOD_GROUP_READINGS = _readings("recipient_demo", "bloodtype", sql.blood_part("text", 1))
+BLOOD_GROUP_READINGS = f"""
+SELECT *, coalesce({sql.blood_part("bloodtype", 1)}, upper(nullif({sql.stripped("bloodtype")}, ''))) AS blood_group,
+       coalesce({sql.rh("blood_rh")}, {sql.blood_part("bloodtype", 2)}) AS rh
+FROM (SELECT bloodtype, blood_rh, count(*) AS n_cells FROM recipient_demo GROUP BY ALL)
+"""

@@ -99,8 +99,10 @@ def staged_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_donor_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged donors that would break the table's key if repeated charts were not set aside."""
-    return violations({"donors": staged_donors(spark, data_dir)}, [Rule(UNIQUE, "donors", "donor_id")]).drop("row")
+    """The charts whose donors would break the table's key if repeated charts were not set aside."""
+    charts = donors.distinct_charts(Dataset(spark, data_dir).spread("chart_texts")).select("donor_id", "source_file")
+    found = violations({"donors": charts}, [Rule(UNIQUE, "donors", "donor_id")])
+    return found.select(F.from_json("row", charts.schema).alias("chart")).select("chart.*")
 
 
 def undated_transplants(spark: SparkSession, data_dir: str) -> DataFrame:

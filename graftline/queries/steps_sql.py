@@ -72,9 +72,7 @@ FROM charts
 
 REPEATED_DONOR_KEYS = f"""
 WITH {CHARTS}
-SELECT 'unique' AS kind, 'donors' AS table_name, 'donor_id' AS column_name,
-       donor_id::VARCHAR AS value, donor_id AS row_id
-FROM charts QUALIFY count(donor_id) OVER (PARTITION BY donor_id) > 1
+SELECT donor_id, source_file FROM charts QUALIFY count(donor_id) OVER (PARTITION BY donor_id) > 1
 """
 
 UNDATED_TRANSPLANTS = f"""

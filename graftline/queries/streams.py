@@ -5,10 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftline.operators.frames import concurrently
 from graftline.sources.dataset import Dataset
+from graftline.sources.folders import write_folder
 from graftline.sources.scratch import scratch_folder
-from graftline.streaming import donors, labs, monitoring, registry
-from graftline.streaming.feeds import by_arrival, replay
+from graftline.streaming import donors, labs, monitoring, receipts, registry
+from graftline.streaming.feeds import by_arrival, delivery_number, replay
+from graftline.streaming.landing import Landing
 
 
 def stream_load_labs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +63,22 @@ def stream_donor_links(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(donors.link_as_they_arrive, patients=data["patients"])
     archives = [by_arrival(data["chart_texts"]), (data["transplants"], F.col("transplant_id"))]
     return donors.LINKS.read(replay(job, archives, scratch_folder(spark)))
+
+
+def stream_file_receipts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Give every registry and lab file that lands in a watched folder a receipt that accounts for its records."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark)
+    kinds = ("registry_files", "lab_files")
+    landings = {kind: Landing(spark, f"{folder}/{kind}", f"{folder}/inbox/{kind}") for kind in kinds}
+    numbers = {kind: delivery_number(*by_arrival(data[kind]), deliveries) for kind in kinds}
+    job = receipts.issue_receipts(data.analytes, **{kind: landing.files() for kind, landing in landings.items()})
+
+    def deliver(number: int, kind: str) -> None:
+        files = data[kind].where(numbers[kind] == number).select("file_name", F.col("csv_text").alias("content"))
+        write_folder(files, landings[kind].folder, may_exist=True)
+        landings[kind].take_in()
+
+    for number in range(deliveries):
+        concurrently(spark, partial(deliver, number), kinds)
+        store = job.catch_up(f"{folder}/store")
+    return store[receipts.RECEIPTS.name]

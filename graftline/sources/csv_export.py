@@ -1,143 +1,169 @@
 """Headed CSV exports: one file, or a folder of parts that share a header. Every cell is read as text.
 
-Cells may hold line breaks, and Spark's CSV reader gives each such file to one task. That suits parts of ordinary
-size. A larger file is read line by line on all executors, and the few records that span lines are put together again.
+Files of any size are read line by line on all executors, in one scan. A task cannot know whether its split starts
+within a quoted cell, so it numbers the records for both cases. One summary row per split then settles which holds,
+and only the lines of records that span several are shuffled, to be put together again.
 """
 
-import csv
 import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from graftline.errors import LayoutError
-from graftline.functions.csv_text import is_regular, split_cells
+from graftline.functions.csv_text import ends_in_quotes, spans_lines_tidily, split_cells
 from graftline.operators.frames import local_table, select_once
-from graftline.operators.numbering import number_rows
 from graftline.sources.filesystem import Folder
 from graftline.sources.scratch import materialize
 
 # Quotes inside a quoted cell are doubled, and white space belongs to the cell.
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# The largest file that one task reads on its own.
-MAX_PART_BYTES = 128 * 2**20
-
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Parsing more rows than this in one task takes longer than dealing them out to idle cores.
-_ROWS_WORTH_SPREADING = 20_000
-# A longer stretch between two quotes is no record, and must not be gathered in one task.
-_MAX_RECORD_LINES = 1_000_000
-_IRREGULAR = "_irregular_record"
-_IS_HEADER = "_is_header"
+_ROWS_WORTH_SPREADING = 10_000
+
+# A split starts outside or inside quotes. For each case a line has the number of records begun in the split so far,
+# and whether it starts and ends within quotes.
+_CASES = ("outside", "inside")
+_FACTS = {"begun": "BIGINT", "continues": "BOOLEAN", "is_open": "BOOLEAN"}
+_LINES = "file STRING, start BIGINT, tick BIGINT, line BINARY, " + ", ".join(
+    f"{fact}_{case} {kind}" for case in _CASES for fact, kind in _FACTS.items()
+)
+_SPLITS = "file STRING, start BIGINT, is_inside BOOLEAN, in_file BIGINT, in_earlier_files BIGINT"
 
 
-def read_export(spark: SparkSession, path: str, max_part_bytes: int = MAX_PART_BYTES) -> DataFrame:
-    """The cells of an export and a ``row_no`` that rises with each record's place. Parts follow each other by name.
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of an export and ``row_no``, which counts its records from 1. Parts follow each other by name.
 
     The loads need that order: it decides which of two rows wins and which id a row gets. A short record is padded
-    with nulls. A record with more cells than the header, or a part with another header, stops the job, since its
-    cells would land in the wrong columns. So does a stray quote in a file above ``max_part_bytes``.
+    with nulls. A quote that is never closed, a part with another header, or a record with more cells than the header
+    stops the job, since cells would land in the wrong rows or columns.
     """
-    source = Folder(spark, path)
-    if not source.exists():
+    if not Folder(spark, path).exists():
         raise FileNotFoundError(f"There is no export at {path}")
-    size, headings = source.size(), _read_headings(spark, path)
-    if size.n_bytes > max_part_bytes and _has_file_above(spark, path, max_part_bytes):
-        return _read_by_lines(spark, path, headings)
-    schema = StructType([StructField(name, StringType()) for name in (*_column_names(headings), _IRREGULAR)])
-    # Without enforceSchema, Spark compares each part's header with the column names.
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, enforceSchema=size.n_files == 1)
-    records = reader.csv(path, columnNameOfCorruptRecord=_IRREGULAR)
-    fitting = records.where(_fits(split_cells(F.col(_IRREGULAR)), headings, path))
-    return _in_file_order(fitting.drop(_IRREGULAR)).drop(_IS_HEADER)
+    lines = materialize(_scan(spark, path).mapInArrow(_follow_quotes, _LINES))
+    splits, n_records, spans_lines = _settle(lines)
+    placed = lines.join(F.broadcast(local_table(spark, splits, _SPLITS)), ["file", "start"])
+    placed = placed.withColumns({fact: F.expr(f"if(is_inside, {fact}_inside, {fact}_outside)") for fact in _FACTS})
+    in_file = F.col("in_file") + F.col("begun") - 1
+    placed = placed.withColumn("row_no", F.col("in_earlier_files") + in_file)
+    # The first condition lets Parquet skip all but the start of each split.
+    header_lines = placed.where("begun_outside <= 1 OR begun_inside <= 1").where(in_file == 0)
+    headings = _headings(_records(header_lines, spans_lines, path), path)
+
+    records, cores = _records(placed.where(in_file > 0), spans_lines, path), spark.sparkContext.defaultParallelism
+    if len(splits) < cores and n_records > _ROWS_WORTH_SPREADING * len(splits):
+        records = records.repartition(cores, "row_no")
+    split = select_once(records, "row_no", cells=split_cells(F.col("record")))
+    fits = _require(F.size("cells") <= len(headings), f"A record has more cells than the header in {path}")
+    named = (F.nullif(F.get("cells", place), F.lit("")).alias(name) for place, name in enumerate(headings))
+    return split.where(fits).select(*named, "row_no")
 
 
 def write_export(records: DataFrame, path: str, records_per_part: int = 100_000) -> None:
     """Write records as a new folder of CSV parts, in the order of their ``row_no``, which is not written."""
     ordered = records.repartitionByRange("row_no").sortWithinPartitions("row_no").drop("row_no")
-    ordered.write.options(**DIALECT, quoteAll=True, maxRecordsPerFile=records_per_part).csv(path)
-
-
-def _read_headings(spark: SparkSession, path: str) -> list[str]:
-    first_lines = spark.read.text(path).where("value <> ''").take(1)
-    if not first_lines:
-        raise LayoutError(f"The export at {path} is empty")
-    return next(csv.reader(first_lines[0]))
+    ordered.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=records_per_part).csv(path)
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, and whether it ends within quotes if it starts outside them and if it starts inside."""
+    line = F.col("value")
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("tick"),
+        line.cast("binary").alias("line"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        line.isin("", "\r").alias("is_blank"),
+        ends_in_quotes(line).alias("opens"),
+        (~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
+    )
 
 
-def _column_names(headings: list[str]) -> list[str]:
+def _follow_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry both cases down each split's lines. A window could too, but would shuffle them all first."""
+    carried = {}
+    for batch in batches:
+        splits = batch["split"].to_numpy()
+        edges = [0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(batch)]
+        for start, end in zip(edges, edges[1:]):
+            lines = batch[start:end]
+            is_blank, opens, stays_open = (np.asarray(lines[name]) for name in ("is_blank", "opens", "stays_open"))
+            # A line keeps the state, flips it, or sets it whatever it was.
+            flipped = np.append(False, np.logical_xor.accumulate(opens & ~stays_open))
+            last_set = np.maximum.accumulate(np.append(True, opens == stays_open) * np.arange(len(flipped)))
+            lines = lines.select(["file", "start", "tick", "line"])
+            for case in _CASES:
+                was_open, begun = carried.get((splits[start], case), (case == "inside", 0))
+                is_open = np.append(was_open, opens)[last_set] ^ flipped[last_set] ^ flipped
+                begun = begun + np.cumsum(~is_open[:-1] & ~is_blank)
+                carried[splits[start], case] = is_open[-1], begun[-1]
+                for fact, values in zip(_FACTS, (begun, is_open[:-1], is_open[1:])):
+                    lines = lines.append_column(f"{fact}_{case}", pa.array(values))
+            yield lines
+
+
+def _settle(lines: DataFrame) -> tuple[list[tuple], int, bool]:
+    """The rows of ``_SPLITS``, the number of records, and whether any spans lines.
+
+    What is collected and broadcast is no more than the splits that Spark plans anyway.
+    """
+    outcomes = (
+        F.struct(F.max(f"begun_{case}"), F.max_by(f"is_open_{case}", "tick"), F.max(f"is_open_{case}")).alias(case)
+        for case in _CASES
+    )
+    summaries = lines.groupBy("file", "start").agg(*outcomes).collect()
+    summaries.sort(key=lambda summary: (_name_order(summary.file), summary.start))
+    splits, n_records, spans_lines = [], 0, False
+    for file, own in groupby(summaries, lambda summary: summary.file):
+        is_inside, in_file = False, 0
+        for summary in own:
+            splits.append((file, summary.start, is_inside, in_file, n_records))
+            begun, is_inside, was_open = summary[_CASES[is_inside]]
+            in_file, spans_lines = in_file + begun, spans_lines or was_open
+        if is_inside:
+            raise LayoutError(f"A quote in record {in_file - 1} of {file} is never closed")
+        n_records += max(in_file - 1, 0)
+    return splits, n_records, spans_lines
+
+
+def _records(lines: DataFrame, spans_lines: bool, path: str) -> DataFrame:
+    """The ``record`` texts of lines whose split is settled, with their ``row_no``."""
+    line, is_part = F.col("line").cast("string"), F.col("continues") | F.col("is_open")
+    single = lines.where(~is_part & ~line.isin("", "\r")).select("row_no", _without_return(line))
+    if not spans_lines:
+        return single
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "tick", line.alias("line"))))["line"], "\n")
+    mended = lines.where(is_part).groupBy("file", "row_no").agg(_without_return(joined)).drop("file")
+    is_tidy = _require(spans_lines_tidily(F.col("record")), f"A quote in {path} is never closed")
+    return single.unionByName(mended.where(is_tidy))
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record")
+
+
+def _headings(headers: DataFrame, path: str) -> list[str]:
     """Of a repeated heading the first counts. The others, and blank ones, get a name that no load looks for."""
+    different = headers.select(split_cells(F.col("record"))).distinct().take(2)
+    if len(different) != 1:
+        raise LayoutError(f"A part of {path} has another header" if different else f"The export at {path} is empty")
+    ((headings,),) = different
     return [
         f"_unnamed_{place}" if heading in ("", "row_no", *headings[:place]) else heading
         for place, heading in enumerate(headings)
     ]
 
 
-def _has_file_above(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    return not spark.read.load(path, "binaryFile").where(F.col("length") > n_bytes).isEmpty()
-
-
-def _read_by_lines(spark: SparkSession, path: str, headings: list[str]) -> DataFrame:
-    """``row_no`` counts lines here, so it has a gap after an empty line or a record that spans several."""
-    value, stray_quote = F.col("value"), f"A quote in {path} neither encloses a cell nor is doubled"
-    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    is_header = _require(split_cells(record) == F.lit(headings), f"A part of {path} has another header")
-    lines = _in_file_order(spark.read.text(path, lineSep="\n"), header_rows=1)
-    body = lines.where(F.when(F.col(_IS_HEADER), ~is_header).otherwise(True)).drop(_IS_HEADER)
-
-    records = _join_broken_records(body, stray_quote).where(record != "")
-    split = select_once(records, "row_no", cells=F.when(_require(is_regular(record), stray_quote), split_cells(record)))
-    names = _column_names(headings)
-    named = (F.nullif(F.get("cells", place), F.lit("")).alias(name) for place, name in enumerate(names))
-    return materialize(split.where(_fits(F.col("cells"), headings, path)).select(*named, "row_no"))
-
-
-def _join_broken_records(lines: DataFrame, complaint: str) -> DataFrame:
-    """Lines with an odd number of quotes alternately begin and end a record; each such stretch becomes one row."""
-    odd = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select("row_no")
-    stretches = number_rows(odd, ["row_no"], "turn").groupBy(F.ceil(F.col("turn") / 2).alias("stretch"))
-    first, last = F.min("row_no"), F.max("row_no")
-    members = F.when(_require(last - first < _MAX_RECORD_LINES, complaint), F.sequence(first, last))
-    # Once these line numbers are stored Spark knows their size, and need not shuffle the export if they are few.
-    broken = materialize(stretches.agg(members.alias("lines")).select("stretch", F.explode("lines").alias("row_no")))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "value")))["value"], "\n")
-    mended = lines.join(broken, "row_no").groupBy("stretch").agg(text.alias("value"), first.alias("row_no"))
-    return lines.join(broken, "row_no", "left_anti").unionByName(mended.drop("stretch"))
-
-
-def _fits(cells: Column, headings: list[str], path: str) -> Column:
-    return _require(F.size(cells) <= len(headings), f"A record has more cells than the header in {path}")
-
-
 def _require(condition: Column, complaint: str) -> Column:
     """True, unless the condition is false, which stops the job."""
     return F.when(~condition, F.raise_error(complaint)).otherwise(True)
 
 
-def _in_file_order(scanned: DataFrame, header_rows: int = 0) -> DataFrame:
-    """Number the rows of a file scan from 1 in ``row_no``. Each file's ``header_rows`` are marked and not counted.
-
-    Ticks are consecutive within a file split, so one offset per split turns them into one count without a shuffle.
-    The offsets that are collected and broadcast are no more numerous than the splits that Spark plans anyway.
-    """
-    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
-    placed = materialize(scanned.withColumns({**split, "_tick": F.monotonically_increasing_id()}))
-    sizes = placed.groupBy(*split).agg(F.min("_tick"), F.count("*")).collect()
-    starts, row_no = [], 1
-    for file, start, first_tick, size in sorted(sizes, key=lambda row: (_name_order(row[0]), row[1])):
-        row_no -= header_rows if start == 0 else 0
-        starts.append((file, start, first_tick, row_no))
-        row_no += size
-    offsets = local_table(placed.sparkSession, starts, "_file STRING, _start BIGINT, _first BIGINT, _offset BIGINT")
-    index = F.col("_tick") - F.col("_first")
-    numbered = placed.join(F.broadcast(offsets), list(split)).withColumns(
-        {"row_no": F.col("_offset") + index, _IS_HEADER: (F.col("_start") == 0) & (index < header_rows)}
-    )
-    numbered, cores = numbered.drop("_tick", *offsets.columns), placed.sparkSession.sparkContext.defaultParallelism
-    is_crowded = len(sizes) < cores and row_no > _ROWS_WORTH_SPREADING * max(len(sizes), 1)
-    return numbered.repartition(cores, "row_no") if is_crowded else numbered
-
-
 def _name_order(path: str) -> tuple:
     """Sorts paths with their numbers by value, so that part 10 follows part 9."""
     pieces = re.split(r"([0-9]+)", path)

@@ -48,7 +48,7 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 class Dataset:
-    """Read-only access to such a folder's tables by name. Whatever a job writes goes to scratch space."""
+    """Read-only access to such a folder's tables by name. Jobs never write to it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -75,9 +75,9 @@ class Dataset:
         has_map = Folder(self.spark, self.folder).has("analyte_map.parquet")
         return analytes.from_map(self["analyte_map"]) if has_map else analytes.ANALYTES
 
-    def new_store(self) -> Snapshot:
-        """An empty store for a job's output."""
-        return Snapshot(self.spark, scratch_folder(self.spark))
+    def new_store(self, folder: str = "") -> Snapshot:
+        """The store for a job's output: the one in ``folder``, which lasts, or else an empty one in scratch space."""
+        return open_store(self.spark, folder) if folder else Snapshot(self.spark, scratch_folder(self.spark))
 
     def working_copy(self, folder: str | None = None) -> Snapshot:
         """The stored tables as a new warehouse that loads can add to, by default in scratch space. No row is copied."""

@@ -1,60 +1,79 @@
-"""Folders of small files, such as charts and site deliveries, as rows of ``file_name`` and ``content``."""
+"""Folders of small files, such as charts and site deliveries, as rows of ``file_name`` and ``content``.
 
+Spark's file source passes over empty files and names that start with ``_`` or ``.`` without a word, fails on a colon,
+and holds the whole listing in the application's main process. A load must account for every file it was given, so
+here one task streams the names into a shuffle, and all executors fetch the files.
+"""
+
+import os
 import posixpath
-import re
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from graftline.sources.filesystem import Folder
 
 FILE_SCHEMA = "file_name STRING, content BINARY"
 
-# Spark reckons every file as 4 MB or more, so it would start a task for every 32 charts.
-_FILES_PER_TASK, _BYTES_PER_TASK = 2000, 64 * 2**20
-_AWKWARD_NAME = r"(^|/)[_.]|:|[^ -~]|\._COPYING_"
+_FILES_PER_BATCH, _BYTES_PER_BATCH = 2000, 2**23
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
 def read_folder(spark: SparkSession, folder: str, suffix: str = "", recursive: bool = False) -> DataFrame:
-    """Every file whose name ends in ``suffix``, in any case. ``file_name`` is its path within the folder.
+    """Every file whose name ends in ``suffix``, in any case. ``file_name`` is its path within the folder."""
+    return fetch_files(list_folder(spark, folder, suffix, recursive).select("file_name"), folder)
 
-    Spark's file source passes over empty files and names that start with ``_`` or ``.`` without a word, fails on a
-    colon, and loses accented names in an ASCII locale. A load must account for every file it was given, so those are
-    listed and fetched separately.
-    """
+
+def list_folder(spark: SparkSession, folder: str, suffix: str = "", recursive: bool = False) -> DataFrame:
+    """The ``file_name`` and ``modified_at`` of the files that :func:`read_folder` reads."""
     source = Folder(spark, folder)
     if not source.exists():
         raise FileNotFoundError(f"There is no folder at {folder}")
     root = str(source)
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
-    files = spark.read.load(root, "binaryFile", pathGlobFilter=f"*{any_case}", recursiveFileLookup=True)
-    n_files, n_bytes = source.size()
-    n_tasks = max(n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    # Conditions on the metadata are applied to the listing, so the other files are never opened.
-    name = F.substr(unescaped(F.col("_metadata.file_path")), F.lit(len(root) + 2))
-    files = files.where(~name.rlike(_AWKWARD_NAME if recursive else f"/|{_AWKWARD_NAME}"))
-    regular = files.select(name.alias("file_name"), "content").coalesce(n_tasks)
-    return regular.unionByName(_passed_over(spark, root, suffix, recursive))
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for file in _walk(*arrow_path(root), recursive) if file[0].lower().endswith(suffix.lower()))
+        while some := list(islice(files, _FILES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), ["file_name", "nanos"])
+
+    names = spark.range(0, 1, numPartitions=1).mapInArrow(list_names, "file_name STRING, nanos BIGINT")
+    return names.select("file_name", F.expr("timestamp_micros(nanos DIV 1000)").alias("modified_at"))
 
 
-def unescaped(path: Column) -> Column:
-    """A path or name from ``_metadata``, where it is escaped as in a URI and a plus sign is not a space."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def fetch_files(names: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each ``file_name`` in a folder."""
+    root, cores = str(Folder(names.sparkSession, folder)), names.sparkSession.sparkContext.defaultParallelism
 
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = arrow_path(root)
+        for batch in batches:
+            contents, held = [], 0
+            for done, name in enumerate(batch["file_name"].to_pylist(), 1):
+                with system.open_input_file(f"{base}/{name}") as stream:
+                    contents.append(stream.read())
+                held += len(contents[-1])
+                if held >= _BYTES_PER_BATCH or done == len(batch):
+                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents))
+                    contents, held = [], 0
 
-def write_folder(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to its ``file_name`` in a new folder, from the executors.
+    schema = StructType([*names.schema]).add("content", BinaryType())
+    return names.repartition(cores, F.xxhash64("file_name")).mapInArrow(fetch, schema)
+
+
+def write_folder(files: DataFrame, folder: str, may_exist: bool = False) -> None:
+    """Write each row's ``content`` to its ``file_name`` in a folder, by default a new one, from the executors.
 
     A task that runs again writes the same bytes to the same names.
     """
     target = Folder(files.sparkSession, folder)
-    if target.exists():
+    if target.exists() and not may_exist:
         raise FileExistsError(folder)
     target.create()
     root = str(target)
@@ -76,28 +95,26 @@ def write_folder(files: DataFrame, folder: str) -> None:
     files.select("file_name", F.col("content").cast("binary")).mapInArrow(write, "n_files BIGINT").collect()
 
 
-def _passed_over(spark: SparkSession, root: str, suffix: str, recursive: bool) -> DataFrame:
-    """The empty and the awkwardly named files. One task lists their names, which are then dealt out to be read."""
-
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = arrow_path(root)
-        for entry in system.get_file_info(pa.fs.FileSelector(base, recursive=recursive)):
-            name = entry.path[len(base) + 1 :]
-            is_wanted = entry.is_file and name.lower().endswith(suffix.lower())
-            if is_wanted and (entry.size == 0 or re.search(_AWKWARD_NAME, name)):
-                yield pa.record_batch({"file_name": [name]})
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = arrow_path(root)
-        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-            with system.open_input_file(f"{base}/{name}") as stream:
-                yield pa.record_batch({"file_name": [name], "content": [stream.read()]})
-
-    names = spark.range(0, 1, numPartitions=1).mapInArrow(list_names, "file_name STRING")
-    return names.repartition("file_name").mapInArrow(fetch, FILE_SCHEMA)
-
-
 def arrow_path(qualified: str) -> tuple[pa.fs.FileSystem, str]:
     """A path with its scheme as Arrow's file system and the path within it, for use in a task."""
     scheme, rest = qualified.split(":", 1)
     return pa.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def _walk(system: pa.fs.FileSystem, path: str, recursive: bool) -> Iterator[tuple[str, int]]:
+    """The name and the time of change, in nanoseconds, of each file in a folder."""
+    for name, is_folder, changed in _entries(system, path):
+        if not is_folder:
+            yield name, changed
+        elif recursive:
+            yield from ((f"{name}/{below}", changed) for below, changed in _walk(system, f"{path}/{name}", True))
+
+
+def _entries(system: pa.fs.FileSystem, path: str) -> Iterator[tuple[str, bool, int]]:
+    # Arrow lists a folder all at once, so the operating system is asked wherever it can answer.
+    if isinstance(system, pa.fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from ((entry.name, entry.is_dir(), entry.stat().st_mtime_ns) for entry in entries)
+    else:
+        listing = system.get_file_info(pa.fs.FileSelector(path))
+        yield from ((entry.base_name, not entry.is_file, entry.mtime_ns) for entry in listing)

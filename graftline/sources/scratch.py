@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from graftline.sources.filesystem import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar["Workspace | None"] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a session on a single machine may do without one."""
@@ -36,9 +39,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
     Unlike a cache this cuts the lineage and survives lost executors; as Parquet it also gives later steps column
-    pruning and true sizes to choose their joins by.
+    pruning and true sizes to choose their joins by. The copy lasts until the enclosing :func:`passing_copies` block
+    ends, or else as long as the application.
     """
-    return _round_trip(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+    return (_scope.get() or Workspace(rows.sparkSession)).materialize(rows)
+
+
+@contextmanager
+def passing_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove all that :func:`materialize` stores within the block, whose results must be written by its end."""
+    with Workspace(spark) as workspace:
+        outer = _scope.set(workspace)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 class Workspace:
@@ -61,7 +76,9 @@ class Workspace:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`. The copy is read by the workspace's session."""
-        return _round_trip(self._spark, rows, self.folder())
+        path = f"{self.folder()}/rows"
+        write_parquet(rows, path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def release(self, keep_last: int = 0) -> None:
         """Remove all but the newest few tables, as a loop does once it has written the next one."""
@@ -77,18 +94,10 @@ def release_shuffles(spark: SparkSession) -> None:
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize` for long-running jobs: the copy is read by ``spark`` and removed after the block."""
-    folder = new_scratch(spark)
-    try:
-        yield _round_trip(spark, rows, str(folder))
-    finally:
-        folder.remove()
+    with Workspace(spark) as workspace:
+        yield workspace.materialize(rows)
 
 
 def write_parquet(rows: DataFrame, path: str, **options: str) -> None:
     """Write a new Parquet folder whose readers know by other means that it is complete."""
     rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-
-
-def _round_trip(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    write_parquet(rows, f"{folder}/rows", compression="zstd")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,10 +7,12 @@ wanted columns are computed from it once, and they travel with the file's record
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftline.functions.csv_text import split_cells, split_records
+from graftline.functions.csv_text import ends_in_quotes, split_cells, split_records
 from graftline.operators.frames import select_once
 from graftline.sources.folders import read_folder
 
+EMPTY_FILE, UNCLOSED_QUOTE, OVERLONG_RECORD = "empty_file", "unclosed_quote", "overlong_record"
+
 
 def read_site_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``csv_text`` of every file in or below a folder."""
@@ -19,11 +21,20 @@ def read_site_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by ``header``, the headings as written, and ``records``, the text of the other records."""
-    others = [name for name in files.columns if name != "csv_text"]
-    split = select_once(files, *others, lines=split_records(F.col("csv_text")))
+    """Replace ``csv_text`` by ``header``, the headings as written, and ``records``, the text of the other records.
+
+    ``damage`` says why a file cannot be used whatever its header. It includes the ``error`` of a decoder, if given.
+    """
+    others = [name for name in files.columns if name not in ("csv_text", "error")]
+    unreadable = F.concat_ws(": ", F.lit("unreadable_file"), *{"error"} & set(files.columns))
+    split = select_once(files, *others, unreadable=unreadable, lines=split_records(F.col("csv_text")))
+    damage = (
+        F.when(F.col("lines").isNull(), F.col("unreadable"))
+        .when(F.size("lines") == 0, EMPTY_FILE)
+        .when(ends_in_quotes(F.try_element_at("lines", F.lit(-1))), UNCLOSED_QUOTE)
+    )
     header = F.coalesce(split_cells(F.get("lines", 0)), F.array())
-    return select_once(split, *others, header=header, records=F.slice("lines", 2, F.size("lines")))
+    return select_once(split, *others, header=header, records=F.slice("lines", 2, F.size("lines")), damage=damage)
 
 
 def explode_records(files: DataFrame, problem: Column, **layout: Column) -> DataFrame:
@@ -33,16 +44,15 @@ def explode_records(files: DataFrame, problem: Column, **layout: Column) -> Data
     file. ``reason`` is null on usable records. A record with more cells than headings has one, and a rejected file
     is a single row with a reason and no record.
     """
-    others = [name for name in files.columns if name not in ("header", "records")]
-    width = F.size("header")
-    problem = F.when(F.col("records").isNull(), "unreadable_file").when(width == 0, "empty_file").otherwise(problem)
+    others = [name for name in files.columns if name not in ("header", "records", "damage")]
+    width, problem = F.size("header"), F.coalesce("damage", problem)
     judged = select_once(files, *others, "records", width=width, problem=problem, **layout)
     carried = [*others, *layout, "width", "problem"]
     accepted = F.when(F.col("problem").isNull(), F.col("records"))
     records = judged.select(*carried, F.posexplode_outer(accepted).alias("index", "record"))
     records = records.where(F.col("problem").isNotNull() | F.col("record").isNotNull())
     split = select_once(records, "*", cells=split_cells(F.col("record")))
-    reason = F.coalesce("problem", F.when(F.size("cells") > F.col("width"), "overlong_record"))
+    reason = F.coalesce("problem", F.when(F.size("cells") > F.col("width"), OVERLONG_RECORD))
     record_no = (F.col("index") + 1).cast("long")
     return split.select(*others, *layout, record_no.alias("record_no"), "record", "cells", reason.alias("reason"))
 

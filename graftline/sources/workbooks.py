@@ -11,6 +11,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftline.sources.folders import read_folder
 
@@ -18,7 +19,7 @@ from graftline.sources.folders import read_folder
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 _EPOCH, _EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
-_SHEET_SCHEMA = pa.schema({"file_name": pa.string(), "csv_text": pa.string()})
+_SHEET_SCHEMA = pa.schema({"file_name": pa.string(), "csv_text": pa.string(), "error": pa.string()})
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,19 +31,20 @@ def sheets_as_files(workbooks: DataFrame) -> DataFrame:
     """One row per sheet, with ``file_name`` as ``<workbook>#<sheet>`` and its cells as ``csv_text``.
 
     Date cells become ISO text, and formulas their last computed value. A damaged workbook gives one row with a null
-    text, which the loads quarantine.
+    text and its ``error``, which the loads quarantine.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 try:
-                    texts = {f"{name}#{sheet}": text for sheet, text in _Workbook(content.as_py()).sheets()}
-                except Exception:
-                    texts = {name: None}
-                yield pa.record_batch([list(texts), list(texts.values())], schema=_SHEET_SCHEMA)
+                    sheets = _Workbook(content.as_py()).sheets()
+                    rows = [{"file_name": f"{name}#{sheet}", "csv_text": text} for sheet, text in sheets]
+                except Exception as error:
+                    rows = [{"file_name": name, "error": f"{type(error).__name__}: {error}"}]
+                yield pa.RecordBatch.from_pylist(rows, _SHEET_SCHEMA)
 
-    return workbooks.select("file_name", "content").mapInArrow(convert, "file_name STRING, csv_text STRING")
+    return workbooks.select("file_name", "content").mapInArrow(convert, from_arrow_schema(_SHEET_SCHEMA))
 
 
 class _Workbook:

@@ -1,15 +1,13 @@
-"""Streams to run the jobs on: folders in which deliveries land, and replays of archived ones."""
+"""Streams of Parquet files, and replays of archived deliveries through them."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from graftline.functions.dates import epoch_seconds
-from graftline.schema import STRING, columns
-from graftline.sources.csv_export import DIALECT
 from graftline.sources.filesystem import Folder
-from graftline.sources.folders import unescaped
 from graftline.sources.scratch import new_scratch
 from graftline.sources.store import Snapshot
 from graftline.streaming.runner import StreamJob
@@ -20,22 +18,11 @@ MAX_BATCH_BYTES = 256 * 2**30
 _DELIVERY = "delivery"
 
 
-def csv_feed(spark: SparkSession, folder: str, headings: Sequence[str] | None = None) -> DataFrame:
-    """The text cells of CSV files that land in a folder, with their ``received_at``.
-
-    All files must have the same ``headings``: by default, those of a file that is there already.
-    """
-    headings = headings or spark.read.options(**DIALECT, multiLine=True).csv(folder).columns
-    reader = spark.readStream.schema(columns(**dict.fromkeys(headings, STRING)))
-    reader = reader.options(**DIALECT, multiLine=True, enforceSchema=False, maxBytesPerTrigger=MAX_BATCH_BYTES)
-    return reader.csv(folder).withColumn("received_at", _arrival())
-
-
-def site_file_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``received_at`` and ``csv_text`` of each file that lands in a folder."""
-    files = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder, wholetext=True)
-    name = unescaped(F.col("_metadata.file_name"))
-    return files.select(name.alias("file_name"), _arrival().alias("received_at"), F.col("value").alias("csv_text"))
+def parquet_feed(spark: SparkSession, schema: StructType | str, folder: str) -> DataFrame:
+    """The stream of the Parquet files that appear in or below a folder."""
+    Folder(spark, folder).create()
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, recursiveFileLookup=True).parquet(folder)
 
 
 def by_arrival(archive: DataFrame) -> tuple[DataFrame, Column]:
@@ -54,9 +41,9 @@ def replay(
     scratch = new_scratch(archives[0][0].sparkSession)
     feeds = []
     for index, (rows, order) in enumerate(archives):
-        numbered = rows.withColumn(_DELIVERY, _delivery_number(rows, order, deliveries))
+        numbered = rows.withColumn(_DELIVERY, delivery_number(rows, order, deliveries))
         numbered.write.partitionBy(_DELIVERY).parquet(f"{scratch}/waiting/{index}")
-        feeds.append(_parquet_feed(rows, f"{scratch}/landed/{index}"))
+        feeds.append(parquet_feed(rows.sparkSession, rows.schema, f"{scratch}/landed/{index}"))
     job = make_job(*feeds)
     for number in range(deliveries):
         for index, (rows, _) in enumerate(archives):
@@ -66,20 +53,12 @@ def replay(
             else:
                 rows.limit(0).write.parquet(f"{scratch}/{landed}")
         store = job.catch_up(folder)
+    scratch.remove()
     return store
 
 
-def _delivery_number(rows: DataFrame, order: Column, count: int) -> Column:
+def delivery_number(rows: DataFrame, order: Column, count: int) -> Column:
+    """Which of ``count`` deliveries of similar size a row belongs to, by a numeric order."""
     fractions = [number / count for number in range(1, count)]
     limits = rows.select(order.alias("order")).approxQuantile("order", fractions, 0.01)
     return F.coalesce(sum(((order > limit).cast("int") for limit in limits), F.lit(0)), F.lit(0))
-
-
-def _parquet_feed(like: DataFrame, folder: str) -> DataFrame:
-    Folder(like.sparkSession, folder).create()
-    reader = like.sparkSession.readStream.schema(like.schema)
-    return reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, recursiveFileLookup=True).parquet(folder)
-
-
-def _arrival() -> Column:
-    return F.col("_metadata.file_modification_time").cast("timestamp_ntz")

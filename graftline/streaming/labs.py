@@ -70,12 +70,19 @@ def keep_latest(
 def count_daily_volume(extract: DataFrame, analytes: Sequence[Analyte] = ANALYTES, late_hours: int = 48) -> StreamJob:
     """Keep ``DAILY_VOLUME`` current: results per day and analyte, and how many came late or are dated ahead."""
     is_late = F.col("received_at") > F.col("timestamp_of_lab") + F.make_dt_interval(hours=F.lit(late_hours))
-    volumes = readable(unpivot_pairs(extract, analytes, "received_at")).groupBy(*DAILY_VOLUME.key).agg(
-        F.count("*").alias("n_results"),
-        F.count_if(is_late).alias("n_late"),
-        F.count_if(F.col("timestamp_of_lab") > F.col("received_at")).alias("n_future"),
-        F.min("analyte_value").alias("min_value"),
-        F.max("analyte_value").alias("max_value"),
-    )
-    # The state is one row per day and analyte, and every partition of it costs files in each batch.
-    return StreamJob(volumes, DAILY_VOLUME.upsert, "update", {"spark.sql.shuffle.partitions": "8"})
+    figures = {
+        "n_results": (F.lit(1), F.sum),
+        "n_late": (is_late.cast("int"), F.sum),
+        "n_future": ((F.col("timestamp_of_lab") > F.col("received_at")).cast("int"), F.sum),
+        "min_value": (F.col("analyte_value"), F.min),
+        "max_value": (F.col("analyte_value"), F.max),
+    }
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DAILY_VOLUME.key).agg(*(merge(name).alias(name) for name, (_, merge) in figures.items()))
+
+    def apply(store: Snapshot, results: DataFrame) -> Snapshot:
+        return DAILY_VOLUME.upsert(store, summed(DAILY_VOLUME.with_stored(store, summed(results))))
+
+    results = readable(unpivot_pairs(extract, analytes, "received_at"))
+    return StreamJob(results.select(*DAILY_VOLUME.key, *(own.alias(name) for name, (own, _) in figures.items())), apply)

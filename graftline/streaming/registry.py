@@ -7,6 +7,7 @@ from graftline.operators.dedup import last_per_key
 from graftline.plans import registry
 from graftline.schema import DEMOGRAPHICS
 from graftline.sources import site_files
+from graftline.sources.scratch import materialize
 from graftline.sources.store import Snapshot
 from graftline.streaming.runner import StreamJob
 from graftline.streaming.tables import KeyedTable, StreamTable
@@ -27,7 +28,7 @@ def apply_site_files(files: DataFrame) -> StreamJob:
     def apply(store: Snapshot, records: DataFrame) -> Snapshot:
         rows = registry.typed_site_rows(records, "received_at").withColumnRenamed("record_no", "row_no")
         delivered = registry.recipients(rows, within=_DELIVERY).drop("row_no").withColumn("n_files", F.lit(1))
-        candidates = RECIPIENTS.with_stored(store, delivered).withColumnRenamed("n_files", "n")
+        candidates = RECIPIENTS.with_stored(store, materialize(delivered)).withColumnRenamed("n_files", "n")
         newest = last_per_key(candidates, RECIPIENTS.key, _DELIVERY, F.sum("n").alias("n_files")).drop("n")
         return QUARANTINE.append(RECIPIENTS.upsert(store, newest), site_files.quarantined(records))
 

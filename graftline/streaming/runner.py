@@ -4,14 +4,13 @@ A micro-batch's tables are published in one version together with the batch's nu
 and Spark's own commit, Spark offers the batch again, and the number shows that it is in already.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from graftline.sources.scratch import materialized
+from graftline.sources.scratch import materialized, passing_copies
 from graftline.sources.store import Snapshot, open_store
 
 _LAST_BATCH = "last_batch"
@@ -23,9 +22,6 @@ class StreamJob:
 
     rows: DataFrame
     apply: Callable[[Snapshot, DataFrame], Snapshot]
-    output_mode: str = "append"
-    settings: Mapping[str, str] = field(default_factory=dict)
-    """Session settings that hold for this stream only."""
 
     def start(self, folder: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on the store in ``folder``, which also holds its checkpoint.
@@ -35,9 +31,9 @@ class StreamJob:
         spark = self.rows.sparkSession
 
         def commit(batch: DataFrame, batch_no: int) -> None:
-            # Storing the batch parses it once and runs its stateful steps, also when it is skipped. Reading it back
-            # outside the stream's own session lets the joins that follow adapt to its size and skew.
-            with materialized(spark, batch) as rows:
+            # Storing the batch parses it once. Reading it back outside the stream's own session lets the joins that
+            # follow adapt to its size and skew.
+            with materialized(spark, batch) as rows, passing_copies(spark):
                 store = open_store(spark, folder)
                 last_batch = store.notes.get(_LAST_BATCH, -1)
                 if batch_no == last_batch + 1:
@@ -45,28 +41,11 @@ class StreamJob:
                 elif batch_no != last_batch:
                     raise RuntimeError(f"The checkpoint is at batch {batch_no}, but {folder} is at batch {last_batch}")
 
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(commit)
+        writer = self.rows.writeStream.foreachBatch(commit)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _settings(spark, self.settings):
-            return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, folder: str) -> Snapshot:
         """Process all that has arrived, stop, and return the store."""
         self.start(folder).awaitTermination()
         return open_store(self.rows.sparkSession, folder)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a query that starts within the block, which takes a copy of them."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

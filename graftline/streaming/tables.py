@@ -7,7 +7,7 @@ in Parquet, where it costs the executors nothing, and a batch writes only what i
 from collections.abc import Collection
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.operators.dedup import last_per_key
@@ -16,7 +16,8 @@ from graftline.operators.joins import lookup
 from graftline.sources.store import Snapshot
 
 PERIOD = "period"
-_VERSION, _REMOVED = "_version", "_removed"
+_VERSION, _REMOVED, _BUCKET = "_version", "_removed", "_bucket"
+_N_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -78,19 +79,23 @@ def periods_of(rows: DataFrame) -> set[int]:
 
 @dataclass(frozen=True)
 class KeyedTable(StreamTable):
-    """A table with one current row per key: the last by ``order``, or else the one that was upserted last."""
+    """A table with one current row per key: the last by ``order``, or else the one that was upserted last.
+
+    Rows are stored in order of a hash bucket of their first key column, so a batch reads only its own keys' buckets.
+    """
 
     key: tuple[str, ...]
     order: tuple[str, ...] = ()
 
     def read(self, store: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, a frame of key columns, only those that match one of its rows."""
+        """The current rows; with ``among``, a frame of leading key columns, only those that match one of its rows."""
         changes = store[self.name]
-        values = changes.drop(_VERSION, _REMOVED).columns
+        values = changes.drop(_VERSION, _REMOVED, _BUCKET).columns
         if among is not None:
-            changes = lookup(changes, among.distinct(), among.columns, "left_semi")
+            buckets = [bucket for (bucket,) in among.select(self._bucket()).distinct().collect()]
+            changes = lookup(changes.where(is_among(_BUCKET, buckets)), among.distinct(), among.columns, "left_semi")
         if len(store.paths(self.name)) > 1:
-            changes = self._merged(changes)
+            changes = self._current(changes)
         return changes.where(~F.col(_REMOVED)).select(*values)
 
     def with_stored(self, store: Snapshot, rows: DataFrame) -> DataFrame:
@@ -103,8 +108,14 @@ class KeyedTable(StreamTable):
         def marked(changes: DataFrame, is_removed: bool) -> DataFrame:
             return changes.withColumns({_VERSION: F.lit(store.version + 1).cast("long"), _REMOVED: F.lit(is_removed)})
 
-        changes = marked(rows, False)
-        return self.append(store, changes if removed is None else changes.unionByName(marked(removed, True)))
+        changes = marked(rows, False) if removed is None else marked(rows, False).unionByName(marked(removed, True))
+        return self.append(store, changes.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(_N_BUCKETS))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._current(rows).repartitionByRange(_BUCKET, *self.key).sortWithinPartitions(_BUCKET)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, [*self.order, _VERSION]).select(*rows.columns)

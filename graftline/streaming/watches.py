@@ -5,27 +5,37 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graftline.schema import Tables
 from graftline.sources.store import Snapshot
 from graftline.streaming import labs, monitoring, registry
-from graftline.streaming.feeds import csv_feed, site_file_feed
+from graftline.streaming.landing import Landing
+from graftline.streaming.receipts import issue_receipts
 from graftline.streaming.runner import StreamJob
 
 
 class Watch(NamedTuple):
-    """How to read the folder, the job for that stream, and where the job keeps its result."""
+    """The kind of files that land, the job for them, and where the job keeps its result."""
 
-    feed: Callable[[SparkSession, str], DataFrame]
+    kind: str
     make_job: Callable[..., StreamJob]
     result: Callable[[Snapshot], DataFrame]
     tables: tuple[str, ...] = ()
     """The warehouse tables that the job takes after its stream."""
 
+    def catch_up(self, spark: SparkSession, folder: str, store: str, tables: Tables) -> DataFrame:
+        """Process all that has landed. Each file first gets its receipt, in the store ``<store>/receipts``."""
+        landing = Landing(spark, folder, f"{store}/inbox")
+        landing.take_in()
+        issue_receipts(**{self.kind: landing.files()}).catch_up(f"{store}/receipts")
+        feed = landing.lab_rows() if self.kind == "lab_files" else landing.files()
+        return self.result(self.make_job(feed, *(tables[name] for name in self.tables)).catch_up(store))
+
 
 WATCHES = {
-    "lab_results": Watch(csv_feed, labs.load_results, labs.loaded_results, ("patients",)),
-    "latest_labs": Watch(csv_feed, labs.keep_latest, labs.LATEST.read, ("patients", "labs")),
-    "daily_lab_volume": Watch(csv_feed, labs.count_daily_volume, labs.DAILY_VOLUME.read),
-    "creatinine_alerts": Watch(csv_feed, monitoring.alert_on_rises, monitoring.ALERTS.read),
-    "testing_episodes": Watch(csv_feed, monitoring.track_testing_episodes, monitoring.EPISODES.read),
-    "site_recipients": Watch(site_file_feed, registry.apply_site_files, registry.current_recipients),
+    "lab_results": Watch("lab_files", labs.load_results, labs.loaded_results, ("patients",)),
+    "latest_labs": Watch("lab_files", labs.keep_latest, labs.LATEST.read, ("patients", "labs")),
+    "daily_lab_volume": Watch("lab_files", labs.count_daily_volume, labs.DAILY_VOLUME.read),
+    "creatinine_alerts": Watch("lab_files", monitoring.alert_on_rises, monitoring.ALERTS.read),
+    "testing_episodes": Watch("lab_files", monitoring.track_testing_episodes, monitoring.EPISODES.read),
+    "site_recipients": Watch("registry_files", registry.apply_site_files, registry.current_recipients),
 }

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from graftline.errors import LayoutError
 from graftline.functions import cells, codes
 from graftline.functions.chart_fields import LENIENT, STRICT
 from graftline.functions.csv_text import split_cells, split_records
@@ -92,10 +93,12 @@ def test_examples(spark, configured, read, ansi):
         assert dict(zip(expected, read_all(spark, read, expected))) == expected
 
 
-def test_a_source_can_bring_its_own_date_forms(spark):
-    day_first = [r"(?<day>\d\d?)\.(?<month>\d\d?)\.(?<year>\d{4})"]
-    days = read_all(spark, lambda cell: cells.to_date(cell, day_first), ["4.3.2020", "3/4/2020"])
-    assert days == [date(2020, 3, 4), None]
+def test_a_source_can_bring_its_own_date_spellings(spark):
+    written = ["2020/03/04", " 4.3.2020 5:07", "4/3/2020", "04-MAR-2020", "3/14/2020", "2020-03-14", "4x3x2020"]
+    read = read_all(spark, lambda cell: cells.to_date(cell, ["yyyy/M/d", "d.M.yyyy", "d/M/yyyy", "dd-MMM-yyyy"]), written)
+    assert read == [date(2020, 3, 4)] * 4 + [date(2020, 3, 14)] * 2 + [None]
+    with pytest.raises(LayoutError):
+        cells.to_date(F.col("text"), ["d.M.yy"])
 
 
 @in_bulk

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from graftline.catalog import QUERIES
 from graftline.operators.joins import lookup
-from graftline.plans import labs, maintenance
+from graftline.plans import labs, maintenance, reports
 from graftline.schema import SCHEMAS
 from graftline.sources.dataset import Dataset
 from graftline.sources.store import open_store
-from graftline.streaming.tables import History
+from graftline.streaming.tables import History, KeyedTable
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -95,8 +95,45 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregations_on_it(spark, co
 def test_clustering_spreads_a_hot_patient_over_files_that_do_not_overlap(spark, frame, tmp_path, many_partitions):
     results = [(n, n % 50 if n % 3 else 25, date.fromordinal(730_000 + n * 7 % 900), "afp", 1.0) for n in range(900)]
     store = open_store(spark, str(tmp_path)).create(SCHEMAS).append(labs=frame(SCHEMAS["labs"], *results))
-    place = F.struct("patient_id", "date_of_lab")
+    place = F.struct(F.year("date_of_lab").alias("year"), "patient_id", "date_of_lab")
     files = maintenance.cluster_by_patient(store)["labs"].groupBy("_metadata.file_path")
     extents = sorted(row[1:] for row in files.agg(F.min(place), F.max(place), F.count("*")).collect())
     assert all(earlier[1] < later[0] for earlier, later in zip(extents, extents[1:]))
     assert max(size for *_, size in extents) < len(results) / 5
+
+
+def rows_scanned(rows, column):
+    """Run a query, and add up what those of its file scans put out that read a column."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        nodes += [node.executedPlan()] if "Adaptive" in kind else [node.plan()] if "QueryStage" in kind else []
+        if kind == "FileSourceScanExec" and column in list(node.relation().schema().fieldNames()):
+            total += node.metrics().apply("numOutputRows").value()
+    return total
+
+
+def test_lookups_and_small_merges_skip_most_rows_straight_after_a_load(spark, frame, tmp_path, configured):
+    extract = spark.range(60_000).selectExpr(
+        "id AS row_no",
+        "string(id % 50) AS PAT_MRN_ID",
+        "string(date_add('2020-01-01', int(id % 1999))) AS NA_LAB_DATE",
+        "string(id) AS NA_RESULT",
+    )
+    patients = frame(SCHEMAS["patients"], *((number, str(number)) for number in range(50)))
+    with configured({"parquet.block.row.count.limit": "500"}):
+        loaded = labs.load(open_store(spark, str(tmp_path)).create(SCHEMAS).append(patients=patients), extract)
+    assert 0 < rows_scanned(reports.patient_latest_panel(loaded, 7), "lab_id") < 9000
+    assert 0 < rows_scanned(reports.patient_events(loaded, 7, date(2021, 3, 1), date(2021, 9, 1)), "lab_id") < 6000
+    days = [date(1926, 1, 1), *(date(2025, 3, day) for day in range(1, 20))]
+    delivery = frame(SCHEMAS["labs"], *((None, patient, day, "sodium", 1.0) for day in days for patient in range(50)))
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        assert 0 < rows_scanned(labs.not_yet_stored(delivery.drop("lab_id"), loaded["labs"]), "lab_id") < 9000
+
+
+def test_a_batch_with_one_key_reads_little_of_a_large_keyed_table(spark, tmp_path):
+    table, rows = KeyedTable("t", ("id",)), spark.range(0, 400_000, numPartitions=1).withColumn("n", F.col("id") + 1)
+    stored = table.read(table.upsert(open_store(spark, str(tmp_path)), rows), among=spark.range(77, 78))
+    assert 0 < rows_scanned(stored, "n") <= 40_000 and stored.collect() == [(77, 78)]

@@ -3,15 +3,16 @@
 import io
 import random
 import shutil
+import tracemalloc
 import zipfile
-from itertools import accumulate
+import zlib
 
 import pytest
 
-from graftline.errors import ConcurrentWriteError
+from graftline.errors import ConcurrentWriteError, LayoutError
 from graftline.plans import labs, registry
 from graftline.sources import scratch, site_files
-from graftline.sources.csv_export import MAX_PART_BYTES, read_export, write_export
+from graftline.sources.csv_export import read_export, write_export
 from graftline.sources.documents import extract_text
 from graftline.sources.folders import FILE_SCHEMA, read_folder, write_folder
 from graftline.sources.pdf import page_texts
@@ -21,11 +22,28 @@ from tests.compare import tuples_of
 from tests.odd_rows import REGISTRY_HEADER
 from tests.pdf_files import pdf
 
-both_readers = pytest.mark.parametrize("max_part_bytes", [MAX_PART_BYTES, 0], ids=["whole files", "by lines"])
+at_any_split_size = pytest.mark.parametrize("split_bytes", ["128m", "5"])
 
 
-@both_readers
-def test_export_round_trip_keeps_cells_and_order(spark, frame, tmp_path, many_partitions, configured, max_part_bytes):
+@pytest.fixture
+def read_text(spark, tmp_path, configured, monkeypatch, split_bytes):
+    """Reads texts as the parts of an export, in splits of the given size, and returns ``row_no`` and the cells."""
+
+    def scan_in_splits(lines):
+        with configured({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "4"}):
+            return scratch.materialize(lines)
+
+    monkeypatch.setattr("graftline.sources.csv_export.materialize", scan_in_splits)
+
+    def read(*texts):
+        for number, text in enumerate(texts):
+            (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        return sorted((row[-1], *row[:-1]) for row in tuples_of(read_export(spark, str(tmp_path))))
+
+    return read
+
+
+def test_export_round_trip_keeps_cells_and_order(spark, frame, tmp_path, many_partitions, configured):
     chance = random.Random(2)
 
     def cell():
@@ -36,49 +54,57 @@ def test_export_round_trip_keeps_cells_and_order(spark, frame, tmp_path, many_pa
     write_export(rows.repartition(3), str(tmp_path / "export"), records_per_part=60)
     assert len(list(tmp_path.glob("export/*.csv"))) >= 15
     with configured({"spark.sql.files.maxPartitionBytes": "500"}):
-        read = tuples_of(read_export(spark, str(tmp_path / "export"), max_part_bytes), "row_no", "a", "b")
-    # Read by lines, a record takes up a number for each of its lines.
-    steps = (1 if max_part_bytes else 1 + "".join(filter(None, row)).count("\n") for row in cells)
-    assert read == [(number, *row) for number, row in zip(accumulate(steps, initial=1), cells)]
+        read = tuples_of(read_export(spark, str(tmp_path / "export")), "row_no", "a", "b")
+    assert read == [(number, *row) for number, row in enumerate(cells, 1)]
 
 
 def test_record_order_survives_splitting_and_packing_of_files(spark, tmp_path, configured):
     for part, numbers in {9: range(1, 3000), 10: range(3000, 3005), 11: range(3005, 3100)}.items():
         (tmp_path / f"part{part}.csv").write_text("n\n" + "".join(f"{number}\n" for number in numbers))
     with configured({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        read = read_export(spark, str(tmp_path), max_part_bytes=2000)
+        read = read_export(spark, str(tmp_path))
     assert tuples_of(read, "row_no", "n") == [(number, str(number)) for number in range(1, 3100)]
 
 
-@pytest.mark.parametrize(("max_part_bytes", "numbers"), [(MAX_PART_BYTES, (1, 2, 3)), (0, (1, 4, 5))])
-def test_short_records_are_padded(spark, tmp_path, max_part_bytes, numbers):
-    (tmp_path / "export.csv").write_bytes(b'\xef\xbb\xbfa,b,c\r\n"1,\n1,1"\r\n\r\n2,3\r\n4,5,6')
-    records = [("1,\n1,1", None, None), ("2", "3", None), ("4", "5", "6")]
-    expected = [(number, *record) for number, record in zip(numbers, records)]
-    assert tuples_of(read_export(spark, str(tmp_path), max_part_bytes), "row_no", "a", "b", "c") == expected
+@at_any_split_size
+def test_one_grammar_holds_at_any_split_size(read_text):
+    parts = {
+        'a,b\n1,5" graft\n2,x\n': [("1", '5" graft'), ("2", "x")],
+        "\na,b\n1,x\n": [("1", "x")],
+        "a,b\n1,x\r\n2,y\n3,z\r\n": [("1", "x"), ("2", "y"), ("3", "z")],
+        "a,b\r\n1,x\n2,y\r\n": [("1", "x"), ("2", "y")],
+        'a,b\r\n1,"x\r\ny"\r\n2,z\r\n': [("1", "x\r\ny"), ("2", "z")],
+        "a,b\n": [],
+        '\ufeff"a",b\r\n"1,\n\n1,1"\r\n\r\n6" x,"""\n"\n"q"r': [("1,\n\n1,1", None), ('6" x', '"\n'), ("qr", None)],
+    }
+    records = [record for records in parts.values() for record in records]
+    assert read_text(*parts) == [(number, *record) for number, record in enumerate(records, 1)]
 
 
-@both_readers
-@pytest.mark.parametrize(("text", "complaint"), [("a,b\n1,2,3\n", "more cells"), ("b,a\n1,2\n", "header")])
-def test_cells_never_land_in_the_wrong_column(spark, tmp_path, text, complaint, max_part_bytes):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n1,2\n1,2\n")
-    (tmp_path / "2.csv").write_text(text)
+@at_any_split_size
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("a,b\n1,2,3\n", "more cells"),
+        ("b,a\n1,2\n", "header"),
+        ('a,b\n1,"x\n2,y\n3,z\n', "never closed"),
+        ('a,b\n1,"x\n2,y\n3,"z"\n', "never closed"),
+    ],
+)
+def test_cells_never_land_in_the_wrong_row_or_column(read_text, text, complaint):
     with pytest.raises(Exception, match=complaint):
-        read_export(spark, str(tmp_path), max_part_bytes)
+        read_text(text, "a,b\n1,2\n")
 
 
-@both_readers
-def test_blank_and_repeated_headings_are_set_aside(spark, tmp_path, max_part_bytes):
-    (tmp_path / "export.csv").write_text(',a,"b.c, d",a,row_no\n0,1,2,3,4\n')
-    read = read_export(spark, str(tmp_path / "export.csv"), max_part_bytes)
-    assert tuples_of(read, "row_no", "a", "`b.c, d`") == [(1, "1", "2")]
+def test_blank_and_repeated_headings_are_set_aside(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(',a,"b.c,\nd",a,row_no\n0,1,2,3,4\n')
+    assert tuples_of(read_export(spark, str(tmp_path / "export.csv")), "row_no", "a", "`b.c,\nd`") == [(1, "1", "2")]
 
 
-@pytest.mark.parametrize("body", ['1,5" x\n2,y\n', '1,5" x\n2,y\n3,6" z\n', '1,"never closed\n2,y\n'])
-def test_a_stray_quote_never_merges_the_records_of_a_large_file(spark, tmp_path, body):
-    (tmp_path / "export.csv").write_text("a,b\n" + body)
-    with pytest.raises(Exception, match="neither encloses a cell"):
-        read_export(spark, str(tmp_path), max_part_bytes=0)
+def test_an_empty_export_is_refused(spark, tmp_path):
+    (tmp_path / "export.csv").touch()
+    with pytest.raises(LayoutError, match="empty"):
+        read_export(spark, str(tmp_path))
 
 
 def test_a_folder_gives_every_file_once(spark, frame, tmp_path):
@@ -100,8 +126,20 @@ def test_files_are_written_only_inside_a_new_folder(frame, tmp_path):
         write_folder(frame(FILE_SCHEMA), str(tmp_path))
 
 
-@pytest.mark.parametrize("compress", [True, False])
-def test_pdf_round_trip(compress):
+def test_a_stream_of_over_a_gibibyte_is_read_in_little_memory(monkeypatch):
+    packer = zlib.compressobj(1)
+    padding = b"".join(packer.compress(b" " * 2**24) for _ in range(65))
+    monkeypatch.setattr(zlib, "compress", lambda data: padding + packer.compress(data) + packer.flush())
+    content = pdf("Donor ID: 7")
+    tracemalloc.start()
+    pages, (_, peak) = page_texts(content), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert pages == ["Donor ID: 7"] and peak < 2**26
+
+
+@pytest.mark.parametrize(("compress", "piece_bytes"), [(True, 2**20), (True, 1), (False, 1)])
+def test_pdf_round_trip(monkeypatch, compress, piece_bytes):
+    monkeypatch.setattr("graftline.sources.pdf._PIECE_BYTES", piece_bytes)
     pages = [" (a\\b)) \u0152d\xe8me\xa0\r\n\nendstream 1 0 R %x", "", "last"]
     assert page_texts(pdf(*pages, compress=compress)) == pages
 
@@ -120,7 +158,9 @@ def test_pdf_round_trip(compress):
         ),
     ],
 )
-def test_pdf_lines_are_read_in_page_position(drawing, text):
+@pytest.mark.parametrize("piece_bytes", [2**20, 1])
+def test_pdf_lines_are_read_in_page_position(monkeypatch, drawing, text, piece_bytes):
+    monkeypatch.setattr("graftline.sources.pdf._PIECE_BYTES", piece_bytes)
     assert page_texts(pdf(b"/F1 9 Tf " + drawing)) == [text]
 
 
@@ -164,7 +204,9 @@ def test_workbook_sheets_become_csv_files(frame):
             archive.writestr(f"xl/{name}", f'<part xmlns="urn:main" xmlns:r="urn:links">{body}</part>')
     sheets = sheets_as_files(frame(FILE_SCHEMA, ("a.xlsx", content.getvalue()), ("b.xlsx", b"PK")))
     expected = {"a.xlsx#One": '"a,\rb",,1904-01-02 12:00:00,7\r\n', "a.xlsx#Two": ",007\r\n", "b.xlsx": None}
-    assert dict(tuples_of(sheets)) == expected
+    assert dict(tuples_of(sheets, "file_name", "csv_text")) == expected
+    reasons = dict(tuples_of(site_files.quarantined(registry.site_records(sheets)), "file_name", "reason"))
+    assert reasons["b.xlsx"] == "unreadable_file: BadZipFile: File is not a zip file"
 
 
 def test_unusable_site_files_and_records_are_quarantined_with_a_reason(frame):

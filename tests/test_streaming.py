@@ -5,12 +5,14 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from graftline.schema import SCHEMAS
 from graftline.sources.store import open_store
 from graftline.streaming import donors, labs, monitoring, registry
-from graftline.streaming.feeds import csv_feed, site_file_feed
+from graftline.streaming.landing import Landing
 from graftline.streaming.tables import History, KeyedTable
+from graftline.streaming.watches import WATCHES
 from tests.compare import tuples_of
 from tests.odd_rows import REGISTRY_HEADER, chart
 
@@ -30,7 +32,7 @@ def store(tmp_path):
 
 @pytest.fixture
 def extract(spark, landing):
-    return csv_feed(spark, str(landing), HEADINGS)
+    return watched(landing).lab_rows()
 
 
 @pytest.fixture
@@ -38,8 +40,13 @@ def patients(frame):
     return frame(SCHEMAS["patients"], (1, "7", "recipient"))
 
 
+def watched(landing):
+    return Landing(SparkSession.active(), str(landing), str(landing.parent / "inbox"))
+
+
 def deliver(landing, *records):
     (landing / f"{len(list(landing.iterdir()))}.csv").write_text("\n".join([",".join(HEADINGS), *records]))
+    watched(landing).take_in()
 
 
 def january(day):
@@ -94,15 +101,45 @@ def test_a_late_time_joins_two_episodes(extract, landing, store):
 
 
 def test_registry_files_that_land_in_a_folder(spark, landing, store):
-    job = registry.apply_site_files(site_file_feed(spark, str(landing)))
+    job = registry.apply_site_files(watched(landing).files())
     (landing / "bad.csv").write_text("record_id\n1")
     for name, sex in (("a.csv", "F"), ("b+c 100%.csv", "")):
         (landing / name).write_text(f"{REGISTRY_HEADER}\n1,patient_information,,7,,,,,{sex}")
+        watched(landing).take_in()
         tables = job.catch_up(store)
     assert tuples_of(registry.current_recipients(tables), "sex", "file_name", "n_files") == [(None, "b+c 100%.csv", 2)]
     assert tuples_of(tables["registry_quarantine"], "file_name", "reason") == [("bad.csv", "absent_column")]
 
 
+def test_every_file_that_lands_is_loaded_or_quarantined(spark, patients, landing, store):
+    header, overlong = ",".join(HEADINGS), "7,2026-01-01,1,250"
+    deliveries = [
+        {"a.csv": f"{header}\n{overlong}\r\n7,2026-01-01,10\n7", "empty.csv": "", "_b.csv": f"{header}\n7,2026-01-02,20"},
+        {"sub/a.csv": "CREAT_RESULT,PAT_MRN_ID,CREAT_LAB_DATE\n30,7,2026-01-03", ".c": "x\n1,2", "d": f'{header}\n7,"x\n7'},
+    ]
+    (landing / "sub").mkdir()
+    for files in deliveries:
+        for name, text in files.items():
+            (landing / name).write_text(text)
+        loaded = WATCHES["lab_results"].catch_up(spark, str(landing), store, {"patients": patients})
+    assert tuples_of(loaded, "analyte_value") == [(10,), (20,), (30,)]
+    accounts = open_store(spark, f"{store}/receipts")
+    assert tuples_of(accounts["receipts"].drop("table_name")) == [
+        (".c", "bad_header", 1, 0, 1),
+        ("_b.csv", "accepted", 1, 0, 0),
+        ("a.csv", "accepted", 3, 1, 1),
+        ("d", "unclosed_quote", None, None, None),
+        ("empty.csv", "empty", 0, 0, 0),
+        ("sub/a.csv", "accepted", 1, 0, 0),
+    ]
+    assert tuples_of(accounts["quarantine"].drop("table_name")) == [
+        (".c", "no_patient_column", None, "x\n1,2"),
+        ("a.csv", "overlong_record", 1, overlong),
+        ("d", "unclosed_quote", None, deliveries[1]["d"]),
+        ("empty.csv", "empty_file", None, ""),
+    ]
+
+
 def test_charts_and_transplants_wait_for_each_other_across_restarts(spark, frame, patients, landing, store):
     schemas = {"charts": "source_file STRING, chart_text STRING", "transplants": SCHEMAS["transplants"]}
     first, second = date(2020, 1, 1), date(2020, 2, 2)
