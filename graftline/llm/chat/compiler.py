@@ -34,7 +34,7 @@ class Spoken(str):
 
 
 class Escaper:
-    """Breaks up control strings by a backslash after their first character, and doubles the backslashes already there."""
+    """Breaks up control strings by a backslash after their first character, and doubles other backslashes."""
 
     def __init__(self, controls: Sequence[str]):
         if any(len(control) < 2 or "\\" in control for control in controls):
@@ -90,7 +90,8 @@ class Renderer:
         self._escaper, self._constants = Escaper(template.controls), dict(template.constants)
         self._max_chars = _MAX_BUILT_CHARS
         self._functions = {**_FUNCTIONS, "~": self._join, "+": self._add}
-        self.tree = self._fold_block(parse(template.source), {name: Constant(value) for name, value in self._constants.items()})
+        known = {name: Constant(value) for name, value in self._constants.items()}
+        self.tree = self._fold_block(parse(template.source), known)
         loops = [number for number, statement in enumerate(self.tree) if isinstance(statement, For)]
         if len(loops) != 1:
             raise TemplateError("A template has one loop over the messages")
@@ -99,7 +100,7 @@ class Renderer:
         self._message_name, (self._opening, self._body, self._closing) = loop.name, map(self._block, parts)
 
     def render(self, out: Rendering, role: str, content: str, index: int, n_messages: int) -> None:
-        """Write a conversation's message number ``index``, from 0, with the opening if first and the closing if last."""
+        """Write message number ``index``, from 0, with the opening if first and the closing if last."""
         self._max_chars = _MAX_BUILT_CHARS + 4 * (len(role) + len(content))
         scope, is_last = dict(self._constants), index == n_messages - 1
         self._opening(scope, Rendering() if index else out)

@@ -52,7 +52,7 @@ _ROWS_AT_ONCE = 256
 def format_conversations(turns: DataFrame, template: Template = MARKED_TURNS, piece_turns: int = 1024) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``text`` with ``loss_spans`` of code points.
 
-    A conversation comes in one piece for each range of ``piece_turns`` turn numbers, so a huge one is spread over tasks.
+    A conversation comes in one piece for each range of ``piece_turns`` turn numbers, so a huge one spans many tasks.
     Its pieces are joined in order of ``first_turn``. Null roles and texts are empty. Rows without a turn come last,
     ties go by role and then text, and repeated rows are repeated turns. Rows without an id are one conversation. Other
     columns are ignored.
@@ -70,7 +70,8 @@ def format_conversations(turns: DataFrame, template: Template = MARKED_TURNS, pi
         F.sum("count").over(whole).alias("n_turns"),
     )
     place = F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("turn"), "role", "text")) - 1
-    numbered = rows.join(parts, "part").select("part.conv_id", "before", place.alias("place"), "n_turns", "role", "text")
+    numbered = rows.join(parts, "part").withColumn("place", place)
+    numbered = numbered.select("part.conv_id", "before", "place", "n_turns", "role", "text")
     return numbered.mapInArrow(partial(_render, template=template, piece_turns=piece_turns), from_arrow_schema(_PIECES))
 
 

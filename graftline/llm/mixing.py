@@ -39,7 +39,7 @@ class Recipe:
 def mix_plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """For each row of ``doc_id``, ``source`` and ``text``, how many of its words the mix takes, repeats counted.
 
-    Returns ``doc_id``, ``size``, ``source_size``, the source's ``target``, ``taken``, ``source`` and the random ``key``.
+    Returns ``doc_id``, ``size``, ``source_size``, the source's ``target``, ``taken``, ``source`` and a random ``key``.
     A source's ``taken`` adds up to its rounded target. Null is a source like any other, null and blank texts have size
     0, and each row counts, even with a null or repeated id. Other columns are ignored.
     """
@@ -54,7 +54,7 @@ def mix_plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix of :func:`mix_plan` with all columns: each row once per epoch, and the one at a budget's end cut short."""
+    """The mix of :func:`mix_plan` with all columns: each row once per epoch, cut short at a budget's end."""
     identity = F.struct("doc_id", "key").alias("identity")
     wanted = mix_plan(documents, recipe).groupBy(identity, "size")
     wanted = wanted.agg(F.sum("taken").alias("taken"), F.count("*").alias("n_rows")).where("taken > 0")

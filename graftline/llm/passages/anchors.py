@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from graftline.llm.arrays import is_first, offsets_of, portions
+from graftline.llm.arrays import expand, is_first, offsets_of, portions
 
 # Suffixes are sorted as strings of 64-bit symbols, aligned at the anchor.
 SYMBOL_BYTES = 8
@@ -58,6 +58,18 @@ def segment_batches(batches: Iterable[pa.RecordBatch], window: int, anchor: int)
             })
 
 
+def cut_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows of ``data`` and ``wanted``, a list of segments with ``start`` and ``length``, each with its ``data``."""
+    for batch in batches:
+        for first, texts in portions(batch["data"]):
+            wanted = batch["wanted"][first : first + len(texts)]
+            segments = pa.RecordBatch.from_struct_array(wanted.flatten())
+            rows, _ = expand(wanted.value_lengths().to_numpy())
+            places = zip(rows.tolist(), segments["start"].to_pylist(), segments["length"].to_pylist())
+            data = [texts[row][start : start + length] for row, start, length in places]
+            yield segments.append_column("data", pa.array(data))
+
+
 def _anchors(
     data: np.ndarray, window: int, anchor: int, powers: np.ndarray, inverse_powers: np.ndarray
 ) -> tuple[np.ndarray, ...]:

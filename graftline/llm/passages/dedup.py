@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graftline.llm.passages.anchors import SYMBOL_BYTES, segment_batches
+from graftline.llm.passages.anchors import SYMBOL_BYTES, cut_segments, segment_batches
 from graftline.llm.passages.shards import repeated_ranges
 from graftline.llm.passages.spill import Spill
 from graftline.llm.words import utf8
@@ -28,6 +28,7 @@ from graftline.operators.joins import lookup
 from graftline.sources.scratch import Workspace, materialize, release_shuffles
 
 _PLACES = "copies BIGINT, start INT, length INT, phases INT, n_anchors INT, anchor BIGINT, digest BINARY"
+_RANGES = "digest BINARY, first BIGINT, last BIGINT"
 
 
 @dataclass(frozen=True)
@@ -135,14 +136,15 @@ class _Finder:
         crowds = places.groupBy("anchor").agg(F.count_distinct("digest").alias("crowd"))
         segment = F.struct("anchor", "digest", "length", "phases", "copies", "crowd", "place.start")
         wanted = lookup(different, crowds, "anchor").groupBy("place.owner").agg(F.collect_list(segment).alias("wanted"))
-        found = texts.select("owner", "data").join(wanted, "owner").select("data", F.inline("wanted"))
-        return found.withColumn("data", F.substring("data", F.col("start") + 1, "length")).drop("start")
+        found = texts.select("owner", "data").join(wanted, "owner").drop("owner")
+        # Spark's substring would copy the whole text for every segment.
+        return found.mapInArrow(cut_segments, found.select(F.inline("wanted"), "data").schema.toNullable())
 
     def _sort_shards(self, segments: DataFrame, n_bytes: int) -> DataFrame:
         cores = segments.sparkSession.sparkContext.defaultParallelism
         shards = segments.repartition(max(cores, n_bytes // self.sharding.shard_bytes + 1), "anchor")
         search = partial(repeated_ranges, window=self.window, spill=self.spill)
-        return shards.drop("anchor", "crowd", "length").mapInArrow(search, "digest BINARY, first BIGINT, last BIGINT")
+        return shards.select("digest", "phases", "copies", "data").mapInArrow(search, _RANGES)
 
 
 def _merged(ranges: DataFrame, window: int) -> DataFrame:

@@ -26,6 +26,7 @@ from graftline.sources.scratch import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 _NEIGHBOURS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+_PIVOTS = "pivot INT, embedding ARRAY<DOUBLE>"
 _MIN_PIVOTS, _MAX_PIVOTS = 128, 2**13
 _ROWS_AT_ONCE = 512
 
@@ -40,7 +41,7 @@ class Search(NamedTuple):
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``rows`` holds ``vec_id``, ``embedding`` and ``permutation``; each is posted under its first ``posted`` pivots."""
+    """Rows of ``vec_id``, ``embedding`` and ``permutation``; each is in its first ``posted`` pivots' files."""
 
     pivots: np.ndarray
     rows: DataFrame
@@ -116,7 +117,7 @@ def build_index(vectors: DataFrame, folder: str | None = None, seed: int = 0) ->
     dimension, n_rows = common_dimension(rows)
     n_pivots = min(max(2 * isqrt(n_rows), _MIN_PIVOTS), _MAX_PIVOTS)
     pivots = _spread_out(sample_matrix(rows.where(is_usable(dimension)), 2 * n_pivots, dimension, seed), n_pivots)
-    local_table(spark, enumerate(pivots.tolist()), "pivot INT, embedding ARRAY<DOUBLE>").write.parquet(f"{folder}/pivots")
+    local_table(spark, enumerate(pivots.tolist()), _PIVOTS).write.parquet(f"{folder}/pivots")
     permuted = _permuted(rows, pivots)
     permuted.write.parquet(f"{folder}/rows")
     return PermutationIndex(pivots, spark.read.schema(permuted.schema).parquet(f"{folder}/rows"))
@@ -125,7 +126,8 @@ def build_index(vectors: DataFrame, folder: str | None = None, seed: int = 0) ->
 def open_index(spark: SparkSession, folder: str) -> PermutationIndex:
     """An index that :func:`build_index` wrote."""
     pivots = spark.read.parquet(f"{folder}/pivots").toArrow().sort_by("pivot")["embedding"]
-    return PermutationIndex(to_matrix(pivots) if len(pivots) else np.zeros((0, 0)), spark.read.parquet(f"{folder}/rows"))
+    pivots = to_matrix(pivots) if len(pivots) else np.zeros((0, 0))
+    return PermutationIndex(pivots, spark.read.parquet(f"{folder}/rows"))
 
 
 def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:

@@ -38,7 +38,7 @@ _FINDINGS = "node BIGINT, vec_id BIGINT, root BIGINT, n_links BIGINT"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Trees are added, up to ``max_trees``, until pairs exactly at the ``threshold`` cosine are missed at ``miss_rate``.
+    """Trees are added, up to ``max_trees``, until pairs right at the ``threshold`` cosine are missed at ``miss_rate``.
 
     ``spill`` is the overlap on each side of a split, as a share of the usual distance between such a pair's
     projections. The upper splits are placed by a sample of at most ``sample_size`` vectors.

@@ -83,8 +83,8 @@ def fit_quality(documents: DataFrame, pairs: DataFrame, max_pairs: int = 40_000,
     named = local_table(documents.sparkSession, zip(np.unique(ends)), "doc_id BIGINT")
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(named), "doc_id", "left_semi")
     features = F.arrow_udf(lambda data: to_lists(np.float32(text_features(data))), "array<float>")(utf8())
-    known = texts.select("doc_id", features.alias("features")).groupBy("doc_id").agg(F.min("features").alias("features"))
-    known = known.toArrow().sort_by("doc_id")
+    known = texts.select("doc_id", features.alias("features")).groupBy("doc_id")
+    known = known.agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
     ids = np.asarray(known["doc_id"])
     better, worse = np.searchsorted(ids, ends[np.isin(ends, ids).all(axis=1)]).T
     if not len(better):
@@ -111,8 +111,8 @@ def score_quality(documents: DataFrame, model: QualityModel, reject_share: float
     """For each row: ``doc_id``, a ``score`` from 0 to 1 that reaches ``PASS_SCORE`` at the cut, and ``strength``.
 
     The cut is the ``reject_share`` quantile of all strengths; by default that share is the one that agrees best with
-    the training pairs. Documents that tie at the cut pass. Null texts score as empty ones. Every row counts, even with a
-    null or repeated id, and other columns are ignored.
+    the training pairs. Documents that tie at the cut pass. Null texts score as empty ones. Every row counts, even with
+    a null or repeated id, and other columns are ignored.
     """
     strengths = materialize(documents.select("doc_id", model.strength().alias("strength")))
     odds = F.exp(F.col("strength") - _cut(strengths, model, reject_share)) * PASS_SCORE / (1 - PASS_SCORE)

@@ -68,7 +68,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the held-out labels."""
-    return _with_verdicts(score_quality(table(spark, data_dir, "documents"), quality_model(spark, data_dir)), PASS_SCORE)
+    scores = score_quality(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return _with_verdicts(scores, PASS_SCORE)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,8 @@ def counterfactuals(text: bytes, groups: dict[bytes, list[bytes]], count: int) -
         words = sentence.translate(AT_PUNCTUATION).split()
         for attempt in range(0 if groups.keys().isdisjoint(words) else count):
             draw = zlib.crc32(sentence) + 7 * attempt
-            yield sentence, b" ".join(groups[word][draw % len(groups[word])] if word in groups else word for word in words)
+            swapped = (groups[word][draw % len(groups[word])] if word in groups else word for word in words)
+            yield sentence, b" ".join(swapped)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -176,8 +177,10 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     counts = sample.select("label", F.explode(features_of("data")).alias("feature")).groupBy("feature")
     counts = counts.agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
     n, toxic = F.col("n"), F.col("toxic")
-    surprise = toxic * F.log(toxic / (n * rate)) + F.coalesce((n - toxic) * F.log((n - toxic) / (n * (1 - rate))), F.lit(0))
-    best = counts.where((toxic > 1) & (toxic > n * rate) & (surprise > 2)).orderBy(surprise.desc(), "feature").limit(limit)
+    classes = (toxic, rate), (n - toxic, 1 - rate)
+    surprise = sum(F.coalesce(seen * F.log(seen / (n * share)), F.lit(0)) for seen, share in classes)
+    telling = counts.where((toxic > 1) & (toxic > n * rate) & (surprise > 2))
+    best = telling.orderBy(surprise.desc(), "feature").limit(limit)
     return np.sort(np.asarray(best.select("feature").toArrow()["feature"]))
 
 
@@ -199,7 +202,8 @@ def _swaps(
     for _, texts in (portion for batch in batches for portion in portions(batch["data"])):
         pairs = [pair for text in texts for pair in counterfactuals(text, groups, settings.swaps_per_sentence)]
         has = _presence([sentence for pair in pairs for sentence in pair], features)
-        sets = [set(part.tolist()) for part in np.split(has.columns + 1, np.searchsorted(has.rows, range(1, has.n_rows)))]
+        by_sentence = np.split(has.columns + 1, np.searchsorted(has.rows, range(1, has.n_rows)))
+        sets = [set(own.tolist()) for own in by_sentence]
         changes = (sorted([*(new - old), *(-lost for lost in old - new)]) for old, new in zip(sets[::2], sets[1::2]))
         if counts := Counter(tuple(change) for change in changes if change):
             yield pa.record_batch({"changes": pa.array(list(counts), pa.list_(pa.int32())), "n": list(counts.values())})
@@ -208,7 +212,7 @@ def _swaps(
 def _fit(
     features: np.ndarray, examples: _Sparse, is_toxic: np.ndarray, differences: _Sparse, sparsity: float
 ) -> ToxicityModel:
-    """Choose features by the lasso, then fit those again without it, since it also shrinks the weights that it keeps."""
+    """Choose features by the lasso, then fit those again without it, since it shrinks their weights too."""
     if not examples.n_rows:
         return ToxicityModel(features, np.zeros(len(features)), -1e-6)
     frequencies = examples.column_sums(np.ones(examples.n_rows), len(features))
@@ -230,8 +234,8 @@ def _descend(
     current = ahead = prior
     for number in range(1, 1000):
         errors = _logistic(examples.times(ahead) + ahead[-1]) - is_toxic
-        slopes = examples.column_sums(errors, size) + 2 * differences.column_sums(differences.times(ahead), size) + lasso
-        following = ahead - steps * (np.append(slopes, errors.sum()) + ridge * (ahead - prior))
+        slopes = examples.column_sums(errors, size) + 2 * differences.column_sums(differences.times(ahead), size)
+        following = ahead - steps * (np.append(slopes + lasso, errors.sum()) + ridge * (ahead - prior))
         following[:-1] = np.maximum(following[:-1], 0)
         current, ahead = following, following + (following - current) * (number - 1) / (number + 2)
     return current[:-1], float(current[-1])

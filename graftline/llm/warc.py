@@ -54,7 +54,7 @@ class WarcError(ValueError):
 def write_archives(
     pages: DataFrame, folder: str, date: str, min_revisit_bytes: int = 0, archive_bytes: int = 2**28
 ) -> DataFrame:
-    """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder. Returns each archive's ``path``.
+    """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder. Returns each file's ``path``.
 
     Of equal payloads with at least ``min_revisit_bytes``, the least id is a response and the other ids revisit it. Null
     html is an empty payload. Repeated rows give repeated records, and a row without an id is always a response. A
@@ -84,7 +84,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
     """The records of the archives at each ``path``, with the columns of ``RECORD``.
 
-    ``offset`` is that of the record's gzip member. The payload is what follows an HTTP block's header, or else the whole
+    ``offset`` is that of the record's gzip member. The payload is what follows an HTTP block's header, or else the
     block. A revisit has none, but states the length and base32 SHA-1 of the one it refers to. A damaged record fails
     the job; without ``strict`` it gives a row with an ``error``, and reading goes on at the next member.
     """
