@@ -65,7 +65,9 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, sharding: Shardin
         spans = materialize(_merged(finder.ranges(texts, _anchor_lengths(min_bytes)), min_bytes))
     release_shuffles(documents.sparkSession)
     rows = documents.select(owner, F.struct(*map(column, documents.drop("spans").columns)).alias("row"))
-    return rows.join(spans, "owner", "left").select("row.*", F.coalesce("spans", F.array()).alias("spans"))
+    # The spans grow with the corpus and compress so well that Spark would take them for small enough to broadcast.
+    joined = rows.join(spans.hint("merge"), "owner", "left")
+    return joined.select("row.*", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def remaining_bytes(text: str = "text", spans: str = "spans", whole_characters: bool = False) -> Column:
