@@ -3,9 +3,10 @@
 import os
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from graftline.sources.filesystem import ScratchFolder
@@ -88,6 +89,9 @@ class Workspace:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Free the shuffle files of finished jobs now, which Spark otherwise does every half hour by the same means."""
+    # A finished query is held on to until its last event has been delivered.
+    with suppress(Py4JJavaError):
+        spark._jsc.sc().listenerBus().waitUntilEmpty(5000)
     spark._jvm.System.gc()
 
 
