@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 from graftline.llm.arrays import expand, is_first
-from graftline.llm.passages.spill import DiskQueue, Spill, Tape
+from graftline.llm.passages.spill import DiskQueue, Spill, Tape, index_type
 
 # Positions of suffixes, and the length of the prefix that each has in common with the one listed before it.
 Suffixes = tuple[np.ndarray, np.ndarray]
@@ -31,7 +31,7 @@ def sort_suffixes(symbols: np.ndarray, spill: Spill) -> Suffixes:
 def _sort(symbols: np.ndarray, n_symbols: int, spill: Spill) -> Suffixes:
     """Sort the suffixes of a text over ``range(n_symbols)`` that ends in its only 0."""
     end = len(symbols)
-    positions, common = spill.array(end, np.int64), spill.array(end + 1, np.int64)
+    positions, common = spill.array(end, index_type(end)), spill.array(end + 1, index_type(end))
     if n_symbols == end:
         for start, stop in spill.chunks(end):
             positions[symbols[start:stop]] = np.arange(start, stop)
@@ -65,7 +65,8 @@ def _blocks(symbols: np.ndarray, spill: Spill) -> tuple[np.ndarray, int]:
 def _dense_names(symbols: np.ndarray, spill: Spill) -> tuple[np.ndarray, int]:
     """The text with its symbols numbered in order from 1 and a closing 0, and the size of that alphabet."""
     blocks, n_blocks = _blocks(symbols, spill)
-    queue, names, n_names = DiskQueue(spill), spill.array(len(symbols) + 1, np.int64), 0
+    index = index_type(len(symbols))
+    queue, names, n_names = DiskQueue(spill, index), spill.array(len(symbols) + 1, index), 0
     for start, end in spill.chunks(len(symbols)):
         queue.push(blocks[start:end], np.arange(start, end), np.zeros(end - start, np.int64))
     previous = None
@@ -86,7 +87,7 @@ class _Text:
     def __init__(self, symbols: np.ndarray, n_symbols: int, spill: Spill):
         self.symbols, self.n_symbols, self.spill = symbols, n_symbols, spill
         self.blocks, self.n_blocks = _blocks(symbols, spill)
-        last = len(symbols) - 1
+        self.index, last = index_type(len(symbols)), len(symbols) - 1
         self.repeats, self.rising = spill.array(last + 1, np.int32), spill.array(last + 1, bool)
         self.repeats[last], self.rising[last] = 1, True
         for start, end in spill.chunks(last, backwards=True):
@@ -95,7 +96,7 @@ class _Text:
             next_change = np.minimum.accumulate(changes[::-1])[::-1]
             self.repeats[start:end] = next_change - here
             self.rising[start:end] = symbols[start:end] < symbols[next_change]
-        valleys = Tape(spill, np.int64)
+        valleys = Tape(spill, self.index)
         for start, end in spill.chunks(last):
             valleys.append(start + 1 + np.flatnonzero(self.rising[start + 1 : end + 1] > self.rising[start:end]))
         self.valleys = valleys.array()
@@ -115,7 +116,7 @@ class _Text:
     def valley_names(self) -> tuple[np.ndarray, int]:
         """The reduced text, which holds the rank of the substring from each valley to the next, and its alphabet."""
         valleys, spill = self.valleys, self.spill
-        numbers, names = spill.array(len(self.symbols) // 2 + 1, np.int64), spill.array(len(valleys), np.int64)
+        numbers, names = spill.array(len(self.symbols) // 2 + 1, self.index), spill.array(len(valleys), self.index)
         for start, end in spill.chunks(len(valleys)):
             numbers[valleys[start:end] // 2] = np.arange(start, end)
         unsorted = ((valleys[start:end], np.zeros(end - start, np.int64)) for start, end in spill.chunks(len(valleys)))
@@ -143,7 +144,7 @@ class _Text:
 
     def induce(self, valleys: Iterable[Suffixes], with_common: bool) -> Iterator[Suffixes]:
         """All suffixes but the closing one, in the descending order that the valleys' order induces."""
-        falling, common = Tape(self.spill, np.int64), Tape(self.spill, np.int64)
+        falling, common = Tape(self.spill, self.index), Tape(self.spill, self.index)
         for positions, with_smaller in _Sweep(self, False, with_common).run(valleys):
             is_falling = ~self.rising[positions]
             falling.append(positions[is_falling])
@@ -159,10 +160,10 @@ class _Sweep:
 
     def __init__(self, text: _Text, downwards: bool, with_common: bool):
         self._text, self._downwards, self._with_common = text, downwards, with_common
-        self._queue = DiskQueue(text.spill)
+        self._queue = DiskQueue(text.spill, text.index)
         # Suffixes are timed from 1 as they leave the queue. Each symbol has the time at which it was last induced.
         self._clock, self._previous = 1, np.zeros(0, np.int64)
-        self._induced_at = text.spill.array(text.n_symbols if with_common else 0, np.int64)
+        self._induced_at = text.spill.array(text.n_symbols if with_common else 0, text.index)
         # Of earlier common prefixes, only those smaller than all later ones can be the least since some time.
         self._low_times, self._lows = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -185,7 +186,7 @@ class _Sweep:
         return 2 * (self._text.n_blocks - 1 - blocks if self._downwards else blocks)
 
     def _key(self, positions: np.ndarray) -> np.ndarray:
-        return -self._text.symbols[positions] if self._downwards else self._text.symbols[positions]
+        return self._text.symbols[positions] * np.int64(-1 if self._downwards else 1)
 
     def _induces(self, positions: np.ndarray) -> np.ndarray:
         return (positions > 0) & (self._text.rising[positions - 1] == self._downwards)
@@ -261,7 +262,7 @@ def _shifted(values: np.ndarray, first: int) -> np.ndarray:
 def _stable(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` by way of NumPy's much quicker plain sort."""
     bits = len(keys).bit_length()
-    return np.sort((keys << bits) + np.arange(len(keys))) & (2**bits - 1)
+    return np.sort((keys.astype(np.int64) << bits) + np.arange(len(keys))) & (2**bits - 1)
 
 
 def _sort_chains(keys: np.ndarray) -> np.ndarray:

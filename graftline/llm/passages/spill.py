@@ -10,6 +10,11 @@ import numpy as np
 from graftline.llm.arrays import runs
 
 
+def index_type(length: int) -> type:
+    """The type in which to store the positions, names and common prefixes of a text."""
+    return np.int32 if length < 2**27 else np.int64
+
+
 @dataclass(frozen=True)
 class Spill:
     """Anything longer than ``memory`` items goes to a file in ``folder``; without a folder it stays in memory.
@@ -67,8 +72,8 @@ class DiskQueue:
     Tuples come and go in bulk. Each push is written as one run, sorted by priority; memory holds only an index.
     """
 
-    def __init__(self, spill: Spill):
-        self._tape = Tape(spill, np.int64)
+    def __init__(self, spill: Spill, index: type):
+        self._tape = Tape(spill, index)
         self._runs: dict[int, deque[tuple[int, int]]] = defaultdict(deque)
 
     def push(self, priorities: np.ndarray, positions: np.ndarray, common: np.ndarray) -> None:
