@@ -1,6 +1,7 @@
 """The template compiler and the round trip of conversations. All turns here are made up for the tests."""
 
 import hashlib
+from dataclasses import replace
 
 import pytest
 from hypothesis import given
@@ -13,7 +14,8 @@ from graftline.llm.queries import conversation_digests
 from tests.compare import tuples_of
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING, part INT"
-TRICKY = st.lists(st.sampled_from(["\\", "#", "### ", "<turn>", "</turn>", "</", "turn>", ": ", "\n", "é😀"])).map("".join)
+FRAGMENTS = ["\\", "#", "### ", "<turn>", "</turn>", "</", "turn>", ": ", "\n", "é😀"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def rendered(template, *turns):
@@ -47,7 +49,8 @@ def test_a_template_with_every_construct():
         {% set name = "other" %}
         {%- if m.role == "user" %}{% set name = m["role"] | capitalize %}{% elif not m.content %}{% set name = none %}
         {%- endif -%}
-        {{ loop.index }}/{{ loop.length }} {{ name | default("nobody") }}{{ ":" if loop.index0 % 2 == 0 or false else ">" }}
+        {{ loop.index }}/{{ loop.length }} {{ name | default("nobody") }}
+        {{- ":" if loop.index0 % 2 == 0 or false else ">" }}
         {%- if m.role in ["assistant", "tool"] %}{% generation %}{{ m.content | trim | lower }}<end>{% endgeneration %}
         {%- else %}{{ m.content + bar }}{% endif -%}
     {% endfor %}{{ bar }}"""
@@ -58,7 +61,7 @@ def test_a_template_with_every_construct():
 
 
 def test_the_generation_prompt_follows_the_last_turn():
-    prompting = Template(MARKED_TURNS.source, MARKED_TURNS.controls, MARKED_TURNS.constants | {"add_generation_prompt": True})
+    prompting = replace(MARKED_TURNS, constants=MARKED_TURNS.constants | {"add_generation_prompt": True})
     assert rendered(prompting, ("user", "hi")) == ("### user: <turn>hi</turn>\n### assistant: <turn>", [])
 
 
@@ -66,7 +69,8 @@ def test_the_generation_prompt_follows_the_last_turn():
     "source",
     [
         *map(in_loop, ["{{ m.__class__ }}", "{{ m.role.upper }}", "{{ open('x') }}", "{{ secret }}", "{{ m | eval }}"]),
-        *map(in_loop, ["{{ 'a' * 9 }}", "{{ '%9s' % 1 }}", "{{ m }}", "{{ m.role", "{% if m.role %}", "{% import os %}"]),
+        *map(in_loop, ["{{ 'a' * 9 }}", "{{ '%9s' % 1 }}", "{{ m }}", "{{ m.role", "{% if m.role %}"]),
+        in_loop("{% import os %}"),
         in_loop(in_loop("")),
         in_loop("{% set a = m.role %}" + "{% set a = a ~ a %}" * 40),
         in_loop("{{" + "(" * 999 + "1" + ")" * 999 + "}}"),
@@ -81,13 +85,15 @@ def test_the_sandbox_refuses(source):
 
 def test_odd_conversations_are_read_back_however_they_are_cut(frame, many_partitions):
     long = [(turn, "assistant" if turn % 2 else "user", f"</turn> {turn} 😀") for turn in range(-5, 300)]
-    odd = [(0, None, "a"), (0, "user", "b"), (0, "user", "b"), (1, "assistant", None), (None, "assistant", "\\" * 10**6)]
+    odd = [(0, None, "a"), (0, "user", "b"), (0, "user", "b"), (1, "assistant", None)]
+    odd.append((None, "assistant", "\\" * 10**6))
     conversations = {None: [(0, "user", "")], 1: long, 2: odd}
     turns = frame(SCHEMA, *reversed([(key, *turn, 0) for key, rows in conversations.items() for turn in rows]))
     expected = []
     for key, rows in conversations.items():
         said = [(role or "", text or "") for _, role, text in rows]
-        whole, learned = "".join(f"{role}\n{text}\n" for role, text in said), "".join(t for r, t in said if r == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        learned = "".join(text for role, text in said if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, learned)]
         expected.append((key, len(rows), digests[0], len(learned), digests[1], len(rendered(MARKED_TURNS, *said)[0])))
     pieces = format_conversations(turns, piece_turns=2)

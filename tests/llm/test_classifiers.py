@@ -15,18 +15,25 @@ from tests.compare import tuples_of
 
 DOCUMENTS = "doc_id BIGINT, text STRING, score STRING"
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
-ODD_ROWS = [(None, "a b", "x"), (1, None, None), (2, "", "x"), (3, " \n", "x"), (4, "é " * 10**6, "x")] + [(5, "b", "x")] * 2
+ODD_ROWS = [(None, "a b", "x"), (1, None, None), (2, "", "x"), (3, " \n", "x"), (4, "é " * 10**6, "x")]
+ODD_ROWS += [(5, "b", "x")] * 2
+
+
+def is_held_out(doc_id):
+    return zlib.crc32(b"%d" % doc_id) % 5 == 0
 
 
 @pytest.mark.parametrize(
-    "query, label, rare, least", [(queries.quality_scores, "quality", 0, 0.97), (queries.toxicity_scores, "toxic", 1, 0.8)]
+    "query, label, rare, least",
+    [(queries.quality_scores, "quality", 0, 0.97), (queries.toxicity_scores, "toxic", 1, 0.8)],
 )
 def test_precision_and_recall_on_held_out_labels(spark, data_root, query, label, rare, least):
     truth = {row["doc_id"]: row[label] for row in pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pylist()}
     rows = tuples_of(query(spark, str(data_root / "sf0.1")))
     assert [row[0] for row in rows] == list(range(10_000))
-    assert all(held == (zlib.crc32(b"%d" % doc_id) % 5 == 0) and 0 <= score <= 1 for doc_id, held, score, _ in rows)
-    actual, found = np.array([(truth[doc_id], said) for doc_id, held, _, said in rows if held and doc_id in truth]).T == rare
+    assert all(held == is_held_out(doc_id) and 0 <= score <= 1 for doc_id, held, score, _ in rows)
+    tested = [(truth[doc_id], said) for doc_id, held, _, said in rows if held and doc_id in truth]
+    actual, found = np.array(tested).T == rare
     assert (actual & found).sum() >= max(least * actual.sum(), 0.95 * found.sum())
 
 
@@ -34,7 +41,7 @@ def test_precision_and_recall_on_held_out_labels(spark, data_root, query, label,
 def test_held_out_labels_change_no_score(spark, data_root, tmp_path, query):
     labels = pq.read_table(data_root / "sf0.001" / "labels.parquet")
     rows = [
-        row | {"quality": 1 - row["quality"], "toxic": 1 - row["toxic"]} if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0 else row
+        row | {"quality": 1 - row["quality"], "toxic": 1 - row["toxic"]} if is_held_out(row["doc_id"]) else row
         for row in labels.to_pylist()
     ]
     pq.write_table(pa.Table.from_pylist(rows, labels.schema), tmp_path / "labels.parquet")
@@ -83,15 +90,20 @@ def test_pairing_clears_neutral_mentions_and_keeps_the_insults(frame):
     """The groups are invented. Only abuse names one of them, so a plain classifier takes the name for an insult."""
     rng, groups = random.Random(0), ["zorbian", "quillish", "marnite"]
     insults, filler = [f"insult{number}" for number in range(12)], [f"word{number}" for number in range(40)]
-    texts = [f"{' '.join(rng.sample(filler, 5))} zorbian {rng.choice(filler)} {rng.choice(insults)}." for _ in range(200)]
-    texts += [f"{' '.join(rng.sample(filler, 5))} {rng.choice(groups[1:])} {rng.choice(filler)}." for _ in range(400)]
+
+    def opening():
+        return " ".join(rng.sample(filler, 5))
+
+    texts = [f"{opening()} zorbian {rng.choice(filler)} {rng.choice(insults)}." for _ in range(200)]
+    texts += [f"{opening()} {rng.choice(groups[1:])} {rng.choice(filler)}." for _ in range(400)]
     documents = frame(DOCUMENTS, *((number, text, None) for number, text in enumerate(texts)))
     labels = frame(LABELS, *((number, None, int(number < 200)) for number in range(600)))
     trials = [f"word1 {group} word2." for group in groups] + ["word3 " * 50_000 + "Insult4!", "marnite insult7"]
     trials = frame(DOCUMENTS, *((number, text, None) for number, text in enumerate(trials)))
 
     def scores(pairing):
-        model = fit_toxicity(documents, labels, settings=ToxicitySettings(pairing=pairing, identity_terms=[" ".join(groups)]))
+        settings = ToxicitySettings(pairing=pairing, identity_terms=[" ".join(groups)])
+        model = fit_toxicity(documents, labels, settings=settings)
         return [score for _, score in tuples_of(trials.select("doc_id", model.score()))]
 
     plain, paired = scores(0), scores(ToxicitySettings.pairing)

@@ -36,7 +36,8 @@ def families():
     for _ in range(25):
         drifting.append(edited(drifting[-1], 1))
     texts = [edited(original, rng.randrange(1, 5)) for _ in range(120)] + [original] * 3 + drifting
-    texts += [passage + words(rng.randrange(2, 40)) for _ in range(60)] + [long_text, long_text[:-900], long_text[:9000]]
+    texts += [passage + words(rng.randrange(2, 40)) for _ in range(60)]
+    texts += [long_text, long_text[:-900], long_text[:9000]]
     # Sets of 100, 85, 84, 80 and 79 shingles lie on and just below the thresholds.
     texts += [text for size in (85, 84, 80, 79) for base in [words(104)] for text in (base, base[: size + 4])]
     texts = [" ".join(text) for text in texts] + [None, "", " \t", " \t", "One  two", "one\ntwo", "one two three"]

@@ -40,7 +40,8 @@ def test_every_source_gets_its_exact_budget(frame, many_partitions):
     assert len(planned) == len(rows)
     for source in sizes:
         own = sorted((row for row in planned if row["source"] == source), key=lambda row: (row["key"], -row["taken"]))
-        assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(targets[source]) for row in own)
+        assert all(row["source_size"] == sizes[source] for row in own)
+        assert all(row["target"] == pytest.approx(targets[source]) for row in own)
         left, expected = int(targets[source] + 0.5), [0] * len(own)
         for at in list(range(len(own))) * 3:
             expected[at] += min(left, own[at]["size"])
@@ -50,7 +51,8 @@ def test_every_source_gets_its_exact_budget(frame, many_partitions):
 
 
 def test_the_mix_repeats_epochs_and_cuts_the_last_document(frame):
-    rows = [(1, " a\tb  c\nd ", "small", "x")] * 2 + [(2, "w " * 99, None, "y"), (3, "z", "other", "z"), (4, None, None, None)]
+    rows = [(1, " a\tb  c\nd ", "small", "x")] * 2 + [(2, "w " * 99, None, "y")]
+    rows += [(3, "z", "other", "z"), (4, None, None, None)]
     mixed = mix_documents(frame(SCHEMA, *rows), Recipe({"small": 15, None: 3}, share=18 / 108))
     assert mixed.columns == ["doc_id", "text", "source", "size"]
     assert tuples_of(mixed) == [(1, " a\tb  c", "small", "x"), *rows[:1] * 3, (2, "w w w", None, "y")]

@@ -53,7 +53,8 @@ def test_every_word_is_packed_once_without_conflicts(frame, many_partitions):
     rng = random.Random(4)
     sources = rng.choices(["hot", None, *"abcdefgh"], [4, *[1] * 9], k=2000)
     rows = [(at, f"w{at % 700} " * (1 + at % 700 % 130), source, "s") for at, source in enumerate(sources)]
-    rows += [(None, "a b", "a", None), (-1, None, "a", "s"), (-2, " ", "a", "s"), (-3, "w " * 10_050, "a", "s"), *rows[:9]]
+    rows += [(None, "a b", "a", None), (-1, None, "a", "s"), (-2, " ", "a", "s")]
+    rows += [(-3, "w " * 10_050, "a", "s"), *rows[:9]]
     packed = pack(frame(SCHEMA, *rows), Packing(capacity=100, shard_pieces=700))
     by_bin, by_document = defaultdict(list), defaultdict(list)
     for piece in rows_of(packed):

@@ -12,11 +12,13 @@ from tests.compare import tuples_of
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root, tmp_path):
     sample, rng = pq.read_table(data_root / "sf0.001" / "documents.parquet"), random.Random(0)
-    good = {row["doc_id"] for row in pq.read_table(data_root / "sf0.001" / "labels.parquet").to_pylist() if row["quality"]}
+    labels = pq.read_table(data_root / "sf0.001" / "labels.parquet").to_pylist()
+    good = {row["doc_id"] for row in labels if row["quality"]}
     vocabulary = [word for row in sample.to_pylist() if row["doc_id"] in good for word in row["text"].split()]
-    original, passage, clean, one, other = (" ".join(rng.choices(vocabulary, k=count)) for count in (400, 51, 300, 300, 300))
-    planted = {901: original, 902: original, 903: original + " more", 904: f"{one}\n{passage}", 905: f"{passage} {other}"}
-    planted |= {906: clean, 907: "buy$$$ now%%% " * 200, 908: None, 909: "", None: None}
+    lengths = 400, 51, 300, 300, 300
+    original, passage, clean, one, other = (" ".join(rng.choices(vocabulary, k=count)) for count in lengths)
+    planted = {901: original, 902: original, 903: original + " more", 904: f"{one}\n{passage}"}
+    planted |= {905: f"{passage} {other}", 906: clean, 907: "buy$$$ now%%% " * 200, 908: None, 909: "", None: None}
     rows = [{"doc_id": doc_id, "text": text, "n_chars": len(text or "")} for doc_id, text in planted.items()]
     documents = pa.concat_tables([sample, pa.Table.from_pylist([*rows, rows[5]], sample.schema)])
     for name in ("row", "spans", "size", "kept", "strength"):

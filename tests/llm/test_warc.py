@@ -36,7 +36,8 @@ def test_pages_come_back_whole_and_equal_payloads_revisit_the_least_id(spark, fr
     expected = []
     for page_id, _, html in sorted(pages, key=lambda page: page[0] or -9):
         data, first = (html or "").encode(), {5: 2, 4: 3}.get(page_id)
-        expected.append((page_id, "revisit" if first else "response", first, len(data), sha1(data), None if first else data))
+        kind, payload = ("revisit", None) if first else ("response", data)
+        expected.append((page_id, kind, first, len(data), sha1(data), payload))
     assert tuples_of(read_archives(written), *columns) == expected
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "a b").iterdir())
     assert b"URI: http://b.example/%C3%A9%20%0D%0AWARC-Type:%20x\r\n" in plain
