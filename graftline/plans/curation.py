@@ -40,7 +40,8 @@ def merge_patients(warehouse: Snapshot, people: DataFrame) -> Snapshot:
             remaining = rows.where(~F.col("action").eqNullSafe("removed"))
             tables[name] = laid_out(remaining.withColumn("patient_id", F.coalesce("survivor_id", "patient_id")), name)
             changes.append(_logged(rows.where("action IS NOT NULL"), name, "survivor_id", "action"))
-        merged = warehouse["patients"].join(folded, "patient_id").select("patient_id", "source_patient_id", "survivor_id")
+        merged = warehouse["patients"].join(folded, "patient_id")
+        merged = merged.select("patient_id", "source_patient_id", "survivor_id")
         log = union_all(changes).withColumnRenamed("patient_id", "old_patient_id")
         return warehouse.write(replaced=tables, appended={"merged_patients": merged, "merged_rows": log})
 
@@ -71,8 +72,8 @@ def purge_expired(warehouse: Snapshot, retained_since: date = RETAINED_SINCE) ->
 
 def _unreferenced(key: str, candidates: list[DataFrame], referring: list[DataFrame]) -> DataFrame:
     """The values of a key in some tables that none of the other tables has."""
-    wanted, used = (union_all(rows.select(key) for rows in side).dropna().distinct() for side in (candidates, referring))
-    return materialize(wanted.join(used, key, "left_anti"))
+    wanted, used = (union_all(rows.select(key) for rows in side).distinct() for side in (candidates, referring))
+    return materialize(wanted.dropna().join(used, key, "left_anti"))
 
 
 def _logged(rows: DataFrame, name: str, *details: str) -> DataFrame:

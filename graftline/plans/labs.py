@@ -146,8 +146,8 @@ def header_pairs(header: Column, analytes: Sequence[Analyte]) -> Column:
 
 def header_problem(header: Column, analytes: Sequence[Analyte]) -> Column:
     """Why a site file cannot be loaded, or null. It needs the patient column and one usable pair."""
-    has_no_pair = F.size(header_pairs(header, analytes)) == 0
-    return F.when(position_of(header, PATIENT_HEADING).isNull(), "no_patient_column").when(has_no_pair, "no_usable_pair")
+    patient, pairs = position_of(header, PATIENT_HEADING), header_pairs(header, analytes)
+    return F.when(patient.isNull(), "no_patient_column").when(F.size(pairs) == 0, "no_usable_pair")
 
 
 def site_records(files: DataFrame, analytes: Sequence[Analyte] = ANALYTES) -> DataFrame:

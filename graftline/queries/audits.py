@@ -30,7 +30,8 @@ def lab_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_rejects(spark: SparkSession, data_dir: str, keep_in: str = "") -> DataFrame:
     """Write out the registry rows that a fresh load drops, and list each with its reason."""
     data = Dataset(spark, data_dir)
-    store = data.new_store(keep_in).replace(registry_rejects=deliveries.registry_rejects(data["registry_export"])).publish()
+    rejects = deliveries.registry_rejects(data["registry_export"])
+    store = data.new_store(keep_in).replace(registry_rejects=rejects).publish()
     return store["registry_rejects"].select("row_no", F.col("record_number").alias("record_id"), "reason")
 
 

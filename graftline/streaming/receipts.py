@@ -24,34 +24,36 @@ def issue_receipts(analytes: Sequence[Analyte] = ANALYTES, **feeds: DataFrame) -
     It has the file's ``status`` and counts its records, and those with fewer or more cells than the header. A file that
     is not accepted goes to ``QUARANTINE`` whole, and an overlong record on its own, each with its reason.
     """
-    problems = {"registry_files": registry.header_problem, "lab_files": lambda header: labs.header_problem(header, analytes)}
-
-    def judged(name: str, files: DataFrame) -> DataFrame:
-        headed = site_files.with_header(files.select("file_name", "csv_text", F.col("csv_text").alias("whole")))
-        reason = F.coalesce("damage", problems[name](F.col("header")))
-        surplus = F.transform("records", lambda record: F.size(split_cells(record)) - F.size("header"))
-        measured = select_once(headed, "*", reason=reason, surplus=surplus)
-        numbered = F.transform("records", lambda record, at: F.struct((at + 1).alias("record_no"), record.alias("text")))
-        overlong = F.filter(numbered, lambda _, at: F.get("surplus", at) > 0)
-        whole = F.array(F.struct(F.lit(None).cast("int").alias("record_no"), F.col("whole").alias("text")))
-        status = (
-            F.when(F.col("reason").isNull(), "accepted")
-            .when(F.col("damage") == site_files.EMPTY_FILE, "empty")
-            .otherwise(F.coalesce("damage", F.lit("bad_header")))
-        )
-        counted = {"n_records": "records", "n_short": F.filter("surplus", lambda cells: cells < 0), "n_overlong": overlong}
-        is_countable = ~F.col("damage").eqNullSafe(site_files.UNCLOSED_QUOTE)
-        return measured.select(
-            F.lit(name).alias("table_name"),
-            "file_name",
-            status.alias("status"),
-            *(F.when(is_countable, F.array_size(items).cast("long")).alias(count) for count, items in counted.items()),
-            F.coalesce("reason", F.lit(site_files.OVERLONG_RECORD)).alias("reason"),
-            F.when(F.col("reason").isNull(), overlong).otherwise(whole).alias("set_aside"),
-        )
+    header = F.col("header")
+    problems = {"registry_files": registry.header_problem(header), "lab_files": labs.header_problem(header, analytes)}
 
     def apply(store: Snapshot, files: DataFrame) -> Snapshot:
         store = RECEIPTS.append(store, files.drop("reason", "set_aside"))
         return QUARANTINE.append(store, files.select("table_name", "file_name", "reason", F.inline("set_aside")))
 
-    return StreamJob(union_all(judged(name, files) for name, files in feeds.items()), apply)
+    return StreamJob(union_all(_judged(files, name, problems[name]) for name, files in feeds.items()), apply)
+
+
+def _judged(files: DataFrame, name: str, header_problem: Column) -> DataFrame:
+    """Each file's receipt, with what of it is ``set_aside`` and the ``reason``."""
+    headed = site_files.with_header(files.select("file_name", "csv_text", F.col("csv_text").alias("whole")))
+    surplus = F.transform("records", lambda record: F.size(split_cells(record)) - F.size("header"))
+    measured = select_once(headed, "*", reason=F.coalesce("damage", header_problem), surplus=surplus)
+    numbered = F.transform("records", lambda record, at: F.struct((at + 1).alias("record_no"), record.alias("text")))
+    overlong = F.filter(numbered, lambda _, at: F.get("surplus", at) > 0)
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("record_no"), F.col("whole").alias("text")))
+    status = (
+        F.when(F.col("reason").isNull(), "accepted")
+        .when(F.col("damage") == site_files.EMPTY_FILE, "empty")
+        .otherwise(F.coalesce("damage", F.lit("bad_header")))
+    )
+    counted = {"n_records": "records", "n_short": F.filter("surplus", lambda cells: cells < 0), "n_overlong": overlong}
+    is_countable = ~F.col("damage").eqNullSafe(site_files.UNCLOSED_QUOTE)
+    return measured.select(
+        F.lit(name).alias("table_name"),
+        "file_name",
+        status.alias("status"),
+        *(F.when(is_countable, F.array_size(items).cast("long")).alias(count) for count, items in counted.items()),
+        F.coalesce("reason", F.lit(site_files.OVERLONG_RECORD)).alias("reason"),
+        F.when(F.col("reason").isNull(), overlong).otherwise(whole).alias("set_aside"),
+    )

@@ -7,6 +7,7 @@ from datetime import date
 from itertools import groupby
 
 from graftline.plans import curation
+from graftline.plans.layout import EVENT_DATES
 from graftline.plans.warehouse import open_warehouse
 from graftline.queries import audits, changes, loads, streams
 from graftline.schema import DEMOGRAPHICS, PRIMARY_KEYS, TABLES
@@ -39,10 +40,11 @@ def test_merging_folds_each_person_into_their_least_id(spark, data_dir, tmp_path
 
 def test_purging_removes_the_expired_and_what_only_they_refer_to(spark, data_dir, raw):
     since = date(2022, 1, 1)
-    events = [(row["patient_id"], row.get("date_of_lab") or row.get("date_of_trans")) for row in raw["labs"] + raw["transplants"]]
+    events = [(row["patient_id"], row[day]) for name, day in EVENT_DATES.items() for row in raw[name]]
     expired = {row["patient_id"] for row in raw["recipient_demo"] if (row["date_of_death"] or since) < since}
     expired -= {patient_id for patient_id, day in events if day and day >= since}
-    kept = {name: [row for row in raw[name] if row["patient_id"] not in expired] for name in TABLES if name != "patients"}
+    own_tables = ("recipient_demo", *EVENT_DATES)
+    kept = {name: [row for row in raw[name] if row["patient_id"] not in expired] for name in own_tables}
     donors = {row["donor_id"] for row in raw["transplants"]} - {row["donor_id"] for row in kept["transplants"]}
     kept["donors"] = [row for row in raw["donors"] if row["donor_id"] not in donors]
     patients = expired | {row["patient_id"] for row in raw["donors"] if row["donor_id"] in donors}
@@ -72,7 +74,8 @@ def test_a_rebuilt_warehouse_is_compared_row_by_row(spark, data_dir, raw, tmp_pa
         )
 
     def least_id(tables, source):
-        return min((row["patient_id"] for row in tables["patients"] if row["source_patient_id"] == source is not None), default=None)
+        ids = [row["patient_id"] for row in tables["patients"] if row["source_patient_id"] == source]
+        return min(ids) if ids and source is not None else None
 
     old, new = contents(raw), contents(rebuilt)
     counts = [Counter(row[:2] for row in rows.elements()) for rows in (old & new, old - new, new - old)]
@@ -108,6 +111,7 @@ def test_every_archived_file_gets_its_receipt(spark, data_dir, raw):
         else:
             is_good = brute_force.registry_file({"csv_text": file["csv_text"] + "\n1"})
         status = "empty" if not header else "accepted" if is_good else "bad_header"
-        counts = len(body), sum(len(cells) < len(header) for cells in body), sum(len(cells) > len(header) for cells in body)
-        expected.append((name, file["file_name"], *((status, *counts) if last == ["end"] else ("unclosed_quote", *[None] * 3))))
+        surplus = [len(cells) - len(header) for cells in body]
+        receipt = status, len(body), sum(cells < 0 for cells in surplus), sum(cells > 0 for cells in surplus)
+        expected.append((name, file["file_name"], *(receipt if last == ["end"] else ("unclosed_quote", *[None] * 3))))
     assert tuples_of(streams.stream_file_receipts(spark, data_dir, deliveries=2)) == sorted(expected)

@@ -95,7 +95,8 @@ def test_examples(spark, configured, read, ansi):
 
 def test_a_source_can_bring_its_own_date_spellings(spark):
     written = ["2020/03/04", " 4.3.2020 5:07", "4/3/2020", "04-MAR-2020", "3/14/2020", "2020-03-14", "4x3x2020"]
-    read = read_all(spark, lambda cell: cells.to_date(cell, ["yyyy/M/d", "d.M.yyyy", "d/M/yyyy", "dd-MMM-yyyy"]), written)
+    spellings = ["yyyy/M/d", "d.M.yyyy", "d/M/yyyy", "dd-MMM-yyyy"]
+    read = read_all(spark, lambda cell: cells.to_date(cell, spellings), written)
     assert read == [date(2020, 3, 4)] * 4 + [date(2020, 3, 14)] * 2 + [None]
     with pytest.raises(LayoutError):
         cells.to_date(F.col("text"), ["d.M.yy"])

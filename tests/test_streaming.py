@@ -113,10 +113,9 @@ def test_registry_files_that_land_in_a_folder(spark, landing, store):
 
 def test_every_file_that_lands_is_loaded_or_quarantined(spark, patients, landing, store):
     header, overlong = ",".join(HEADINGS), "7,2026-01-01,1,250"
-    deliveries = [
-        {"a.csv": f"{header}\n{overlong}\r\n7,2026-01-01,10\n7", "empty.csv": "", "_b.csv": f"{header}\n7,2026-01-02,20"},
-        {"sub/a.csv": "CREAT_RESULT,PAT_MRN_ID,CREAT_LAB_DATE\n30,7,2026-01-03", ".c": "x\n1,2", "d": f'{header}\n7,"x\n7'},
-    ]
+    first = {"a.csv": f"{header}\n{overlong}\r\n7,2026-01-01,10\n7", "_b.csv": f"{header}\n7,2026-01-02,20"}
+    second = {"sub/a.csv": "CREAT_RESULT,PAT_MRN_ID,CREAT_LAB_DATE\n30,7,2026-01-03", "d": f'{header}\n7,"x\n7'}
+    deliveries = [first | {"empty.csv": ""}, second | {".c": "x\n1,2"}]
     (landing / "sub").mkdir()
     for files in deliveries:
         for name, text in files.items():
