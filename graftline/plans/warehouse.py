@@ -138,7 +138,8 @@ def differences_by_person(stored: Tables, rebuilt: Tables) -> DataFrame:
     for side, tables in sides.items():
         ids = tables["patients"].groupBy(source).agg(F.min("patient_id").alias(f"{side}_patient_id"))
         report = report.join(ids, source, "left")
-    return report.select("table_name", source, "stored_patient_id", "rebuilt_patient_id", "n_kept", "n_lost", "n_gained")
+    counts = "n_kept", "n_lost", "n_gained"
+    return report.select("table_name", source, "stored_patient_id", "rebuilt_patient_id", *counts)
 
 
 def _run(
