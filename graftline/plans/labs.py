@@ -28,6 +28,8 @@ from graftline.sources.store import Snapshot
 # Within one patient, results that agree in these columns are repeats.
 RESULT = ("timestamp_of_lab", "analyte", "analyte_value")
 
+_MAX_LISTED_PATIENTS = 1000
+
 
 def clean_pairs(pairs: DataFrame, spellings: Sequence[str] = ()) -> DataFrame:
     """Read ``raw_time`` and ``raw_result`` into ``timestamp_of_lab``, ``date_of_lab`` and ``analyte_value``."""
@@ -72,13 +74,17 @@ def match_distinct(results: DataFrame, patients: DataFrame, origin: str) -> Data
 def not_yet_stored(results: DataFrame, labs: DataFrame) -> DataFrame:
     """The results for which ``labs`` has no row of the same patient, day, analyte and value.
 
-    ``labs`` dwarfs a delivery, so it is first cut down to the delivery's days and then to its results.
+    ``labs`` dwarfs a delivery, so it is first cut down to the delivery's days, and to its patients if they are few
+    enough to list. Either lets the scan skip most rows, depending on how the table is laid out.
     """
     same = ["patient_id", "date_of_lab", "analyte", "analyte_value"]
     results = materialize(results)
     # The calendar bounds this list. A range would not do: one mistyped year would stretch it over the whole table.
     days = [day for (day,) in results.select("date_of_lab").distinct().collect()]
     overlap = labs.where(is_among("date_of_lab", days)).select(*same)
+    patients = [patient for (patient,) in results.select("patient_id").distinct().take(_MAX_LISTED_PATIENTS + 1)]
+    if len(patients) <= _MAX_LISTED_PATIENTS:
+        overlap = overlap.where(is_among("patient_id", patients))
     stored = lookup(overlap, results.select(*same).distinct(), same, "left_semi").distinct()
     return lookup(results, stored, same, "left_anti")
 

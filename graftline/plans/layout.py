@@ -9,15 +9,15 @@ from graftline.schema import PRIMARY_KEYS, SCHEMAS
 EVENT_DATES = {"labs": "date_of_lab", "transplants": "date_of_trans"}
 
 
-def laid_out(rows: DataFrame, name: str) -> DataFrame:
+def laid_out(rows: DataFrame, name: str, by_year: bool = True) -> DataFrame:
     """A table's own columns of some rows; for labs and transplants, in ranges of patient and date.
 
-    Labs go by year first, so that checking a delivery for stored results reads only its years. The date and id take
-    part in the ranges, so a patient with very many rows spreads over neighbouring files.
+    With ``by_year`` labs go by year first, so that checking a delivery for stored results reads only its years. The
+    date and id take part in the ranges, so a patient with very many rows spreads over neighbouring files.
     """
     rows = rows.select(*SCHEMAS[name].names)
     if name not in EVENT_DATES:
         return rows
-    years = [F.year(EVENT_DATES[name])] if name == "labs" else []
+    years = [F.year(EVENT_DATES[name])] if by_year and name == "labs" else []
     order = (*years, "patient_id", EVENT_DATES[name], PRIMARY_KEYS[name])
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -63,8 +63,8 @@ def remove_repeated_transplants(warehouse: Snapshot) -> Snapshot:
 
 
 def cluster_by_patient(warehouse: Snapshot) -> Snapshot:
-    """Rewrite labs and transplants as one set of ranges each, in place of one set for every load."""
-    return warehouse.replace(**{name: laid_out(warehouse[name], name) for name in EVENT_DATES})
+    """Rewrite labs and transplants with each patient's rows together and in date order, whatever load they came in."""
+    return warehouse.replace(**{name: laid_out(warehouse[name], name, by_year=False) for name in EVENT_DATES})
 
 
 def patient_extents(warehouse: Snapshot) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from graftline.analytes import PANEL
+from graftline.analytes import PANEL, Analyte
 from graftline.models import forecast, hazards, imputation, matching, mortality, profiles
 from graftline.queries import models
 from graftline.queries.common_sql import MEASURED
@@ -127,7 +127,7 @@ def test_an_estimate_does_not_see_the_value_it_stands_for(spark, data_dir):
     labs = Dataset(spark, data_dir)["labs"]
 
     def estimates(results):
-        return imputation.estimate_panels(results, panel=["creatinine"], predictors=["egfr"])
+        return imputation.estimate_panels(results, panel=["creatinine"], analytes=[Analyte("egfr", "eGFR")])
 
     original = estimates(labs)
     cell = original.where("split = 'test' AND measured IS NOT NULL").first()

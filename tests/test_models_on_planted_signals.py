@@ -93,3 +93,11 @@ def test_a_trend_needs_a_third_day_however_far_apart_the_others_are(frame, labs_
     transplants = frame(SCHEMAS["transplants"], *((patient, patient, None, DAY) for patient in days))
     slopes = tuples_of(lab_series.trends(transplants, labs), "patient_id", "slope_per_year")
     assert slopes == [(2, pytest.approx(365.25)), (4, pytest.approx(365.25))]
+
+
+def test_a_gap_is_filled_from_any_analyte_that_tells_of_it(labs_of):
+    levels = {patient: 100 + patient * 37 % 50 for patient in range(1, 200)}
+    results = [(patient, 0, "neutrophils", level / 20) for patient, level in levels.items()]
+    results += [(patient, 0, "sodium", float(level)) for patient, level in levels.items() if patient != 15]
+    estimates = imputation.estimate_panels(labs_of(results), panel=["sodium"])
+    assert tuples_of(estimates.where("patient_id = 15"), "estimate") == [(pytest.approx(levels[15], rel=0.02),)]

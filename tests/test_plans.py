@@ -95,7 +95,7 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregations_on_it(spark, co
 def test_clustering_spreads_a_hot_patient_over_files_that_do_not_overlap(spark, frame, tmp_path, many_partitions):
     results = [(n, n % 50 if n % 3 else 25, date.fromordinal(730_000 + n * 7 % 900), "afp", 1.0) for n in range(900)]
     store = open_store(spark, str(tmp_path)).create(SCHEMAS).append(labs=frame(SCHEMAS["labs"], *results))
-    place = F.struct(F.year("date_of_lab").alias("year"), "patient_id", "date_of_lab")
+    place = F.struct("patient_id", "date_of_lab")
     files = maintenance.cluster_by_patient(store)["labs"].groupBy("_metadata.file_path")
     extents = sorted(row[1:] for row in files.agg(F.min(place), F.max(place), F.count("*")).collect())
     assert all(earlier[1] < later[0] for earlier, later in zip(extents, extents[1:]))
@@ -125,12 +125,15 @@ def test_lookups_and_small_merges_skip_most_rows_straight_after_a_load(spark, fr
     patients = frame(SCHEMAS["patients"], *((number, str(number)) for number in range(50)))
     with configured({"parquet.block.row.count.limit": "500"}):
         loaded = labs.load(open_store(spark, str(tmp_path)).create(SCHEMAS).append(patients=patients), extract)
+        clustered = maintenance.cluster_by_patient(loaded)
     assert 0 < rows_scanned(reports.patient_latest_panel(loaded, 7), "lab_id") < 9000
     assert 0 < rows_scanned(reports.patient_events(loaded, 7, date(2021, 3, 1), date(2021, 9, 1)), "lab_id") < 6000
     days = [date(1926, 1, 1), *(date(2025, 3, day) for day in range(1, 20))]
     delivery = frame(SCHEMAS["labs"], *((None, patient, day, "sodium", 1.0) for day in days for patient in range(50)))
     with configured({"spark.sql.adaptive.enabled": "false"}):
         assert 0 < rows_scanned(labs.not_yet_stored(delivery.drop("lab_id"), loaded["labs"]), "lab_id") < 9000
+        few_patients = delivery.where("patient_id IN (3, 40)").drop("lab_id")
+        assert 0 < rows_scanned(labs.not_yet_stored(few_patients, clustered["labs"]), "lab_id") < 3000
 
 
 def test_a_batch_with_one_key_reads_little_of_a_large_keyed_table(spark, tmp_path):
