@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_PLAIN_CELL = r'(?>"[^",]*+"|[^",]*+)'
 _CLOSED_CELL = rf'(?>"{_QUOTED}"|(?!"))[^,\n]*+'
 _TIDY_CELL = rf'(?>"{_QUOTED}"(?=,|\z)|(?>"(?:[^"\n]++|"")*+"|(?!"))[^,\n]*+)'
 
@@ -23,7 +24,9 @@ def split_records(text: Column) -> Column:
 def split_cells(record: Column) -> Column:
     """The cells of a record, without their quoting."""
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
+    # Unless a cell holds a comma or a quote, quotes can only enclose cells, and all go at once.
+    is_plain = ~record.contains('"') | record.rlike(rf"\A{_PLAIN_CELL}(?:,{_PLAIN_CELL})*+\z")
+    return F.when(is_plain, F.split(F.replace(record, F.lit('"')), ",")).otherwise(F.transform(written, _unquote))
 
 
 def ends_in_quotes(record: Column) -> Column:

@@ -74,7 +74,7 @@ class Delivery:
         return {name: stage for name, stage in stages.items() if stage.path}
 
     def _read_registry(self, spark: SparkSession, path: str) -> DataFrame:
-        return registry.typed_rows(read_export(spark, path), self.date_spellings)
+        return materialize(registry.typed_rows(read_export(spark, path), self.date_spellings))
 
     def _read_reports(self, spark: SparkSession, folder: str) -> DataFrame:
         return read_pdf_folder(spark, folder, self.report_decoder, lab_reports.PAGE_BREAK)

@@ -113,7 +113,7 @@ def load(warehouse: Snapshot, parsed: DataFrame) -> Snapshot:
     Every chart ends up in ``loaded_charts``, with the number of transplants it won, or in ``rejected_charts``.
     """
     patients = warehouse["patients"]
-    charts = triage(parsed, warehouse["donors"])
+    charts = materialize(triage(parsed, warehouse["donors"]))
     loaded = register(charts.where(F.col("status") == LOADED), patients)
     rejected = charts.where(F.col("status") != LOADED)
     linked = materialize(link(warehouse["transplants"], patients, loaded))
