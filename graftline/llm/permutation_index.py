@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 _NEIGHBOURS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 _PIVOTS = "pivot INT, embedding ARRAY<DOUBLE>"
 _MIN_PIVOTS, _MAX_PIVOTS = 128, 2**13
+_FIRST_RERANKED_SHARE = 0.2
 _ROWS_AT_ONCE = 512
 
 
@@ -58,7 +59,7 @@ class PermutationIndex:
         asked = _permuted(queries, self.pivots)
         trials = asked.orderBy(F.xxhash64("vec_id"), "embedding").limit(n_trials).toArrow()
         truth = self._exact(trials, k)
-        probes, reranked = self._probes_for(truth, trials, (1 + recall) / 2), 0.1
+        probes, reranked = self._probes_for(truth, trials, (1 + recall) / 2), _FIRST_RERANKED_SHARE
         while True:
             neighbours = materialize(_nearest(self._candidates(asked, k, probes, reranked), k))
             measured = _recall(neighbours, truth)
