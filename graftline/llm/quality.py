@@ -139,13 +139,13 @@ def _on_grid(strengths: np.ndarray) -> np.ndarray:
     return np.round(np.clip(strengths, -_MAX_STRENGTH, _MAX_STRENGTH) / _GRID) * _GRID
 
 
-def _boundary(strengths: np.ndarray, verdicts: np.ndarray) -> float:
+def _boundary(strengths: np.ndarray, standings: np.ndarray) -> float:
     """The middle of the gap between strengths that misjudges the fewest, or nearly so in a much wider gap."""
     values, place = np.unique(strengths, return_inverse=True)
     if len(values) < 2:
         return -np.inf
-    errors = np.cumsum(np.bincount(place, verdicts))[:-1]
-    tolerance = np.sqrt(errors.min() + (verdicts < 0).sum()) / 2
+    errors = np.cumsum(np.bincount(place, standings))[:-1]
+    tolerance = np.sqrt(errors.min() + (standings < 0).sum()) / 2
     gap = np.argmax(np.diff(values) * (errors <= errors.min() + tolerance))
     return float(values[gap : gap + 2].mean())
 

@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the held-out labels."""
     documents = table(spark, data_dir, "documents")
     model = fit_toxicity(documents, training_labels(spark, data_dir))
-    return _with_verdicts(documents.select("doc_id", model.score().alias("score")), 0.5)
+    return _with_predictions(documents.select("doc_id", model.score().alias("score")), 0.5)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the held-out labels."""
     scores = score_quality(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
-    return _with_verdicts(scores, PASS_SCORE)
+    return _with_predictions(scores, PASS_SCORE)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,6 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(table(spark, data_dir, "documents"))
 
 
-def _with_verdicts(scores: DataFrame, threshold: float) -> DataFrame:
+def _with_predictions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
