@@ -1,8 +1,10 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., AIES 2019).
 
-It is a sparse logistic regression on which words and word pairs a text holds, so one insult counts as much in a long
-text as in a short one. Abuse often names a group, and a plain classifier learns the names. So each labelled sentence
-that has an identity term is paired with copies in which the terms are swapped, and any change of score is penalised.
+It is a sparse logistic regression on which words, word pairs and word stems a text holds, so one insult counts as much
+in a long text as in a short one. Stems carry what is learned over to inflected forms that no labelled text shows.
+
+Abuse often names a group, and a plain classifier learns the names. So each labelled sentence that has an identity term
+is paired with copies in which the terms are swapped, and any change of score is penalised.
 
 Spark counts the features and builds the pairs for a bounded sample of labelled rows; only the features that go with
 toxicity there are collected for the fit.
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftline.llm.arrays import offsets_of, portions, to_lists, unnest
+from graftline.llm.arrays import expand, is_first, offsets_of, portions, scramble, to_lists, unnest
 from graftline.llm.labels import label_sample
 from graftline.llm.words import AT_PUNCTUATION, Words, chain, distinct, utf8
 from graftline.sources.scratch import Workspace
@@ -36,6 +38,8 @@ IDENTITY_TERMS = (
 
 _SENTENCE_END = re.compile(rb"[.!?\n]")
 _SIEVE = 2**18 - 1
+# A word's stems are its openings of these lengths, which needs no knowledge of its language.
+_STEM_BYTES = range(4, 9)
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``features`` holds the sorted hashes of the words and word pairs that have a weight."""
+    """``features`` holds the sorted hashes of the words, word pairs and stems that have a weight."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -114,6 +118,7 @@ def fit_toxicity(
     with Workspace(documents.sparkSession) as work:
         sample = work.materialize(labelled.groupBy("doc_id", "label").agg(F.min("data").alias("data")))
         features = _telling_features(sample, settings.max_features)
+        features = np.setdiff1d(features, _beyond_swaps(settings.identity_terms))
         examples = sample.mapInArrow(partial(_examples, features=features), "doc_id BIGINT, label INT, has ARRAY<INT>")
         swaps = sample.mapInArrow(partial(_swaps, features=features, settings=settings), "changes ARRAY<INT>, n BIGINT")
         swaps = swaps.groupBy("changes").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "changes")
@@ -143,24 +148,45 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _hashed(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes for each word, its own and that of the pair it opens, and the number of each text's first word."""
+    """Pairs of a text's number and the hash of one of its features, with repeats.
+
+    A stem in two different words of a text is surer evidence than in one, and is a further feature: the next hash.
+    """
     words = Words(texts, AT_PUNCTUATION)
-    hashes = words.hashes()
-    pairs, lasts = chain(hashes, np.roll(hashes, -1)), words.first[words.first > 0] - 1
-    pairs[lasts] = hashes[lasts]
-    return np.column_stack([hashes, pairs]).ravel().view(np.int64), words.first
+    rows, hashes, openings = expand(np.diff(words.first))[0], words.hashes(), words.openings()
+    adjacent = np.flatnonzero(rows[:-1] == rows[1:])
+    alphabetical = np.lexsort((hashes, openings.byteswap(), rows))
+    different = alphabetical[is_first(rows[alphabetical], hashes[alphabetical])]
+    found = [(different, hashes[different]), (adjacent, chain(hashes[adjacent], hashes[adjacent + 1]))]
+    for length in _STEM_BYTES:
+        different = different[words.lengths[different] >= length]
+        stems = scramble(openings[different] & np.uint64(2 ** (8 * length) - 1))
+        found.append((different, stems + ~is_first(rows[different], stems)))
+    places, features = map(np.concatenate, zip(*found))
+    return rows[places], features.view(np.int64)
+
+
+def _beyond_swaps(identity_terms: Sequence[str]) -> np.ndarray:
+    """The features for two forms of an identity term. These may lie in two sentences, where no swap sees both."""
+    return _hashed([term.encode() for line in identity_terms for term in line.split()])[1] + 1
+
+
+def _feature_sets(texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+    rows, hashes = _hashed(texts)
+    ends = np.cumsum(np.bincount(rows, minlength=len(texts)))
+    return map(distinct, np.split(hashes[np.argsort(rows, kind="stable")], ends[:-1]))
 
 
 def _presence(texts: Sequence[bytes], features: np.ndarray) -> _Sparse:
-    """Which of the features each text has. A sieve on the low bits rules out nearly all other words cheaply."""
-    hashes, first = _hashed(texts)
+    """Which of the features each text has. A sieve on the low bits rules out nearly all others cheaply."""
+    rows, hashes = _hashed(texts)
     sieve = np.zeros(_SIEVE + 1, bool)
     sieve[features & _SIEVE] = True
     places = np.flatnonzero(sieve[hashes & _SIEVE])
     columns = np.searchsorted(features, hashes[places])
     found = features.take(columns, mode="clip") == hashes[places]
-    rows = np.searchsorted(first, places[found] // 2, "right") - 1
-    return _Sparse(len(texts), *np.divmod(distinct(rows * len(features) + columns[found]), max(len(features), 1)))
+    cells = distinct(rows[places[found]] * len(features) + columns[found])
+    return _Sparse(len(texts), *np.divmod(cells, max(len(features), 1)))
 
 
 def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
@@ -168,8 +194,7 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
 
     @F.arrow_udf("array<bigint>")
     def features_of(texts: pa.Array) -> pa.Array:
-        hashed = (_hashed(part) for _, part in portions(texts))
-        return to_lists([distinct(own) for hashes, first in hashed for own in np.split(hashes, 2 * first[1:-1])])
+        return to_lists([own for _, part in portions(texts) for own in _feature_sets(part)])
 
     rate = sample.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):

@@ -46,17 +46,23 @@ class Words:
         self.lengths = edges[1::2] - self.starts
         self.first = np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in texts]))
 
+    def openings(self) -> np.ndarray:
+        """The first eight bytes of each word as a number, filled up with zeros. The first byte is the lowest."""
+        return self._eight_bytes(self.starts, self.lengths)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, from all its bytes."""
-        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        hashes = scramble(eight_bytes[self.starts] & _LOW_BYTES[np.minimum(self.lengths, 8)])
+        hashes = scramble(self.openings())
         long_words = np.flatnonzero(self.lengths > 8)
         owner, number = expand((self.lengths[long_words] - 1) // 8)
         word, skipped = long_words[owner], 8 * (number + 1)
-        rest = eight_bytes[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(self.lengths[word] - skipped, 8)]
+        rest = self._eight_bytes(self.starts[word] + skipped, self.lengths[word] - skipped)
         np.add.at(hashes, word, scramble(scramble(rest) + skipped.astype(np.uint64)))
         return hashes + self.lengths.astype(np.uint64) * _GOLDEN
 
+    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
 
 def chain(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     """The hashes of word sequences that are continued by one more word each."""

@@ -25,7 +25,7 @@ def is_held_out(doc_id):
 
 @pytest.mark.parametrize(
     "query, label, rare, least",
-    [(queries.quality_scores, "quality", 0, 0.97), (queries.toxicity_scores, "toxic", 1, 0.8)],
+    [(queries.quality_scores, "quality", 0, 0.97), (queries.toxicity_scores, "toxic", 1, 0.9)],
 )
 def test_precision_and_recall_on_held_out_labels(spark, data_root, query, label, rare, least):
     truth = {row["doc_id"]: row[label] for row in pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pylist()}
@@ -109,3 +109,29 @@ def test_pairing_clears_neutral_mentions_and_keeps_the_insults(frame):
     plain, paired = scores(0), scores(ToxicitySettings.pairing)
     assert plain[0] > 0.9 and plain[1] < 0.1
     assert max(paired[:3]) < 0.1 and min(paired[3:]) > 0.5
+
+
+def learned_scores(frame, toxic, clean, trials, settings=ToxicitySettings()):
+    def documents(texts):
+        return frame(DOCUMENTS, *((number, text, None) for number, text in enumerate(texts)))
+
+    labels = frame(LABELS, *((number, None, int(number < len(toxic))) for number in range(len(toxic + clean))))
+    model = fit_toxicity(documents(toxic + clean), labels, settings=settings)
+    return [score for _, score in tuples_of(documents(trials).select("doc_id", model.score()))]
+
+
+def test_forms_of_an_insult_that_no_label_shows_are_caught(frame):
+    """The insult is invented, and each of its forms occurs once."""
+    toxic = [f"word{number % 9} grubnik{number}a word{number % 7} grubnik{number}o" for number in range(30)]
+    clean = [f"word{number % 9} plain{number}a word{number % 7} plain{number}o" for number in range(90)]
+    unseen, harmless = learned_scores(frame, toxic, clean, ["Grubnikish word1 grubniké!", "plainly word1 grumble"])
+    assert unseen > 0.5 and harmless < 0.1
+
+
+def test_two_forms_of_a_group_name_do_not_escape_the_pairing(frame):
+    """The groups are invented. Abuse names one of them in two sentences, in the singular and in the plural."""
+    toxic = [f"a zorbian. all zorbians. insult{number % 12} word{number % 7}" for number in range(200)]
+    clean = [f"a marnite. all marnites. word{number % 12} word{number % 7}" for number in range(400)]
+    settings = ToxicitySettings(identity_terms=["zorbian marnite", "zorbians marnites"])
+    neutral, abusive = learned_scores(frame, toxic, clean, ["one zorbian. two zorbians", "marnite. insult3"], settings)
+    assert neutral < 0.1 and abusive > 0.5
