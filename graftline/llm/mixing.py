@@ -8,19 +8,16 @@ ranges, and sources are never listed in one place, so there may be millions.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftline.llm.words import word_count
+from graftline.llm.sums import prefix_sums
+from graftline.llm.words import spaced_words, word_count
 from graftline.operators.frames import column
 from graftline.operators.joins import lookup
-from graftline.operators.numbering import RANGE, TICK, in_ranges
 from graftline.sources.scratch import Workspace, materialize
 
-_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -64,27 +61,11 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     own = _taken(F.col("taken"), F.col("n_rows") * F.col("size"), repeat * F.col("size"))
     chosen = rows.select(identity, "row").join(wanted, "identity").select("row", "size", own.alias("own"))
     copies = chosen.where("own > 0").withColumn("left", F.explode(F.sequence("own", F.lit(1), -F.col("size"))))
-    opening = F.array_join(F.slice(F.split("row.text", _WORD_END), 1, F.col("left").cast("int")), "")
+    opening = F.array_join(F.slice(spaced_words("row.text"), 1, F.col("left").cast("int")), "")
     text = F.when(F.col("left") < F.col("size"), opening).otherwise(F.col("row.text"))
     return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def prefix_sums(rows: DataFrame, order: Sequence[str | Column], **sums: str) -> DataFrame:
-    """Add, for each ``name=column``, that column's total over all earlier rows. Only range totals are collected."""
-    ranged = in_ranges(rows, order)
-    totals = ranged.groupBy(RANGE).agg(*(F.sum(summed).alias(name) for name, summed in sums.items()))
-    types, by_range = dict(totals.dtypes), {row[RANGE]: row for row in totals.collect()}
-    n_ranges = max(by_range, default=0) + 1
-    earlier = Window.partitionBy(RANGE).orderBy(TICK).rowsBetween(Window.unboundedPreceding, -1)
-
-    def running(name: str) -> Column:
-        sizes = (by_range[number][name] if number in by_range else 0 for number in range(n_ranges))
-        offsets = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=0)))), f"ARRAY<{types[name]}>")
-        return (offsets[F.col(RANGE)] + F.coalesce(F.sum(sums[name]).over(earlier), F.lit(0))).alias(name)
-
-    return ranged.repartitionById(n_ranges, RANGE).select(*rows.columns, *map(running, sums))
-
-
 def _sort_name() -> Column:
     """A text that is never null and sorts as the sources do."""
     return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")).alias("name")

@@ -11,6 +11,7 @@ from graftline.llm.arrays import expand, is_first, offsets_of, scramble
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -35,6 +36,11 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def spaced_words(text: str = "text") -> Column:
+    """A text's words, each with the white space before it. White space at the end is one more element."""
+    return F.split(text, _WORD_END)
+
+
 class Words:
     """The words of several texts, in order. Those of text ``i`` are numbered from ``first[i]`` to ``first[i + 1]``."""
 
