@@ -8,11 +8,14 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftline.llm.chat.compiler import Escaper, Renderer, Rendering, Template
+from graftline.llm.sums import prefix_sums
+from graftline.operators.joins import lookup
+from graftline.sources.scratch import materialize
 
 MARKED_TURNS = Template(
     r"""
@@ -52,27 +55,28 @@ _ROWS_AT_ONCE = 256
 def format_conversations(turns: DataFrame, template: Template = MARKED_TURNS, piece_turns: int = 1024) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``text`` with ``loss_spans`` of code points.
 
-    A conversation comes in one piece for each range of ``piece_turns`` turn numbers, so a huge one spans many tasks.
-    Its pieces are joined in order of ``first_turn``. Null roles and texts are empty. Rows without a turn come last,
-    ties go by role and then text, and repeated rows are repeated turns. Rows without an id are one conversation. Other
-    columns are ignored.
+    A conversation comes in pieces of ``piece_turns`` rows, so a huge one spans many tasks whatever its turn numbers
+    are. Its pieces are joined in order of ``first_turn``. Null roles and texts are empty. Rows without a turn come
+    last, ties go by role and then text, and repeated rows are repeated turns. Rows without an id are one conversation.
+    Other columns are ignored.
     """
     Renderer(template)
-    part = F.struct(F.col("conv_id").cast("long").alias("conv_id"), F.floor(F.col("turn") / piece_turns).alias("range"))
-    spoken = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(part.alias("part"), "turn", *spoken)
-    whole = Window.partitionBy("part.conv_id")
-    so_far = whole.orderBy(F.asc_nulls_last("part.range"))
-    parts = rows.groupBy("part").count()
-    parts = parts.select(
-        "part",
-        (F.sum("count").over(so_far) - F.col("count")).alias("before"),
-        F.sum("count").over(whole).alias("n_turns"),
-    )
-    place = F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("turn"), "role", "text")) - 1
-    numbered = rows.join(parts, "part").withColumn("place", place)
-    numbered = numbered.select("part.conv_id", "before", "place", "n_turns", "role", "text")
-    return numbered.mapInArrow(partial(_render, template=template, piece_turns=piece_turns), from_arrow_schema(_PIECES))
+    # Within a struct, a null id joins like any other.
+    conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation")
+    rows = turns.select(conversation, "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    lengths = rows.groupBy("conversation").agg(F.count("*").alias("n_turns"))
+    long = materialize(lengths.where(F.col("n_turns") > piece_turns))
+    render = partial(_render, template=template, piece_turns=piece_turns)
+
+    def rendered(placed: DataFrame) -> DataFrame:
+        in_order = placed.sortWithinPartitions("conversation", "place")
+        spoken = in_order.select("conversation.conv_id", "place", "n_turns", "role", "text")
+        return spoken.mapInArrow(render, from_arrow_schema(_PIECES))
+
+    whole = rendered(_placed_whole(lookup(rows, long, "conversation", "left_anti")))
+    if long.isEmpty():
+        return whole
+    return whole.union(rendered(_placed_in_pieces(lookup(rows, long, "conversation"), piece_turns)))
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -91,6 +95,30 @@ def read_back_digests(pieces: DataFrame) -> DataFrame:
     return in_order.mapInArrow(_digest, from_arrow_schema(_DIGESTS))
 
 
+def _spoken_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _placed_whole(rows: DataFrame) -> DataFrame:
+    """Add ``place`` and ``n_turns`` to the rows of conversations that fit one piece, each in one partition."""
+    in_order = Window.partitionBy("conversation").orderBy(*_spoken_order())
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"place": F.row_number().over(in_order) - 1, "n_turns": F.count("*").over(whole)})
+
+
+def _placed_in_pieces(rows: DataFrame, piece_turns: int) -> DataFrame:
+    """Add ``place`` by a range sort, with each piece in one partition. Copies of a row travel as one until then."""
+    different = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    summed = prefix_sums(different, ["conversation", *_spoken_order()], before="copies")
+    starts = summed.groupBy("conversation").agg(F.min("before").alias("start"))
+    first = F.col("before") - F.col("start")
+    last, piece = first + F.col("copies") - 1, F.col("piece")
+    pieces = F.explode(F.sequence(first - first % piece_turns, last, F.lit(piece_turns)))
+    dealt = lookup(summed, starts, "conversation").withColumn("piece", pieces).repartition("conversation", "piece")
+    places = F.sequence(F.greatest(first, piece), F.least(last, piece + piece_turns - 1))
+    return dealt.withColumn("place", F.explode(places))
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
@@ -106,12 +134,12 @@ def _render(batches: Iterable[pa.RecordBatch], template: Template, piece_turns:
     renderer = Renderer(template)
 
     def piece_of(row: dict) -> tuple[int, int]:
-        return row["conv_id"], row["before"] + row["place"] // piece_turns * piece_turns
+        return row["conv_id"], row["place"] // piece_turns * piece_turns
 
     def rendered(rows: Iterable[dict]) -> tuple[str, list]:
         out = Rendering()
         for row in rows:
-            renderer.render(out, row["role"], row["text"], row["before"] + row["place"], row["n_turns"])
+            renderer.render(out, row["role"], row["text"], row["place"], row["n_turns"])
         return "".join(out.pieces), out.loss_spans
 
     return _batches(((*piece, *rendered(rows)) for piece, rows in groupby(_rows(batches), piece_of)), _PIECES)

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from graftline.llm.chat.compiler import Renderer, Rendering, Template
 from graftline.llm.chat.formatting import MARKED_TURNS, format_conversations, read_back_digests, read_turns
@@ -101,5 +102,15 @@ def test_odd_conversations_are_read_back_however_they_are_cut(frame, many_partit
     assert tuples_of(read_back_digests(pieces)) == tuples_of(conversation_digests(turns)) == expected
 
 
+@pytest.mark.parametrize("conv_id, turn", [(1, 7), (None, None)])
+def test_a_huge_conversation_is_spread_even_if_its_rows_are_copies(frame, many_partitions, conv_id, turn):
+    said = [("assistant", "again")] * 1001 + [("user", f"{number:03d}") for number in range(200)]
+    turns = frame(SCHEMA, *((conv_id, turn, role, text, 0) for role, text in reversed(said)))
+    pieces = format_conversations(turns, piece_turns=10).withColumn("task", F.spark_partition_id())
+    starts, texts, tasks = zip(*tuples_of(pieces, "first_turn", "text", "task"))
+    assert starts == tuple(range(0, len(said), 10)) and "".join(texts) == rendered(MARKED_TURNS, *said)[0]
+    assert max(map(tasks.count, tasks)) < len(tasks) / 3
+
+
 def test_no_turns_give_no_rows(frame):
     assert tuples_of(conversation_digests(frame(SCHEMA))) == []
