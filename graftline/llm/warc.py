@@ -88,7 +88,7 @@ def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
     block. A revisit has none, but states the length and base32 SHA-1 of the one it refers to. A damaged record fails
     the job; without ``strict`` it gives a row with an ``error``, and reading goes on at the next member.
     """
-    one_each = archives.select("path").repartition(max(archives.count(), 1))
+    one_each = archives.select("path").repartitionByRange(max(archives.count(), 1), "path")
     return one_each.mapInArrow(partial(_read, strict=strict), from_arrow_schema(RECORD))
 
 

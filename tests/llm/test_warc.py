@@ -9,6 +9,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from graftline.llm import queries
 from graftline.llm.warc import encode_record, list_archives, read_archives, read_records, write_archives
@@ -90,6 +91,13 @@ def test_damage_fails_a_strict_job(spark, tmp_path):
         read_archives(archives).collect()
 
 
+def test_each_archive_gets_a_task_of_its_own(spark, tmp_path):
+    for number in range(12):
+        (tmp_path / f"{number}.warc.gz").write_bytes(record(number))
+    records = read_archives(list_archives(spark, str(tmp_path)))
+    assert len(set(tuples_of(records.select(F.spark_partition_id())))) == 12
+
+
 def test_query_lists_every_page(spark, data_root):
     pages = pq.read_table(data_root / "sf0.001" / "pages.parquet").to_pylist()
     found = queries.archived_pages(spark, str(data_root / "sf0.001"))
