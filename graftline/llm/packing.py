@@ -12,11 +12,13 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graftline.llm.words import word_count
+from graftline.llm.words import spaced_words, word_count
+from graftline.operators.frames import select_once
+from graftline.operators.joins import lookup
 from graftline.sources.scratch import materialize
 
 _ORDER = ("doc_id", "source", "cluster", "copy", "start")
@@ -92,16 +94,19 @@ def pack(
 
     ``size`` defaults to the number of words, and ``cluster`` to a hash of the text; pass a token count or the component
     of a near-duplicate search if there is one. Returns a row per piece: ``doc_id``, ``source``, ``cluster``, ``copy``
-    (which numbers repeated rows from 0), its ``start`` in the document, ``size``, ``bin_id`` and ``offset`` in the bin.
+    (which numbers the rows that agree in those three from 0, longest first), its ``start`` in the document, ``size``,
+    ``bin_id`` and ``offset`` in the bin.
+
     A null or blank text gives one row of size 0 without a bin. A null source or cluster conflicts with nothing. Equal
     pieces go in order of id, and of equally tight bins the one that has waited longest wins. Other columns are ignored.
     """
-    size, cluster = word_count() if size is None else size, F.xxhash64("text") if cluster is None else cluster
-    total = F.greatest(size.cast("long"), F.lit(0)).alias("total")
-    items = materialize(documents.groupBy("doc_id", "source", cluster.alias("cluster"), total).count())
+    total = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0)).alias("total")
+    items = materialize(documents.groupBy("doc_id", "source", _cluster(cluster), total).count())
     n_pieces = items.agg(F.sum(F.col("count") * F.ceil(F.col("total") / packing.capacity))).first()[0] or 0
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(packing.capacity))
-    pieces = items.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    so_far = F.sum("count").over(Window.partitionBy("doc_id", "source", "cluster").orderBy(F.desc("total")))
+    pieces = items.withColumn("copies", so_far)
+    pieces = pieces.withColumn("copy", F.explode(F.sequence(F.col("copies") - F.col("count"), F.col("copies") - 1)))
     pieces = pieces.withColumn("start", F.explode(starts))
     pieces = pieces.select(*_ORDER, F.least(F.col("total") - F.col("start"), F.lit(packing.capacity)).alias("size"))
     shard = F.pmod(F.xxhash64(*_ORDER), F.lit(n_pieces // packing.shard_pieces + 1))
@@ -109,3 +114,33 @@ def pack(
     shards = pieces.where("size > 0").withColumn("shard", shard).groupBy("shard")
     packed = shards.applyInArrow(lambda rows: packing.pack_shard(rows), schema)
     return packed.unionByName(pieces.where("size = 0"), allowMissingColumns=True)
+
+
+def pack_texts(documents: DataFrame, packing: Packing = Packing(), cluster: Column | None = None) -> DataFrame:
+    """The sequences that :func:`pack` makes of words: ``bin_id``, ``size``, and ``pieces`` in their order.
+
+    A piece has its ``doc_id``, ``start`` and ``text``. Its words keep the white space before them, so a document's
+    pieces join up to its text as far as its last word. Null and blank texts are in no sequence. Rows that agree in id,
+    source and cluster are taken to be one text, whole or cut short.
+    """
+    capacity, total = packing.capacity, F.col("total")
+    rows = select_once(documents, "doc_id", "source", _cluster(cluster), words=spaced_words(), total=word_count())
+
+    def piece(start: Column) -> Column:
+        size = F.least(total - start, F.lit(capacity))
+        text = F.array_join(F.slice("words", start.cast("int") + 1, size.cast("int")), "")
+        return F.struct(start.alias("start"), size.alias("size"), text.alias("text"))
+
+    pieces = F.inline(F.transform(F.sequence(F.lit(0), total - 1, F.lit(capacity)), piece))
+    # Within a struct, null ids, sources and clusters join like any others.
+    identity = F.struct("doc_id", "source", "cluster", "start", "size").alias("piece")
+    texts = rows.where(total > 0).select("doc_id", "source", "cluster", pieces)
+    texts = texts.groupBy(identity).agg(F.min("text").alias("text"))
+    placed = lookup(pack(documents, packing, cluster=cluster).select(identity, "bin_id", "offset"), texts, "piece")
+    held = F.struct("offset", F.struct("piece.doc_id", "piece.start", "text").alias("held"))
+    in_order = F.sort_array(F.collect_list(held))["held"]
+    return placed.groupBy("bin_id").agg(F.sum("piece.size").alias("size"), in_order.alias("pieces"))
+
+
+def _cluster(given: Column | None) -> Column:
+    return (F.xxhash64("text") if given is None else given).alias("cluster")

@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 from itertools import accumulate
+from operator import itemgetter
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from graftline.llm.packing import Bins, Packing, pack
+from graftline.llm.packing import Bins, Packing, pack, pack_texts
 from tests.compare import rows_of, tuples_of
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING, size STRING"
@@ -78,5 +80,25 @@ def test_every_word_is_packed_once_without_conflicts(frame, many_partitions):
     assert tuples_of(again) == tuples_of(packed)
 
 
+def test_an_epoch_that_is_cut_short_has_a_copy_number_of_its_own(frame):
+    epochs = frame(SCHEMA, (1, "a b c", "x", None), (1, "a b", "x", None), (1, "a b c", "x", None))
+    assert tuples_of(pack(epochs, cluster=F.col("doc_id")), "copy", "size") == [(0, 3), (1, 3), (2, 2)]
+
+
+def test_the_sequences_give_every_text_back(frame):
+    rows = [(1, " a\tb  c\nd é f g", "x", "s"), (None, "h i", None, None), (2, None, "x", "s"), (3, " ", "y", "s")]
+    rows += [(4, " ".join(map(str, range(1001))), "y", "s"), *[(5, "j", "z", "s")] * 2]
+    documents, packing = frame(SCHEMA, *rows), Packing(capacity=5)
+    sequences = rows_of(pack_texts(documents, packing))
+    places = tuples_of(pack(documents, packing).where("size > 0"), "bin_id", "offset", "doc_id", "start", "size")
+    pieces = [(row["bin_id"], piece) for row in sorted(sequences, key=itemgetter("bin_id")) for piece in row["pieces"]]
+    found = [(number, piece["doc_id"], piece["start"], len(piece["text"].split())) for number, piece in pieces]
+    assert found == [(number, *rest) for number, _, *rest in places]
+    texts = defaultdict(str)
+    for piece in sorted((piece for _, piece in pieces), key=itemgetter("start")):
+        texts[piece["doc_id"]] += piece["text"]
+    assert texts == {1: rows[0][1], None: "h i", 4: rows[4][1], 5: "jj"}
+
+
 def test_no_documents_give_no_rows(frame):
-    assert tuples_of(pack(frame(SCHEMA))) == []
+    assert tuples_of(pack(frame(SCHEMA))) == tuples_of(pack_texts(frame(SCHEMA))) == []
