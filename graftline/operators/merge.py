@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftline.operators.numbering import number_rows
+from graftline.sources.scratch import materialize
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -29,7 +30,11 @@ def with_action(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
 
 
 def assign_missing_ids(rows: DataFrame, key: str, order: Sequence[str], after: int) -> DataFrame:
-    """Number the rows whose ``key`` is null on from ``after``, in the given order, and mark them in ``is_new``."""
-    marked = rows.withColumn("is_new", F.col(key).isNull())
-    numbered = number_rows(marked, [F.desc("is_new"), *order], "_next_id", after)
-    return numbered.withColumn(key, F.coalesce(key, "_next_id")).drop("_next_id")
+    """Number the rows whose ``key`` is null on from ``after``, in the given order, and mark them in ``is_new``.
+
+    Only those rows are sorted, and in a routine delivery they are few.
+    """
+    # In a first load Spark sees from the empty table that no row has an id, so the rows have just one reader.
+    rows = materialize(rows) if after else rows
+    new = number_rows(rows.where(F.col(key).isNull()).drop(key), order, key, after).withColumn("is_new", F.lit(True))
+    return rows.where(F.col(key).isNotNull()).withColumn("is_new", F.lit(False)).unionByName(new)

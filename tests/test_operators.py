@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from graftline.analytes import ANALYTES
 from graftline.analytics import lab_series
 from graftline.errors import LayoutError
+from graftline.operators import merge
 from graftline.operators.components import connected_components
 from graftline.operators.dedup import first_per_key, last_per_key
 from graftline.operators.intervals import merge_spans, time_spans, trailing_minimum
 from graftline.operators.joins import join_as_of, join_within_days, lookup
-from graftline.operators.merge import upsert, with_action
+from graftline.operators.merge import assign_missing_ids, upsert, with_action
 from graftline.operators.numbering import number_rows
 from graftline.operators.order_statistics import histogram, medians
 from graftline.operators.reshape import ColumnPair, normalize_headings, wide_layout
@@ -48,6 +49,21 @@ def test_numbers_follow_the_order_however_rows_are_partitioned(frame, chance, pa
     assert tuples_of(numbered) == [(*row, number) for number, row in enumerate(sorted(rows), 41)]
 
 
+@pytest.mark.parametrize("after", [0, 50])
+def test_only_rows_without_an_id_are_sorted_and_numbered(frame, monkeypatch, after):
+    n_sorted = []
+
+    def counting(rows, *arguments):
+        n_sorted.append(rows.count())
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(merge, "number_rows", counting)
+    rows = frame("name STRING, id BIGINT", ("d", None), ("c", after), ("b", None), ("a", -3))
+    numbered = tuples_of(assign_missing_ids(rows, "id", ["name"], after))
+    assert numbered == [("a", -3, False), ("b", after + 1, True), ("c", after, False), ("d", after + 2, True)]
+    assert n_sorted == [2]
+
+
 def test_first_and_last_rows_stay_whole(frame):
     rows = frame("key INT, place INT, a STRING, b STRING", (1, 2, "x", None), (1, None, None, "y"), (None, 5, "z", "z"))
     assert tuples_of(first_per_key(rows, ["key"], ["place"])) == [(None, 5, "z", "z"), (1, None, None, "y")]
