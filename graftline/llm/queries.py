@@ -9,7 +9,7 @@ from graftline.llm.chat.formatting import format_conversations, read_back_digest
 from graftline.llm.labels import is_held_out
 from graftline.llm.minhash import MinHash, near_duplicates
 from graftline.llm.mixing import Recipe, mix_plan
-from graftline.llm.packing import pack
+from graftline.llm.packing import pack, pack_texts
 from graftline.llm.passages.dedup import remaining_bytes, repeated_spans
 from graftline.llm.permutation_index import build_index
 from graftline.llm.projection_forest import near_duplicate_vectors
@@ -49,6 +49,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_predictions(documents.select("doc_id", model.score().alias("score")), 0.5)
 
 
+def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of its loss mask."""
+    return format_conversations(table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Render conversations, and take digests of the turns and the loss mask from the rendered text."""
     return read_back_digests(format_conversations(turns))
@@ -98,6 +103,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(table(spark, data_dir, "documents"))
 
 
+def packed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed sequences themselves, each with the texts of its pieces."""
+    return pack_texts(table(spark, data_dir, "documents"))
+
+
 def _with_predictions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
