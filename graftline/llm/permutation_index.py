@@ -3,6 +3,8 @@
 Vectors that are close see a set of pivots in nearly the same order. Each vector is represented by its nearest pivots,
 nearest first, and posted in the inverted files of the first few. A query reads the files of its own nearest pivots,
 ranks their postings by Spearman's footrule between the two orders, and measures the best of them exactly.
+
+Only the files that some query reads are shuffled, and of many equal vectors only the few that can be in an answer.
 """
 
 import json
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from graftline.llm.arrays import to_lists, to_matrix
 from graftline.llm.vectors import common_dimension, is_usable, sample_matrix
 from graftline.operators.frames import local_table
+from graftline.operators.joins import lookup
 from graftline.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -33,11 +36,12 @@ _ROWS_AT_ONCE = 512
 
 
 class Search(NamedTuple):
-    """The neighbours found, their measured recall, and the number of files that each query read."""
+    """The neighbours, their measured recall, the files that each query read and the share of each that it reranked."""
 
     neighbours: DataFrame
     recall: float
     probes: int
+    reranked: float
 
 
 @dataclass(frozen=True)
@@ -56,18 +60,38 @@ class PermutationIndex:
         search is widened until their recall reaches ``recall``. A query never finds its own id, and ties go to the
         smaller id. Rows that :func:`build_index` would leave out ask nothing; repeated rows count once.
         """
-        asked = _permuted(queries, self.pivots)
+        asked, rows = _permuted(queries, self.pivots), self._contenders(k)
         trials = asked.orderBy(F.xxhash64("vec_id"), "embedding").limit(n_trials).toArrow()
         truth = self._exact(trials, k)
         probes, reranked = self._probes_for(truth, trials, (1 + recall) / 2), _FIRST_RERANKED_SHARE
         while True:
-            neighbours = materialize(_nearest(self._candidates(asked, k, probes, reranked), k))
+            neighbours = materialize(_nearest(self._candidates(rows, asked, k, probes, reranked), k))
             measured = _recall(neighbours, truth)
             log.info("Recall %.3f from %d of %d files", measured, probes, len(self.pivots))
             if measured >= recall or (probes >= len(self.pivots) and reranked >= 1):
-                return Search(neighbours, measured, probes)
+                return Search(neighbours, measured, probes, reranked)
             probes, reranked = ceil(1.25 * probes), 2 * reranked
 
+    def search_like(self, earlier: Search, queries: DataFrame, k: int = 10) -> DataFrame:
+        """The neighbours of further queries at the width that an earlier search found, without any brute force."""
+        asked = _permuted(queries, self.pivots)
+        return _nearest(self._candidates(self._contenders(k), asked, k, earlier.probes, earlier.reranked), k)
+
+    def _contenders(self, k: int) -> DataFrame:
+        """The rows that can be among a query's ``k`` nearest.
+
+        Ties go to the smaller id, so of equal vectors only the least ``k`` can, and one more in place of a query's own.
+        Without this, a vector that fills a third of the table would meet a third of the queries with every copy.
+        """
+        rows = self.rows.withColumn("content", F.xxhash64("embedding"))
+        crowds = materialize(rows.groupBy("content").count().where(F.col("count") > k + 1))
+        if crowds.isEmpty():
+            return self.rows
+        place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        copies = lookup(rows, crowds, "content", "left_semi").distinct().withColumn("place", place)
+        leading = copies.where(F.col("place") <= k + 1).drop("place")
+        return lookup(rows, crowds, "content", "left_anti").unionByName(materialize(leading)).drop("content")
+
     def _exact(self, trials: pa.Table, k: int) -> pa.Table:
         """The true neighbours of a bounded number of queries, with the ``files`` that they are posted in."""
         scan = partial(_scan, trials=trials, k=k, posted=self.posted)
@@ -83,15 +107,15 @@ class PermutationIndex:
         needed = places[asking[:, None], to_matrix(truth["files"], np.int64)].min(axis=1) + 1
         return int(np.quantile(needed, share, method="higher"))
 
-    def _candidates(self, asked: DataFrame, k: int, probes: int, reranked: float) -> DataFrame:
+    def _candidates(self, indexed: DataFrame, asked: DataFrame, k: int, probes: int, reranked: float) -> DataFrame:
         """Each query's best in each file that it reads. Long files and long queues of queries are cut into blocks."""
-        postings = self.rows.withColumn("pivot", F.explode(F.slice("permutation", 1, self.posted)))
+        postings = indexed.withColumn("pivot", F.explode(F.slice("permutation", 1, self.posted)))
         visits = asked.withColumn("pivots", _permutation(self.pivots, probes))
         visits = visits.withColumn("pivot", F.explode("pivots")).drop("pivots")
         file_blocks, queue_blocks = self._n_blocks(postings), self._n_blocks(visits)
 
         def dealt(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column):
-            rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), n_own))
+            rows = rows.where(n_other > 0).withColumn(own, F.pmod(F.hash("vec_id"), F.greatest(n_own, F.lit(1))))
             rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
             return rows.groupBy("pivot", "file_block", "queue_block")
 
@@ -102,7 +126,7 @@ class PermutationIndex:
 
     def _n_blocks(self, rows: DataFrame) -> Column:
         sizes = dict(rows.groupBy("pivot").count().collect())
-        blocks = [sizes.get(pivot, 0) // self.block_rows + 1 for pivot in range(len(self.pivots))]
+        blocks = [ceil(sizes.get(pivot, 0) / self.block_rows) for pivot in range(len(self.pivots))]
         return F.from_json(F.lit(json.dumps(blocks)), "ARRAY<INT>")[F.col("pivot")]
 
 

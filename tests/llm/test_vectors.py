@@ -65,6 +65,20 @@ def test_clustered_vectors_need_few_files_and_ties_go_to_smaller_ids(spark, fram
     assert [row for query, row in found if query == 15] == [0, 3, 6, 9, 12, 18, 21, 24, 27, 30]
 
 
+def test_copies_that_no_answer_can_hold_are_not_posted(frame):
+    points = np.random.default_rng(4).normal(size=(600, 8))
+    points[1::2] = points[1]
+    rows = [(number, point, "x") for number, point in enumerate(points.tolist())]
+    vectors = frame(SCHEMA, *rows, *[rows[3]] * 20)
+    index = build_index(vectors)
+    assert tuples_of(index._contenders(3).where("vec_id % 2 = 1"), "vec_id") == [(1,), (3,), (5,), (7,)]
+    search = index.search(vectors.where("vec_id < 60"), k=3, recall=1)
+    expected = sorted((query, row) for query in range(60) for row, _ in nearest(points, query, 3))
+    assert tuples_of(search.neighbours, "query_id", "vec_id") == expected
+    again = index.search_like(search, vectors.where("vec_id < 9"), k=3)
+    assert tuples_of(again) == tuples_of(search.neighbours.where("query_id < 9"))
+
+
 @pytest.mark.parametrize("count", [0, 1, 4])
 def test_fewer_candidates_than_asked_are_all_returned(frame, count):
     vectors = frame(SCHEMA, *((number, [1.0, float(number)], None) for number in range(count)))
