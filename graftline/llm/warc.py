@@ -36,6 +36,8 @@ RECORD = pa.schema({
     "url": pa.string(),
     "page_id": pa.int64(),
     "refers_to": pa.int64(),
+    "refers_to_url": pa.string(),
+    "refers_to_record": pa.string(),
     "payload_bytes": pa.int64(),
     "payload_digest": pa.string(),
     "payload": pa.binary(),
@@ -69,10 +71,7 @@ def write_archives(
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     write = partial(_write, folder=str(target), date=date, archive_bytes=archive_bytes)
     with Workspace(pages.sparkSession) as work:
-        contents = work.materialize(rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "content"))
-        firsts = contents.groupBy("content").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n_pages"))
-        revisits = lookup(contents, firsts.where("n_pages > 1"), "content").where("page_id > refers_to")
-        revisits = work.materialize(revisits.drop("n_pages").distinct())
+        revisits = _revisits(rows.where(F.length("payload") >= min_revisit_bytes), work)
         return materialize(rows.join(revisits, ["page_id", "content"], "left").mapInArrow(write, "path STRING"))
 
 
@@ -92,6 +91,19 @@ def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
     return one_each.mapInArrow(partial(_read, strict=strict), from_arrow_schema(RECORD))
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of :func:`read_archives`, each revisit with the payload of the record that it names.
+
+    A revisit whose record is not among them keeps its null. Only the payloads that are revisited are passed around.
+    """
+    records, is_revisit = materialize(records), F.col("record_type").eqNullSafe("revisit")
+    revisits, others = records.where(is_revisit).drop("payload"), records.where(~is_revisit)
+    named = materialize(revisits.select("refers_to_record").distinct())
+    payloads = others.select(F.col("record_id").alias("refers_to_record"), "payload")
+    payloads = lookup(payloads, named, "refers_to_record", "left_semi").dropDuplicates(["refers_to_record"])
+    return others.unionByName(lookup(revisits, payloads.hint("merge"), "refers_to_record", "left"))
+
+
 def encode_record(page: dict, date: str) -> bytes:
     """A page as one gzip member."""
     payload, is_revisit = page["payload"], page["refers_to"] is not None
@@ -101,9 +113,11 @@ def encode_record(page: dict, date: str) -> bytes:
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["content"], date),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or "about:blank", safe=string.punctuation),
+        "WARC-Target-URI": _uri(page["url"]),
         "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
         "WARC-Refers-To": _record_id(page["refers_to"], page["content"], date) if is_revisit else None,
+        "WARC-Refers-To-Target-URI": _uri(page["refers_to_url"]) if is_revisit else None,
+        "WARC-Refers-To-Date": date if is_revisit else None,
         "WARC-Block-Digest": f"sha1:{_digest('sha1', block)}",
         "WARC-Payload-Digest": f"sha1:{_digest('sha1', payload)}",
         "Page-ID": page["page_id"],
@@ -202,6 +216,8 @@ def _parse(member: _Members) -> dict:
         "url": fields.get("warc-target-uri"),
         "page_id": _number(fields.get("page-id")),
         "refers_to": _number(fields.get("refers-to-page-id")),
+        "refers_to_url": fields.get("warc-refers-to-target-uri"),
+        "refers_to_record": fields.get("warc-refers-to"),
         "payload_bytes": size,
         "payload_digest": digest,
         "payload": payload,
@@ -244,6 +260,20 @@ def _record_id(page_id: int | None, content: bytes, date: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{date} {page_id} {content.hex()}').urn}>"
 
 
+def _revisits(rows: DataFrame, work: Workspace) -> DataFrame:
+    """The pages whose ``content`` a smaller id has too, with that page as ``refers_to`` and ``refers_to_url``."""
+    contents = work.materialize(rows.where(F.col("page_id").isNotNull()).select("page_id", "content", "url"))
+    firsts = contents.groupBy("content").agg(F.min("page_id").alias("page_id"), F.max("page_id").alias("last"))
+    responses = lookup(contents, firsts.where("page_id < last"), ["content", "page_id"], "left_semi")
+    responses = responses.groupBy("content", F.col("page_id").alias("refers_to"))
+    responses = responses.agg(F.min("url").alias("refers_to_url"))
+    return work.materialize(lookup(contents.drop("url"), responses, "content").where("page_id > refers_to").distinct())
+
+
+def _uri(url: str | None) -> str:
+    return quote(url or "about:blank", safe=string.punctuation)
+
+
 def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, archive_bytes: int) -> Iterator[pa.RecordBatch]:
     """An archive gets its name only when it is complete, and a task that runs again replaces its archives."""
     (system, base), task = arrow_path(folder), TaskContext.get()

@@ -12,7 +12,14 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from graftline.llm import queries
-from graftline.llm.warc import encode_record, list_archives, read_archives, read_records, write_archives
+from graftline.llm.warc import (
+    encode_record,
+    list_archives,
+    read_archives,
+    read_records,
+    resolve_revisits,
+    write_archives,
+)
 from tests.compare import tuples_of
 
 DATE = "2026-01-31T12:00:00Z"
@@ -44,6 +51,17 @@ def test_pages_come_back_whole_and_equal_payloads_revisit_the_least_id(spark, fr
     assert b"URI: http://b.example/%C3%A9%20%0D%0AWARC-Type:%20x\r\n" in plain
 
 
+def test_revisits_name_their_response_and_get_its_payload_back(frame, tmp_path):
+    pages = [(page, f"http://site.example/{page}", "same" if page % 3 else f"own {page}") for page in range(30)]
+    pages += [(1, "http://site.example/1", "same"), (40, None, None), (41, "u", "")]
+    records = read_archives(write_archives(frame(SCHEMA, *pages), str(tmp_path / "archives"), DATE))
+    targets = set(tuples_of(records, "refers_to", "refers_to_url"))
+    assert targets == {(None, None), (1, "http://site.example/1"), (40, "about:blank")}
+    expected = sorted((page_id, (html or "").encode()) for page_id, _, html in pages)
+    assert tuples_of(resolve_revisits(records), "page_id", "payload") == expected
+    assert tuples_of(resolve_revisits(records.where("page_id = 2")), "page_id", "payload") == [(2, None)]
+
+
 def test_small_payloads_need_not_be_revisits_and_no_pages_give_no_records(frame, tmp_path):
     small = write_archives(frame(SCHEMA, (1, "u", "ab"), (2, "u", "ab")), str(tmp_path / "small"), DATE, 3)
     assert tuples_of(read_archives(small), "record_type") == [("response",)] * 2
