@@ -9,11 +9,11 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.llm.sums import prefix_sums
-from graftline.llm.words import spaced_words, word_count
+from graftline.llm.words import WORD, spaced_words, word_count
 from graftline.operators.frames import column
 from graftline.operators.joins import lookup
 from graftline.sources.scratch import Workspace, materialize
@@ -40,29 +40,65 @@ def mix_plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     A source's ``taken`` adds up to its rounded target. Null is a source like any other, null and blank texts have size
     0, and each row counts, even with a null or repeated id. Other columns are ignored.
     """
+    taken = (F.col("epochs") * F.col("size") + _in_last_epoch()).alias("taken")
+    return _placed(documents, recipe).select("doc_id", "size", "source_size", "target", taken, "source", "key")
+
+
+def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """The mix of :func:`mix_plan` with all columns: each row once per epoch, cut short at a budget's end.
+
+    The plan comes down to one cut per source, and a row tells from its own key on which side it lies. So the texts are
+    shuffled only if Spark measures the sources as too many to broadcast. Rows without words are never taken.
+    """
+    cuts, key = _cuts(_placed(documents, recipe)), F.col("key")
+    whole_row = F.struct(*map(column, documents.columns)).alias("row")
+    rows = documents.where(F.col("text").rlike(WORD)).select(_sort_name(), _key(recipe.seed), whole_row)
+    rows = lookup(rows, cuts, "name")
+    is_tied = (key == F.col("cut")) & (F.col("n_tied") > 1)
+    mixed = _copies(rows.where(~is_tied), key < F.col("cut"), F.when(key == F.col("cut"), F.col("left")).otherwise(0))
+    if cuts.where("n_tied > 1").isEmpty():
+        return mixed
+    words = _in_last_epoch()
+    return mixed.union(_copies(_in_turn(rows.where(is_tied)), words == F.col("size"), words % F.col("size")))
+
+
+def _placed(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each row with its source's whole ``epochs``, and the words ``left`` when the epoch after them reaches it."""
     sized = documents.select("doc_id", "source", _sort_name(), _key(recipe.seed), word_count().alias("size"))
     with Workspace(documents.sparkSession) as work:
         sized = work.materialize(sized)
         sources = materialize(_targets(sized, recipe, work))
         summed = prefix_sums(sized, ["name", "key", "doc_id", "size"], words_before="size")
     budget, before = F.round("target").cast("long"), F.col("words_before") - F.col("source_start")
-    taken = _taken(budget, F.col("source_size"), before).alias("taken")
-    return lookup(summed, sources, "name").select("doc_id", "size", "source_size", "target", taken, "source", "key")
-
-
-def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix of :func:`mix_plan` with all columns: each row once per epoch, cut short at a budget's end."""
-    identity = F.struct("doc_id", "key").alias("identity")
-    wanted = mix_plan(documents, recipe).groupBy(identity, "size")
-    wanted = wanted.agg(F.sum("taken").alias("taken"), F.count("*").alias("n_rows")).where("taken > 0")
-    rows = documents.select("doc_id", _key(recipe.seed), F.struct(*map(column, documents.columns)).alias("row"))
-    # Repeated rows share what is taken of them as the documents of a source do.
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity")) - 1
-    own = _taken(F.col("taken"), F.col("n_rows") * F.col("size"), repeat * F.col("size"))
-    chosen = rows.select(identity, "row").join(wanted, "identity").select("row", "size", own.alias("own"))
-    copies = chosen.where("own > 0").withColumn("left", F.explode(F.sequence("own", F.lit(1), -F.col("size"))))
-    opening = F.array_join(F.slice(spaced_words("row.text"), 1, F.col("left").cast("int")), "")
-    text = F.when(F.col("left") < F.col("size"), opening).otherwise(F.col("row.text"))
+    epochs = F.call_function("div", budget, F.greatest("source_size", F.lit(1)))
+    left = budget - epochs * F.col("source_size") - before
+    return lookup(summed, sources, "name").withColumns({"epochs": epochs, "left": left})
+
+
+def _cuts(placed: DataFrame) -> DataFrame:
+    """For each source with words: the key that is its ``cut``, how many rows tie there, and what is ``left`` them."""
+    with Workspace(placed.sparkSession) as work:
+        ends = work.materialize(placed.where("left >= 0 AND left < size").select("name", "key"))
+        tied = lookup(placed, ends, ["name", "key"], "left_semi").groupBy("name", "epochs", F.col("key").alias("cut"))
+        return materialize(tied.agg(F.count("*").alias("n_tied"), F.max("left").alias("left")))
+
+
+def _in_turn(tied: DataFrame) -> DataFrame:
+    """Let the rows at a cut, which are copies of one, use up what is ``left`` one after another, over many ranges."""
+    with Workspace(tied.sparkSession) as work:
+        drawn = tied.withColumns({"size": word_count("row.text"), "draw": F.monotonically_increasing_id()})
+        summed = prefix_sums(work.materialize(drawn), ["name", "row.doc_id", "size", "draw"], before="size")
+    starts = summed.groupBy("name").agg(F.min("before").alias("start"))
+    return lookup(summed, starts, "name").withColumn("left", F.col("left") - F.col("before") + F.col("start"))
+
+
+def _copies(rows: DataFrame, once_more: Column, opening_words: Column) -> DataFrame:
+    """Each ``row`` for all ``epochs``, perhaps once more, and then its opening if that has words."""
+    n_whole = F.col("epochs") + once_more.cast("int")
+    n_copies = n_whole + (opening_words > 0).cast("int")
+    copies = rows.where(n_copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), n_copies)))
+    opening = F.array_join(F.slice(spaced_words("row.text"), 1, opening_words.cast("int")), "")
+    text = F.when(F.col("copy") > n_whole, opening).otherwise(F.col("row.text"))
     return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -75,10 +111,8 @@ def _key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("key")
 
 
-def _taken(budget: Column, total: Column, before: Column) -> Column:
-    """A row's part of a budget that is spent in epochs over rows of this total size."""
-    epochs = F.call_function("div", budget, F.greatest(total, F.lit(1)))
-    return epochs * F.col("size") + F.least(F.greatest(budget - epochs * total - before, F.lit(0)), F.col("size"))
+def _in_last_epoch() -> Column:
+    return F.least(F.greatest("left", F.lit(0)), "size")
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:

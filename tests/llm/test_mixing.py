@@ -58,6 +58,26 @@ def test_the_mix_repeats_epochs_and_cuts_the_last_document(frame):
     assert tuples_of(mixed) == [(1, " a\tb  c", "small", "x"), *rows[:1] * 3, (2, "w w w", None, "y")]
 
 
+@pytest.mark.parametrize("copies", [0, 400])
+def test_the_mix_holds_the_words_of_the_plan_even_if_a_cut_falls_among_copies(frame, many_partitions, copies):
+    rows = corpus() + [(700, "a b c d e f g " * 40, "hot", "s"), (None, "h i j " * 90, None, "s")] * copies
+    documents, recipe, planned, mixed = frame(SCHEMA, *rows), Recipe((5, 2, 1)), Counter(), Counter()
+    for doc_id, source, taken in tuples_of(mix_plan(documents, recipe), "doc_id", "source", "taken"):
+        planned[doc_id, source] += taken
+    found = tuples_of(mix_documents(documents, recipe))
+    for doc_id, text, source, _ in found:
+        mixed[doc_id, source] += len(text.split())
+    assert mixed == planned
+    shortened = Counter(source for _, _, source, _ in (row for row in found if row not in set(rows)))
+    assert max(shortened.values()) == 1
+
+
+def test_mixing_shuffles_no_texts(frame, capsys):
+    mix_documents(frame(SCHEMA, *corpus()[:500]), Recipe((5, 2, 1))).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "partitioning" not in plan
+
+
 def test_a_budget_beyond_all_caps_takes_every_epoch(frame):
     documents = frame(SCHEMA, (1, "a b", "x", None), (2, "c", "y", None))
     assert tuples_of(mix_plan(documents, Recipe((1,), share=9)), "doc_id", "taken") == [(1, 6), (2, 3)]
