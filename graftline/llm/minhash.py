@@ -150,12 +150,20 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """One row of each group of :func:`near_duplicates`, with all its columns. Rows without an id all stay."""
-    dropped = near_duplicates(documents, method).where(~F.col("kept")).select("doc_id")
+    """One row of each group of :func:`near_duplicates`, with all its columns. Rows without an id all stay.
+
+    Of the texts, only those that share their id with another row are sorted to choose one.
+    """
+    by_id = near_duplicates(documents, method).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions = materialize(verdicts.where("NOT kept OR n_rows > 1"))
     rows = documents.select("doc_id", F.struct(*map(column, documents.columns)).alias("row"))
-    rest = rows.where(F.col("doc_id").isNotNull()).join(dropped, "doc_id", "left_anti")
-    numbered = rest.withColumn("repeat", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.hash("row.text"))))
-    return numbered.where("repeat = 1").select("row.*").unionByName(documents.where(F.col("doc_id").isNull()))
+    single, repeated = lookup(rows, exceptions, "doc_id", "left_anti").select("row.*"), exceptions.where("kept")
+    if repeated.isEmpty():
+        return single
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.hash("row.text")))
+    numbered = lookup(rows, repeated, "doc_id", "left_semi").withColumn("repeat", repeat)
+    return single.union(numbered.where("repeat = 1").select("row.*"))
 
 
 def _digest() -> Column:

@@ -60,6 +60,13 @@ def test_one_row_of_each_group_stays_with_its_columns(frame):
     assert tuples_of(kept) == [rows[3], rows[1], *rows[4:]]
 
 
+def test_texts_with_ids_of_their_own_are_kept_without_a_sort(frame, capsys):
+    kept = drop_near_duplicates(frame("doc_id BIGINT, text STRING", (1, "a b"), (2, "a b"), (3, "c"), (None, "c")))
+    kept.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert tuples_of(kept) == [(None, "c"), (1, "a b"), (3, "c")]
+
+
 def test_no_documents_give_no_rows(frame):
     assert tuples_of(near_duplicates(frame("doc_id BIGINT, text STRING"))) == []
 
