@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftline.llm.arrays import expand, is_first, offsets_of, portions, scramble, to_lists, unnest
+from graftline.llm.arrays import expand, is_first, offsets_of, portions, scramble, unnest
 from graftline.llm.labels import label_sample
 from graftline.llm.words import AT_PUNCTUATION, Words, chain, distinct, utf8
 from graftline.sources.scratch import Workspace
@@ -171,10 +171,16 @@ def _beyond_swaps(identity_terms: Sequence[str]) -> np.ndarray:
     return _hashed([term.encode() for line in identity_terms for term in line.split()])[1] + 1
 
 
-def _feature_sets(texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-    rows, hashes = _hashed(texts)
-    ends = np.cumsum(np.bincount(rows, minlength=len(texts)))
-    return map(distinct, np.split(hashes[np.argsort(rows, kind="stable")], ends[:-1]))
+def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each portion of texts, how many have a ``feature``, as ``n``, and how many of those are ``toxic``."""
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        for first, texts in portions(batch["data"]):
+            rows, hashes = _hashed(texts)
+            features, columns = np.unique(hashes, return_inverse=True)
+            columns, rows = np.divmod(distinct(columns * len(texts) + rows), len(texts))
+            toxic = np.bincount(columns[labels[first + rows] == 1], minlength=len(features))
+            yield pa.record_batch({"feature": features, "n": np.bincount(columns), "toxic": toxic})
 
 
 def _presence(texts: Sequence[bytes], features: np.ndarray) -> _Sparse:
@@ -191,16 +197,11 @@ def _presence(texts: Sequence[bytes], features: np.ndarray) -> _Sparse:
 
 def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     """The features that are most surely more common in toxic texts, by the G statistic of the texts that have them."""
-
-    @F.arrow_udf("array<bigint>")
-    def features_of(texts: pa.Array) -> pa.Array:
-        return to_lists([own for _, part in portions(texts) for own in _feature_sets(part)])
-
     rate = sample.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
         return np.zeros(0, np.int64)
-    counts = sample.select("label", F.explode(features_of("data")).alias("feature")).groupBy("feature")
-    counts = counts.agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+    counts = sample.mapInArrow(_feature_counts, "feature BIGINT, n BIGINT, toxic BIGINT").groupBy("feature")
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     n, toxic = F.col("n"), F.col("toxic")
     classes = (toxic, rate), (n - toxic, 1 - rate)
     surprise = sum(F.coalesce(seen * F.log(seen / (n * share)), F.lit(0)) for seen, share in classes)
