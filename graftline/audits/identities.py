@@ -31,16 +31,20 @@ def id_collisions(patients: DataFrame, extract: DataFrame) -> DataFrame:
 def suggest_matches(extract: DataFrame, patients: DataFrame) -> DataFrame:
     """The lab numbers that match nobody, each with every patient who is one typing slip away, if there is any.
 
-    Instead of comparing numbers in pairs, the at most 189 slips of each unmatched number are looked up.
+    Instead of comparing numbers in pairs, the at most 189 slips of each unmatched number are looked up. Spark takes
+    the slips for as small as the numbers they come from and would broadcast them, so the joins name their method.
     """
     stored = patient_numbers(patients, "patient_id")
     delivered = _rows_per_number(extract).where(F.col("patient_number") >= 0)
-    unmatched = delivered.join(stored, "patient_number", "left_anti")
-    unmatched = unmatched.withColumnRenamed("patient_number", "lab_number")
+    # An anti-join would be moved ahead of the counting, and sort all rows of a frequent number in one task.
+    held = stored.select("patient_number", F.lit(True).alias("is_stored"))
+    unmatched = delivered.join(held.hint("merge"), "patient_number", "left").where(F.col("is_stored").isNull())
+    unmatched = unmatched.select(F.col("patient_number").alias("lab_number"), "n_rows")
     slips = unmatched.select("lab_number", F.inline(_slips(F.col("lab_number").cast("string"))))
     # Compared as text, a slip that starts with 0 or exceeds 64 bits simply finds nobody.
-    candidates = slips.join(stored.withColumn("digits", F.col("patient_number").cast("string")), "digits")
-    suggested = unmatched.join(candidates, "lab_number", "left")
+    spelled = stored.withColumn("digits", F.col("patient_number").cast("string"))
+    candidates = slips.join(spelled.hint("shuffle_hash"), "digits")
+    suggested = unmatched.join(candidates.hint("merge"), "lab_number", "left")
     return suggested.select("lab_number", "n_rows", "patient_id", "patient_number", "slip")
 
 

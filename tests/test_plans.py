@@ -140,3 +140,8 @@ def test_a_batch_with_one_key_reads_little_of_a_large_keyed_table(spark, tmp_pat
     table, rows = KeyedTable("t", ("id",)), spark.range(0, 400_000, numPartitions=1).withColumn("n", F.col("id") + 1)
     stored = table.read(table.upsert(open_store(spark, str(tmp_path)), rows), among=spark.range(77, 78))
     assert 0 < rows_scanned(stored, "n") <= 40_000 and stored.collect() == [(77, 78)]
+
+
+def test_typing_slips_are_never_broadcast(spark, data_dir, plan_of):
+    suggested = QUERIES["suggest_patient_matches"](spark, data_dir)
+    assert suggested.collect() and "Broadcast" not in plan_of(suggested)
