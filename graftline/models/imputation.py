@@ -22,6 +22,8 @@ _MAX_SCORE = 5.0
 _DECILE_RANGE = 2.56
 # A neighbouring result that is this many days away counts half.
 _HALF_WEIGHT_DAYS = 30
+# The window function that looks to each side of a day.
+_SIDES = {"before": "lag", "after": "lead"}
 
 
 class _Scale(NamedTuple):
@@ -80,12 +82,11 @@ def _with_history(days: DataFrame, scales: dict[str, _Scale], panel: Sequence[st
     scores = {name: (F.log(name) - scale.centre) / scale.spread for name, scale in scales.items()}
     plausible = (F.when(F.abs(score) <= _MAX_SCORE, score).alias(f"score_{name}") for name, score in scores.items())
     scored = days.select(*PATIENT_DAY, common.split().alias("split"), *panel, *plausible)
+    tested = {f"day_{name}": day_of(f"score_{name}") for name in panel}
 
-    patient, history = Window.partitionBy("patient_id"), {}
-    sides = {
-        side: patient.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        for side, order in (("before", F.asc("date_of_lab")), ("after", F.desc("date_of_lab")))
-    }
+    # All windows share one order, so the days are sorted once, before their history makes them several times wider.
+    in_order, history = Window.partitionBy("patient_id").orderBy("date_of_lab"), {}
+    patient = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for name in scales:
         score = F.col(f"score_{name}")
         total, count = F.sum(score).over(patient), F.count(score).over(patient)
@@ -94,8 +95,14 @@ def _with_history(days: DataFrame, scales: dict[str, _Scale], panel: Sequence[st
         history[f"deviation_{name}"] = score - level
         if name in panel:
             history[f"elsewhere_{name}"] = elsewhere = F.when(score.isNull(), level).otherwise((total - score) / count)
-            for side, window in sides.items():
-                distance = F.abs(F.datediff("date_of_lab", F.last(day_of(f"score_{name}"), True).over(window)))
-                history[f"{side}_{name}"] = neighbour = F.last(score, True).over(window) - elsewhere
+            for side in _SIDES:
+                distance = F.abs(F.datediff("date_of_lab", _nearest(f"day_{name}", side)))
+                history[f"{side}_{name}"] = neighbour = _nearest(f"score_{name}", side) - elsewhere
                 history[f"soon_{side}_{name}"] = neighbour / (1 + distance / _HALF_WEIGHT_DAYS)
-    return scored.withColumns(history)
+    return scored.withColumns(tested).withColumns(history).drop(*tested)
+
+
+def _nearest(name: str, side: str) -> Column:
+    """A column's value on the patient's nearest day to one side that has one. Only SQL offers ``IGNORE NULLS``."""
+    quoted = name.replace("`", "``")
+    return F.expr(f"{_SIDES[side]}(`{quoted}`) IGNORE NULLS OVER (PARTITION BY patient_id ORDER BY date_of_lab)")

@@ -1,5 +1,6 @@
 """What the query plans must look like for the jobs to hold up on large, skewed tables."""
 
+import math
 import re
 from datetime import date
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graftline.catalog import QUERIES
+from graftline.models import imputation
 from graftline.operators.joins import lookup
 from graftline.plans import labs, maintenance, reports
 from graftline.schema import SCHEMAS
@@ -145,3 +147,13 @@ def test_a_batch_with_one_key_reads_little_of_a_large_keyed_table(spark, tmp_pat
 def test_typing_slips_are_never_broadcast(spark, data_dir, plan_of):
     suggested = QUERIES["suggest_patient_matches"](spark, data_dir)
     assert suggested.collect() and "Broadcast" not in plan_of(suggested)
+
+
+def test_a_patients_days_are_sorted_once_to_look_both_ways(frame, plan_of):
+    values = (math.e, None, math.e**2, None)
+    results = ((1, date(2020, 1, day), value) for day, value in enumerate(values, 1))
+    days = frame("patient_id BIGINT, date_of_lab DATE, afp DOUBLE", *results)
+    history = imputation._with_history(days, {"afp": imputation._Scale()}, ["afp"])
+    assert plan_of(history).count("Sort [") == 1
+    scores = (F.round(F.col(f"{side}_afp") + F.col("elsewhere_afp"), 9) for side in ("before", "after"))
+    assert history.orderBy("date_of_lab").select(*scores).collect() == [(None, 2), (1, 2), (1, None), (2, None)]
