@@ -77,7 +77,7 @@ def disguises(tables: Tables, secret: str) -> DataFrame:
 def deidentify(tables: Tables, people: DataFrame) -> dict[str, DataFrame]:
     """Demographics, transplants and labs under their :func:`disguises`. One shift per patient keeps their intervals."""
     return {
-        name: lookup(tables[name], people, "patient_id").select(
+        name: _disguised(tables[name], people).select(
             "pseudonym", *(F.date_sub(day, "shift").alias(day) for day in dates), *others
         )
         for name, (dates, others) in EXPORTED.items()
@@ -89,7 +89,7 @@ def deidentification_check_list(tables: Tables, people: DataFrame) -> DataFrame:
 
     ``days_from_first`` counts from the patient's earliest date and is the same before and after the shift.
     """
-    return lookup(_dated_rows(tables), people, "patient_id").select(
+    return _disguised(_dated_rows(tables), people).select(
         "table_name",
         "row_id",
         "pseudonym",
@@ -98,6 +98,11 @@ def deidentification_check_list(tables: Tables, people: DataFrame) -> DataFrame:
     )
 
 
+def _disguised(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Rows stream past a task's share of the people. A merge join would sort all of a patient's rows in one task."""
+    return lookup(rows, people.hint("shuffle_hash"), "patient_id")
+
+
 def _dated_rows(tables: Tables) -> DataFrame:
     names = ("table_name", "row_id", "patient_id", "day")
     return union_all(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graftline.catalog import QUERIES
 from graftline.models import imputation
 from graftline.operators.joins import lookup
-from graftline.plans import labs, maintenance, reports
+from graftline.plans import labs, maintenance, reports, sharing
 from graftline.schema import SCHEMAS
 from graftline.sources.dataset import Dataset
 from graftline.sources.store import open_store
@@ -157,3 +157,12 @@ def test_a_patients_days_are_sorted_once_to_look_both_ways(frame, plan_of):
     assert plan_of(history).count("Sort [") == 1
     scores = (F.round(F.col(f"{side}_afp") + F.col("elsewhere_afp"), 9) for side in ("before", "after"))
     assert history.orderBy("date_of_lab").select(*scores).collect() == [(None, 2), (1, 2), (1, None), (2, None)]
+
+
+def test_disguising_sorts_no_rows(spark, data_dir, configured, plan_of):
+    data = Dataset(spark, data_dir)
+    # The secret is made up for the test.
+    people = sharing.disguises(data, "secret")
+    with configured(NO_BROADCASTS):
+        for rows in (*sharing.deidentify(data, people).values(), sharing.deidentification_check_list(data, people)):
+            assert "Sort" not in plan_of(rows)
