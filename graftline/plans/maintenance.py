@@ -1,6 +1,6 @@
 """Rewrites that keep the stored tables small and quick to read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftline.functions.cells import is_finite
@@ -8,7 +8,6 @@ from graftline.operators.frames import union_all
 from graftline.operators.joins import lookup
 from graftline.plans.layout import EVENT_DATES, laid_out
 from graftline.schema import PRIMARY_KEYS
-from graftline.sources.scratch import materialize, passing_copies
 from graftline.sources.store import Snapshot
 
 _SAME_RESULT = ("patient_id", "date_of_lab", "analyte", "analyte_value")
@@ -22,21 +21,15 @@ def repeated_labs(labs: DataFrame) -> DataFrame:
     do equal values that were stored with different times of day.
     """
     comparable = labs.where(F.col("date_of_lab").isNotNull() & is_finite(F.col("analyte_value")))
-    sets = comparable.groupBy(*_SAME_RESULT, "timestamp_of_lab").agg(
-        F.min("lab_id").alias("kept_lab_id"), F.count("*").alias("n_copies")
-    )
-    # Once the repeated results are stored Spark knows their size, and need not shuffle labs again if they are few.
-    repeated = materialize(sets.where(F.col("n_copies") > 1))
-    # Inside a struct, two unknown times are equal.
-    timed = (rows.withColumn("time", F.struct("timestamp_of_lab")) for rows in (comparable, repeated))
-    copies = lookup(*timed, [*_SAME_RESULT, "time"])
+    # Most results occur once, so grouping would hold and spill nearly all of them before the shuffle, to no gain.
+    same = Window.partitionBy(*_SAME_RESULT, "timestamp_of_lab")
+    copies = comparable.withColumn("kept_lab_id", F.min("lab_id").over(same))
     return copies.where(F.col("lab_id") > F.col("kept_lab_id")).select("lab_id", "kept_lab_id", *_SAME_RESULT)
 
 
 def remove_repeated_labs(warehouse: Snapshot) -> Snapshot:
     """Rewrite ``labs`` with one copy of each result, ids unchanged, and list the others in ``removed_labs``."""
-    with passing_copies(warehouse.spark):
-        return _remove(warehouse, "labs", repeated_labs(warehouse["labs"]))
+    return _remove(warehouse, "labs", repeated_labs(warehouse["labs"]))
 
 
 def repeated_transplants(transplants: DataFrame) -> DataFrame:
@@ -81,5 +74,13 @@ def _remove(warehouse: Snapshot, name: str, rows: DataFrame) -> Snapshot:
     """Move rows from a table to its ``removed_`` log."""
     log = f"removed_{name}"
     logged = warehouse.append(**{log: rows})
-    remaining = warehouse[name].join(logged.written_since(warehouse, log), PRIMARY_KEYS[name], "left_anti")
+    remaining = _without_ids(warehouse[name], logged.written_since(warehouse, log), PRIMARY_KEYS[name])
     return logged.replace(**{name: laid_out(remaining, name)})
+
+
+def _without_ids(rows: DataFrame, removed: DataFrame, key: str) -> DataFrame:
+    """An anti-join by blocks of 64 ids, one bit each. Neighbouring rows stay together, so their shuffle packs well."""
+    block, bit = F.shiftright(key, 6).alias("_block"), F.expr(f"shiftleft(1L, int({key} & 63))")
+    masks = removed.groupBy(block).agg(F.bit_or(bit).alias("_removed"))
+    masked = rows.select("*", block).join(masks.hint("shuffle_hash"), "_block", "left")
+    return masked.where(F.coalesce(F.col("_removed").bitwiseAND(bit), F.lit(0)) == 0).select(*rows.columns)

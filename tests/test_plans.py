@@ -166,3 +166,17 @@ def test_disguising_sorts_no_rows(spark, data_dir, configured, plan_of):
     with configured(NO_BROADCASTS):
         for rows in (*sharing.deidentify(data, people).values(), sharing.deidentification_check_list(data, people)):
             assert "Sort" not in plan_of(rows)
+
+
+def test_repeated_labs_are_found_in_one_shuffle_without_a_join(spark, data_dir, plan_of):
+    plan = plan_of(maintenance.repeated_labs(Dataset(spark, data_dir).working_copy()["labs"]))
+    assert plan.count("Exchange") == 1 and not re.search("Join|Aggregate", plan)
+
+
+def test_removing_repeats_spares_the_neighbouring_ids(spark, frame, tmp_path):
+    ids = (-(2**63), -65, -64, -1, 0, 1, 63, 64, 65, 2**63 - 1)
+    copies = {-65, -1, 0, 63, 65, 2**63 - 1}
+    results = [(n, 1, date(2020, 1, 1), "afp", 0.5 if n in copies else float(n)) for n in ids]
+    store = open_store(spark, str(tmp_path)).create(SCHEMAS).append(labs=frame(SCHEMAS["labs"], *results))
+    remaining = maintenance.remove_repeated_labs(store)["labs"].collect()
+    assert sorted(row.lab_id for row in remaining) == [-(2**63), -65, -64, 1, 64]
