@@ -1,13 +1,14 @@
 """From a folder of documents to their text."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftline.sources import pdf
-from graftline.sources.folders import read_folder
+from graftline.sources.folders import Batches, list_folder, map_files
 
 Decoder = Callable[[bytes], list[str]]
 """Turns a file's bytes into the texts of its pages, or raises. It runs on the executors."""
@@ -29,7 +30,20 @@ def extract_text(files: DataFrame, decode: Decoder = pdf.page_texts, page_break:
 
     A file that the decoder cannot read is marked and keeps the reason in ``error``; it never stops the job.
     """
+    describe = partial(_describe_all, decode=decode, page_break=page_break)
+    return files.select("file_name", "content").mapInArrow(describe, from_arrow_schema(_TEXT_SCHEMA))
 
+
+def read_pdf_folder(
+    spark: SparkSession, folder: str, decode: Decoder = pdf.page_texts, page_break: str = "\n"
+) -> DataFrame:
+    """The text of every ``.pdf`` file directly in a folder; subfolders hold archived copies and are not read."""
+    names = list_folder(spark, folder, ".pdf").select("file_name")
+    describe = partial(_describe_all, decode=decode, page_break=page_break)
+    return map_files(names, folder, describe, from_arrow_schema(_TEXT_SCHEMA))
+
+
+def _describe_all(batches: Batches, decode: Decoder, page_break: str) -> Batches:
     def describe(name: str, content: bytes) -> dict:
         file = {"source_file": name, "n_bytes": len(content)}
         try:
@@ -38,16 +52,6 @@ def extract_text(files: DataFrame, decode: Decoder = pdf.page_texts, page_break:
             return {**file, "readable": False, "error": f"{type(error).__name__}: {error}"}
         return {**file, "readable": True, "n_pages": len(pages), "chart_text": page_break.join(pages)}
 
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [describe(name.as_py(), content.as_py()) for name, content in zip(*batch.columns)]
-            yield pa.RecordBatch.from_pylist(rows, _TEXT_SCHEMA)
-
-    return files.select("file_name", "content").mapInArrow(describe_all, from_arrow_schema(_TEXT_SCHEMA))
-
-
-def read_pdf_folder(
-    spark: SparkSession, folder: str, decode: Decoder = pdf.page_texts, page_break: str = "\n"
-) -> DataFrame:
-    """The text of every ``.pdf`` file directly in a folder; subfolders hold archived copies and are not read."""
-    return extract_text(read_folder(spark, folder, ".pdf"), decode, page_break)
+    for batch in batches:
+        rows = [describe(name.as_py(), content.as_py()) for name, content in zip(*batch.columns)]
+        yield pa.RecordBatch.from_pylist(rows, _TEXT_SCHEMA)

@@ -12,6 +12,7 @@ from graftline.models import imputation
 from graftline.operators.joins import lookup
 from graftline.plans import labs, maintenance, reports, sharing
 from graftline.schema import SCHEMAS
+from graftline.sources import documents
 from graftline.sources.dataset import Dataset
 from graftline.sources.store import open_store
 from graftline.streaming.tables import History, KeyedTable
@@ -180,3 +181,8 @@ def test_removing_repeats_spares_the_neighbouring_ids(spark, frame, tmp_path):
     store = open_store(spark, str(tmp_path)).create(SCHEMAS).append(labs=frame(SCHEMAS["labs"], *results))
     remaining = maintenance.remove_repeated_labs(store)["labs"].collect()
     assert sorted(row.lab_id for row in remaining) == [-(2**63), -65, -64, 1, 64]
+
+
+def test_charts_are_fetched_and_decoded_by_one_python_process(spark, tmp_path, plan_of):
+    after_listing, _ = plan_of(documents.read_pdf_folder(spark, str(tmp_path))).split("Exchange")
+    assert after_listing.count("MapInArrow") == 1
