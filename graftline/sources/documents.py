@@ -13,6 +13,7 @@ from graftline.sources.folders import Batches, list_folder, map_files
 Decoder = Callable[[bytes], list[str]]
 """Turns a file's bytes into the texts of its pages, or raises. It runs on the executors."""
 
+_CHARACTERS_PER_BATCH = 2**18
 _TEXT_SCHEMA = pa.schema(
     {
         "source_file": pa.string(),
@@ -52,6 +53,12 @@ def _describe_all(batches: Batches, decode: Decoder, page_break: str) -> Batches
             return {**file, "readable": False, "error": f"{type(error).__name__}: {error}"}
         return {**file, "readable": True, "n_pages": len(pages), "chart_text": page_break.join(pages)}
 
+    # A compressed file can hold many times its size in text, so the texts are measured too.
     for batch in batches:
-        rows = [describe(name.as_py(), content.as_py()) for name, content in zip(*batch.columns)]
-        yield pa.RecordBatch.from_pylist(rows, _TEXT_SCHEMA)
+        rows, held = [], 0
+        for done, (name, content) in enumerate(zip(*batch.columns), 1):
+            rows.append(describe(name.as_py(), content.as_py()))
+            held += len(rows[-1].get("chart_text", ""))
+            if held >= _CHARACTERS_PER_BATCH or done == len(batch):
+                yield pa.RecordBatch.from_pylist(rows, _TEXT_SCHEMA)
+                rows, held = [], 0

@@ -4,6 +4,7 @@ import math
 import re
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +187,10 @@ def test_removing_repeats_spares_the_neighbouring_ids(spark, frame, tmp_path):
 def test_charts_are_fetched_and_decoded_by_one_python_process(spark, tmp_path, plan_of):
     after_listing, _ = plan_of(documents.read_pdf_folder(spark, str(tmp_path))).split("Exchange")
     assert after_listing.count("MapInArrow") == 1
+
+
+def test_long_texts_of_small_files_are_passed_on_in_small_batches():
+    files = pa.record_batch({"file_name": [f"{n}.pdf" for n in range(40)], "content": [b"x"] * 40})
+    batches = list(documents._describe_all(iter([files]), lambda content: [content.decode() * 100_000], "\n"))
+    assert [name for batch in batches for name in batch["source_file"].to_pylist()] == files["file_name"].to_pylist()
+    assert max(batch.nbytes for batch in batches) < 500_000
