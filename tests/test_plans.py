@@ -13,7 +13,7 @@ from graftline.models import imputation
 from graftline.operators.joins import lookup
 from graftline.plans import labs, maintenance, reports, sharing
 from graftline.schema import SCHEMAS
-from graftline.sources import documents
+from graftline.sources import documents, folders
 from graftline.sources.dataset import Dataset
 from graftline.sources.store import open_store
 from graftline.streaming.tables import History, KeyedTable
@@ -194,3 +194,13 @@ def test_long_texts_of_small_files_are_passed_on_in_small_batches():
     batches = list(documents._describe_all(iter([files]), lambda content: [content.decode() * 100_000], "\n"))
     assert [name for batch in batches for name in batch["source_file"].to_pylist()] == files["file_name"].to_pylist()
     assert max(batch.nbytes for batch in batches) < 500_000
+
+
+def test_a_task_holds_few_fetched_files_at_a_time(spark, frame, tmp_path):
+    (tmp_path / "large").write_bytes(bytes(600_000))
+
+    def count(batches):
+        return (pa.record_batch({"n_files": [len(batch)]}) for batch in batches)
+
+    names = frame("file_name STRING", *[("large",)] * 6)
+    assert folders.map_files(names, str(tmp_path), count, "n_files BIGINT").collect() == [(2,)] * 3
