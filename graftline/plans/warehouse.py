@@ -54,8 +54,11 @@ def resume(spark: SparkSession, stages: Stages, folder: str) -> Snapshot:
     def complete(name: str, before: Snapshot, after: Snapshot) -> Snapshot:
         return publish_checked(before, after, **{_COMPLETED: [*before.notes[_COMPLETED], name]})
 
-    remaining = {name: stage for name, stage in stages.items() if name not in warehouse.notes[_COMPLETED]}
-    return _run(warehouse, remaining, complete)
+    # Sources are not read ahead: a run that stops would wait for that work, and the next would do it again.
+    for name, stage in stages.items():
+        if name not in warehouse.notes[_COMPLETED]:
+            warehouse = _run(warehouse, {name: stage}, complete)
+    return warehouse
 
 
 def update(spark: SparkSession, stages: Stages, folder: str) -> tuple[Snapshot, Snapshot]:

@@ -242,3 +242,15 @@ def test_a_watched_folder_is_loaded_once(run, built, tmp_path):
 def test_an_absent_source_is_reported_plainly(spark, tmp_path, capsys, source):
     assert cli.main(["build", str(tmp_path), source, str(tmp_path / "absent")]) == 1
     assert "There is no" in capsys.readouterr().err
+
+
+def test_a_stopped_build_has_not_read_the_sources_of_later_stages(spark, tmp_path):
+    read = []
+
+    def stop(tables, rows):
+        raise InterruptedError
+
+    stages = {name: Stage(name, lambda _, path: read.append(path), stop) for name in ("labs", "donors")}
+    with pytest.raises(InterruptedError):
+        warehouse.resume(spark, stages, str(tmp_path))
+    assert read == ["labs"]
