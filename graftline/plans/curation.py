@@ -9,7 +9,7 @@ from graftline.operators.frames import union_all
 from graftline.operators.identity import patient_numbers
 from graftline.operators.joins import lookup
 from graftline.plans.layout import EVENT_DATES, laid_out
-from graftline.schema import PRIMARY_KEYS, RECIPIENT, TABLES
+from graftline.schema import PRIMARY_KEYS, RECIPIENT, SCHEMAS, TABLES
 from graftline.sources.scratch import materialize, passing_copies
 from graftline.sources.store import Snapshot
 
@@ -38,7 +38,7 @@ def merge_patients(warehouse: Snapshot, people: DataFrame) -> Snapshot:
             rows = lookup(warehouse[name], folded, "patient_id", "left")
             rows = rows.withColumn("action", F.when(F.col("survivor_id").isNotNull(), fate))
             remaining = rows.where(~F.col("action").eqNullSafe("removed"))
-            tables[name] = laid_out(remaining.withColumn("patient_id", F.coalesce("survivor_id", "patient_id")), name)
+            tables[name] = _repointed(remaining, name)
             changes.append(_logged(rows.where("action IS NOT NULL"), name, "survivor_id", "action"))
         merged = warehouse["patients"].join(folded, "patient_id")
         merged = merged.select("patient_id", "source_patient_id", "survivor_id")
@@ -70,6 +70,14 @@ def purge_expired(warehouse: Snapshot, retained_since: date = RETAINED_SINCE) ->
         )
 
 
+def _repointed(rows: DataFrame, name: str) -> DataFrame:
+    """A table's rows under their ``survivor_id``, if any. Labs without one keep their order, which saves their sort."""
+    moved, stays = rows.withColumn("patient_id", F.coalesce("survivor_id", "patient_id")), F.isnull("survivor_id")
+    if name != "labs":
+        return laid_out(moved, name)
+    return rows.where(stays).select(*SCHEMAS[name].names).union(laid_out(moved.where(~stays), name))
+
+
 def _unreferenced(key: str, candidates: list[DataFrame], referring: list[DataFrame]) -> DataFrame:
     """The values of a key in some tables that none of the other tables has."""
     wanted, used = (union_all(rows.select(key) for rows in side).distinct() for side in (candidates, referring))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from graftline.catalog import QUERIES
 from graftline.models import imputation
 from graftline.operators.joins import lookup
-from graftline.plans import labs, maintenance, reports, sharing
+from graftline.plans import curation, labs, maintenance, reports, sharing
 from graftline.schema import SCHEMAS
 from graftline.sources import documents, folders
 from graftline.sources.dataset import Dataset
@@ -204,3 +204,13 @@ def test_a_task_holds_few_fetched_files_at_a_time(spark, frame, tmp_path):
 
     names = frame("file_name STRING", *[("large",)] * 6)
     assert folders.map_files(names, str(tmp_path), count, "n_files BIGINT").collect() == [(2,)] * 3
+
+
+def test_merging_patients_sorts_only_the_labs_that_move(spark, frame, tmp_path):
+    patients = frame(SCHEMAS["patients"], *((number, str(number), "recipient") for number in (1, 2, 3)))
+    results = frame(SCHEMAS["labs"], *((n, 2 + n % 2, date(2020, 1, 9 - n), "afp", 1.0) for n in range(6))).coalesce(1)
+    store = open_store(spark, str(tmp_path)).create(SCHEMAS).append(patients=patients, labs=results)
+    people = frame("patient_number BIGINT, person_number BIGINT", (2, 1))
+    merged = curation.merge_patients(store, people)["labs"].collect()
+    ids = {patient: [row.lab_id for row in merged if row.patient_id == patient] for patient in (1, 2, 3)}
+    assert ids == {1: [4, 2, 0], 2: [], 3: [1, 3, 5]}
