@@ -34,6 +34,14 @@ def ends_in_quotes(record: Column) -> Column:
     return record.contains('"') & ~record.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")
 
 
+def closes_quotes(line: Column) -> Column:
+    """Whether a line's end alone shows that it ends outside quotes, however it starts. This is quick to tell.
+
+    A single quote after a cell's text opens nothing, and the empty cells after it change nothing.
+    """
+    return line.contains('"') & line.rlike(r'(?s)\A(?>.*[^",\r])"(?:,""|,)*+\r?\z')
+
+
 def spans_lines_tidily(record: Column) -> Column:
     """Whether each cell with a line break ends at its closing quote. If not, that quote was to open another cell."""
     return record.rlike(rf"\A{_TIDY_CELL}(?:,{_TIDY_CELL})*+\z")

@@ -3,12 +3,14 @@
 import math
 import re
 from datetime import date
+from itertools import product
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from graftline.catalog import QUERIES
+from graftline.functions.csv_text import closes_quotes, ends_in_quotes
 from graftline.models import imputation
 from graftline.operators.joins import lookup
 from graftline.plans import curation, labs, maintenance, reports, sharing
@@ -214,3 +216,10 @@ def test_merging_patients_sorts_only_the_labs_that_move(spark, frame, tmp_path):
     merged = curation.merge_patients(store, people)["labs"].collect()
     ids = {patient: [row.lab_id for row in merged if row.patient_id == patient] for patient in (1, 2, 3)}
     assert ids == {1: [4, 2, 0], 2: [], 3: [1, 3, 5]}
+
+
+def test_a_lines_end_settles_its_quotes_only_where_the_whole_line_agrees(frame):
+    line, texts = F.col("line"), ("".join(text) for size in range(8) for text in product('a",\r', repeat=size))
+    settled = frame("line STRING", *zip(texts)).where(closes_quotes(line))
+    assert settled.where(ends_in_quotes(line) | ends_in_quotes(F.concat(F.lit('"'), line))).isEmpty()
+    assert settled.where(line.isin('"a"', '"a",""', '"a",\r', '"a""', '"a","')).count() == 3
